@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgain.functions.numbers import is_present
+from millgain.functions.clock import period_start
+from millgain.functions.numbers import is_finite, is_present
 from millgain.functions.rules import grinding_threshold
 from millgain.operators.joins import join_on_tag
 from millgain.operators.windows import Windows
@@ -28,11 +29,21 @@ ROLE_COLUMNS = {SIGNAL: "tag", LOW_LIMIT: "tagll", HIGH_LIMIT: "taghl"}
 TOTALS = ("n_readings", "sum_tph", "sum_hl")
 
 
+def finite_readings(readings: DataFrame) -> DataFrame:
+    """The readings that have a tag, a time and a finite value."""
+    return readings.where(F.isnotnull("tag") & F.isnotnull("ts") & is_finite("value"))
+
+
 def plays(role: int) -> Column:
     """Whether a routed reading has this role."""
     return F.col("role") == role
 
 
+def value_as(role: int) -> Column:
+    """The value of a routed reading if it has this role, otherwise null."""
+    return F.when(plays(role), F.col("value"))
+
+
 def route(readings: DataFrame, entries: DataFrame, *roles: int) -> DataFrame:
     """Hand each reading to the catalogue entries that name its tag in one of ``roles``.
 
@@ -135,7 +146,7 @@ def instant_totals(plant: Plant, within: Windows | None = None) -> DataFrame:
     ``TOTALS`` count and add up the combinations. ``n_values`` counts the throughput rows among
     them, and ``max_tph`` is the largest.
     """
-    tph, hl = (F.when(plays(role), F.col("value")) for role in (SIGNAL, HIGH_LIMIT))
+    tph, hl = value_as(SIGNAL), value_as(HIGH_LIMIT)
     return (
         usable_readings(plant, within)
         .groupBy("n_molino", "entry", "ts")

@@ -16,13 +16,24 @@ from pyspark.sql import functions as F
 
 from millgain.functions.clock import block_start, midnight, period_start
 from millgain.functions.rules import block_delta, classify_case
-from millgain.operators.readings import instant_totals, mean_of, sum_totals
+from millgain.operators.readings import (
+    ROLE_COLUMNS,
+    grinding_catalog,
+    instant_totals,
+    mean_of,
+    route,
+    sum_totals,
+)
 from millgain.operators.schedule import Calendar, slot_anchors
 from millgain.operators.windows import Span, Windows, lookahead, lookback
 from millgain.settings import MINUTES_PER_DAY, Settings
 from millgain.sources.plant import Plant
 
 BASELINE, RESPONSE = "baseline", "response"
+GAIN_KEY = ["slot", "n_molino"]
+
+# Two figures, in tonnes, that are no further apart than this are the same figure.
+GAIN_TOLERANCE = 0.000001
 
 
 def in_phase(phase: str) -> Column:
@@ -137,3 +148,16 @@ def score(plant: Plant, anchors: DataFrame) -> DataFrame:
 def slot_gains(plant: Plant, calendar: Calendar | None = None) -> DataFrame:
     """Each mill's gain in each closed slot: the report in long form."""
     return score(plant, slot_anchors(plant, calendar))
+
+
+def anchors_touched_by(readings: DataFrame, plant: Plant, anchors: DataFrame) -> DataFrame:
+    """The anchors whose gain may depend on ``readings``, as a throughput or as a limit."""
+    entries = grinding_catalog(plant).select("n_molino", *ROLE_COLUMNS.values()).distinct()
+    windows = Windows(anchors, **gain_spans(plant.settings))
+    return windows.join(route(readings, entries, *ROLE_COLUMNS)).select(anchors.columns).distinct()
+
+
+def gains_agree(left: str, right: str) -> Column:
+    """Whether two figures are the same. Null agrees only with null, and never with 0."""
+    close = F.abs(F.col(left) - F.col(right)) <= GAIN_TOLERANCE
+    return F.col(left).eqNullSafe(F.col(right)) | close.eqNullSafe(True)
