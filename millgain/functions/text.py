@@ -22,3 +22,9 @@ def advice_kind(description: Column | str) -> Column:
     """The kind of advice that an action followed. Descriptions read ``advice: details``."""
     heading = folded(F.substring_index(description, ":", 1))
     return F.coalesce(F.nullif(heading, F.lit("")), F.lit(UNKNOWN_ADVICE))
+
+
+def each_that_applies(**conditions: Column) -> Column:
+    """Selecting this repeats a row once per true condition, with its name, and drops other rows."""
+    names = [F.when(condition, name) for name, condition in conditions.items()]
+    return F.explode(F.array_compact(F.array(*names)))

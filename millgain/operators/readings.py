@@ -70,10 +70,15 @@ def grinding_catalog(plant: Plant) -> DataFrame:
     return mill_catalog(plant).dropna(subset=["threshold", "taghl"])
 
 
+def lowest_thresholds(plant: Plant) -> DataFrame:
+    """The lowest ``threshold`` of each throughput ``tag`` that has one."""
+    return mill_catalog(plant).groupBy("tag").agg(F.min("threshold").alias("threshold")).dropna()
+
+
 def with_lowest_threshold(plant: Plant) -> DataFrame:
-    """The timed throughput readings of the mills that have a threshold, with their lowest."""
-    lowest = mill_catalog(plant).groupBy("n_molino", "tag").agg(F.min("threshold").alias("threshold"))
-    return route(plant.readings, lowest.dropna(), SIGNAL)
+    """The finite throughput readings of the mills in ``lowest_thresholds``, with that threshold."""
+    throughput = plant.mills.by_tag(finite_readings(plant.readings))
+    return join_on_tag(throughput, lowest_thresholds(plant))
 
 
 def attach_tag_metadata(readings: DataFrame, catalog: DataFrame) -> DataFrame:

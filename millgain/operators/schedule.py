@@ -16,6 +16,11 @@ from millgain.sources.registry import MillRegistry
 ANCHOR_COLUMNS = ("slot", "n_molino", "run_at", "action_at")
 
 
+def run_span(plant: Plant) -> tuple[datetime | None, datetime | None]:
+    """The times of the earliest and the latest run."""
+    return tuple(plant.runs.agg(F.min("created_at"), F.max("created_at")).first())
+
+
 def runs_since(log: DataFrame, start: datetime) -> DataFrame:
     """The rows of either log that belong to runs at or after ``start``."""
     return log.where(F.col("created_at") >= moment(start))
@@ -171,3 +176,12 @@ def slot_anchors(plant: Plant, calendar: Calendar | None = None) -> DataFrame:
     calendar = calendar or Calendar.of(plant)
     applied = calendar.of_chosen_runs(applied_actions(plant.actions, plant.mills))
     return first_action(applied, "slot", "n_molino", "run_at")
+
+
+def all_mills_per_chosen_run(plant: Plant) -> DataFrame:
+    """``slot_anchors``, and with a null ``action_at`` the mills that did not act on the run."""
+    calendar = Calendar.of(plant)
+    applied = calendar.of_chosen_runs(applied_actions(plant.actions, plant.mills))
+    everyone = calendar.chosen_runs.select("*", plant.mills.each_mill())
+    candidates = applied.unionByName(everyone, allowMissingColumns=True)
+    return first_action(candidates, "slot", "n_molino", "run_at")

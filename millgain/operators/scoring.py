@@ -54,6 +54,11 @@ def cell_minutes(*period_minutes: int) -> int:
     return math.gcd(MINUTES_PER_DAY, *period_minutes)
 
 
+def gain_cell_minutes(settings: Settings) -> int:
+    """The width of the cells from which both buckets and blocks can be put together."""
+    return cell_minutes(settings.bucket_minutes, settings.block_minutes)
+
+
 def cell_totals(instants: DataFrame, windows: Windows, width_minutes: int) -> DataFrame:
     """Totals per instant, added up per window and clock ``cell``."""
     cell = period_start("ts", width_minutes).alias("cell")
@@ -62,11 +67,20 @@ def cell_totals(instants: DataFrame, windows: Windows, width_minutes: int) -> Da
 
 def gain_cells(plant: Plant, anchors: DataFrame, *phases: str) -> DataFrame:
     """``cell_totals`` of the valid readings in the anchors' windows, or only in ``phases``."""
-    settings = plant.settings
-    spans = gain_spans(settings)
+    spans = gain_spans(plant.settings)
     windows = Windows(anchors, **{phase: spans[phase] for phase in phases or spans})
-    width = cell_minutes(settings.bucket_minutes, settings.block_minutes)
-    return cell_totals(instant_totals(plant, windows), windows, width)
+    return cell_totals(instant_totals(plant, windows), windows, gain_cell_minutes(plant.settings))
+
+
+def plain_mean(phase: str) -> Column:
+    """An aggregate over cells: a window's mean throughput, in which readings weigh alike."""
+    total, count = (F.sum(F.when(in_phase(phase), F.col(name))) for name in ("sum_tph", "n_readings"))
+    return total / count
+
+
+def mean_of_cells(phase: str) -> Column:
+    """An aggregate over cells: a window's mean throughput, in which cells weigh alike."""
+    return F.avg(F.when(in_phase(phase), F.col("sum_tph") / F.col("n_readings")))
 
 
 def period_means(

@@ -56,7 +56,8 @@ class Windows:
 
     Matching on the mill alone would compare each reading with every window of its mill. Each
     window is instead listed under the clock hours that it touches, which makes the match an
-    equi-join on mill and hour. A row lies in one hour, so it meets a window at most once.
+    equi-join on mill and hour. A row lies in one hour, so it meets a window at most once. An
+    anchor has no window for a span whose time it lacks.
 
     Attributes:
         keys: The columns that identify a window: those of its anchor, and ``phase``.

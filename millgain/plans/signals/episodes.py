@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import minutes, period_start, seconds_between
-from millgain.functions.numbers import is_finite
 from millgain.operators.joins import join_on_tag
 from millgain.operators.readings import (
     HIGH_LIMIT,
@@ -60,9 +59,8 @@ def find_frozen(plant: Plant, min_minutes: int = 60, min_instants: int = 3) -> D
 
 def find_stoppages(plant: Plant, min_minutes: int = 15) -> DataFrame:
     """The stretches in which a mill stayed at or below its lowest grinding threshold."""
-    throughput = with_lowest_threshold(plant).where(is_finite("value"))
     is_low = F.every(F.col("value") <= F.col("threshold")).alias("is_low")
-    points = chunked_points(throughput, ["n_molino"], is_low)
+    points = chunked_points(with_lowest_threshold(plant), ["n_molino"], is_low)
     found = stretches(points, ["n_molino"], "is_low", keep=F.col("is_low") & lasts(min_minutes))
     return found.select(
         "n_molino",
