@@ -32,16 +32,22 @@ def distinct_runs(log: DataFrame) -> DataFrame:
 
 
 def run_sightings(runs: DataFrame, actions: DataFrame) -> DataFrame:
-    """Every mention of a run time in either log: ``run_at``, ``is_run`` and ``has_action``."""
+    """Every mention of a run time in either log: ``run_at``, ``is_run`` and ``has_action``.
 
-    def sightings(log: DataFrame, is_run: bool) -> DataFrame:
+    An action also brings its ``n_molino`` and, if it is eligible, its ``updated_at``.
+    """
+
+    def sightings(log: DataFrame, is_run: bool, *details: Column | str) -> DataFrame:
         return log.where(F.col("created_at").isNotNull()).select(
             F.col("created_at").alias("run_at"),
             F.lit(is_run).alias("is_run"),
             F.lit(not is_run).alias("has_action"),
+            *details,
         )
 
-    return sightings(runs, True).unionByName(sightings(actions, False))
+    applied_at = F.when(is_eligible(), F.col("updated_at")).alias("updated_at")
+    acted = sightings(actions, False, "n_molino", applied_at)
+    return sightings(runs, True).unionByName(acted, allowMissingColumns=True)
 
 
 def merge_sightings(sightings: DataFrame) -> DataFrame:
@@ -125,16 +131,17 @@ class Calendar:
     @property
     def chosen_runs(self) -> DataFrame:
         """``slot`` and ``run_at`` of the closed slots that have an implemented run."""
-        return self._chosen(self._with_runs.frame)
+        return closed_slots(self._with_runs.frame, self.open_slot).select("slot", "run_at").dropna()
+
+    @property
+    def latest_implemented_runs(self) -> DataFrame:
+        """``slot`` and ``run_at``, the open slot's included, as the small side of a join."""
+        return self._with_runs.for_join.select("slot", "run_at")
 
     def of_chosen_runs(self, actions: DataFrame) -> DataFrame:
-        """The actions that belong to a chosen run, with its ``slot`` and ``run_at``."""
+        """The actions that belong to one of the ``chosen_runs``, with its ``slot`` and ``run_at``."""
         by_run = actions.withColumnRenamed("created_at", "run_at")
-        return by_run.join(self._chosen(self._with_runs.for_join), "run_at")
-
-    def _chosen(self, slots: DataFrame) -> DataFrame:
-        closed = closed_slots(slots, self.open_slot)
-        return closed.where(F.col("run_at").isNotNull()).select("slot", "run_at")
+        return by_run.join(closed_slots(self.latest_implemented_runs, self.open_slot), "run_at")
 
 
 def eligible_actions(actions: DataFrame) -> DataFrame:
