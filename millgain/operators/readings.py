@@ -26,6 +26,9 @@ from millgain.sources.plant import Plant
 SIGNAL, LOW_LIMIT, HIGH_LIMIT = range(3)
 ROLE_COLUMNS = {SIGNAL: "tag", LOW_LIMIT: "tagll", HIGH_LIMIT: "taghl"}
 
+# A mill's other signals are named like its throughput tag, with one of these in place of the first.
+FEED, POWER, WATER = ".FEED", ".POWER", ".WATER"
+
 TOTALS = ("n_readings", "sum_tph", "sum_hl")
 
 
@@ -132,11 +135,16 @@ def grinding_entries(plant: Plant) -> DataFrame:
     )
 
 
+def _is_usable() -> Column:
+    """Whether a routed reading can be part of a valid one. A low limit's value never matters."""
+    passes = plays(HIGH_LIMIT) | (F.col("value") > F.col("threshold"))
+    return plays(LOW_LIMIT) | (is_present("value") & passes)
+
+
 def usable_readings(plant: Plant, within: Windows | None = None) -> DataFrame:
-    """The routed readings that can be part of a valid reading, if need be only ``within`` windows."""
+    """The routed readings that can be part of a valid one, if need be only ``within`` windows."""
     routed = route(plant.readings, grinding_entries(plant), SIGNAL, LOW_LIMIT, HIGH_LIMIT)
-    passes = plays(HIGH_LIMIT) | (F.col("value") > F.col("threshold"))
-    usable = routed.where(plays(LOW_LIMIT) | (is_present("value") & passes))
+    usable = routed.where(_is_usable())
     return within.restrict(usable) if within else usable
 
 
@@ -195,3 +203,56 @@ def weighted_values(plant: Plant, within: Windows | None = None) -> DataFrame:
     values = usable.where(plays(SIGNAL)).groupBy(*instant, "value").count()
     weight = F.col("count") * F.col("pairings")
     return values.join(limits, instant).select("n_molino", "ts", "value", weight.alias("weight"))
+
+
+def reading_halves(plant: Plant) -> DataFrame:
+    """The throughputs and high limits that can pair up, for when repeats are not to count.
+
+    Each has its ``role`` and the lowest ``threshold`` that the catalogue gives for its limit tag.
+    """
+    entries = grinding_catalog(plant).groupBy("n_molino", "tag", "taghl")
+    lowest = entries.agg(F.min("threshold").alias("threshold"))
+    routed = route(plant.readings, lowest, SIGNAL, HIGH_LIMIT)
+    return routed.where(_is_usable()).select("ts", "n_molino", "role", "value", "threshold")
+
+
+def distinct_throughputs(halves: DataFrame) -> DataFrame:
+    """The distinct ``ts``, ``n_molino`` and ``value`` of the throughputs among ``reading_halves``."""
+    return halves.where(plays(SIGNAL)).select("ts", "n_molino", "value").distinct()
+
+
+def pair_halves(throughputs: DataFrame, limits: DataFrame) -> DataFrame:
+    """Each throughput with each limit row of its mill and instant whose ``threshold`` it passes."""
+    return throughputs.join(limits, ["ts", "n_molino"]).where(F.col("value") > F.col("threshold"))
+
+
+def distinct_valid_readings(plant: Plant) -> DataFrame:
+    """The distinct rows of ``valid_readings``. Repeats collapse before they can multiply."""
+    halves = reading_halves(plant)
+    limits = halves.where(plays(HIGH_LIMIT)).groupBy("ts", "n_molino", F.col("value").alias("hl"))
+    pairs = pair_halves(distinct_throughputs(halves), limits.agg(F.min("threshold").alias("threshold")))
+    return pairs.select("n_molino", "ts", "value", "hl")
+
+
+def distinct_valid_values(plant: Plant) -> DataFrame:
+    """The distinct ``n_molino``, ``ts`` and ``value`` of ``valid_readings``."""
+    halves = reading_halves(plant)
+    limits = halves.where(plays(HIGH_LIMIT)).groupBy("ts", "n_molino")
+    pairs = pair_halves(distinct_throughputs(halves), limits.agg(F.min("threshold").alias("threshold")))
+    return pairs.select("n_molino", "ts", "value")
+
+
+def mill_signals(plant: Plant, **suffixes: str) -> DataFrame:
+    """Per mill and instant, the largest finite value of each named signal, such as ``power=POWER``."""
+    routes = [
+        F.struct(
+            F.lit(mill.tag.replace(FEED, suffix)).alias("tag"),
+            F.lit(mill.n_molino).cast("long").alias("n_molino"),
+            F.lit(role).alias("role"),
+        )
+        for mill in plant.mills
+        for role, suffix in enumerate(suffixes.values())
+    ]
+    lookup = plant.spark.range(1, numPartitions=1).select(F.inline(F.array(*routes)))
+    values = [F.max(value_as(role)).alias(name) for role, name in enumerate(suffixes)]
+    return join_on_tag(finite_readings(plant.readings), lookup).groupBy("ts", "n_molino").agg(*values)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import block_start, midnight, period_start
@@ -72,9 +72,10 @@ def gain_cells(plant: Plant, anchors: DataFrame, *phases: str) -> DataFrame:
     return cell_totals(instant_totals(plant, windows), windows, gain_cell_minutes(plant.settings))
 
 
-def plain_mean(phase: str) -> Column:
+def plain_mean(phase: str, over: WindowSpec | None = None) -> Column:
     """An aggregate over cells: a window's mean throughput, in which readings weigh alike."""
-    total, count = (F.sum(F.when(in_phase(phase), F.col(name))) for name in ("sum_tph", "n_readings"))
+    sums = [F.sum(F.when(in_phase(phase), F.col(name))) for name in ("sum_tph", "n_readings")]
+    total, count = [column.over(over) for column in sums] if over else sums
     return total / count
 
 

@@ -9,12 +9,12 @@ from millgain.functions.clock import minutes, period_start, seconds_between
 from millgain.operators.readings import (
     HIGH_LIMIT,
     SIGNAL,
+    distinct_valid_values,
     finite_readings,
     instant_totals,
     mill_catalog,
     route,
     value_as,
-    weighted_values,
 )
 from millgain.operators.scoring import cell_minutes
 from millgain.operators.selection import Groups
@@ -135,8 +135,8 @@ def tonnes_per_slot(plant: Plant, max_hold_minutes: int = 30) -> DataFrame:
 
 def find_spikes(plant: Plant, min_mads: float = 6.0) -> DataFrame:
     """The distinct valid readings more than ``min_mads`` MADs from their mill's median in the slot."""
-    distinct = weighted_values(plant).select("n_molino", "ts", "value").distinct()
-    in_slots = distinct.withColumn("slot", period_start("ts", plant.settings.slot_minutes))
+    slot = period_start("ts", plant.settings.slot_minutes)
+    in_slots = distinct_valid_values(plant).withColumn("slot", slot)
     mad = F.col("mad")
     return (
         Groups.of(in_slots, ["slot", "n_molino"])

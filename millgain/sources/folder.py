@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -30,20 +32,20 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_new_text(self, name: str, text: str) -> None:
+    def write_new_json(self, name: str, content: Any) -> None:
         """Make a file appear whole or not at all. Raises FileExistsError if the name is taken."""
         draft, final = self._child(f"_{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

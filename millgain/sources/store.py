@@ -13,7 +13,6 @@ expects one writer at a time.
 from __future__ import annotations
 
 import copy
-import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -63,7 +62,7 @@ class Store:
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
         self._publishing = False
         if published := self._manifests.names():
-            self._manifest = json.loads(self._manifests.read_text(published[-1]))
+            self._manifest = self._manifests.read_json(published[-1])
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
@@ -101,7 +100,7 @@ class Store:
             if self._manifest != before:
                 self._manifest["version"] += 1
                 name = f"{self._manifest['version']:010d}.json"
-                self._manifests.write_new_text(name, json.dumps(self._manifest))
+                self._manifests.write_new_json(name, self._manifest)
         except BaseException:
             self._manifest = before
             raise

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import minutes, period_start
-from millgain.functions.numbers import is_present
 from millgain.functions.rules import classify_case
 from millgain.operators.readings import (
     HIGH_LIMIT,
     SIGNAL,
-    grinding_catalog,
     mean_of,
+    pair_halves,
     plays,
-    route,
+    reading_halves,
 )
-from millgain.schemas import DOUBLE, INT, LONG, TEXT, TIME, declare
+from millgain.schemas import DOUBLE, INT, LONG, TIME, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
 from millgain.streaming.job import LiveJob
 from millgain.streaming.lookups import stored_around
 from millgain.streaming.replay import replay
 
-HALF_SCHEMA = declare(ts=TIME, n_molino=LONG, limit_tag=TEXT, role=INT, value=DOUBLE)
+HALF_SCHEMA = declare(ts=TIME, n_molino=LONG, role=INT, value=DOUBLE, threshold=DOUBLE)
 PAIR_SCHEMA = declare(n_molino=LONG, ts=TIME, value=DOUBLE, hl=DOUBLE)
 WINDOW_KEY = declare(n_molino=LONG, window_end=TIME)
 BUCKET_SCHEMA = declare(WINDOW_KEY, bucket=TIME, n_readings=LONG, sum_tph=DOUBLE, sum_hl=DOUBLE)
@@ -42,36 +41,29 @@ class PairingJob(LiveJob):
         self._halves = store.table("halves", HALF_SCHEMA, by_day("ts"))
 
     def prepare(self, live: Plant) -> DataFrame:
-        entries = (
-            grinding_catalog(live)
-            .groupBy("n_molino", "tag", "taghl")
-            .agg(F.col("taghl").alias("limit_tag"), F.min("threshold").alias("threshold"))
-        )
-        passes = plays(HIGH_LIMIT) | (F.col("value") > F.col("threshold"))
-        routed = route(live.readings, entries, SIGNAL, HIGH_LIMIT)
-        return routed.where(is_present("value") & passes).select(HALF_SCHEMA.names)
+        return reading_halves(live)
 
     def pair_up(self, batch: DataFrame) -> DataFrame:
         """Store a batch of halves, and return the pairs that did not exist without it."""
-        known = stored_around(self._halves, batch)
+        known = stored_around(self._halves, batch).withColumn("was_known", F.lit(True))
         self._halves.append(batch)
-        halves = (
-            known.withColumn("is_new", F.lit(False))
-            .unionByName(batch.withColumn("is_new", F.lit(True)))
-            .groupBy(HALF_SCHEMA.names)
-            .agg(F.every("is_new").alias("is_new"))
-        )
-        limits = halves.where(plays(HIGH_LIMIT)).withColumnsRenamed(
-            {"value": "hl", "is_new": "hl_is_new"}
-        )
-        return (
+        halves = known.unionByName(batch.withColumn("was_known", F.lit(False)))
+        throughputs = (
             halves.where(plays(SIGNAL))
-            .join(limits, ["ts", "n_molino", "limit_tag"])
-            .groupBy(PAIR_SCHEMA.names)
-            .agg(F.every(F.col("is_new") | F.col("hl_is_new")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
+            .groupBy("ts", "n_molino", "value")
+            .agg(F.max("was_known").alias("was_known"))
+        )
+        limits = (
+            halves.where(plays(HIGH_LIMIT))
+            .groupBy("ts", "n_molino", F.col("value").alias("hl"))
+            .agg(
+                F.min("threshold").alias("threshold"),
+                F.min(F.when(F.col("was_known"), F.col("threshold"))).alias("known_threshold"),
+            )
         )
+        existed = F.col("was_known") & (F.col("value") > F.col("known_threshold"))
+        pairs = pair_halves(throughputs, limits).where(~existed.eqNullSafe(True))
+        return pairs.select(PAIR_SCHEMA.names)
 
 
 class LiveValidReadings(PairingJob):
