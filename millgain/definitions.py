@@ -29,6 +29,11 @@ def _with_dependencies(name: str) -> dict[str, str]:
     return texts | {name: text}
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a ``<name>.sql``."""
+    return name in _files()
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement for the definition in ``<name>.sql``."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_dependencies(name).items())
