@@ -1,6 +1,6 @@
 """Joins that spare the large side a shuffle whenever the other side proves small.
 
-Nothing is broadcast on trust. A side is counted first, and one that is too large takes part in an
+Nothing is broadcast on trust. A side is sized first, and one that is too large takes part in an
 ordinary shuffle join, in which adaptive execution splits hot keys.
 """
 
@@ -12,10 +12,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from millgain.functions.text import quoted
 from millgain.sources.workspace import materialize
 
-# Broadcast sides hold a few numbers and times per row, so this many take some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a row takes in a join's hash table, apart from its texts.
+ROW_OVERHEAD_BYTES = 48
+FIELD_BYTES = 8
 
 # A lookup by tag of up to this many rows is also turned into a filter on the scan.
 MAX_FILTER_TAGS = 2_000
@@ -23,25 +27,29 @@ MAX_FILTER_TAGS = 2_000
 
 @dataclass(frozen=True)
 class Measured:
-    """A frame that was computed once, with its row count and other figures taken on the way."""
+    """A frame that was computed once, with its size and other figures taken on the way."""
 
     frame: DataFrame
     n_rows: int
+    n_bytes: int
     figures: dict[str, Any]
 
     @property
     def for_join(self) -> DataFrame:
         """The frame, marked for broadcast if it is small enough."""
-        return F.broadcast(self.frame) if self.n_rows <= MAX_BROADCAST_ROWS else self.frame
+        return F.broadcast(self.frame) if self.n_bytes <= MAX_BROADCAST_BYTES else self.frame
 
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Materialize ``frame``, counting it and taking the given aggregates in the same pass."""
+    """Materialize a flat ``frame``, sizing it and taking the given aggregates in the same pass."""
+    texts = [quoted(name) for name, kind in frame.dtypes if kind == "string"]
+    fixed_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns))
+    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed_bytes)
+    figures = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **figures}
     observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    stored = materialize(frame.observe(observation, F.count("*").alias("n_rows"), *aggregates))
+    stored = materialize(frame.observe(observation, *[f.alias(name) for name, f in figures.items()]))
     observed = dict(observation.get)
-    return Measured(stored, observed.pop("n_rows"), observed)
+    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes") or 0, observed)
 
 
 def join_on_tag(readings: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -51,7 +59,7 @@ def join_on_tag(readings: DataFrame, lookup: DataFrame, how: str = "inner") -> D
     reaches the scan, so that files and databases skip the other signals.
     """
     head = lookup.limit(MAX_FILTER_TAGS + 1).toArrow()
-    if head.num_rows > MAX_FILTER_TAGS:
+    if head.num_rows > MAX_FILTER_TAGS or head.nbytes > MAX_BROADCAST_BYTES:
         return readings.join(materialize(lookup), "tag", how)
     if how in ("inner", "left_semi"):
         tags = head["tag"].drop_null().unique().to_pylist()

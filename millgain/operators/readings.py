@@ -96,7 +96,7 @@ def align_limits(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     that was logged a great many times.
     """
     aligned = attach_tag_metadata(readings, catalog)
-    for limit_tag, limit in (("tagll", "ll"), ("taghl", "hl")):
+    for limit_tag, limit in (("taghl", "hl"), ("tagll", "ll")):
         wanted = catalog.select(F.col(limit_tag).alias("tag"))
         limits = join_on_tag(readings, wanted, "left_semi")
         limits = limits.withColumnsRenamed({"tag": limit_tag, "value": limit})
@@ -143,8 +143,8 @@ def _is_usable() -> Column:
 
 def usable_readings(plant: Plant, within: Windows | None = None) -> DataFrame:
     """The routed readings that can be part of a valid one, if need be only ``within`` windows."""
-    routed = route(plant.readings, grinding_entries(plant), SIGNAL, LOW_LIMIT, HIGH_LIMIT)
-    usable = routed.where(_is_usable())
+    readings = plant.readings_on(within.days) if within else plant.readings
+    usable = route(readings, grinding_entries(plant), *ROLE_COLUMNS).where(_is_usable())
     return within.restrict(usable) if within else usable
 
 
@@ -156,8 +156,7 @@ def _repeats() -> Column:
 def instant_totals(plant: Plant, within: Windows | None = None) -> DataFrame:
     """``valid_readings`` summed per mill, catalogue entry and instant, in one scan and shuffle.
 
-    ``TOTALS`` count and add up the combinations. ``n_values`` counts the throughput rows among
-    them, and ``max_tph`` is the largest.
+    ``TOTALS`` count and add up the combinations. ``n_values`` counts their throughput rows.
     """
     tph, hl = value_as(SIGNAL), value_as(HIGH_LIMIT)
     return (
@@ -168,7 +167,6 @@ def instant_totals(plant: Plant, within: Windows | None = None) -> DataFrame:
             (F.sum(tph) * (F.count(hl) * _repeats())).alias("sum_tph"),
             (F.sum(hl) * (F.count(tph) * _repeats())).alias("sum_hl"),
             F.count(tph).alias("n_values"),
-            F.max(tph).alias("max_tph"),
         )
         .where(F.col("n_readings") > 0)
     )
@@ -242,6 +240,18 @@ def distinct_valid_values(plant: Plant) -> DataFrame:
     return pairs.select("n_molino", "ts", "value")
 
 
+def largest_valid_values(plant: Plant) -> DataFrame:
+    """The largest ``value`` of ``valid_readings`` per ``n_molino`` and ``ts``, in one shuffle."""
+    lowest = F.min(F.when(plays(HIGH_LIMIT), F.col("threshold")))
+    return (
+        reading_halves(plant)
+        .groupBy("ts", "n_molino")
+        .agg(F.max(value_as(SIGNAL)).alias("value"), lowest.alias("threshold"))
+        .where(F.col("value") > F.col("threshold"))
+        .drop("threshold")
+    )
+
+
 def mill_signals(plant: Plant, **suffixes: str) -> DataFrame:
     """Per mill and instant, the largest finite value of each named signal, such as ``power=POWER``."""
     routes = [

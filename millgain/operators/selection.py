@@ -73,9 +73,11 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Materialize and size the groups. Without a ``weight`` column, each row counts once."""
-        stored = materialize(rows)
-        weighted = stored if "weight" in stored.columns else stored.withColumn("weight", F.lit(1))
-        return cls(weighted, keys, _largest_group(stored, keys))
+        stored = measure(rows)
+        is_small = stored.n_rows <= MAX_SORTED_ROWS // 2
+        largest = stored.n_rows if is_small else _largest_group(stored.frame, keys)
+        weight = F.col("weight") if "weight" in rows.columns else F.lit(1)
+        return cls(stored.frame.withColumn("weight", weight), keys, largest)
 
     def values_at(self, **positions: Column) -> DataFrame:
         """Per group, the value at each position, counted from 1 in ascending order.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import minutes, moment, period_start, tick
+from millgain.functions.clock import day_of, minutes, moment, period_start, tick
 from millgain.operators.joins import measure
 
 JOIN_CELL_MINUTES = 60
@@ -61,6 +61,7 @@ class Windows:
 
     Attributes:
         keys: The columns that identify a window: those of its anchor, and ``phase``.
+        days: The dates that the windows touch, in ISO form.
     """
 
     def __init__(self, anchors: DataFrame, **phases: Span) -> None:
@@ -73,7 +74,9 @@ class Windows:
             .withColumnRenamed("n_molino", "window_mill"),
             first=F.min("opens_at"),
             last=F.max("closes_at"),
+            days=F.concat_ws(" ", F.collect_set(day_of("window_hour")).cast("array<string>")),
         )
+        self.days: list[str] = sorted(self._by_hour.figures["days"].split())
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in any window, each once. The overall time range reaches the scan."""

@@ -11,7 +11,7 @@ from millgain.operators.readings import (
     SIGNAL,
     distinct_valid_values,
     finite_readings,
-    instant_totals,
+    largest_valid_values,
     mill_catalog,
     route,
     value_as,
@@ -39,8 +39,8 @@ def scale_readings(plant: Plant) -> DataFrame:
     return plant.mills.by_tag(finite_readings(plant.readings)).where(F.col("value") >= 0)
 
 
-def _largest_per_instant(rows: DataFrame, value: str = "value") -> DataFrame:
-    return rows.groupBy("ts", "n_molino").agg(F.max(value).alias("value"))
+def _largest_per_instant(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ts", "n_molino").agg(F.max("value").alias("value"))
 
 
 def with_carried_limit(plant: Plant) -> DataFrame:
@@ -149,7 +149,7 @@ def find_spikes(plant: Plant, min_mads: float = 6.0) -> DataFrame:
 def smoothed_throughput(plant: Plant, half_life_minutes: float = 15.0) -> DataFrame:
     """Each mill's largest valid throughput per instant, and its exponentially smoothed level."""
     chunks = Chunks(plant.mills.by_tag(plant.readings), MILL)
-    points = chunks.assign(_largest_per_instant(instant_totals(plant), "max_tph"))
+    points = chunks.assign(largest_valid_values(plant))
     return smooth(points, MILL, half_life_minutes).select("n_molino", "ts", "value", "smoothed")
 
 

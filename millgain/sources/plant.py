@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Collection
+from datetime import date
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from millgain import schemas
 from millgain.settings import Settings
 from millgain.sources.registry import MillRegistry
+from millgain.sources.store import DAY, Table
+
+Source = DataFrame | Table | MillRegistry
 
 # Each input's role, with the name that it has in a plant's folder and its declared schema.
 INPUTS = {
@@ -30,12 +34,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema.
+    """Read Parquet with a declared schema, followed by any columns that name its partitions.
 
     Spark would fill a missing column with nulls, so the stored schema is checked first.
     """
     schemas.conform(spark.read.parquet(path), schema, path)
-    return schemas.conform(spark.read.schema(schema).parquet(path), schema, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def scan_stored_report(spark: SparkSession, data_dir: str, mills: MillRegistry) -> DataFrame:
@@ -60,12 +64,12 @@ class Plant:
     def __init__(
         self,
         spark: SparkSession,
-        open_input: Callable[[str], DataFrame | MillRegistry],
+        open_input: Callable[[str], Source],
         settings: Settings | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings or Settings()
-        self._open_input = open_input
+        self._open_input = cache(open_input)
 
     @classmethod
     def from_folder(
@@ -84,27 +88,43 @@ class Plant:
         cls,
         spark: SparkSession,
         settings: Settings | None = None,
-        **inputs: DataFrame | MillRegistry,
+        **inputs: Source,
     ) -> Plant:
-        """A plant whose tables are DataFrames from any source, passed under their roles."""
+        """A plant whose tables are any DataFrames or stored tables, passed under their roles."""
 
         def refuse(role: str) -> DataFrame:
             raise ValueError(f"this job needs the plant's {role}, but none were given")
 
         return cls(spark, refuse, settings).using(**inputs)
 
-    def using(self, settings: Settings | None = None, **inputs: DataFrame | MillRegistry) -> Plant:
+    def using(self, settings: Settings | None = None, **inputs: Source) -> Plant:
         """The same plant with other settings, or with some of its tables replaced."""
         if unknown := inputs.keys() - INPUTS.keys():
             raise ValueError(f"unknown inputs: {', '.join(sorted(unknown))}")
 
-        def open_input(role: str) -> DataFrame | MillRegistry:
-            return inputs[role] if role in inputs else getattr(self, role)
+        def open_input(role: str) -> Source:
+            return inputs[role] if role in inputs else self._source(role)
 
         return Plant(self.spark, open_input, settings or self.settings)
 
+    def _source(self, role: str) -> Source:
+        return self.mills if role == "mills" else self._open_input(role)
+
     def _table(self, role: str) -> DataFrame:
-        return schemas.conform(self._open_input(role), INPUTS[role][1], role)
+        source = self._open_input(role)
+        rows = source.read() if isinstance(source, Table) else source
+        return schemas.conform(rows, INPUTS[role][1], role)
+
+    def readings_on(self, days: Collection[str]) -> DataFrame:
+        """The readings of these ISO dates at least. Readings divided by ``day`` skip the others."""
+        source = self._open_input("readings")
+        if isinstance(source, Table) and source.partitioning.name == DAY:
+            rows = source.read(days)
+        elif isinstance(source, DataFrame) and (DAY, "date") in source.dtypes:
+            rows = source.where(source[DAY].isin([date.fromisoformat(day) for day in days]))
+        else:
+            return self.readings
+        return schemas.conform(rows, schemas.READINGS, "readings")
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -135,4 +155,4 @@ class Plant:
     def mills(self) -> MillRegistry:
         """The registered mills."""
         source = self._open_input("mills")
-        return source if isinstance(source, MillRegistry) else MillRegistry.from_frame(source)
+        return source if isinstance(source, MillRegistry) else MillRegistry.from_frame(self._table("mills"))

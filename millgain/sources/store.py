@@ -27,6 +27,7 @@ from millgain.schemas import conform
 from millgain.sources.folder import Folder
 from millgain.sources.workspace import fresh_folder
 
+DAY = "day"
 NULL_PARTITION = "none"
 
 
@@ -44,7 +45,7 @@ class Partitioning(NamedTuple):
 
 def by_day(time_column: str) -> Partitioning:
     """One partition per date."""
-    return Partitioning("day", day_of(time_column))
+    return Partitioning(DAY, day_of(time_column))
 
 
 def by_month(time_column: str) -> Partitioning:

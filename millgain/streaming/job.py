@@ -59,10 +59,13 @@ class LiveJob(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish a batch's changes together with its number, so that a replay of it is skipped."""
-        if batch_id > self.store.marks.get(LAST_BATCH, -1):
-            with self.store.publishing():
-                self.absorb(batch)
-                self.store.marks[LAST_BATCH] = batch_id
+        if batch_id <= self.store.marks.get(LAST_BATCH, -1):
+            # Spark saves the state of an aggregation only when its batch is consumed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self.store.publishing():
+            self.absorb(batch)
+            self.store.marks[LAST_BATCH] = batch_id
 
     def start(self, streams: dict[str, DataFrame], **trigger: Any) -> StreamingQuery:
         """Start on a stream for each of ``feeds``, from any source that can be replayed.

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import day_of, period_start
+from millgain.functions.clock import period_start
+from millgain.jobs.refresh import StoredReport
 from millgain.operators import schedule
 from millgain.operators.joins import join_on_tag
-from millgain.operators.merge import locate, upsert
+from millgain.operators.merge import upsert
 from millgain.operators.readings import ROLE_COLUMNS, grinding_catalog
 from millgain.operators.report import wide_report
 from millgain.operators.schedule import Calendar
-from millgain.operators.scoring import anchors_touched_by, gain_spans, score
-from millgain.operators.windows import open_windows
-from millgain.jobs.refresh import StoredReport
+from millgain.operators.scoring import anchors_touched_by, score
 from millgain.schemas import FLAG, LONG, READINGS, TIME, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
@@ -119,11 +118,7 @@ class LiveReport(LiveJob):
 
     def _revise(self, slots: DataFrame) -> None:
         anchors = self._anchors.read().join(slots, "slot", "left_semi")
-        window_days = open_windows(anchors, **gain_spans(self.plant.settings)).select(
-            F.explode(F.sequence(day_of("opens_at"), day_of("closes_at"))).alias("ts")
-        )
-        _, days = locate(self._readings, window_days)
-        gains = score(self.plant.using(readings=self._readings.read(days)), anchors)
+        gains = score(self.plant.using(readings=self._readings), anchors)
         upsert(self._report.table, wide_report(gains, slots, self.plant.mills), ["slot"])
 
 

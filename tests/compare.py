@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,11 @@ def defined(name: str, data_dir: str) -> pa.Table:
     return run_sql(sql_definition(name), data_dir)
 
 
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """Rows as a multiset of tuples."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, then by the floating ones without their last digits."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]

@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from millgain import Plant
 from millgain.operators import joins, selection, series
@@ -25,7 +26,10 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Madrid",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.maxMetadataStringLength": "5000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
@@ -43,18 +47,25 @@ def samples() -> Path:
 
 
 @pytest.fixture(scope="session")
-def sample_dir(samples) -> str:
-    return str(samples / "sf0.001")
+def awkward_dir(tmp_path_factory) -> str:
+    return plants.write_plant(tmp_path_factory.mktemp("awkward"), plants.awkward_plant(seed=1))
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return plants.write_plant(tmp_path_factory.mktemp("awkward"), plants.awkward_plant(seed=1))
+def example_dir(tmp_path_factory) -> str:
+    return plants.write_plant(tmp_path_factory.mktemp("example"), plants.worked_example())
+
+
+@pytest.fixture(scope="session")
+def example(spark, example_dir) -> Plant:
+    return Plant.from_folder(spark, example_dir)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return plants.write_plant(tmp_path_factory.mktemp("empty"), {})
+def broken_example(example) -> Plant:
+    """The worked example with readings that fail when a task gets to them."""
+    failing = F.when(F.col("value") > 0, F.raise_error(F.lit("unreadable"))).otherwise(F.col("value"))
+    return example.using(readings=example.readings.withColumn("value", failing))
 
 
 @pytest.fixture
@@ -77,7 +88,7 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Lowers every size limit, so that small rows take the paths that are meant for huge data."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_FILTER_TAGS", 0)
     monkeypatch.setattr(series, "MAX_CHUNK_ROWS", 2)
     monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 4)

@@ -114,6 +114,13 @@ def worked_example() -> Tables:
     }
 
 
+EXAMPLE_REPORT = [
+    report_row(at("00:00"), caso1m1=20.0, caso2m9=-26.0, caso2mun=30.0),
+    report_row(at("04:00"), None),  # no run
+    report_row(at("08:00"), None),  # a run, but no action
+    report_row(at("12:00")),  # an action, but none eligible
+]
+
 # These 60 hours hold two midnights, the end of a month and Europe's change to summer time.
 AWKWARD_START, AWKWARD_HOURS = datetime(2024, 3, 30, 2), 60
 

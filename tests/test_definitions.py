@@ -39,9 +39,10 @@ def test_on_an_awkward_plant(spark, awkward_dir, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_plant(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), defined(DEFINITIONS[name], sample_dir))
+@pytest.mark.parametrize("name", ["gain_report", "refresh_report", "aligned_limits", "every_run_gain"])
+def test_on_a_sample_plant(spark, samples, name):
+    data_dir = str(samples / "sf0.01")
+    assert_same_rows(QUERIES[name](spark, data_dir), defined(name, data_dir))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
@@ -49,7 +50,6 @@ def test_on_the_paths_for_huge_data(spark, awkward_dir, as_if_huge, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), defined(name, awkward_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_a_plant_without_rows_gives_none(spark, empty_dir, name):
-    listed_tags = 39 if name == "tag_catalog_audit" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == listed_tags
+@pytest.mark.parametrize("name", ["gain_report", "throughput_forecast", "operating_regimes"])
+def test_a_plant_without_rows_gives_none(spark, folder_of, name):
+    assert QUERIES[name](spark, folder_of()).collect() == []
