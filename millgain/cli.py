@@ -14,7 +14,6 @@ from millgain.config import Site
 from millgain.functions.clock import parse_clock_time
 from millgain.jobs.actions import CurrentActions
 from millgain.jobs.backfill import backfill
-from millgain.jobs.corrections import ReadingHistory
 from millgain.jobs.database import refresh_database
 from millgain.jobs.downsampling import summarize, summary_table
 from millgain.jobs.landing import Landing
@@ -78,7 +77,7 @@ def run_land(spark: SparkSession, site: Site, options: Options) -> None:
 
 def run_merge_late(spark: SparkSession, site: Site, options: Options) -> None:
     """Merge the late readings into the stored ones, which start as a copy of the plant's."""
-    plant, history = site.plant(spark), ReadingHistory(site.open_store(spark, "readings"))
+    plant, history = site.plant(spark), site.reading_history(spark)
     if not history.table.partitions:
         history.add(plant.readings)
     history.merge(plant.late_readings, options.delivery)

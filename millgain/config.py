@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from millgain.jobs.corrections import ReadingHistory
 from millgain.jobs.database import PlantDatabases
 from millgain.settings import Settings, ThresholdBand
 from millgain.sources.database import Database
@@ -50,6 +51,7 @@ class Site:
     Attributes:
         data: The plant's folder of Parquet tables.
         store: The folder in which jobs keep their tables.
+        corrected_readings: Take the readings from the table that ``merge-late`` keeps.
         mills: The registry, where the plant's folder does not hold it.
         databases: If set, ``refresh`` reads and writes these, and not ``data`` and ``store``.
     """
@@ -57,6 +59,7 @@ class Site:
     settings: Settings
     data: str | None = None
     store: str | None = None
+    corrected_readings: bool = False
     mills: MillRegistry | None = None
     databases: PlantDatabases | None = None
 
@@ -81,8 +84,14 @@ class Site:
         if self.data is None:
             raise ConfigError("this job needs 'data' in the configuration")
         plant = Plant.from_folder(spark, self.data, self.settings)
+        if self.corrected_readings and (history := self.reading_history(spark)).table.partitions:
+            plant = plant.using(readings=history.table)
         return plant.using(mills=self.mills) if self.mills else plant
 
+    def reading_history(self, spark: SparkSession) -> ReadingHistory:
+        """The readings into which late ones are merged."""
+        return ReadingHistory(self.open_store(spark, "readings"))
+
     def open_store(self, spark: SparkSession, name: str) -> Store:
         """The store of this name. Each kind of job has its own, so different jobs can run at once."""
         if self.store is None:

@@ -53,16 +53,23 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
 
 
 def join_on_tag(readings: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Join readings to a lookup by exact ``tag``.
+    """Join readings to a lookup by exact ``tag``; ``how`` is ``inner``, ``left`` or ``left_semi``.
 
-    A small lookup is broadcast. If the join keeps only matches, its tags also become a filter that
-    reaches the scan, so that files and databases skip the other signals.
+    A small lookup is broadcast, keyed by the tags' hashes once those have proved distinct, because
+    Spark probes by a single number several times faster than by text. If only matches are kept, the
+    tags also become a filter that reaches the scan, so files and databases skip other signals.
     """
-    head = lookup.limit(MAX_FILTER_TAGS + 1).toArrow()
-    if head.num_rows > MAX_FILTER_TAGS or head.nbytes > MAX_BROADCAST_BYTES:
+    tag_hash = F.xxhash64("tag")
+    keyed = lookup.dropna(subset="tag").withColumn("tag_hash", tag_hash)
+    head = keyed.limit(MAX_FILTER_TAGS + 1).toArrow()
+    tags, hashes = (sorted(head[name].unique().to_pylist()) for name in ("tag", "tag_hash"))
+    if head.num_rows > MAX_FILTER_TAGS or head.nbytes > MAX_BROADCAST_BYTES or len(hashes) < len(tags):
         return readings.join(materialize(lookup), "tag", how)
-    if how in ("inner", "left_semi"):
-        tags = head["tag"].drop_null().unique().to_pylist()
-        readings = readings.where(F.col("tag").isin(sorted(tags)))
-    whole = readings.sparkSession.createDataFrame(head, lookup.schema)
-    return readings.join(F.broadcast(whole), "tag", how)
+
+    is_listed = F.col("tag").isin(tags)
+    if how == "left":
+        probes = readings.withColumn("tag_hash", F.when(is_listed, tag_hash))
+    else:
+        probes = readings.where(is_listed).withColumn("tag_hash", tag_hash)
+    whole = readings.sparkSession.createDataFrame(head, keyed.schema).drop("tag")
+    return probes.join(F.broadcast(whole), "tag_hash", how).drop("tag_hash")

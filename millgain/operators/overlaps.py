@@ -38,7 +38,7 @@ def totals_at_cuts(plant: Plant, cuts: DataFrame, width_minutes: int) -> DataFra
         rows = accumulate(
             rows,
             ["n_molino", "cell"],
-            {f"{total}_{side}": F.sum for total in TOTALS},
+            {f"{total}_{side}": F.sum(f"{total}_{side}") for total in TOTALS},
             wanted,
             reverse=side == "from",
             single_chunk=chunks.are_whole_periods,

@@ -254,15 +254,9 @@ def largest_valid_values(plant: Plant) -> DataFrame:
 
 def mill_signals(plant: Plant, **suffixes: str) -> DataFrame:
     """Per mill and instant, the largest finite value of each named signal, such as ``power=POWER``."""
-    routes = [
-        F.struct(
-            F.lit(mill.tag.replace(FEED, suffix)).alias("tag"),
-            F.lit(mill.n_molino).cast("long").alias("n_molino"),
-            F.lit(role).alias("role"),
-        )
-        for mill in plant.mills
-        for role, suffix in enumerate(suffixes.values())
-    ]
-    lookup = plant.spark.range(1, numPartitions=1).select(F.inline(F.array(*routes)))
+    tags = [F.replace("tag", F.lit(FEED), F.lit(suffix)) for suffix in suffixes.values()]
+    lookup = plant.mills.to_frame(plant.spark).select(
+        "n_molino", F.posexplode(F.array(*tags)).alias("role", "tag")
+    )
     values = [F.max(value_as(role)).alias(name) for role, name in enumerate(suffixes)]
     return join_on_tag(finite_readings(plant.readings), lookup).groupBy("ts", "n_molino").agg(*values)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import minutes, moment, period_start
@@ -151,14 +151,14 @@ def eligible_actions(actions: DataFrame) -> DataFrame:
 
 def lookup_mills(rows: DataFrame, mills: MillRegistry) -> DataFrame:
     """The rows of registered mills, with the mill's ``label`` and ``tag``."""
-    registered = rows.where(F.col("n_molino").isin(mills.numbers))
+    registered = rows.where(mills.is_registered())
     return registered.select("*", mills.attribute("label"), mills.attribute("tag"))
 
 
 def applied_actions(actions: DataFrame, mills: MillRegistry) -> DataFrame:
     """The eligible actions of registered mills that name their run and were applied."""
     return eligible_actions(actions).where(
-        F.col("n_molino").isin(mills.numbers)
+        mills.is_registered()
         & F.col("created_at").isNotNull()
         & F.col("updated_at").isNotNull()
     )

@@ -88,9 +88,11 @@ class Windows:
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         ts, bounds = F.col("ts"), self._by_hour.figures
+        mill, window_mill = F.col("n_molino"), F.col("window_mill")
+        # One hashed key is much faster to probe than two. The two ranges keep the match exact.
         matches = (
-            (F.col("n_molino") == F.col("window_mill"))
-            & (F.col("row_hour") == F.col("window_hour"))
+            (F.xxhash64(mill, "row_hour") == F.xxhash64(window_mill, "window_hour"))
+            & mill.between(window_mill, window_mill)
             & ts.between(F.col("opens_at"), F.col("closes_at"))
         )
         return (

@@ -36,7 +36,7 @@ def action_defects(plant: Plant) -> DataFrame:
         repeated_id=F.isnotnull("count"),
         no_run_time=F.isnull("created_at"),
         unknown_run=F.isnotnull("run_at"),
-        unknown_mill=F.isnull("n_molino") | ~F.col("n_molino").isin(plant.mills.numbers),
+        unknown_mill=F.isnull("n_molino") | ~plant.mills.is_registered(),
         not_applied=F.isnull("updated_at"),
         applied_before_run=F.col("updated_at") < F.col("created_at"),
     )

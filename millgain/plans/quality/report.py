@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import block_start, floor_datetime, midnight, moment
-from millgain.functions.text import each_that_applies, quoted
 from millgain.functions.rules import is_eligible
+from millgain.functions.text import each_that_applies, quoted
 from millgain.operators.readings import instant_totals
 from millgain.operators.report import build_report, unpivot_report
 from millgain.operators.schedule import ANCHOR_COLUMNS, Calendar, run_span, slot_spine
@@ -30,7 +30,7 @@ def scoring_status(plant: Plant) -> DataFrame:
     """Per slot and mill, ``scored`` or the first stage at which the mill dropped out."""
     calendar = Calendar.of(plant)
     acted = materialize(
-        calendar.of_chosen_runs(plant.actions.where(F.col("n_molino").isin(plant.mills.numbers)))
+        calendar.of_chosen_runs(plant.actions.where(plant.mills.is_registered()))
         .groupBy(*GAIN_KEY, "run_at")
         .agg(
             F.max(is_eligible()).alias("has_eligible"),

@@ -5,8 +5,9 @@ SELECT slot, n_molino,
             WHEN NOT EXISTS (
                 FROM recom_implemented a WHERE a.created_at = run_at AND a.n_molino = mills.n_molino
             ) THEN 'no_action'
-            WHEN (slot, n_molino) NOT IN (SELECT (slot, n_molino) FROM slot_actions WHERE n_molino IS NOT NULL)
-                THEN 'within_limits'
+            WHEN (slot, n_molino) NOT IN (
+                SELECT (slot, n_molino) FROM slot_actions WHERE n_molino IS NOT NULL
+            ) THEN 'within_limits'
             WHEN (slot, n_molino) NOT IN (SELECT (slot, n_molino) FROM first_actions) THEN 'not_applied'
             WHEN (slot, n_molino) NOT IN (SELECT (slot, n_molino) FROM baseline_buckets) THEN 'no_baseline'
             WHEN (slot, n_molino) NOT IN (SELECT (slot, n_molino) FROM response_blocks) THEN 'no_response'

@@ -16,7 +16,8 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_tag_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of catalogued signals, with their equipment code and limit tags."""
     plant = Plant.from_folder(spark, data_dir)
-    return readings.attach_tag_metadata(plant.readings, plant.catalog)
+    described = readings.attach_tag_metadata(plant.readings, plant.catalog)
+    return described.select("tag", "ts", "value", "tagll", "taghl", "related_equipment")
 
 
 def aligned_limits(spark: SparkSession, data_dir: str) -> DataFrame:

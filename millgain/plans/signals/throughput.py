@@ -13,6 +13,7 @@ from millgain.operators.readings import (
     finite_readings,
     largest_valid_values,
     mill_catalog,
+    plays,
     route,
     value_as,
 )
@@ -22,10 +23,10 @@ from millgain.operators.series import (
     CHUNK_MINUTES,
     Chunks,
     accumulate,
-    chunked_points,
     smooth,
     within_chunk,
 )
+from millgain.operators.windows import Windows
 from millgain.sources.plant import Plant
 
 MILL = ["n_molino"]
@@ -43,21 +44,26 @@ def _largest_per_instant(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ts", "n_molino").agg(F.max("value").alias("value"))
 
 
-def with_carried_limit(plant: Plant) -> DataFrame:
-    """Each mill's throughput per instant, with the high limit ``hl`` last logged, at ``hl_at``."""
-    entries = mill_catalog(plant).select("n_molino", "taghl").distinct()
-    limits = route(finite_readings(plant.readings), entries, HIGH_LIMIT)
-    throughput = plant.mills.by_tag(finite_readings(plant.readings)).withColumn("role", F.lit(SIGNAL))
-    points = chunked_points(
-        limits.unionByName(throughput.drop("tag")),
-        MILL,
-        F.max(value_as(SIGNAL)).alias("value"),
-        F.max(value_as(HIGH_LIMIT)).alias("hl"),
+def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame:
+    """Each mill's throughput per instant, with the high limit ``hl`` last logged, at ``hl_at``.
+
+    ``within`` narrows the throughputs, but not the limits, which may come from any time before.
+    """
+    limits = mill_catalog(plant).select("n_molino", "taghl").distinct()
+    throughputs = plant.mills.to_frame(plant.spark).select("n_molino", "tag")
+    entries = throughputs.unionByName(limits, allowMissingColumns=True)
+    rows = route(finite_readings(plant.readings), entries, SIGNAL, HIGH_LIMIT)
+    chunks = Chunks(rows, MILL)
+    if within:
+        rows = within.restrict(rows.where(plays(SIGNAL))).unionByName(rows.where(plays(HIGH_LIMIT)))
+    points = (
+        rows.groupBy("ts", "n_molino")
+        .agg(F.max(value_as(SIGNAL)).alias("value"), F.max(value_as(HIGH_LIMIT)).alias("hl"))
+        .withColumn("hl_at", F.when(F.isnotnull("hl"), F.col("ts")))
     )
-    logged = F.when(F.col("hl").isNotNull(), F.struct(F.col("ts").alias("hl_at"), "hl"))
-    points = points.select("n_molino", "chunk", "ts", "value", logged.alias("latest"))
-    carried = accumulate(points, MILL, {"latest": F.max}, wanted=F.isnotnull("value"))
-    return carried.select("n_molino", "ts", "value", "latest.*")
+    latest = {"hl_at": F.max("hl_at"), "hl": F.max_by("hl", "hl_at")}
+    carried = accumulate(chunks.assign(points), MILL, latest, wanted=F.isnotnull("value"))
+    return carried.select("n_molino", "ts", "value", "hl_at", "hl")
 
 
 def regular_grid(plant: Plant, bucket_minutes: int = 15, max_hole_buckets: int = 4) -> DataFrame:

@@ -21,7 +21,7 @@ def adoption_rates(plant: Plant) -> DataFrame:
         F.hour(period_start("run_at", plant.settings.slot_minutes)).alias("shift_hour"),
     )
     responses = (
-        plant.actions.where(F.col("n_molino").isin(plant.mills.numbers))
+        plant.actions.where(plant.mills.is_registered())
         .groupBy(F.col("created_at").alias("run_at"), "n_molino")
         .agg(F.max(is_eligible() & F.isnotnull("updated_at")).alias("acted"))
         .join(runs, "run_at")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain import schemas
@@ -31,6 +32,10 @@ class Measure(NamedTuple):
     caso: int
 
 
+def _sql_list(numbers: Iterable[int]) -> str:
+    return ", ".join(f"{number:d}L" for number in numbers)
+
+
 class MillRegistry:
     """The registered mills.
 
@@ -66,11 +71,6 @@ class MillRegistry:
         """The mills' numbers, ascending."""
         return [mill.n_molino for mill in self]
 
-    @property
-    def tags(self) -> list[str]:
-        """The mills' tags, in the order of ``numbers``."""
-        return [mill.tag for mill in self]
-
     @property
     def measures(self) -> list[Measure]:
         """The report's columns in order: both cases of each mill, highest mill number first."""
@@ -80,13 +80,22 @@ class MillRegistry:
             for case in CASES
         ]
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The registry as a table."""
+        rows = pa.Table.from_pylist([mill._asdict() for mill in self])
+        return spark.createDataFrame(rows, schemas.MILLS)
+
+    def is_registered(self) -> Column:
+        """Whether the row's ``n_molino`` is a registered mill's."""
+        return F.expr(f"n_molino IN ({_sql_list(self.numbers)})")
+
     def each_mill(self) -> Column:
         """Selecting this repeats a row once per mill, with the mill's number as ``n_molino``."""
-        return F.explode(F.lit(self.numbers).cast("array<bigint>")).alias("n_molino")
+        return F.expr(f"explode(array({_sql_list(self.numbers)})) AS n_molino")
 
     def attribute(self, name: str) -> Column:
         """The ``label`` or ``tag`` of the row's ``n_molino``."""
-        numbers = F.lit(self.numbers).cast("array<bigint>")
+        numbers = F.expr(f"array({_sql_list(self.numbers)})")
         values = F.lit([getattr(mill, name) for mill in self])
         return F.try_element_at(F.map_from_arrays(numbers, values), "n_molino").alias(name)
 
@@ -95,7 +104,8 @@ class MillRegistry:
         owners: dict[str, list[int]] = {}
         for mill in self:
             owners.setdefault(mill.tag, []).append(mill.n_molino)
-        numbers = F.lit(list(owners.values())).cast("array<array<bigint>>")
+        arrays = ", ".join(f"array({_sql_list(numbers)})" for numbers in owners.values())
+        numbers = F.expr(f"array({arrays})")
         mills_of_tag = F.try_element_at(F.map_from_arrays(F.lit(list(owners)), numbers), "tag")
         registered = frame.where(F.col("tag").isin(list(owners)))
         return registered.withColumn("n_molino", F.explode_outer(mills_of_tag))

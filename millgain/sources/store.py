@@ -18,6 +18,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -141,7 +142,10 @@ class Table:
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        return self.store.spark.read.schema(self.schema).parquet(*paths)
+        spark = self.store.spark
+        if not paths:
+            return spark.createDataFrame(pa.table({name: [] for name in self.schema.names}), self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame) -> list[str]:
         """Add rows, and return the partitions that they went to."""

@@ -102,7 +102,7 @@ class LiveReport(LiveJob):
     def _update_anchors(self, calendar: Calendar, days: list[str]) -> None:
         """The open slot gets anchors too, since the batch that closes it may not touch its day."""
         applied = self._slot_runs.log.read(days).where(
-            F.col("n_molino").isin(self.plant.mills.numbers) & F.isnotnull("updated_at")
+            self.plant.mills.is_registered() & F.isnotnull("updated_at")
         )
         chosen = applied.join(calendar.latest_implemented_runs, "run_at")
         anchors = schedule.first_action(chosen, "slot", "n_molino", "run_at")

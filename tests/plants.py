@@ -211,6 +211,7 @@ def _awkward_readings(rng: random.Random) -> list[tuple]:
                     "POWER": 8 * usual.get(mood, level) + rng.randrange(40),
                     "WATER": usual.get(mood, level) / 2 + rng.randrange(2),
                 }
-                rows += [(ts, f"T{mill}.{name}", float(v)) for name, v in signals.items() if rng.random() < 0.93]
+                logged = [name for name in signals if rng.random() < 0.93]
+                rows += [(ts, f"T{mill}.{name}", float(signals[name])) for name in logged]
     strays = ["", " T1.FEED", "t2.hi ", "T1.FEED ", "OTHER"]
     return rows + [(rng.choice(rows)[0], tag, 200.0) for tag in strays * 4]

@@ -90,7 +90,8 @@ def test_quantile_sketches_keep_their_rank_error(spark, samples):
     data_dir = str(samples / "sf0.01")
     sql = """SELECT tag, date_trunc('month', ts)::DATE, list(value) FROM input_tags
              WHERE tag IS NOT NULL AND ts IS NOT NULL AND isfinite(value) GROUP BY ALL"""
-    groups = {(tag, month): np.array(v) for tag, month, v in zip(*run_sql(sql, data_dir).to_pydict().values())}
+    columns = run_sql(sql, data_dir).to_pydict().values()
+    groups = {(tag, month): np.array(values) for tag, month, values in zip(*columns)}
     found = approx_signal_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.n_readings for row in found} == {key: len(v) for key, v in groups.items()}
     for row, (name, share) in itertools.product(found, QUANTILES.items()):
@@ -132,7 +133,8 @@ def test_bootstrap_intervals_match_the_exact_distribution_in_any_row_order(spark
 
 def test_the_panel_equals_least_squares_with_all_terms(spark, awkward_dir):
     valid, calendar, first = (
-        defined(name, awkward_dir).to_pandas() for name in ("valid_readings", "slot_calendar", "first_actions")
+        defined(name, awkward_dir).to_pandas()
+        for name in ("valid_readings", "slot_calendar", "first_actions")
     )
     acted, observations = set(zip(first["slot"], first["n_molino"])), []
     for slot, run in calendar[["slot", "run_at"]].dropna().itertuples(index=False):

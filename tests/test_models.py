@@ -96,9 +96,10 @@ def test_later_readings_never_affect_a_forecast(spark, awkward_dir, tmp_path):
     original = forecast_hours(plant, str(tmp_path / "original"))
     cutoff = moment(original.where("is_test").agg(F.min("hour_start")).first()[0])
     spiking = (F.col("ts") >= cutoff) & F.col("value").between(800, 900)
-    altered = plant.using(readings=plant.readings.withColumn("value", F.when(spiking, INF).otherwise(F.col("value"))))
-    changed = forecast_hours(altered, str(tmp_path / "changed"))
-    assert_same_rows(*(rows.where(F.col("hour_start") <= cutoff).drop("actual_tph") for rows in (original, changed)))
+    altered = plant.readings.withColumn("value", F.when(spiking, INF).otherwise(F.col("value")))
+    changed = forecast_hours(plant.using(readings=altered), str(tmp_path / "changed"))
+    early = F.col("hour_start") <= cutoff
+    assert_same_rows(changed.where(early).drop("actual_tph"), original.where(early).drop("actual_tph"))
     assert np.isfinite(changed.toArrow()["forecast_tph"]).all()
 
 

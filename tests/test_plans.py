@@ -51,7 +51,8 @@ def test_nothing_is_marked_for_broadcast_beyond_the_limits(example, as_if_huge):
 def test_only_a_crowded_hour_is_divided(spark, monkeypatch):
     monkeypatch.setattr(series, "MAX_CHUNK_ROWS", 100)
     crowded = [("hot", at("01:00") + TICK * 5_142_857 * step) for step in range(700)]
-    rows = frame(spark, [*crowded, ("hot", at("02:59")), ("cold", at("01:59"))], "tag string, ts timestamp_ntz")
+    sparse = [("hot", at("02:59")), ("cold", at("01:59"))]
+    rows = frame(spark, crowded + sparse, "tag string, ts timestamp_ntz")
     chunks = series.Chunks(rows, ["tag"]).assign(rows)
     assert chunks.where(F.col("chunk") > F.col("ts")).isEmpty()
     sizes = {(tag, chunk): count for tag, chunk, count in chunks.groupBy("tag", "chunk").count().collect()}
@@ -61,9 +62,11 @@ def test_only_a_crowded_hour_is_divided(spark, monkeypatch):
 
 def test_readings_divided_by_day_are_pruned_to_the_days_of_the_windows(spark, example, store, tmp_path):
     readings = example.readings.union(frame(spark, scan(1, at("01:00", day=5), 200), READINGS))
-    readings.withColumn("day", F.col("ts").cast("date")).write.partitionBy("day").parquet(str(tmp_path / "days"))
+    dated = readings.withColumn("day", F.col("ts").cast("date"))
+    dated.write.partitionBy("day").parquet(str(tmp_path / "days"))
     in_folders = example.using(readings=scan_table(spark, str(tmp_path / "days"), READINGS))
-    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2024-01-02", executed_plan(build_report(in_folders)))
+    plan = executed_plan(build_report(in_folders))
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2024-01-02", plan)
 
     table = store.table("readings", READINGS, by_day("ts"))
     table.append(readings)
