@@ -47,16 +47,19 @@ class ReadingHistory:
     def merge(self, late_readings: DataFrame, delivery: str) -> None:
         """Let each winning correction stand for all stored rows of its tag and instant."""
         winners, days = locate(self.table, winning_corrections(late_readings))
-        stored, corrected = self.table.read(days), winners.for_join.select(READING_KEY)
+        stored = self.table.read(days)
+        corrected = winners.for_join.select(F.col("ts").alias("at"), F.col("tag").alias("of"))
+        # Being null-safe, the match adds no filter to either join, so both can share one shuffle.
+        matches = F.equal_null("ts", "at") & F.equal_null("tag", "of")
         origin = F.when(F.every(F.col("origin") == INSERTED), INSERTED).otherwise(REPLACED)
         settled = (
-            stored.join(corrected, READING_KEY, "left_semi")
+            stored.join(corrected, matches, "left_semi")
             .unionByName(winners.frame.withColumn("origin", F.lit(INSERTED)))
             .groupBy(READING_KEY)
             .agg(F.max(F.struct(*PRECEDENCE)).alias("newest"), origin.alias("origin"))
             .select(*READING_KEY, "newest.*", "origin")
         )
-        untouched = stored.join(corrected, READING_KEY, "left_anti")
+        untouched = stored.join(corrected, matches, "left_anti")
         with self.store.publishing():
             self.table.replace(untouched.unionByName(settled), days)
             if self.store.claim(f"corrections:{delivery}"):

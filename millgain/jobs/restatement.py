@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain.jobs.corrections import READING_KEY, winning_corrections
-from millgain.operators.joins import measure
+from millgain.operators.joins import Measured, measure
 from millgain.operators.merge import locate
+from millgain.operators.readings import totals_per_instant, usable_readings
 from millgain.operators.schedule import slot_anchors
-from millgain.operators.scoring import GAIN_KEY, anchors_touched_by, gains_agree, score
-from millgain.schemas import DOUBLE, INT, LONG, READINGS, TIME, declare
+from millgain.operators.scoring import (
+    GAIN_KEY,
+    anchors_touched_by,
+    gain_spans,
+    gains_agree,
+    score,
+    score_instants,
+)
+from millgain.operators.windows import Windows
+from millgain.schemas import DOUBLE, INT, LONG, TIME, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_month
 from millgain.sources.workspace import materialize
@@ -49,6 +58,17 @@ def gain_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def score_corrected(plant: Plant, anchors: DataFrame, corrections: Measured) -> DataFrame:
+    """``score`` with each correction in the place of all readings of its tag and instant.
+
+    The readings are narrowed to the anchors' windows before they are compared with the corrections.
+    """
+    windows = Windows(anchors, **gain_spans(plant.settings))
+    original = usable_readings(plant, windows).join(corrections.for_join, READING_KEY, "left_anti")
+    corrected = usable_readings(plant.using(readings=corrections.frame), windows)
+    return score_instants(totals_per_instant(original.unionByName(corrected)), windows, plant.settings)
+
+
 class StoredGains:
     """A plant's gains in long form, as a table of a store."""
 
@@ -67,14 +87,10 @@ class StoredGains:
         Only the gains with a late throughput or limit inside a window are computed again.
         """
         plant, winners = self._plant, measure(winning_corrections(late_readings))
-        corrections = winners.frame.select(READINGS.names)
-        unaffected = plant.readings.join(winners.for_join, READING_KEY, "left_anti")
-        corrected = plant.using(readings=unaffected.unionByName(corrections))
-
-        touched, months = locate(self.table, anchors_touched_by(corrections, plant, self._anchors))
-        stored, keys = self.table.read(months), touched.for_join.select(GAIN_KEY)
-        fresh = score(corrected, touched.frame)
-        self.table.replace(stored.join(keys, GAIN_KEY, "left_anti").unionByName(fresh), months)
+        touched, months = locate(self.table, anchors_touched_by(winners.frame, plant, self._anchors))
+        stored = self.table.read(months)
+        kept = stored.join(touched.for_join, GAIN_KEY, "left_anti")
+        self.table.replace(kept.unionByName(score_corrected(plant, touched.frame, winners)), months)
         return gain_changes(stored, self.table.read(months))
 
 

@@ -50,8 +50,8 @@ def value_as(role: int) -> Column:
 def route(readings: DataFrame, entries: DataFrame, *roles: int) -> DataFrame:
     """Hand each reading to the catalogue entries that name its tag in one of ``roles``.
 
-    The result has ``ts``, ``value``, ``role`` and the entries' other columns. A signal and its
-    limits can then be brought together by one aggregation over one scan.
+    The readings gain their ``role`` and the entries' other columns. A signal and its limits
+    can then be brought together by one aggregation over one scan.
     """
     kept = [name for name in entries.columns if name not in ROLE_COLUMNS.values()]
     named = [
@@ -59,7 +59,7 @@ def route(readings: DataFrame, entries: DataFrame, *roles: int) -> DataFrame:
         for role in roles
     ]
     routes = entries.select(*kept, F.inline(F.array(*named)))
-    return join_on_tag(readings.where(F.col("ts").isNotNull()), routes).drop("tag")
+    return join_on_tag(readings.where(F.col("ts").isNotNull()), routes)
 
 
 def mill_catalog(plant: Plant) -> DataFrame:
@@ -153,25 +153,29 @@ def _repeats() -> Column:
     return F.max("copies") * F.greatest(F.count_if(plays(LOW_LIMIT)), F.lit(1))
 
 
-def instant_totals(plant: Plant, within: Windows | None = None) -> DataFrame:
-    """``valid_readings`` summed per mill, catalogue entry and instant, in one scan and shuffle.
+def totals_per_instant(usable: DataFrame) -> DataFrame:
+    """``usable_readings`` as the valid readings' ``TOTALS`` per mill, catalogue entry and instant.
 
-    ``TOTALS`` count and add up the combinations. ``n_values`` counts their throughput rows.
+    The totals count and add up the combinations. ``n_values`` counts their throughput rows.
     """
-    tph, hl = value_as(SIGNAL), value_as(HIGH_LIMIT)
+    tph, hl, repeats = value_as(SIGNAL), value_as(HIGH_LIMIT), _repeats()
     return (
-        usable_readings(plant, within)
-        .groupBy("n_molino", "entry", "ts")
+        usable.groupBy("n_molino", "entry", "ts")
         .agg(
-            (F.count(tph) * F.count(hl) * _repeats()).alias("n_readings"),
-            (F.sum(tph) * (F.count(hl) * _repeats())).alias("sum_tph"),
-            (F.sum(hl) * (F.count(tph) * _repeats())).alias("sum_hl"),
+            (F.count(tph) * F.count(hl) * repeats).alias("n_readings"),
+            (F.sum(tph) * (F.count(hl) * repeats)).alias("sum_tph"),
+            (F.sum(hl) * (F.count(tph) * repeats)).alias("sum_hl"),
             F.count(tph).alias("n_values"),
         )
         .where(F.col("n_readings") > 0)
     )
 
 
+def instant_totals(plant: Plant, within: Windows | None = None) -> DataFrame:
+    """A plant's ``totals_per_instant``, in one scan and one shuffle."""
+    return totals_per_instant(usable_readings(plant, within))
+
+
 def sum_totals() -> list[Column]:
     """Aggregates that add ``TOTALS`` up, under the same names."""
     return [F.sum(name).alias(name) for name in TOTALS]

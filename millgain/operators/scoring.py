@@ -151,6 +151,12 @@ def score_cells(cells: DataFrame, keys: Sequence[str], settings: Settings) -> Da
     return sum_gains(scored_blocks(cells, keys, settings), keys, settings)
 
 
+def score_instants(instants: DataFrame, windows: Windows, settings: Settings) -> DataFrame:
+    """From totals per instant, and the anchors' ``gain_spans``, to ``sum_gains``."""
+    cells = cell_totals(instants, windows, gain_cell_minutes(settings))
+    return score_cells(cells, windows.anchor_columns, settings)
+
+
 def score(plant: Plant, anchors: DataFrame) -> DataFrame:
     """``sum_gains`` of the anchors that have valid readings in both windows.
 

@@ -60,11 +60,12 @@ class Windows:
     anchor has no window for a span whose time it lacks.
 
     Attributes:
-        keys: The columns that identify a window: those of its anchor, and ``phase``.
+        keys: The columns that identify a window: the ``anchor_columns`` and ``phase``.
         days: The dates that the windows touch, in ISO form.
     """
 
     def __init__(self, anchors: DataFrame, **phases: Span) -> None:
+        self.anchor_columns = anchors.columns
         self.keys = [*anchors.columns, "phase"]
         hours = F.sequence("first_hour", "closes_at", minutes(JOIN_CELL_MINUTES))
         self._by_hour = measure(

@@ -28,6 +28,7 @@ from millgain.operators.scoring import (
     gain_spans,
     in_phase,
     score_cells,
+    score_instants,
     scored_blocks,
     sum_gains,
 )
@@ -87,9 +88,8 @@ def score_cleaned(plant: Plant) -> DataFrame:
     )
 
     def gains_from(instants: DataFrame, prefix: str) -> DataFrame:
-        cells = cell_totals(instants, windows, gain_cell_minutes(settings))
         figures = [F.col(name).alias(prefix + name) for name in ("caso", "gain")]
-        return score_cells(cells, GAIN_KEY, settings).select(*GAIN_KEY, *figures)
+        return score_instants(instants, windows, settings).select(*GAIN_KEY, *figures)
 
     as_reported = gains_from(instant_totals(plant, windows), "")
     return as_reported.join(gains_from(cleaned, "cleaned_"), GAIN_KEY, "full")

@@ -8,12 +8,14 @@ divided by day instead, and a batch reads back only the days that it touches.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millgain.schemas import conform
+from millgain.session import temporary_conf
 from millgain.sources.plant import INPUTS, Plant, table_path
 from millgain.sources.store import Store
 
@@ -40,6 +42,8 @@ class LiveJob(ABC):
     # The roles of the inputs that the job follows as streams.
     feeds: ClassVar[tuple[str, ...]] = ("readings",)
     output_mode: ClassVar[str] = "append"
+    # Spark settings for this query alone.
+    conf: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, plant: Plant, store: Store) -> None:
         self.plant = plant
@@ -74,14 +78,16 @@ class LiveJob(ABC):
         arrived and then stops.
         """
         checked = {role: conform(streams[role], INPUTS[role][1], role) for role in self.feeds}
-        return (
+        writer = (
             self.prepare(self.plant.using(**checked))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.path}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.process)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with temporary_conf(self.plant.spark, self.conf):
+            return writer.start()
 
     def start_on_files(self, inbox: str, max_files: int | None = None, **trigger: Any) -> StreamingQuery:
         """``start`` on the Parquet files that arrive in ``inbox``, ``max_files`` to a batch."""

@@ -5,21 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import floor_datetime, moment
-from millgain.settings import MINUTES_PER_DAY
+from millgain.functions.clock import day_of, midnight, moment, period_start
+from millgain.operators.merge import locate
 from millgain.sources.store import Table
 
 
 def stored_around(table: Table, batch: DataFrame) -> DataFrame:
     """The rows of a table divided by the day of ``ts`` that can share an instant with the batch.
 
-    Only the batch's days are opened. On the newest of them, which batch after batch touches, the
-    files that end before the batch's first row of that day are skipped as well.
+    Only the batch's days are opened, and of each hour only the range that the batch covers is
+    kept, so a stray late row brings hardly any others with it. On the newest day, which batch
+    after batch touches, the files that end before the batch begins are not even read.
     """
     if not table.partitions:
         return table.read()
-    first_of_day = dict(batch.groupBy(table.partitioning.key).agg(F.min("ts")).collect())
-    resumed_at = max(first_of_day.values(), default=None)
-    newest_day = resumed_at and floor_datetime(resumed_at, MINUTES_PER_DAY)
-    ts = F.col("ts")
-    return table.read(first_of_day).where((ts < moment(newest_day)) | (ts >= moment(resumed_at)))
+    ts, hour = F.col("ts"), period_start("ts", 60).alias("hour")
+    start_of_newest_day = F.min_by(ts, F.struct(-F.unix_date(day_of(ts)), ts))
+    ranges, days = locate(
+        table,
+        batch.groupBy(hour).agg(F.min(ts).alias("ts"), F.max(ts).alias("until")),
+        resumed_at=start_of_newest_day,
+    )
+    resumed_at = moment(ranges.figures["resumed_at"])
+    covered = ranges.for_join.toDF("covered_hour", "since", "until")
+    is_covered = (F.col("hour") == F.col("covered_hour")) & ts.between(F.col("since"), F.col("until"))
+    return (
+        table.read(days)
+        .where((ts < midnight(resumed_at)) | (ts >= resumed_at))
+        .select("*", hour)
+        .join(covered, is_covered, "left_semi")
+        .drop("hour")
+    )

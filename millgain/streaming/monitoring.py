@@ -31,6 +31,8 @@ class LiveBoard(LiveJob):
     """
 
     output_mode = "complete"
+    # Every state partition writes a file per batch, and a few are enough for a row per tag.
+    conf = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, plant: Plant, store: Store) -> None:
         super().__init__(plant, store)

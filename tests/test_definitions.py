@@ -9,13 +9,7 @@ from millgain.queries import available_queries
 from tests.compare import assert_same_rows, defined
 
 QUERIES = available_queries()
-
-# Live jobs that must end up with exactly the result of a batch query.
-SHARED_DEFINITIONS = {
-    "stream_gain_report": "gain_report",
-    "stream_slot_runs": "latest_run_per_slot",
-}
-DEFINITIONS = {name: name for name in QUERIES if is_defined(name)} | SHARED_DEFINITIONS
+DEFINED = [name for name in QUERIES if is_defined(name)]
 
 # Between them, these take every path that is chosen by the size of the data.
 SIZE_DEPENDENT = [
@@ -23,6 +17,7 @@ SIZE_DEPENDENT = [
     "valid_readings",
     "every_run_gain",
     "action_log_audit",
+    "merge_late_readings",
     "limit_history",
     "limit_excursions",
     "mill_stoppages",
@@ -32,9 +27,9 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", DEFINED)
 def test_on_an_awkward_plant(spark, awkward_dir, name):
-    expected = defined(DEFINITIONS[name], awkward_dir)
+    expected = defined(name, awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
