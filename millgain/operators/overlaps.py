@@ -26,24 +26,17 @@ def totals_at_cuts(plant: Plant, cuts: DataFrame, width_minutes: int) -> DataFra
     it on. Both include it, and are null if there are none.
     """
     chunks = Chunks(plant.mills.by_tag(plant.readings), ["n_molino"], width_minutes)
-    instants = instant_totals(plant).select(
-        "n_molino",
-        "ts",
-        *[F.col(total).alias(f"{total}_{side}") for total in TOTALS for side in ("until", "from")],
-    )
+    sides = [[f"{total}_{side}" for total in TOTALS] for side in ("until", "from")]
+    copies = [F.col(total).alias(name) for names in sides for total, name in zip(TOTALS, names)]
+    instants = instant_totals(plant).select("n_molino", "ts", *copies)
     marks = cuts.select("n_molino", "ts").distinct().withColumn("is_cut", F.lit(True))
     rows = chunks.assign(instants.unionByName(marks, allowMissingColumns=True))
     rows = rows.withColumn("cell", period_start("ts", width_minutes))
-    for side, wanted in (("until", F.lit(True)), ("from", F.col("is_cut"))):
-        rows = accumulate(
-            rows,
-            ["n_molino", "cell"],
-            {f"{total}_{side}": F.sum(f"{total}_{side}") for total in TOTALS},
-            wanted,
-            reverse=side == "from",
-            single_chunk=chunks.are_whole_periods,
-        )
-    return rows.drop("chunk", "cell", "is_cut")
+    until, onwards = ({name: F.sum(name) for name in names} for names in sides)
+    running = accumulate(
+        rows, ["n_molino", "cell"], F.col("is_cut"), until, onwards, chunks.are_whole_periods
+    )
+    return running.drop("chunk", "cell", "is_cut")
 
 
 def overlapping_gain_cells(plant: Plant, anchors: DataFrame) -> DataFrame:

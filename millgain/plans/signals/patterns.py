@@ -76,6 +76,8 @@ def _tile_moments(means: DataFrame, period_minutes: int, lags_minutes: Sequence[
         .groupBy("tile")
         .applyInPandas(moments, schema)
         .where((F.col("n") > 0) & (F.col("mill_a") != F.col("mill_b")))
+        # Arrow turns NaN, which an infinite reading leads to, into a null that sums would skip.
+        .fillna(float("nan"), doubles)
     )
 
 

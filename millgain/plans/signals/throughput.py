@@ -62,7 +62,7 @@ def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame
         .withColumn("hl_at", F.when(F.isnotnull("hl"), F.col("ts")))
     )
     latest = {"hl_at": F.max("hl_at"), "hl": F.max_by("hl", "hl_at")}
-    carried = accumulate(chunks.assign(points), MILL, latest, wanted=F.isnotnull("value"))
+    carried = accumulate(chunks.assign(points), MILL, wanted=F.isnotnull("value"), forwards=latest)
     return carried.select("n_molino", "ts", "value", "hl_at", "hl")
 
 

@@ -91,4 +91,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MAX_FILTER_TAGS", 0)
     monkeypatch.setattr(series, "MAX_CHUNK_ROWS", 2)
+    monkeypatch.setattr(series, "MIN_PARTS", 2)
+    monkeypatch.setattr(series, "ROWS_PER_PART", 2)
     monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 4)

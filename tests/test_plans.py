@@ -48,8 +48,11 @@ def test_nothing_is_marked_for_broadcast_beyond_the_limits(example, as_if_huge):
     assert "broadcast" not in build_report(example)._jdf.queryExecution().analyzed().toString()
 
 
-def test_only_a_crowded_hour_is_divided(spark, monkeypatch):
+@pytest.mark.parametrize(("min_parts", "rows_per_part"), [(2, 100), (7, 1_000)])
+def test_only_a_crowded_hour_is_divided(spark, monkeypatch, min_parts, rows_per_part):
     monkeypatch.setattr(series, "MAX_CHUNK_ROWS", 100)
+    monkeypatch.setattr(series, "MIN_PARTS", min_parts)
+    monkeypatch.setattr(series, "ROWS_PER_PART", rows_per_part)
     crowded = [("hot", at("01:00") + TICK * 5_142_857 * step) for step in range(700)]
     sparse = [("hot", at("02:59")), ("cold", at("01:59"))]
     rows = frame(spark, crowded + sparse, "tag string, ts timestamp_ntz")
