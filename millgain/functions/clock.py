@@ -6,11 +6,15 @@ such a time through the session's zone and go wrong around daylight saving; noth
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millgain.functions.sql import time_literal
+from millgain.settings import MINUTES_PER_DAY
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -18,7 +22,7 @@ def _column(value: Column | str) -> Column:
 
 def moment(value: datetime | None) -> Column:
     """A literal clock time, which Spark can push into a scan."""
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    return F.expr(time_literal(value))
 
 
 def minutes(count: int) -> Column:
@@ -36,19 +40,29 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(18,6)").cast("double")
 
 
-def period_start(ts: Column | str, width_minutes: int) -> Column:
+def period_start(ts: str, width_minutes: int) -> Column:
     """The start of the clock-aligned period that holds ``ts``. The width must divide a day.
 
     This is a tumbling window, so rows with a null ``ts`` are dropped, and one ``select`` or
     ``groupBy`` can hold only one such expression.
     """
-    return F.window(ts, f"{width_minutes:d} minutes")["start"]
+    return F.expr(f"window({ts}, '{width_minutes:d} minutes').start")
+
+
+def cell_minutes(*period_minutes: int) -> int:
+    """The widest clock cell that no period of these widths cuts, from whichever midnight."""
+    return math.gcd(MINUTES_PER_DAY, *period_minutes)
 
 
-def block_start(ts: Column | str, origin: Column, width_minutes: Column) -> Column:
-    """The start of the block that holds ``ts``, for blocks of any width counted from ``origin``."""
-    whole_blocks = F.floor(seconds_between(origin, ts) / (width_minutes * 60.0))
-    return origin + minutes(1) * (whole_blocks * width_minutes)
+def block_start(ts: str, origin: str, width_minutes: int | str) -> Column:
+    """The start of the block that holds ``ts``, for blocks of any width counted from ``origin``.
+
+    The arguments are SQL expressions. A date as the origin stands for its midnight.
+    """
+    origin = f"CAST({origin} AS TIMESTAMP_NTZ)"
+    seconds = f"double(CAST({ts} - {origin} AS DECIMAL(18, 6)))"
+    whole_blocks = f"floor({seconds} / (60D * ({width_minutes})))"
+    return F.expr(f"{origin} + INTERVAL 1 MINUTE * ({whole_blocks} * ({width_minutes}))")
 
 
 def day_of(ts: Column | str) -> Column:

@@ -14,18 +14,19 @@ AT_LIMIT, WITH_HEADROOM = CASES = (1, 2)
 
 def is_eligible() -> Column:
     """An action counts unless its mill was already within limits. An unset flag counts."""
-    return ~F.col("entre_limites").eqNullSafe(True)
+    return F.expr("NOT coalesce(entre_limites, false)")
 
 
-def grinding_threshold(equipment: Column, bands: Sequence[ThresholdBand]) -> Column:
-    """The throughput that this equipment must exceed; null, so unreachable, for unknown codes."""
+def grinding_threshold(bands: Sequence[ThresholdBand]) -> Column:
+    """What the row's ``related_equipment`` must exceed; null, so unreachable, for unknown codes."""
 
-    def covers(band: ThresholdBand) -> Column:
+    def codes(band: ThresholdBand) -> str:
         if band.first_code is None:
-            return equipment <= band.last_code
-        return equipment.between(band.first_code, band.last_code)
+            return f"<= {band.last_code:d}"
+        return f"BETWEEN {band.first_code:d} AND {band.last_code:d}"
 
-    return F.coalesce(*[F.when(covers(band), float(band.tph)) for band in bands])
+    branches = (f"WHEN related_equipment {codes(band)} THEN {float(band.tph)!r}D" for band in bands)
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def classify_case(baseline: Column, baseline_hl: Column, ratio: float) -> Column:

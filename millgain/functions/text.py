@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 UNKNOWN_ADVICE = "unknown"
 
 
-def quoted(name: str) -> Column:
-    """A column whose name may hold dots or spaces, as one made from a mill's label can."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def folded(text: Column | str) -> Column:
     """Text without outer spaces and in lower case."""
     return F.lower(F.trim(text))

@@ -17,15 +17,15 @@ PRECEDENCE = ("updated_at", "val_actual", "created_at", "n_molino", "entre_limit
 # Neighbouring ids share a shard, so a delivery of recent actions rewrites few shards.
 IDS_PER_RANGE = 65_536
 N_SHARDS = 1_024
+BY_SHARD = Partitioning("shard", f"pmod(id DIV {IDS_PER_RANGE}, {N_SHARDS})")
 
 
 class CurrentActions:
     """The newest version of each action, and a quarantine for the rows without an id."""
 
     def __init__(self, store: Store) -> None:
-        shard = F.pmod(F.floor(F.col("id") / IDS_PER_RANGE), F.lit(N_SHARDS))
         self.store = store
-        self.table = store.table("actions", schemas.ACTIONS, Partitioning("shard", shard))
+        self.table = store.table("actions", schemas.ACTIONS, BY_SHARD)
         self.quarantine = store.table("rejected_actions", schemas.ACTIONS)
 
     def merge(self, actions: DataFrame, delivery: str) -> None:

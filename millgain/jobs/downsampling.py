@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import block_start, midnight, period_start
+from millgain.functions.clock import block_start, cell_minutes, period_start
 from millgain.operators.readings import finite_readings
 from millgain.schemas import DOUBLE, INT, LONG, TEXT, TIME, declare
-from millgain.settings import MINUTES_PER_DAY
 from millgain.sources.plant import Plant
 from millgain.sources.store import Partitioning, Store, Table
 
@@ -38,7 +36,7 @@ def summarize(readings: DataFrame, widths: Sequence[int] = WIDTHS_MINUTES) -> Da
     Where several values share the first or last instant, the largest stands.
     """
     ts, value = F.col("ts"), F.col("value")
-    cell = period_start(ts, math.gcd(MINUTES_PER_DAY, *widths))
+    cell = period_start("ts", cell_minutes(*widths))
     cells = (
         finite_readings(readings)
         .groupBy(cell.alias("cell"), "tag")
@@ -51,7 +49,7 @@ def summarize(readings: DataFrame, widths: Sequence[int] = WIDTHS_MINUTES) -> Da
             F.max(F.struct(ts, value)).alias("closing"),
         )
     )
-    period = block_start("cell", midnight("cell"), F.col("width_minutes"))
+    period = block_start("cell", "date(cell)", "width_minutes")
     return (
         cells.withColumn("width_minutes", F.explode(F.lit(list(widths))))
         .groupBy(period.alias("period_start"), "width_minutes", "tag")
@@ -69,7 +67,7 @@ def summarize(readings: DataFrame, widths: Sequence[int] = WIDTHS_MINUTES) -> Da
 
 def summary_table(store: Store) -> Table:
     """The stored summaries. They are divided by width: ``read(["240"])`` gives those by slot."""
-    return store.table("summaries", SUMMARY_SCHEMA, Partitioning("width", F.col("width_minutes")))
+    return store.table("summaries", SUMMARY_SCHEMA, Partitioning("width", "width_minutes"))
 
 
 def downsample_readings(spark: SparkSession, data_dir: str) -> DataFrame:

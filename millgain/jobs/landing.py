@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from millgain import schemas
 from millgain.functions.clock import day_of
 from millgain.functions.numbers import is_present
+from millgain.operators.catalog import ROLE_COLUMNS
 from millgain.operators.joins import join_on_tag
-from millgain.operators.readings import ROLE_COLUMNS
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
 

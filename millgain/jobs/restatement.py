@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millgain.jobs.corrections import READING_KEY, winning_corrections
 from millgain.operators.joins import Measured, measure
 from millgain.operators.merge import locate
-from millgain.operators.readings import totals_per_instant, usable_readings
 from millgain.operators.schedule import slot_anchors
 from millgain.operators.scoring import (
     GAIN_KEY,
@@ -18,6 +17,7 @@ from millgain.operators.scoring import (
     score,
     score_instants,
 )
+from millgain.operators.totals import totals_per_instant, usable_readings
 from millgain.operators.windows import Windows
 from millgain.schemas import DOUBLE, INT, LONG, TIME, declare
 from millgain.sources.plant import Plant

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millgain.functions.clock import period_start, seconds_between
 from millgain.models.linear import Regression, in_units, relative_change, trait
 from millgain.models.split import with_split
-from millgain.operators.readings import instant_totals, mean_of, sum_totals
+from millgain.operators.totals import instant_totals, mean_of, sum_totals
 from millgain.sources.plant import Plant
 from millgain.sources.workspace import fresh_folder, materialize
 

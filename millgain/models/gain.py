@@ -9,7 +9,6 @@ from millgain.functions.clock import seconds_between, tick
 from millgain.models.linear import Regression, in_units, relative_change, trait
 from millgain.models.split import with_split
 from millgain.operators.joins import measure
-from millgain.operators.readings import instant_totals
 from millgain.operators.schedule import all_mills_per_chosen_run, slot_anchors
 from millgain.operators.scoring import (
     GAIN_KEY,
@@ -21,6 +20,7 @@ from millgain.operators.scoring import (
     plain_mean,
     score_cells,
 )
+from millgain.operators.totals import instant_totals
 from millgain.operators.windows import Windows, lookback
 from millgain.plans.summaries.gains import first_advice
 from millgain.sources.plant import Plant

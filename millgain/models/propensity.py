@@ -9,8 +9,8 @@ from millgain.functions.clock import minutes, moment, period_start
 from millgain.models.linear import Probability, relative_change, trait
 from millgain.models.split import first_test_time
 from millgain.operators.joins import measure
-from millgain.operators.readings import instant_totals
 from millgain.operators.schedule import distinct_runs, run_anchors
+from millgain.operators.totals import instant_totals
 from millgain.sources.plant import Plant
 from millgain.sources.workspace import fresh_folder, materialize
 

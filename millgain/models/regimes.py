@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from millgain.functions.clock import period_start
 from millgain.functions.numbers import finite_or
 from millgain.models.clustering import find_centres, nearest_centre
-from millgain.operators.readings import POWER, distinct_valid_readings, mill_signals
+from millgain.operators.pairs import distinct_valid_readings
+from millgain.operators.readings import POWER, mill_signals
 from millgain.sources.folder import Folder
 from millgain.sources.plant import Plant
 from millgain.sources.workspace import fresh_folder, materialize

@@ -9,10 +9,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from millgain.functions.text import quoted
+from millgain.functions.sql import identifier, is_one_of, named
 from millgain.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -40,14 +40,14 @@ class Measured:
         return F.broadcast(self.frame) if self.n_bytes <= MAX_BROADCAST_BYTES else self.frame
 
 
-def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Materialize a flat ``frame``, sizing it and taking the given aggregates in the same pass."""
-    texts = [quoted(name) for name, kind in frame.dtypes if kind == "string"]
-    fixed_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed_bytes)
-    figures = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes), **figures}
+def measure(frame: DataFrame, **figures: str) -> Measured:
+    """Materialize a flat ``frame``, sizing it and taking the given SQL aggregates in the same pass."""
+    sizes = [str(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns))] + [
+        f"zeroifnull(octet_length({identifier(name)}))" for name, kind in frame.dtypes if kind == "string"
+    ]
     observation = Observation()
-    stored = materialize(frame.observe(observation, *[f.alias(name) for name, f in figures.items()]))
+    aggregates = named(n_rows="count(*)", n_bytes=f"sum({' + '.join(sizes)})", **figures)
+    stored = materialize(frame.observe(observation, *aggregates))
     observed = dict(observation.get)
     return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes") or 0, observed)
 
@@ -60,13 +60,13 @@ def join_on_tag(readings: DataFrame, lookup: DataFrame, how: str = "inner") -> D
     tags also become a filter that reaches the scan, so files and databases skip other signals.
     """
     tag_hash = F.xxhash64("tag")
-    keyed = lookup.dropna(subset="tag").withColumn("tag_hash", tag_hash)
+    keyed = lookup.where("tag IS NOT NULL").withColumn("tag_hash", tag_hash)
     head = keyed.limit(MAX_FILTER_TAGS + 1).toArrow()
     tags, hashes = (sorted(head[name].unique().to_pylist()) for name in ("tag", "tag_hash"))
     if head.num_rows > MAX_FILTER_TAGS or head.nbytes > MAX_BROADCAST_BYTES or len(hashes) < len(tags):
         return readings.join(materialize(lookup), "tag", how)
 
-    is_listed = F.col("tag").isin(tags)
+    is_listed = is_one_of("tag", tags)
     if how == "left":
         probes = readings.withColumn("tag_hash", F.when(is_listed, tag_hash))
     else:

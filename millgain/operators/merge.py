@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millgain.operators.joins import Measured, measure
 from millgain.sources.store import Table
 
 
-def locate(table: Table, rows: DataFrame, **figures: Column) -> tuple[Measured, list[str]]:
+def locate(table: Table, rows: DataFrame, **figures: str) -> tuple[Measured, list[str]]:
     """``measure`` the rows, and name the partitions of ``table`` that they belong to."""
-    partitions = F.concat_ws(" ", F.collect_set(table.partitioning.key))
-    measured = measure(rows, partitions=partitions, **figures)
-    return measured, measured.figures["partitions"].split()
+    measured = measure(rows, partitions=f"collect_set({table.partitioning.key})", **figures)
+    return measured, measured.figures["partitions"]
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

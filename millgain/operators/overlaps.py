@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import minutes, period_start, tick
-from millgain.operators.readings import TOTALS, instant_totals
-from millgain.operators.scoring import cell_minutes, gain_spans
+from millgain.functions.clock import cell_minutes, minutes, period_start, tick
+from millgain.operators.scoring import gain_spans
 from millgain.operators.series import Chunks, accumulate
+from millgain.operators.totals import TOTALS, instant_totals
 from millgain.operators.windows import open_windows
 from millgain.sources.plant import Plant
 

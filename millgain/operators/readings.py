@@ -3,90 +3,51 @@
 A reading is *valid* if it lies above its equipment's grinding threshold and a high limit was logged
 at exactly the same instant. Nothing is made distinct: a valid reading counts once for every
 combination of catalogue row, high-limit row and low-limit row, where a missing low limit counts as
-one. ``valid_readings`` writes those combinations out. The other operators only count them, so
-repeats cost nothing, and are what the means are built on.
+one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import period_start
 from millgain.functions.numbers import is_finite, is_present
 from millgain.functions.rules import grinding_threshold
+from millgain.operators.catalog import grinding_catalog, lowest_thresholds, value_as
 from millgain.operators.joins import join_on_tag
-from millgain.operators.windows import Windows
 from millgain.settings import ThresholdBand
 from millgain.sources.plant import Plant
 
-# The parts that a tag can play for a signal, and the catalogue column that names each.
-SIGNAL, LOW_LIMIT, HIGH_LIMIT = range(3)
-ROLE_COLUMNS = {SIGNAL: "tag", LOW_LIMIT: "tagll", HIGH_LIMIT: "taghl"}
-
 # A mill's other signals are named like its throughput tag, with one of these in place of the first.
 FEED, POWER, WATER = ".FEED", ".POWER", ".WATER"
 
-TOTALS = ("n_readings", "sum_tph", "sum_hl")
-
 
 def finite_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a tag, a time and a finite value."""
     return readings.where(F.isnotnull("tag") & F.isnotnull("ts") & is_finite("value"))
 
 
-def plays(role: int) -> Column:
-    """Whether a routed reading has this role."""
-    return F.col("role") == role
-
-
-def value_as(role: int) -> Column:
-    """The value of a routed reading if it has this role, otherwise null."""
-    return F.when(plays(role), F.col("value"))
-
-
-def route(readings: DataFrame, entries: DataFrame, *roles: int) -> DataFrame:
-    """Hand each reading to the catalogue entries that name its tag in one of ``roles``.
-
-    The readings gain their ``role`` and the entries' other columns. A signal and its limits
-    can then be brought together by one aggregation over one scan.
-    """
-    kept = [name for name in entries.columns if name not in ROLE_COLUMNS.values()]
-    named = [
-        F.struct(F.col(ROLE_COLUMNS[role]).alias("tag"), F.lit(role).alias("role"))
-        for role in roles
-    ]
-    routes = entries.select(*kept, F.inline(F.array(*named)))
-    return join_on_tag(readings.where(F.col("ts").isNotNull()), routes)
-
-
-def mill_catalog(plant: Plant) -> DataFrame:
-    """The catalogue rows of the mills' throughput tags, with ``n_molino`` and ``threshold``."""
-    threshold = grinding_threshold(F.col("related_equipment"), plant.settings.thresholds)
-    return plant.mills.by_tag(plant.catalog).withColumn("threshold", threshold)
-
-
-def grinding_catalog(plant: Plant) -> DataFrame:
-    """The rows of ``mill_catalog`` under which a reading can be valid."""
-    return mill_catalog(plant).dropna(subset=["threshold", "taghl"])
-
-
-def lowest_thresholds(plant: Plant) -> DataFrame:
-    """The lowest ``threshold`` of each throughput ``tag`` that has one."""
-    return mill_catalog(plant).groupBy("tag").agg(F.min("threshold").alias("threshold")).dropna()
-
-
 def with_lowest_threshold(plant: Plant) -> DataFrame:
     """The finite throughput readings of the mills in ``lowest_thresholds``, with that threshold."""
     throughput = plant.mills.by_tag(finite_readings(plant.readings))
     return join_on_tag(throughput, lowest_thresholds(plant))
 
 
+def mill_signals(plant: Plant, **suffixes: str) -> DataFrame:
+    """Per mill and instant, the largest finite value of each named signal, such as ``power=POWER``."""
+    tags = [F.replace("tag", F.lit(FEED), F.lit(suffix)) for suffix in suffixes.values()]
+    lookup = plant.mills.to_frame(plant.spark).select(
+        "n_molino", F.posexplode(F.array(*tags)).alias("role", "tag")
+    )
+    values = [F.max(value_as(role)).alias(name) for role, name in enumerate(suffixes)]
+    return join_on_tag(finite_readings(plant.readings), lookup).groupBy("ts", "n_molino").agg(*values)
+
+
 def attach_tag_metadata(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each timed reading once for every catalogue row of its tag, with that row's columns."""
-    return join_on_tag(readings.where(F.col("ts").isNotNull()), catalog)
+    return join_on_tag(readings.where("ts IS NOT NULL"), catalog)
 
 
 def align_limits(readings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -107,7 +68,7 @@ def align_limits(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 def mask_low_readings(readings: DataFrame, thresholds: Sequence[ThresholdBand]) -> DataFrame:
     """Null each ``value`` that is not strictly above the threshold of its ``related_equipment``."""
     value = F.col("value")
-    grinding = value > grinding_threshold(F.col("related_equipment"), thresholds)
+    grinding = value > grinding_threshold(thresholds)
     return readings.withColumn("value", F.when(grinding & is_present(value), value))
 
 
@@ -121,146 +82,3 @@ def valid_readings(plant: Plant) -> DataFrame:
     aligned = align_limits(plant.readings, grinding_catalog(plant))
     valid = drop_incomplete(mask_low_readings(aligned, plant.settings.thresholds))
     return valid.select("n_molino", "ts", "value", "hl")
-
-
-def grinding_entries(plant: Plant) -> DataFrame:
-    """The distinct rows of ``grinding_catalog``, numbered per mill as ``entry``, with ``copies``."""
-    identity = ("tagll", "taghl", "threshold")
-    return (
-        grinding_catalog(plant)
-        .repartition("n_molino")
-        .groupBy("n_molino", "tag", *identity)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("entry", F.row_number().over(Window.partitionBy("n_molino").orderBy(*identity)))
-    )
-
-
-def _is_usable() -> Column:
-    """Whether a routed reading can be part of a valid one. A low limit's value never matters."""
-    passes = plays(HIGH_LIMIT) | (F.col("value") > F.col("threshold"))
-    return plays(LOW_LIMIT) | (is_present("value") & passes)
-
-
-def usable_readings(plant: Plant, within: Windows | None = None) -> DataFrame:
-    """The routed readings that can be part of a valid one, if need be only ``within`` windows."""
-    readings = plant.readings_on(within.days) if within else plant.readings
-    usable = route(readings, grinding_entries(plant), *ROLE_COLUMNS).where(_is_usable())
-    return within.restrict(usable) if within else usable
-
-
-def _repeats() -> Column:
-    """How often the catalogue and the low limits of an instant repeat each of its pairs."""
-    return F.max("copies") * F.greatest(F.count_if(plays(LOW_LIMIT)), F.lit(1))
-
-
-def totals_per_instant(usable: DataFrame) -> DataFrame:
-    """``usable_readings`` as the valid readings' ``TOTALS`` per mill, catalogue entry and instant.
-
-    The totals count and add up the combinations. ``n_values`` counts their throughput rows.
-    """
-    tph, hl, repeats = value_as(SIGNAL), value_as(HIGH_LIMIT), _repeats()
-    return (
-        usable.groupBy("n_molino", "entry", "ts")
-        .agg(
-            (F.count(tph) * F.count(hl) * repeats).alias("n_readings"),
-            (F.sum(tph) * (F.count(hl) * repeats)).alias("sum_tph"),
-            (F.sum(hl) * (F.count(tph) * repeats)).alias("sum_hl"),
-            F.count(tph).alias("n_values"),
-        )
-        .where(F.col("n_readings") > 0)
-    )
-
-
-def instant_totals(plant: Plant, within: Windows | None = None) -> DataFrame:
-    """A plant's ``totals_per_instant``, in one scan and one shuffle."""
-    return totals_per_instant(usable_readings(plant, within))
-
-
-def sum_totals() -> list[Column]:
-    """Aggregates that add ``TOTALS`` up, under the same names."""
-    return [F.sum(name).alias(name) for name in TOTALS]
-
-
-def mean_of(total: str) -> Column:
-    """An aggregate: the mean per reading of ``sum_tph`` or ``sum_hl``."""
-    return F.sum(total) / F.sum("n_readings")
-
-
-def throughput_means(plant: Plant, width_minutes: int) -> DataFrame:
-    """Each mill's mean valid throughput, ``tph``, per non-empty clock ``period``."""
-    period = period_start("ts", width_minutes).alias("period")
-    return instant_totals(plant).groupBy("n_molino", period).agg(mean_of("sum_tph").alias("tph"))
-
-
-def weighted_values(plant: Plant, within: Windows | None = None) -> DataFrame:
-    """The valid throughput values, each with the number of its combinations as ``weight``."""
-    usable = usable_readings(plant, within)
-    instant = ["ts", "n_molino", "entry"]
-    limits = (
-        usable.where(~plays(SIGNAL))
-        .groupBy(instant)
-        .agg((F.count_if(plays(HIGH_LIMIT)) * _repeats()).alias("pairings"))
-        .where(F.col("pairings") > 0)
-    )
-    values = usable.where(plays(SIGNAL)).groupBy(*instant, "value").count()
-    weight = F.col("count") * F.col("pairings")
-    return values.join(limits, instant).select("n_molino", "ts", "value", weight.alias("weight"))
-
-
-def reading_halves(plant: Plant) -> DataFrame:
-    """The throughputs and high limits that can pair up, for when repeats are not to count.
-
-    Each has its ``role`` and the lowest ``threshold`` that the catalogue gives for its limit tag.
-    """
-    entries = grinding_catalog(plant).groupBy("n_molino", "tag", "taghl")
-    lowest = entries.agg(F.min("threshold").alias("threshold"))
-    routed = route(plant.readings, lowest, SIGNAL, HIGH_LIMIT)
-    return routed.where(_is_usable()).select("ts", "n_molino", "role", "value", "threshold")
-
-
-def distinct_throughputs(halves: DataFrame) -> DataFrame:
-    """The distinct ``ts``, ``n_molino`` and ``value`` of the throughputs among ``reading_halves``."""
-    return halves.where(plays(SIGNAL)).select("ts", "n_molino", "value").distinct()
-
-
-def pair_halves(throughputs: DataFrame, limits: DataFrame) -> DataFrame:
-    """Each throughput with each limit row of its mill and instant whose ``threshold`` it passes."""
-    return throughputs.join(limits, ["ts", "n_molino"]).where(F.col("value") > F.col("threshold"))
-
-
-def distinct_valid_readings(plant: Plant) -> DataFrame:
-    """The distinct rows of ``valid_readings``. Repeats collapse before they can multiply."""
-    halves = reading_halves(plant)
-    limits = halves.where(plays(HIGH_LIMIT)).groupBy("ts", "n_molino", F.col("value").alias("hl"))
-    pairs = pair_halves(distinct_throughputs(halves), limits.agg(F.min("threshold").alias("threshold")))
-    return pairs.select("n_molino", "ts", "value", "hl")
-
-
-def distinct_valid_values(plant: Plant) -> DataFrame:
-    """The distinct ``n_molino``, ``ts`` and ``value`` of ``valid_readings``."""
-    halves = reading_halves(plant)
-    limits = halves.where(plays(HIGH_LIMIT)).groupBy("ts", "n_molino")
-    pairs = pair_halves(distinct_throughputs(halves), limits.agg(F.min("threshold").alias("threshold")))
-    return pairs.select("n_molino", "ts", "value")
-
-
-def largest_valid_values(plant: Plant) -> DataFrame:
-    """The largest ``value`` of ``valid_readings`` per ``n_molino`` and ``ts``, in one shuffle."""
-    lowest = F.min(F.when(plays(HIGH_LIMIT), F.col("threshold")))
-    return (
-        reading_halves(plant)
-        .groupBy("ts", "n_molino")
-        .agg(F.max(value_as(SIGNAL)).alias("value"), lowest.alias("threshold"))
-        .where(F.col("value") > F.col("threshold"))
-        .drop("threshold")
-    )
-
-
-def mill_signals(plant: Plant, **suffixes: str) -> DataFrame:
-    """Per mill and instant, the largest finite value of each named signal, such as ``power=POWER``."""
-    tags = [F.replace("tag", F.lit(FEED), F.lit(suffix)) for suffix in suffixes.values()]
-    lookup = plant.mills.to_frame(plant.spark).select(
-        "n_molino", F.posexplode(F.array(*tags)).alias("role", "tag")
-    )
-    values = [F.max(value_as(role)).alias(name) for role, name in enumerate(suffixes)]
-    return join_on_tag(finite_readings(plant.readings), lookup).groupBy("ts", "n_molino").agg(*values)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import minutes, moment, period_start
 from millgain.functions.rules import is_eligible
+from millgain.functions.sql import named, time_literal
 from millgain.operators.joins import measure
 from millgain.sources.plant import Plant
 from millgain.sources.registry import MillRegistry
@@ -23,7 +24,7 @@ def run_span(plant: Plant) -> tuple[datetime | None, datetime | None]:
 
 def runs_since(log: DataFrame, start: datetime) -> DataFrame:
     """The rows of either log that belong to runs at or after ``start``."""
-    return log.where(F.col("created_at") >= moment(start))
+    return log.where(f"created_at >= {time_literal(start)}")
 
 
 def distinct_runs(log: DataFrame) -> DataFrame:
@@ -36,31 +37,21 @@ def run_sightings(runs: DataFrame, actions: DataFrame) -> DataFrame:
 
     An action also brings its ``n_molino`` and, if it is eligible, its ``updated_at``.
     """
-
-    def sightings(log: DataFrame, is_run: bool, *details: Column | str) -> DataFrame:
-        return log.where(F.col("created_at").isNotNull()).select(
-            F.col("created_at").alias("run_at"),
-            F.lit(is_run).alias("is_run"),
-            F.lit(not is_run).alias("has_action"),
-            *details,
-        )
-
-    applied_at = F.when(is_eligible(), F.col("updated_at")).alias("updated_at")
-    acted = sightings(actions, False, "n_molino", applied_at)
-    return sightings(runs, True).unionByName(acted, allowMissingColumns=True)
+    ran = runs.selectExpr("created_at AS run_at", "true AS is_run", "false AS has_action")
+    acted = actions.withColumn("updated_at", F.when(is_eligible(), F.col("updated_at"))).selectExpr(
+        "created_at AS run_at", "false AS is_run", "true AS has_action", "n_molino", "updated_at"
+    )
+    return ran.unionByName(acted, allowMissingColumns=True).where("run_at IS NOT NULL")
 
 
 def merge_sightings(sightings: DataFrame) -> DataFrame:
     """One sighting per run time. Repeats collapse before the shuffle, however many there are."""
-    return sightings.groupBy("run_at").agg(
-        F.max("is_run").alias("is_run"), F.max("has_action").alias("has_action")
-    )
+    return sightings.groupBy("run_at").agg(*named(is_run="any(is_run)", has_action="any(has_action)"))
 
 
 def schedule_of(merged: DataFrame) -> DataFrame:
     """The runs among merged sightings; ``implemented_at`` repeats ``run_at`` if one was acted on."""
-    implemented_at = F.when(F.col("has_action"), F.col("run_at"))
-    return merged.where("is_run").select("run_at", implemented_at.alias("implemented_at"))
+    return merged.where("is_run").selectExpr("run_at", "if(has_action, run_at, NULL) AS implemented_at")
 
 
 def run_schedule(runs: DataFrame, actions: DataFrame) -> DataFrame:
@@ -75,11 +66,8 @@ def ordered_schedule(schedule: DataFrame) -> DataFrame:
 
 def latest_run_per_slot(schedule: DataFrame, slot_minutes: int) -> DataFrame:
     """Each slot that holds a run, with its run counts and its latest implemented run."""
-    return schedule.groupBy(period_start("run_at", slot_minutes).alias("slot")).agg(
-        F.count("*").alias("n_runs"),
-        F.count("implemented_at").alias("n_implemented"),
-        F.max("implemented_at").alias("run_at"),
-    )
+    figures = named(n_runs="count(*)", n_implemented="count(implemented_at)", run_at="max(implemented_at)")
+    return schedule.groupBy(period_start("run_at", slot_minutes).alias("slot")).agg(*figures)
 
 
 def slot_spine(
@@ -98,7 +86,7 @@ def fill_slot_gaps(slots: DataFrame, spine: DataFrame) -> DataFrame:
 
 def closed_slots(slots: DataFrame, open_slot: datetime | None) -> DataFrame:
     """The slots that can be judged. That of the newest run is open: a later run may supersede it."""
-    return slots.where(F.col("slot") < moment(open_slot))
+    return slots.where(f"slot < {time_literal(open_slot)}")
 
 
 class Calendar:
@@ -110,7 +98,7 @@ class Calendar:
     """
 
     def __init__(self, slots_with_runs: DataFrame, slot_minutes: int) -> None:
-        self._with_runs = measure(slots_with_runs, first=F.min("slot"), last=F.max("slot"))
+        self._with_runs = measure(slots_with_runs, first="min(slot)", last="max(slot)")
         self._slot_minutes = slot_minutes
         self.first_slot: datetime | None = self._with_runs.figures["first"]
         self.open_slot: datetime | None = self._with_runs.figures["last"]
@@ -157,16 +145,13 @@ def lookup_mills(rows: DataFrame, mills: MillRegistry) -> DataFrame:
 
 def applied_actions(actions: DataFrame, mills: MillRegistry) -> DataFrame:
     """The eligible actions of registered mills that name their run and were applied."""
-    return eligible_actions(actions).where(
-        mills.is_registered()
-        & F.col("created_at").isNotNull()
-        & F.col("updated_at").isNotNull()
-    )
+    registered = eligible_actions(actions).where(mills.is_registered())
+    return registered.where("created_at IS NOT NULL AND updated_at IS NOT NULL")
 
 
 def first_action(actions: DataFrame, *keys: str) -> DataFrame:
     """``action_at``: when each group of actions was first applied."""
-    return actions.groupBy(*keys).agg(F.min("updated_at").alias("action_at"))
+    return actions.groupBy(*keys).agg(*named(action_at="min(updated_at)"))
 
 
 def run_anchors(plant: Plant) -> DataFrame:

@@ -8,25 +8,19 @@ the volume of the data. The rest works on a handful of rows per anchor and share
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import block_start, midnight, period_start
+from millgain.functions.clock import block_start, cell_minutes, period_start
 from millgain.functions.rules import block_delta, classify_case
-from millgain.operators.readings import (
-    ROLE_COLUMNS,
-    grinding_catalog,
-    instant_totals,
-    mean_of,
-    route,
-    sum_totals,
-)
+from millgain.functions.sql import named
+from millgain.operators.catalog import ROLE_COLUMNS, grinding_catalog, route
 from millgain.operators.schedule import Calendar, slot_anchors
+from millgain.operators.totals import instant_totals, sum_totals
 from millgain.operators.windows import Span, Windows, lookahead, lookback
-from millgain.settings import MINUTES_PER_DAY, Settings
+from millgain.settings import Settings
 from millgain.sources.plant import Plant
 
 BASELINE, RESPONSE = "baseline", "response"
@@ -38,7 +32,7 @@ GAIN_TOLERANCE = 0.000001
 
 def in_phase(phase: str) -> Column:
     """Whether a row belongs to the window of this name."""
-    return F.col("phase") == phase
+    return F.expr(f"phase = '{phase}'")
 
 
 def gain_spans(settings: Settings) -> dict[str, Span]:
@@ -49,11 +43,6 @@ def gain_spans(settings: Settings) -> dict[str, Span]:
     }
 
 
-def cell_minutes(*period_minutes: int) -> int:
-    """The widest clock cell that no period of these widths cuts, from whichever midnight."""
-    return math.gcd(MINUTES_PER_DAY, *period_minutes)
-
-
 def gain_cell_minutes(settings: Settings) -> int:
     """The width of the cells from which both buckets and blocks can be put together."""
     return cell_minutes(settings.bucket_minutes, settings.block_minutes)
@@ -85,32 +74,34 @@ def mean_of_cells(phase: str) -> Column:
 
 
 def period_means(
-    cells: DataFrame, keys: Sequence[str], bucket_minutes: int, block_minutes: Column
+    cells: DataFrame, keys: Sequence[str], bucket_minutes: int, block_minutes: int | str
 ) -> DataFrame:
     """``n_readings``, ``mean_tph`` and ``mean_hl`` per anchor, phase and non-empty ``period``.
 
     Baseline periods are clock buckets. Response periods are blocks, counted from midnight of the
     day of the window's first reading and running on across the next midnight.
     """
-    first_response = F.min(F.when(in_phase(RESPONSE), F.col("cell"))).over(Window.partitionBy(*keys))
-    block = block_start("cell", midnight("first_response"), block_minutes)
-    bucket = block_start("cell", midnight("cell"), F.lit(bucket_minutes))
-    return (
-        cells.withColumn("first_response", first_response)
-        .groupBy(*keys, "phase", F.when(in_phase(RESPONSE), block).otherwise(bucket).alias("period"))
-        .agg(
-            F.sum("n_readings").alias("n_readings"),
-            mean_of("sum_tph").alias("mean_tph"),
-            mean_of("sum_hl").alias("mean_hl"),
-        )
+    is_response = f"phase = '{RESPONSE}'"
+    first_response = F.expr(f"min(if({is_response}, cell, NULL))").over(Window.partitionBy(*keys))
+    period = block_start(
+        "cell",
+        origin=f"date(if({is_response}, first_response, cell))",
+        width_minutes=f"if({is_response}, {block_minutes}, {bucket_minutes})",
     )
+    means = named(
+        n_readings="sum(n_readings)",
+        mean_tph="sum(sum_tph) / sum(n_readings)",
+        mean_hl="sum(sum_hl) / sum(n_readings)",
+    )
+    with_origin = cells.withColumn("first_response", first_response)
+    return with_origin.groupBy(*keys, "phase", period.alias("period")).agg(*means)
 
 
 def baseline_means() -> dict[str, Column]:
     """Aggregates over ``period_means``. A bucket with one reading weighs as much as a full one."""
     return {
-        "baseline": F.avg(F.when(in_phase(BASELINE), F.col("mean_tph"))),
-        "baseline_hl": F.avg(F.when(in_phase(BASELINE), F.col("mean_hl"))),
+        "baseline": F.expr(f"avg(if(phase = '{BASELINE}', mean_tph, NULL))"),
+        "baseline_hl": F.expr(f"avg(if(phase = '{BASELINE}', mean_hl, NULL))"),
     }
 
 
@@ -127,23 +118,22 @@ def pair_baseline_response(periods: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def scored_blocks(
-    cells: DataFrame, keys: Sequence[str], settings: Settings, block_minutes: Column | None = None
+    cells: DataFrame, keys: Sequence[str], settings: Settings, width_column: str | None = None
 ) -> DataFrame:
     """``pair_baseline_response`` with each block's ``delta`` in tonnes.
 
-    ``block_minutes`` overrides the settings' block width, and may differ from anchor to anchor.
+    ``width_column`` names a key that gives each anchor its own block width, in place of the settings'.
     """
-    width = F.lit(settings.block_minutes) if block_minutes is None else block_minutes
+    width = width_column or settings.block_minutes
     blocks = pair_baseline_response(period_means(cells, keys, settings.bucket_minutes, width), keys)
-    return blocks.withColumn("delta", block_delta(F.col("mean_tph"), F.col("baseline"), width))
+    return blocks.withColumn("delta", block_delta(F.col("mean_tph"), F.col("baseline"), F.expr(str(width))))
 
 
 def sum_gains(blocks: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
     """One row per anchor: ``baseline``, ``baseline_hl``, ``caso``, ``n_blocks`` and ``gain``."""
     case = classify_case(F.col("baseline"), F.col("baseline_hl"), settings.case_ratio)
-    return blocks.groupBy(*keys, "baseline", "baseline_hl").agg(
-        case.alias("caso"), F.count("*").alias("n_blocks"), F.sum("delta").alias("gain")
-    )
+    totals = named(n_blocks="count(*)", gain="sum(delta)")
+    return blocks.groupBy(*keys, "baseline", "baseline_hl").agg(case.alias("caso"), *totals)
 
 
 def score_cells(cells: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:

@@ -7,10 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import day_of, minutes, moment, period_start, tick
+from millgain.functions.clock import minutes, period_start, tick
+from millgain.functions.sql import time_literal
 from millgain.operators.joins import measure
 
 JOIN_CELL_MINUTES = 60
+SPAN_TYPE = "struct<phase: string, opens_at: timestamp_ntz, closes_at: timestamp_ntz>"
+
+# One hashed key is much faster to probe than two. The two ranges keep the match exact.
+IN_WINDOW = """
+    xxhash64(n_molino, row_hour) = xxhash64(window_mill, window_hour)
+    AND n_molino BETWEEN window_mill AND window_mill
+    AND ts BETWEEN opens_at AND closes_at
+"""
 
 
 class Span(NamedTuple):
@@ -40,14 +49,7 @@ def lookahead(anchor: str, span_minutes: int) -> Span:
 
 def open_windows(anchors: DataFrame, **phases: Span) -> DataFrame:
     """One row per anchor and named span, with ``phase``, ``opens_at`` and ``closes_at``."""
-    spans = [
-        F.struct(
-            F.lit(phase).alias("phase"),
-            span.opens_at.alias("opens_at"),
-            span.closes_at.alias("closes_at"),
-        )
-        for phase, span in phases.items()
-    ]
+    spans = [F.struct(F.lit(phase), *span).cast(SPAN_TYPE) for phase, span in phases.items()]
     return anchors.select("*", F.inline(F.array(*spans)))
 
 
@@ -73,11 +75,11 @@ class Windows:
             .withColumn("first_hour", period_start("opens_at", JOIN_CELL_MINUTES))
             .select(*self.keys, "opens_at", "closes_at", F.explode(hours).alias("window_hour"))
             .withColumnRenamed("n_molino", "window_mill"),
-            first=F.min("opens_at"),
-            last=F.max("closes_at"),
-            days=F.concat_ws(" ", F.collect_set(day_of("window_hour")).cast("array<string>")),
+            first="min(opens_at)",
+            last="max(closes_at)",
+            days="collect_set(string(date(window_hour)))",
         )
-        self.days: list[str] = sorted(self._by_hour.figures["days"].split())
+        self.days: list[str] = sorted(self._by_hour.figures["days"])
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in any window, each once. The overall time range reaches the scan."""
@@ -85,20 +87,13 @@ class Windows:
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Each row once for every window that holds it, with that window's columns."""
-        return self._match(rows, "inner").drop("window_mill", "window_hour")
+        return self._match(rows, "inner")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        ts, bounds = F.col("ts"), self._by_hour.figures
-        mill, window_mill = F.col("n_molino"), F.col("window_mill")
-        # One hashed key is much faster to probe than two. The two ranges keep the match exact.
-        matches = (
-            (F.xxhash64(mill, "row_hour") == F.xxhash64(window_mill, "window_hour"))
-            & mill.between(window_mill, window_mill)
-            & ts.between(F.col("opens_at"), F.col("closes_at"))
-        )
+        first, last = (time_literal(self._by_hour.figures[end]) for end in ("first", "last"))
         return (
-            rows.where(ts.between(moment(bounds["first"]), moment(bounds["last"])))
+            rows.where(f"ts >= {first} AND ts <= {last}")
             .withColumn("row_hour", period_start("ts", JOIN_CELL_MINUTES))
-            .join(self._by_hour.for_join, matches, how)
-            .drop("row_hour")
+            .join(self._by_hour.for_join, F.expr(IN_WINDOW), how)
+            .drop("row_hour", "window_mill", "window_hour")
         )

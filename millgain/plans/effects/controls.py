@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import minutes
-from millgain.operators.readings import instant_totals
 from millgain.operators.schedule import all_mills_per_chosen_run, slot_anchors
 from millgain.operators.scoring import (
     BASELINE,
@@ -19,6 +18,7 @@ from millgain.operators.scoring import (
     plain_mean,
     score,
 )
+from millgain.operators.totals import instant_totals
 from millgain.operators.windows import Windows, lookahead
 from millgain.settings import MINUTES_PER_DAY
 from millgain.sources.plant import Plant

@@ -7,21 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import block_start, minutes, period_start, seconds_between
+from millgain.functions.clock import block_start, cell_minutes, minutes, period_start, seconds_between
+from millgain.operators.catalog import lowest_thresholds
 from millgain.operators.joins import join_on_tag
 from millgain.operators.overlaps import overlapping_gain_cells
-from millgain.operators.readings import (
-    instant_totals,
-    lowest_thresholds,
-    sum_totals,
-    weighted_values,
-)
 from millgain.operators.schedule import ANCHOR_COLUMNS, distinct_runs, run_anchors, slot_anchors
 from millgain.operators.scoring import (
     BASELINE,
     GAIN_KEY,
     RESPONSE,
-    cell_minutes,
     cell_totals,
     gain_cell_minutes,
     gain_cells,
@@ -33,6 +27,7 @@ from millgain.operators.scoring import (
     sum_gains,
 )
 from millgain.operators.selection import Groups
+from millgain.operators.totals import instant_totals, sum_totals, weighted_values
 from millgain.operators.windows import Span, Windows, lookahead, lookback
 from millgain.plans.signals.throughput import with_carried_limit
 from millgain.sources.plant import Plant
@@ -70,7 +65,7 @@ def sweep(
     combination = ["baseline_minutes", "block_minutes"]
     keys = [*GAIN_KEY, *combination]
     return (
-        sum_gains(scored_blocks(cells, keys, settings, F.col("block_minutes")), keys, settings)
+        sum_gains(scored_blocks(cells, keys, settings, "block_minutes"), keys, settings)
         .groupBy(*combination, "n_molino", "caso")
         .agg(F.count("*").alias("n_scored"), F.sum("gain").alias("total_gain"))
     )
@@ -145,7 +140,7 @@ def lift_curve(
         lookahead("action_at", after_minutes).closes_at,
     )
     windows = Windows(slot_anchors(plant), **gain_spans(settings), curve=curve.without_end())
-    step = block_start("ts", F.col("action_at"), F.lit(step_minutes))
+    step = block_start("ts", "action_at", step_minutes)
     cell = F.when(on_curve, step).otherwise(period_start("ts", gain_cell_minutes(settings)))
     cells = materialize(
         windows.join(instant_totals(plant, windows))

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from millgain.functions.clock import period_start
 from millgain.functions.text import each_that_applies
 from millgain.operators.joins import measure
-from millgain.operators.schedule import (
-    applied_actions,
-    merge_sightings,
-    run_sightings,
-    slot_anchors,
-)
+from millgain.operators.schedule import applied_actions, merge_sightings, run_sightings, slot_anchors
 from millgain.operators.scoring import BASELINE, GAIN_KEY, RESPONSE, gain_spans, in_phase
 from millgain.operators.windows import Span, Windows, lookahead, lookback
 from millgain.sources.plant import Plant

@@ -7,20 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import block_start, floor_datetime, midnight, moment
+from millgain.functions.clock import block_start, floor_datetime, moment
 from millgain.functions.rules import is_eligible
-from millgain.functions.text import each_that_applies, quoted
-from millgain.operators.readings import instant_totals
+from millgain.functions.sql import identifier
+from millgain.functions.text import each_that_applies
 from millgain.operators.report import build_report, unpivot_report
 from millgain.operators.schedule import ANCHOR_COLUMNS, Calendar, run_span, slot_spine
-from millgain.operators.scoring import (
-    BASELINE,
-    GAIN_KEY,
-    RESPONSE,
-    gain_spans,
-    gains_agree,
-    in_phase,
-)
+from millgain.operators.scoring import BASELINE, GAIN_KEY, RESPONSE, gain_spans, gains_agree, in_phase
+from millgain.operators.totals import instant_totals
 from millgain.operators.windows import Windows
 from millgain.sources.plant import Plant, scan_stored_report, scan_stored_report_as_found
 from millgain.sources.workspace import materialize
@@ -74,14 +68,14 @@ def stored_slot_findings(stored: DataFrame, plant: Plant) -> DataFrame:
     first_expected = earliest and floor_datetime(earliest, width) + timedelta(minutes=width)
 
     per_slot = (
-        stored.groupBy([quoted(name) for name in stored.columns])
+        stored.groupBy([identifier(name) for name in stored.columns])
         .count()
         .groupBy(slot)
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
     )
     findings = each_that_applies(
         no_slot=slot.isNull(),
-        off_grid=slot != block_start(slot, midnight(slot), F.lit(width)),
+        off_grid=slot != block_start("slot", "date(slot)", width),
         repeated=slot.isNotNull() & (n_rows > 1) & (F.col("n_versions") == 1),
         conflicting=slot.isNotNull() & (F.col("n_versions") > 1),
         premature=slot >= moment(open_slot),

@@ -26,9 +26,7 @@ def window_periods(plant: Plant, phase: str) -> DataFrame:
     """The baseline buckets or the response blocks of each slot and mill."""
     settings = plant.settings
     cells = scoring.gain_cells(plant, slot_anchors(plant), phase)
-    return scoring.period_means(
-        cells, ANCHOR_COLUMNS, settings.bucket_minutes, F.lit(settings.block_minutes)
-    )
+    return scoring.period_means(cells, ANCHOR_COLUMNS, settings.bucket_minutes, settings.block_minutes)
 
 
 def lookback_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import minutes, period_start, seconds_between
+from millgain.functions.clock import cell_minutes, minutes, period_start, seconds_between
+from millgain.operators.catalog import HIGH_LIMIT, LOW_LIMIT, SIGNAL, route, value_as
 from millgain.operators.joins import join_on_tag
-from millgain.operators.readings import (
-    HIGH_LIMIT,
-    LOW_LIMIT,
-    SIGNAL,
-    finite_readings,
-    route,
-    value_as,
-    with_lowest_threshold,
-)
-from millgain.operators.scoring import cell_minutes
+from millgain.operators.readings import finite_readings, with_lowest_threshold
 from millgain.operators.series import chunked_points, stretches
 from millgain.sources.plant import Plant
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import seconds_between
-from millgain.operators.readings import throughput_means
+from millgain.operators.totals import throughput_means
 from millgain.sources.plant import Plant
 
 LAGS_MINUTES = (0, 15, 30, 45, 60)

@@ -5,27 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import minutes, period_start, seconds_between
-from millgain.operators.readings import (
-    HIGH_LIMIT,
-    SIGNAL,
-    distinct_valid_values,
-    finite_readings,
-    largest_valid_values,
-    mill_catalog,
-    plays,
-    route,
-    value_as,
-)
-from millgain.operators.scoring import cell_minutes
+from millgain.functions.clock import cell_minutes, minutes, period_start, seconds_between
+from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, mill_catalog, plays, route, value_as
+from millgain.operators.pairs import distinct_valid_values, largest_valid_values
+from millgain.operators.readings import finite_readings
 from millgain.operators.selection import Groups
-from millgain.operators.series import (
-    CHUNK_MINUTES,
-    Chunks,
-    accumulate,
-    smooth,
-    within_chunk,
-)
+from millgain.operators.series import CHUNK_MINUTES, Chunks, accumulate, smooth, within_chunk
 from millgain.operators.windows import Windows
 from millgain.sources.plant import Plant
 

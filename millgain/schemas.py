@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from millgain.functions.text import quoted
+from millgain.functions.sql import identifier
 
 TIME = TimestampNTZType()
 TEXT = StringType()
@@ -84,4 +84,4 @@ def conform(frame: DataFrame, schema: StructType, name: str) -> DataFrame:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
     if frame.columns == schema.names:
         return frame
-    return frame.select([quoted(found[name.lower()].name).alias(name) for name in schema.names])
+    return frame.select([identifier(found[name.lower()].name) for name in schema.names]).toDF(*schema.names)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millgain import schemas
 from millgain.functions.rules import CASES
+from millgain.functions.sql import is_one_of, text_literal
 
 # The report has two columns per mill, and SQL databases stop at about a thousand columns.
 MAX_MILLS = 500
@@ -95,17 +96,14 @@ class MillRegistry:
 
     def attribute(self, name: str) -> Column:
         """The ``label`` or ``tag`` of the row's ``n_molino``."""
-        numbers = F.expr(f"array({_sql_list(self.numbers)})")
-        values = F.lit([getattr(mill, name) for mill in self])
-        return F.try_element_at(F.map_from_arrays(numbers, values), "n_molino").alias(name)
+        entries = ", ".join(f"{mill.n_molino:d}L, {text_literal(getattr(mill, name))}" for mill in self)
+        return F.expr(f"map({entries})[n_molino] AS {name}")
 
     def by_tag(self, frame: DataFrame) -> DataFrame:
         """The rows whose ``tag`` is a mill's, with that ``n_molino``; once per mill sharing it."""
         owners: dict[str, list[int]] = {}
         for mill in self:
             owners.setdefault(mill.tag, []).append(mill.n_molino)
-        arrays = ", ".join(f"array({_sql_list(numbers)})" for numbers in owners.values())
-        numbers = F.expr(f"array({arrays})")
-        mills_of_tag = F.try_element_at(F.map_from_arrays(F.lit(list(owners)), numbers), "tag")
-        registered = frame.where(F.col("tag").isin(list(owners)))
-        return registered.withColumn("n_molino", F.explode_outer(mills_of_tag))
+        entries = ", ".join(f"{text_literal(tag)}, array({_sql_list(owners[tag])})" for tag in owners)
+        registered = frame.where(is_one_of("tag", owners))
+        return registered.selectExpr("*", f"explode_outer(map({entries})[tag]) AS n_molino")

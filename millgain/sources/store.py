@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millgain.functions.clock import day_of, month_of
+from millgain.functions.sql import is_one_of
 from millgain.schemas import conform
 from millgain.sources.folder import Folder
 from millgain.sources.workspace import fresh_folder
@@ -33,25 +33,32 @@ NULL_PARTITION = "none"
 
 
 class Partitioning(NamedTuple):
-    """How a table is divided: a name for its folders, and a date or number derived from a row."""
+    """How a table is divided: a name for its folders, and SQL that gives a row's date or number."""
 
     name: str
-    value: Column
+    value: str
 
     @property
-    def key(self) -> Column:
-        """A row's partition, as the text by which manifests and callers name it."""
-        return F.coalesce(self.value.cast("string"), F.lit(NULL_PARTITION))
+    def key(self) -> str:
+        """SQL for a row's partition, as the text by which manifests and callers name it."""
+        return f"coalesce(string({self.value}), '{NULL_PARTITION}')"
+
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of these partitions."""
+        return is_one_of(self.key, partitions)
+
+
+UNDIVIDED = Partitioning("rows", "'all'")
 
 
 def by_day(time_column: str) -> Partitioning:
     """One partition per date."""
-    return Partitioning(DAY, day_of(time_column))
+    return Partitioning(DAY, f"date({time_column})")
 
 
 def by_month(time_column: str) -> Partitioning:
     """One partition per month, named after its first day."""
-    return Partitioning("month", month_of(time_column))
+    return Partitioning("month", f"trunc(date({time_column}), 'month')")
 
 
 class Store:
@@ -71,9 +78,9 @@ class Store:
         """An empty store in the cluster's shared folder."""
         return cls(spark, fresh_folder(spark, purpose))
 
-    def table(self, name: str, schema: StructType, divided: Partitioning | None = None) -> Table:
+    def table(self, name: str, schema: StructType, divided: Partitioning = UNDIVIDED) -> Table:
         """The table of this name, which is empty until something is written to it."""
-        return Table(self, name, schema, divided or Partitioning("rows", F.lit("all")))
+        return Table(self, name, schema, divided)
 
     @property
     def marks(self) -> dict[str, Any]:
@@ -179,6 +186,6 @@ class Table:
         """Write to a new folder. Rebalancing splits large partitions and avoids tiny files."""
         write, column = f"{self.name}/{uuid.uuid4().hex}", self.partitioning.name
         folder = Folder(self.store.spark, f"{self.store.path}/{write}")
-        keyed = conform(rows, self.schema, self.name).withColumn(column, self.partitioning.key)
+        keyed = conform(rows, self.schema, self.name).withColumn(column, F.expr(self.partitioning.key))
         keyed.hint("rebalance", column).write.partitionBy(column).parquet(folder.path)
         return {name.removeprefix(f"{column}="): f"{write}/{name}" for name in folder.names()}

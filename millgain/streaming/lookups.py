@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import day_of, midnight, moment, period_start
+from millgain.functions.clock import midnight, moment, period_start
 from millgain.operators.merge import locate
 from millgain.sources.store import Table
 
@@ -20,13 +20,12 @@ def stored_around(table: Table, batch: DataFrame) -> DataFrame:
     if not table.partitions:
         return table.read()
     ts, hour = F.col("ts"), period_start("ts", 60).alias("hour")
-    start_of_newest_day = F.min_by(ts, F.struct(-F.unix_date(day_of(ts)), ts))
     ranges, days = locate(
         table,
         batch.groupBy(hour).agg(F.min(ts).alias("ts"), F.max(ts).alias("until")),
-        resumed_at=start_of_newest_day,
+        first_of_newest_day="min_by(ts, (-unix_date(date(ts)), ts))",
     )
-    resumed_at = moment(ranges.figures["resumed_at"])
+    resumed_at = moment(ranges.figures["first_of_newest_day"])
     covered = ranges.for_join.toDF("covered_hour", "since", "until")
     is_covered = (F.col("hour") == F.col("covered_hour")) & ts.between(F.col("since"), F.col("until"))
     return (

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import minutes, moment, period_start
+from millgain.functions.clock import cell_minutes, minutes, moment, period_start
 from millgain.operators.joins import measure
 from millgain.operators.readings import finite_readings, with_lowest_threshold
-from millgain.operators.scoring import cell_minutes
 from millgain.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
@@ -47,7 +46,7 @@ class LiveBoard(LiveJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        signals = measure(batch, now=F.max("latest_ts"))
+        signals = measure(batch, now="max(latest_ts)")
         is_stale = F.col("latest_ts") < moment(signals.figures["now"]) - minutes(STALE_AFTER_MINUTES)
         self._board.replace(signals.frame.withColumn("is_stale", is_stale))
 
@@ -106,7 +105,7 @@ class LiveAlerts(LiveJob):
     def absorb(self, batch: DataFrame) -> None:
         if days := self._low_readings.append(batch):
             pieces = burst_pieces(self._low_readings.read(days))
-            self._pieces.replace_where(by_day("first_ts").key.isin(days), pieces)
+            self._pieces.replace_where(by_day("first_ts").is_in(days), pieces)
             bursts = unite_bursts(self._pieces.read())
             self._alerts.replace(bursts.where(F.col("n_instants") >= MIN_BURST_INSTANTS))
 

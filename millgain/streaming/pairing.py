@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from millgain.functions.clock import minutes, period_start
 from millgain.functions.rules import classify_case
-from millgain.operators.readings import (
-    HIGH_LIMIT,
-    SIGNAL,
-    mean_of,
-    pair_halves,
-    plays,
-    reading_halves,
-)
+from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, plays
+from millgain.operators.pairs import pair_halves, reading_halves
+from millgain.operators.totals import mean_of
 from millgain.schemas import DOUBLE, INT, LONG, TIME, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from millgain.functions.clock import period_start
 from millgain.jobs.refresh import StoredReport
 from millgain.operators import schedule
+from millgain.operators.catalog import ROLE_COLUMNS, grinding_catalog
 from millgain.operators.joins import join_on_tag
 from millgain.operators.merge import upsert
-from millgain.operators.readings import ROLE_COLUMNS, grinding_catalog
 from millgain.operators.report import wide_report
 from millgain.operators.schedule import Calendar
 from millgain.operators.scoring import anchors_touched_by, score
@@ -58,7 +58,7 @@ class LiveSlotRuns(LiveJob):
         if days:
             runs = schedule.schedule_of(schedule.merge_sightings(self.log.read(days)))
             slots = schedule.latest_run_per_slot(runs, self.plant.settings.slot_minutes)
-            self._slots.replace_where(by_day("slot").key.isin(days), slots)
+            self._slots.replace_where(by_day("slot").is_in(days), slots)
         return days
 
     def read(self) -> DataFrame:
@@ -106,7 +106,7 @@ class LiveReport(LiveJob):
         )
         chosen = applied.join(calendar.latest_implemented_runs, "run_at")
         anchors = schedule.first_action(chosen, "slot", "n_molino", "run_at")
-        self._anchors.replace_where(by_day("slot").key.isin(days), anchors)
+        self._anchors.replace_where(by_day("slot").is_in(days), anchors)
 
     def _outdated_slots(
         self, calendar: Calendar, readings: DataFrame, sightings: DataFrame
