@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millgain.config import Site
 from millgain.functions.clock import parse_clock_time
@@ -115,15 +116,26 @@ def run_stream(spark: SparkSession, site: Site, options: Options) -> None:
     job.start_on_files(options.inbox, options.max_files, **trigger).awaitTermination()
 
 
-def run_query(options: Options) -> None:
-    """Run a query on a plant's folder. This needs no configuration file."""
-    result = available_queries()[options.query](build_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
 
+def run_show(spark: SparkSession, site: Site, options: Options) -> None:
+    """Show or export the current rows of a stored table."""
+    paths = site.open_store(spark, options.store).paths(options.table)
+    if not paths:
+        raise SystemExit(f"store {options.store} has no rows in a table named {options.table}")
+    _deliver(spark.read.parquet(*paths), options.output)
+
+
+def run_query(options: Options) -> None:
+    """Run a query on a plant's folder. This needs no configuration file."""
+    _deliver(available_queries()[options.query](build_session(), options.data_dir), options.output)
+
+
 def run_list(options: Options) -> None:
     """List the queries."""
     for name, query in available_queries().items():
@@ -167,10 +179,13 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox", help="holds a folder per table, named as in a plant's folder")
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     streaming.add_argument("--max-files", type=int, help="the most files per table and batch")
-    querying = command("query", run_query)
+    showing, querying = command("show", run_show), command("query", run_query)
+    showing.add_argument("store", help="a folder of the site's store, such as 'report'")
+    showing.add_argument("table", help="a table in that store, such as 'report'")
     querying.add_argument("query", choices=available_queries(), metavar="name")
     querying.add_argument("data_dir")
-    querying.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
+    for reading in (showing, querying):
+        reading.add_argument("--output", help="a new Parquet folder; without it, show the first rows")
     command("list", run_list)
     return parser
 
@@ -179,6 +194,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Check the arguments and the configuration, and only then start Spark."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("millgain").setLevel(logging.INFO)
     if options.run in (run_query, run_list):
         options.run(options)
         return

@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.numbers import is_present
+from millgain.functions.numbers import finite_or, is_present
 from millgain.sources.folder import Folder
 
 # The most frequent traits get a coefficient. This keeps a regression solvable in a single pass.
@@ -83,4 +83,4 @@ class Probability(Regression):
 
 def in_units(estimate: Column, scale: Column) -> Column:
     """A relative estimate times its scale; 0 where a broken sensor has made the scale infinite."""
-    return estimate * F.when(F.abs(scale) < 1e300, scale).otherwise(0.0)
+    return estimate * finite_or(scale, 0.0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, grinding_catalog, is_usable, plays, route, value_as
+from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, grinding_catalog, is_usable, plays, route
 from millgain.sources.plant import Plant
 
 
@@ -44,15 +44,3 @@ def distinct_valid_values(plant: Plant) -> DataFrame:
     limits = halves.where(plays(HIGH_LIMIT)).groupBy("ts", "n_molino")
     pairs = pair_halves(distinct_throughputs(halves), limits.agg(F.min("threshold").alias("threshold")))
     return pairs.select("n_molino", "ts", "value")
-
-
-def largest_valid_values(plant: Plant) -> DataFrame:
-    """The largest ``value`` of ``valid_readings`` per ``n_molino`` and ``ts``, in one shuffle."""
-    lowest = F.min(F.when(plays(HIGH_LIMIT), F.col("threshold")))
-    return (
-        reading_halves(plant)
-        .groupBy("ts", "n_molino")
-        .agg(F.max(value_as(SIGNAL)).alias("value"), lowest.alias("threshold"))
-        .where(F.col("value") > F.col("threshold"))
-        .drop("threshold")
-    )

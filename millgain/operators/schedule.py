@@ -15,6 +15,7 @@ from millgain.sources.plant import Plant
 from millgain.sources.registry import MillRegistry
 
 ANCHOR_COLUMNS = ("slot", "n_molino", "run_at", "action_at")
+SLOTS_PER_TASK = 10_000
 
 
 def run_span(plant: Plant) -> tuple[datetime | None, datetime | None]:
@@ -74,9 +75,9 @@ def slot_spine(
     spark: SparkSession, first: datetime | None, end: datetime | None, slot_minutes: int
 ) -> DataFrame:
     """Every ``slot`` from ``first`` up to, excluding, ``end``; none if either is unknown."""
-    count = (end - first) // timedelta(minutes=slot_minutes) if first and end else 0
+    count = max((end - first) // timedelta(minutes=slot_minutes), 0) if first and end else 0
     slot = moment(first) + minutes(slot_minutes) * F.col("id")
-    return spark.range(max(count, 0)).select(slot.alias("slot"))
+    return spark.range(0, count, numPartitions=1 + count // SLOTS_PER_TASK).select(slot.alias("slot"))
 
 
 def fill_slot_gaps(slots: DataFrame, spine: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millgain.operators import readings
+from millgain.operators.catalog import mill_catalog
 from millgain.sources.plant import Plant
 
 
@@ -30,7 +31,7 @@ def aligned_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_low_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mills' throughput readings, with a null value wherever the mill was not grinding."""
     plant = Plant.from_folder(spark, data_dir)
-    described = readings.attach_tag_metadata(plant.readings, readings.mill_catalog(plant))
+    described = readings.attach_tag_metadata(plant.readings, mill_catalog(plant))
     masked = readings.mask_low_readings(described, plant.settings.thresholds)
     return masked.select("n_molino", "ts", "related_equipment", "value")
 

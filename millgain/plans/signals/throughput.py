@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from millgain.functions.clock import cell_minutes, minutes, period_start, seconds_between
 from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, mill_catalog, plays, route, value_as
-from millgain.operators.pairs import distinct_valid_values, largest_valid_values
+from millgain.operators.pairs import distinct_valid_values, reading_halves
 from millgain.operators.readings import finite_readings
 from millgain.operators.selection import Groups
-from millgain.operators.series import CHUNK_MINUTES, Chunks, accumulate, smooth, within_chunk
+from millgain.operators.series import CHUNK_MINUTES, Chunks, accumulate, chunked_points, smooth, within_chunk
 from millgain.operators.windows import Windows
 from millgain.sources.plant import Plant
 
@@ -25,10 +25,6 @@ def scale_readings(plant: Plant) -> DataFrame:
     return plant.mills.by_tag(finite_readings(plant.readings)).where(F.col("value") >= 0)
 
 
-def _largest_per_instant(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ts", "n_molino").agg(F.max("value").alias("value"))
-
-
 def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame:
     """Each mill's throughput per instant, with the high limit ``hl`` last logged, at ``hl_at``.
 
@@ -54,7 +50,9 @@ def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame
 def regular_grid(plant: Plant, bucket_minutes: int = 15, max_hole_buckets: int = 4) -> DataFrame:
     """Mean throughput for every bucket of each mill's history, with short holes interpolated."""
     measured = (
-        _largest_per_instant(scale_readings(plant))
+        scale_readings(plant)
+        .groupBy("ts", "n_molino")
+        .agg(F.max("value").alias("value"))
         .groupBy("n_molino", period_start("ts", bucket_minutes).alias("bucket"))
         .agg(F.avg("value").alias("tph"))
     )
@@ -94,7 +92,7 @@ def tonnes_per_slot(plant: Plant, max_hold_minutes: int = 30) -> DataFrame:
     chunks = Chunks(readings, MILL, cell_minutes(slot_minutes, CHUNK_MINUTES))
     held = seconds_between("ts", hold_end("ts", F.lead("ts").over(within_chunk(MILL))))
     per_chunk = (
-        chunks.assign(_largest_per_instant(readings))
+        chunks.points(readings)
         .withColumn("seconds", held)
         .groupBy("chunk", "n_molino")
         .agg(
@@ -139,8 +137,13 @@ def find_spikes(plant: Plant, min_mads: float = 6.0) -> DataFrame:
 
 def smoothed_throughput(plant: Plant, half_life_minutes: float = 15.0) -> DataFrame:
     """Each mill's largest valid throughput per instant, and its exponentially smoothed level."""
-    chunks = Chunks(plant.mills.by_tag(plant.readings), MILL)
-    points = chunks.assign(largest_valid_values(plant))
+    lowest_threshold = F.min(F.when(plays(HIGH_LIMIT), F.col("threshold")))
+    points = chunked_points(
+        reading_halves(plant),
+        MILL,
+        F.max(value_as(SIGNAL)).alias("value"),
+        lowest_threshold.alias("threshold"),
+    ).where("value > threshold")
     return smooth(points, MILL, half_life_minutes).select("n_molino", "ts", "value", "smoothed")
 
 

@@ -13,6 +13,7 @@ expects one writer at a time.
 from __future__ import annotations
 
 import copy
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from millgain.schemas import conform
 from millgain.sources.folder import Folder
 from millgain.sources.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
 DAY = "day"
 NULL_PARTITION = "none"
 
@@ -97,6 +100,15 @@ class Store:
         """The folders that now make up each partition of a table, relative to the store."""
         return self._manifest["tables"].setdefault(table, {})
 
+    def paths(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The current Parquet folders of a table, which any reader can open."""
+        return [
+            f"{self.path}/{folder}"
+            for partition, folders in self.folders(table).items()
+            if partitions is None or partition in partitions
+            for folder in folders
+        ]
+
     @contextmanager
     def publishing(self) -> Iterator[None]:
         """Publish all changes made in the block together, or none of them if it fails."""
@@ -110,6 +122,7 @@ class Store:
                 self._manifest["version"] += 1
                 name = f"{self._manifest['version']:010d}.json"
                 self._manifests.write_new_json(name, self._manifest)
+                log.info("published version %d of %s", self._manifest["version"], self.path)
         except BaseException:
             self._manifest = before
             raise
@@ -143,13 +156,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all. Later changes do not affect the result."""
-        paths = [
-            f"{self.store.path}/{folder}"
-            for partition, folders in self.store.folders(self.name).items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        spark = self.store.spark
+        spark, paths = self.store.spark, self.store.paths(self.name, partitions)
         if not paths:
             return spark.createDataFrame(pa.table({name: [] for name in self.schema.names}), self.schema)
         return spark.read.schema(self.schema).parquet(*paths)

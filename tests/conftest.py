@@ -26,7 +26,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Madrid",
-            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.maxMetadataStringLength": "5000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",

@@ -8,14 +8,17 @@ import pytest
 
 from millgain.cli import main
 from millgain.config import ConfigError, Site
-from millgain.jobs.refresh import StoredReport
 from millgain.sources.store import Store
 from tests.compare import bag
-from tests.plants import EXAMPLE_REPORT
+from tests.plants import EXAMPLE_REPORT, at, report_row, worked_example
 
 EXAMPLE_CONFIG = Path(__file__).parent.parent / "millgain.example.toml"
 
 
+def stored(spark, store: Path, table: str):
+    return spark.read.parquet(*Store(spark, str(store)).paths(table))
+
+
 @pytest.fixture
 def site(spark, example_dir, tmp_path, monkeypatch) -> Path:
     """A working folder whose configuration names the worked example. Gives the folder of stores."""
@@ -24,16 +27,15 @@ def site(spark, example_dir, tmp_path, monkeypatch) -> Path:
     return tmp_path / "stores"
 
 
-def test_without_arguments_the_scheduled_refresh_runs(spark, site, example):
+def test_without_arguments_the_scheduled_refresh_runs(spark, site):
     main([])
-    report = StoredReport(Store(spark, str(site / "report")), example.mills)
-    assert bag(report.read()) == bag(EXAMPLE_REPORT)
+    main(["show", "report", "report", "--output", str(site / "export")])
+    assert bag(spark.read.parquet(str(site / "export"))) == bag(EXAMPLE_REPORT)
 
 
-def test_refresh_takes_a_start_and_a_block_width(spark, site, example):
+def test_refresh_takes_a_start_and_a_block_width(spark, site):
     main(["refresh", "--start", "2024-01-02 01:00", "--block-minutes", "30"])
-    report = StoredReport(Store(spark, str(site / "report")), example.mills)
-    assert report.read().orderBy("slot").first()["caso2mun"] == 15
+    assert stored(spark, site / "report", "report").orderBy("slot").first()["caso2mun"] == 15
 
 
 @pytest.mark.parametrize(
@@ -51,7 +53,6 @@ def test_bad_arguments_touch_nothing(site, arguments):
     [
         (["backfill", "--stretches", "1"], "report", "report"),
         (["land", "monday"], "landing", "readings"),
-        (["merge-late", "monday"], "readings", "reading_history"),
         (["merge-actions", "monday"], "actions", "rejected_actions"),
         (["downsample"], "summaries", "summaries"),
         (["restate"], "gains", "gains"),
@@ -59,7 +60,26 @@ def test_bad_arguments_touch_nothing(site, arguments):
 )
 def test_each_job_fills_its_table(spark, site, arguments, store, table):
     main(arguments)
-    assert Store(spark, str(site / store)).folders(table)
+    assert not stored(spark, site / store, table).isEmpty()
+
+
+def test_a_site_imports_its_report_and_refreshes_it_with_corrected_readings(spark, site, folder_of):
+    history = report_row(at("00:00", day=-30), 1.0)
+    correction = (at("02:40"), "T13.FEED", 900.0, at("09:00"))
+    data_dir = folder_of(**worked_example(), report=[history], late_readings=[correction])
+    Path("millgain.toml").write_text(f"data = '{data_dir}'\nstore = '{site}'\ncorrected_readings = true")
+    for arguments in (["import-report"], ["import-report"], ["merge-late", "monday"], [], ["migrate"]):
+        main(arguments)
+    corrected = report_row(at("00:00"), caso1m1=20.0, caso2m9=-26.0, caso2mun=50.0)
+    assert bag(stored(spark, site / "report", "report")) == bag([history, corrected, *EXAMPLE_REPORT[1:]])
+    assert stored(spark, site / "long-report", "long_report").count() == 26
+
+
+def test_a_live_job_takes_its_files_in_batches(spark, site, example, tmp_path):
+    example.readings.repartition(2).write.parquet(str(tmp_path / "inbox" / "input_tags.parquet"))
+    main(["stream", "board", str(tmp_path / "inbox"), "--max-files", "1"])
+    assert Store(spark, str(site / "live-board")).marks == {"last_batch": 1}
+    assert stored(spark, site / "live-board", "board").count() == 15
 
 
 def test_queries_are_listed_and_run(spark, example_dir, tmp_path, capsys):

@@ -12,6 +12,7 @@ import pytest
 from millgain import MillRegistry, Plant, SchemaError, Settings
 from millgain.functions.clock import parse_clock_time
 from millgain.jobs.refresh import StoredReport
+from millgain.operators.readings import valid_readings
 from millgain.operators.report import build_report
 from millgain.sources.plant import table_path
 from millgain.sources.registry import MAX_MILLS
@@ -85,6 +86,17 @@ def test_columns_match_by_name_and_extra_ones_are_ignored(spark, tmp_path):
     assert Plant.from_folder(spark, str(tmp_path)).readings.collect() == [(at("01:00"), "a", 1.0)]
 
 
+def test_tags_match_exactly_whatever_characters_they_hold(plant_of):
+    tags = ["it's", "back\\slash", "${spark.app.name}", "caf\u00e9", "cafe\u0301", "", " ", "a" * 2_000]
+    plant = plant_of(
+        mills=[(number, f"M{number}", tag) for number, tag in enumerate(tags)],
+        catalog=[(tag, None, "limit", 1) for tag in tags],
+        readings=[(at("01:00"), tag, 200.0 + n) for n, tag in enumerate([*tags, "limit", "IT'S", None])],
+    )
+    expected = [(number, at("01:00"), 200 + number, 208) for number in range(len(tags))]
+    assert sorted(valid_readings(plant).collect()) == expected
+
+
 def test_inputs_that_were_not_given_or_do_not_exist(spark, example):
     with pytest.raises(ValueError, match="runs"):
         build_report(Plant.from_frames(spark, readings=example.readings))

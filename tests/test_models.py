@@ -151,6 +151,15 @@ def test_regimes_are_the_best_of_all_groupings(spark, tmp_path):
     assert list(reversed_rows["regime"]) == list(found["regime"])[::-1]
 
 
+def test_hours_lie_nearest_to_the_mean_of_their_own_regime(spark, samples):
+    hours = operating_regimes(spark, str(samples / "sf0.01")).toArrow().to_pandas()
+    scaled = hours[list(FEATURES)].apply(lambda values: (values - values.mean()) / values.std(ddof=0))
+    means = scaled.groupby(hours["regime"]).mean()
+    distances = ((scaled.to_numpy()[:, None] - means.to_numpy()[None]) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) + 1 == hours["regime"]).mean() > 0.995
+    assert means[FEATURES[0]].is_monotonic_increasing
+
+
 @pytest.mark.parametrize(
     ("loads", "expected"),
     [([0.9, 0.9], [1, 1]), ([0.9, 0.7, 0.9], [2, 1, 2]), ([0.9, 0.7, 0.900001], [2, 1, 3])],
