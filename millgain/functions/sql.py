@@ -28,9 +28,9 @@ def text_literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
-def time_literal(value: datetime | None) -> str:
-    """A clock time without a zone."""
-    return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'" if value else "CAST(NULL AS TIMESTAMP_NTZ)"
+def time_literal(value: datetime | str | None) -> str:
+    """A clock time without a zone. As text, it may lie beyond the years that Python can hold."""
+    return f"TIMESTAMP_NTZ '{value}'" if value else "CAST(NULL AS TIMESTAMP_NTZ)"
 
 
 def is_one_of(column: str, texts: Collection[str]) -> Column:

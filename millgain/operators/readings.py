@@ -17,6 +17,7 @@ from millgain.functions.numbers import is_finite, is_present
 from millgain.functions.rules import grinding_threshold
 from millgain.operators.catalog import grinding_catalog, lowest_thresholds, value_as
 from millgain.operators.joins import join_on_tag
+from millgain.operators.windows import Windows
 from millgain.settings import ThresholdBand
 from millgain.sources.plant import Plant
 
@@ -24,6 +25,11 @@ from millgain.sources.plant import Plant
 FEED, POWER, WATER = ".FEED", ".POWER", ".WATER"
 
 
+def readings_for(plant: Plant, windows: Windows | None) -> DataFrame:
+    """The plant's readings; given windows, without the days that none touches if storage allows."""
+    return plant.readings_on(windows.days) if windows else plant.readings
+
+
 def finite_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a tag, a time and a finite value."""
     return readings.where(F.isnotnull("tag") & F.isnotnull("ts") & is_finite("value"))
@@ -35,14 +41,15 @@ def with_lowest_threshold(plant: Plant) -> DataFrame:
     return join_on_tag(throughput, lowest_thresholds(plant))
 
 
-def mill_signals(plant: Plant, **suffixes: str) -> DataFrame:
+def mill_signals(plant: Plant, within: Windows | None = None, **suffixes: str) -> DataFrame:
     """Per mill and instant, the largest finite value of each named signal, such as ``power=POWER``."""
     tags = [F.replace("tag", F.lit(FEED), F.lit(suffix)) for suffix in suffixes.values()]
     lookup = plant.mills.to_frame(plant.spark).select(
         "n_molino", F.posexplode(F.array(*tags)).alias("role", "tag")
     )
+    routed = join_on_tag(finite_readings(readings_for(plant, within)), lookup)
     values = [F.max(value_as(role)).alias(name) for role, name in enumerate(suffixes)]
-    return join_on_tag(finite_readings(plant.readings), lookup).groupBy("ts", "n_molino").agg(*values)
+    return (within.restrict(routed) if within else routed).groupBy("ts", "n_molino").agg(*values)
 
 
 def attach_tag_metadata(readings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from millgain.operators.catalog import (
     plays,
     route,
 )
+from millgain.operators.readings import readings_for
 from millgain.operators.windows import Windows
 from millgain.sources.plant import Plant
 
@@ -33,8 +34,7 @@ REPEATS = f"max(copies) * greatest(count_if(role = {LOW_LIMIT}), 1)"
 
 def usable_readings(plant: Plant, within: Windows | None = None) -> DataFrame:
     """The routed readings that can be part of a valid one, if need be only ``within`` windows."""
-    readings = plant.readings_on(within.days) if within else plant.readings
-    usable = route(readings, grinding_entries(plant), *ROLE_COLUMNS).where(is_usable())
+    usable = route(readings_for(plant, within), grinding_entries(plant), *ROLE_COLUMNS).where(is_usable())
     return within.restrict(usable) if within else usable
 
 

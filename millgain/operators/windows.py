@@ -75,8 +75,8 @@ class Windows:
             .withColumn("first_hour", period_start("opens_at", JOIN_CELL_MINUTES))
             .select(*self.keys, "opens_at", "closes_at", F.explode(hours).alias("window_hour"))
             .withColumnRenamed("n_molino", "window_mill"),
-            first="min(opens_at)",
-            last="max(closes_at)",
+            first="string(min(opens_at))",
+            last="string(max(closes_at))",
             days="collect_set(string(date(window_hour)))",
         )
         self.days: list[str] = sorted(self._by_hour.figures["days"])

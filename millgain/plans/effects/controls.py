@@ -136,6 +136,7 @@ def nearest_controls(treated: DataFrame, controls: DataFrame) -> DataFrame:
     )
     steps = [F.col(side) + offset for side in ("below", "above") for offset in (-1, 0, 1)]
     distance = F.round(F.abs(baseline - F.col("control.baseline")), MATCH_DECIMALS)
+    preference = F.when(distance.isNotNull(), F.struct(distance, "control.slot"))
     return (
         treated.unionByName(candidates.drop("control"), allowMissingColumns=True)
         .withColumns({"below": F.max("step").over(below), "above": F.min("step").over(above)})
@@ -143,11 +144,7 @@ def nearest_controls(treated: DataFrame, controls: DataFrame) -> DataFrame:
         .withColumn("step", F.explode(F.array_distinct(F.array(*steps))))
         .join(candidates.drop("baseline"), ["n_molino", "step"], "left")
         .groupBy(treated.columns)
-        .agg(
-            F.min_by("control", F.when(distance.isNotNull(), F.struct(distance, "control.slot"))).alias(
-                "control"
-            )
-        )
+        .agg(F.min_by("control", preference).alias("control"))
     )
 
 

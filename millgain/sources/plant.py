@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millgain import schemas
+from millgain.functions.sql import is_one_of
 from millgain.settings import Settings
 from millgain.sources.registry import MillRegistry
 from millgain.sources.store import DAY, Table
@@ -121,7 +121,7 @@ class Plant:
         if isinstance(source, Table) and source.partitioning.name == DAY:
             rows = source.read(days)
         elif isinstance(source, DataFrame) and (DAY, "date") in source.dtypes:
-            rows = source.where(source[DAY].isin([date.fromisoformat(day) for day in days]))
+            rows = source.where(is_one_of(f"string({DAY})", days))
         else:
             return self.readings
         return schemas.conform(rows, schemas.READINGS, "readings")

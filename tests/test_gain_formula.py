@@ -82,6 +82,12 @@ def test_a_run_with_only_unusable_actions_hides_an_earlier_run(plant_of):
     assert bag(build_report(plant)) == bag([report_row(at("00:00"))])
 
 
+def test_an_action_dated_to_the_end_of_time_is_merely_unscored(plant_of):
+    tables = worked_example()
+    tables["actions"].append(action(at("02:00"), datetime.max, 4))
+    assert bag(build_report(plant_of(**tables))) == bag(EXAMPLE_REPORT)
+
+
 def test_runs_in_a_single_slot_close_none(plant_of):
     assert Calendar.of(plant_of(runs=[(at("04:00"),), (at("07:59"),)])).slots.isEmpty()
 

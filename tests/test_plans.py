@@ -69,7 +69,7 @@ def test_readings_divided_by_day_are_pruned_to_the_days_of_the_windows(spark, ex
     dated.write.partitionBy("day").parquet(str(tmp_path / "days"))
     in_folders = example.using(readings=scan_table(spark, str(tmp_path / "days"), READINGS))
     plan = executed_plan(build_report(in_folders))
-    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ = 2024-01-02", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ as string\) = 2024-01-02", plan)
 
     table = store.table("readings", READINGS, by_day("ts"))
     table.append(readings)
