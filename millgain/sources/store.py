@@ -36,10 +36,17 @@ NULL_PARTITION = "none"
 
 
 class Partitioning(NamedTuple):
-    """How a table is divided: a name for its folders, and SQL that gives a row's date or number."""
+    """How a table is divided.
+
+    Attributes:
+        name: What its folders are called.
+        value: SQL that gives the date or number by which a row is filed.
+        order: The columns by which files are sorted, so that readers can skip parts of them.
+    """
 
     name: str
     value: str
+    order: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -56,12 +63,12 @@ UNDIVIDED = Partitioning("rows", "'all'")
 
 def by_day(time_column: str) -> Partitioning:
     """One partition per date."""
-    return Partitioning(DAY, f"date({time_column})")
+    return Partitioning(DAY, f"date({time_column})", (time_column,))
 
 
 def by_month(time_column: str) -> Partitioning:
     """One partition per month, named after its first day."""
-    return Partitioning("month", f"trunc(date({time_column}), 'month')")
+    return Partitioning("month", f"trunc(date({time_column}), 'month')", (time_column,))
 
 
 class Store:
@@ -194,5 +201,6 @@ class Table:
         write, column = f"{self.name}/{uuid.uuid4().hex}", self.partitioning.name
         folder = Folder(self.store.spark, f"{self.store.path}/{write}")
         keyed = conform(rows, self.schema, self.name).withColumn(column, F.expr(self.partitioning.key))
-        keyed.hint("rebalance", column).write.partitionBy(column).parquet(folder.path)
+        arranged = keyed.hint("rebalance", column).sortWithinPartitions(column, *self.partitioning.order)
+        arranged.write.partitionBy(column).parquet(folder.path)
         return {name.removeprefix(f"{column}="): f"{write}/{name}" for name in folder.names()}

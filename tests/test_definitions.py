@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from millgain.definitions import is_defined
@@ -27,11 +29,24 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir) -> dict[str, Future]:
+    """The selected queries' results. On so few rows they mostly wait, so several run at once."""
+    selected = [item for item in request.session.items if "awkward_results" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name: str):
+        return QUERIES[name](spark, awkward_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_an_awkward_plant(spark, awkward_dir, name):
+def test_on_an_awkward_plant(awkward_results, awkward_dir, name):
     expected = defined(name, awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["gain_report", "refresh_report", "aligned_limits", "every_run_gain"])

@@ -8,13 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from millgain import Plant
+from millgain.functions.clock import moment
 from millgain.operators import series
+from millgain.operators.readings import align_limits
 from millgain.operators.report import build_report
 from millgain.plans.effects.variants import sweep
 from millgain.plans.signals.throughput import smoothed_throughput, with_carried_limit
 from millgain.schemas import READINGS
+from millgain.session import temporary_conf
 from millgain.sources.plant import scan_table
 from millgain.sources.store import by_day
+from millgain.sources.workspace import materialize
 from tests.compare import bag
 from tests.plants import EXAMPLE_REPORT, TICK, at, frame, scan
 
@@ -44,6 +48,21 @@ def test_chunk_borders_are_settled_from_the_same_shuffle(spark, awkward_dir, bui
     assert re.search("ReusedExchange .*hashpartitioning", plan)
 
 
+def test_both_limit_joins_split_an_instant_with_a_great_many_rows(spark, example):
+    copies = spark.range(0, 40_000, numPartitions=8).select(
+        moment(at("01:00")).alias("ts"), F.lit("T1.FEED").alias("tag"), F.sqrt("id").alias("value")
+    )
+    readings = materialize(example.readings.union(copies))
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with temporary_conf(spark, small_scale):
+        plan = executed_plan(align_limits(readings, example.catalog))
+    assert plan.count("SortMergeJoin(skew=true)") == 2
+
+
 def test_nothing_is_marked_for_broadcast_beyond_the_limits(example, as_if_huge):
     assert "broadcast" not in build_report(example)._jdf.queryExecution().analyzed().toString()
 
