@@ -48,7 +48,8 @@ def sweep(
 ) -> DataFrame:
     """Each mill's total gain per case, for every combination of baseline length and block width.
 
-    The readings are scanned once, into cells fine enough for all combinations.
+    The readings are scanned once, into cells fine enough for all combinations. An anchor's cells
+    are brought together first, and only then repeated for each combination.
     """
     settings, lengths = plant.settings, sorted(set(baseline_minutes))
     # Each baseline window is named after its length. The one response window serves them all.
@@ -58,6 +59,7 @@ def sweep(
     served = F.when(in_phase(RESPONSE), F.lit(lengths)).otherwise(F.array(F.col("phase").cast("int")))
     cells = (
         cell_totals(instant_totals(plant, windows), windows, width)
+        .repartition(*GAIN_KEY)
         .withColumn("baseline_minutes", F.explode(served))
         .withColumn("block_minutes", F.explode(F.lit(sorted(set(block_minutes)))))
         .withColumn("phase", F.when(in_phase(RESPONSE), RESPONSE).otherwise(BASELINE))
