@@ -1,0 +1,38 @@
+"""Making the library importable in tasks, whether or not it is installed on the executors."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from millgain.sources.workspace import fresh_folder
+
+_supplied: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's modules to the executors through the shared folder, once per application.
+
+    A library that runs from an archive came by ``--py-files``, so the executors have it already.
+    """
+    package, context = Path(__file__).resolve().parents[2], spark.sparkContext
+    if context in _supplied or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    target = f"{fresh_folder(spark, 'library')}.zip"
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        stream.write(content.getvalue())
+    finally:
+        stream.close()
+    context.addPyFile(target)
+    _supplied.add(context)

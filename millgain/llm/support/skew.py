@@ -1,0 +1,58 @@
+"""Joins and running totals in which no key, however common, is left to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millgain.operators.joins import measure
+from millgain.sources.workspace import materialize
+
+# Any key beyond the commonest SALTED_KEYS holds less than one part in SALTED_KEYS of the rows.
+SALTED_KEYS = 8_192
+ROWS_PER_SALT = 128
+MAX_SALTS = 4_096
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join narrow rows to a summary with one row per key, whose ``n_rows`` counts that key's rows.
+
+    The rows of the commonest keys are dealt over many tasks by their hash, and those keys' summary
+    rows are repeated to meet them. The keys are numbers, so their list has a fixed greatest size.
+    """
+    summary = materialize(summary)
+    n_salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts")
+    ranked = summary.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), *keys)
+    commonest = ranked.limit(SALTED_KEYS).select(*keys, n_salts).toArrow()
+    summary = summary.drop("n_rows")
+    if not commonest.num_rows:
+        return rows.join(summary, keys, how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(commonest))
+    width = F.coalesce("n_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), width))
+    repeated = summary.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), width - 1)))
+    return dealt.drop("n_salts").join(repeated.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+
+
+def prefix_sums(
+    rows: DataFrame, amount: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over the earlier rows of the same ``within`` group.
+
+    The rows are cut into ranges of the order, so a large group spreads over many. Each range sums its
+    own rows, and only the ranges' totals are added up across a group. ``order`` must have no ties,
+    and the ``within`` columns no nulls.
+    """
+    ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id()))
+    piece = [*within, "range"]
+    totals = ranged.groupBy(*piece).agg(F.sum(amount).alias("total"))
+    across = F.sum("total").over(Window.partitionBy(*within).orderBy("range")) - F.col("total")
+    carried = measure(totals.select(*piece, across.alias("carried")))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranged.withColumn("before", F.sum(amount).over(so_far) - amount)
+    return inside.join(carried.for_join, piece).select(
+        *rows.columns, (F.col("before") + F.col("carried")).alias("before")
+    )
