@@ -38,7 +38,7 @@ from millgain.llm.support.arrays import (
     struct_array,
     window_hashes,
 )
-from millgain.llm.support.components import LINK_SCHEMA, connected_components
+from millgain.llm.support.components import LINK_SCHEMA, connected_components, least_in_component
 from millgain.llm.support.frames import ROW_KEY, join_by_row_key, row_key, scratch_tables
 from millgain.llm.support.skew import salted_join
 from millgain.llm.support.texts import block_udf, blocks, words_of
@@ -280,11 +280,8 @@ def _label_rows(documents: DataFrame, similarity: Similarity, store: Callable) -
     sets = store(texts.dropDuplicates(["node"]).select("node", "n_shingles", shingles.alias("shingles")))
 
     stars = _link(_candidate_groups(sets, similarity), sets, similarity)
-    members = stars.union(stars.selectExpr("root AS node", "root").distinct())
-    linked = materialize(classes.select("node", "first").join(members, "node"))
-    firsts = linked.groupBy("root").agg(F.min("first").alias("overall"), F.count("*").alias("n_rows"))
-    labels = salted_join(linked.drop("first"), firsts, ["root"])
-    grouped = classes.join(labels, "node", "left").where("n_rows > 1 OR root IS NOT NULL")
+    labels = least_in_component(stars, classes, "first")
+    grouped = classes.join(labels, "node", "left").where("n_rows > 1 OR overall IS NOT NULL")
     summary = grouped.selectExpr(*SET_KEY, "n_rows", "coalesce(overall, first) AS first")
     rows = profiles.select("doc_id", *ROW_KEY, *SET_KEY, "n_shingles", "node")
     return salted_join(rows, summary, SET_KEY, "left")

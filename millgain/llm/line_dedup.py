@@ -170,7 +170,8 @@ def delete_repeated_runs(documents: DataFrame, winnowing: Winnowing = Winnowing(
     found = measure(_later_runs(documents, winnowing), n_runs="coalesce(sum(size(runs)), 0)")
     runs = replace(found, n_bytes=found.n_bytes + BYTES_PER_RUN * found.figures["n_runs"]).for_join
     text = documents["text"]
-    edit = F.arrow_udf(_edit, EDIT_TYPE)(F.when(runs["runs"].isNotNull(), text), runs["runs"])
+    edit_once = F.arrow_udf(_edit, EDIT_TYPE).asNondeterministic()
+    edit = edit_once(F.when(runs["runs"].isNotNull(), text), runs["runs"])
     unchanged = F.struct(text, F.lit(0), F.array()).cast(EDIT_TYPE)
     edited = with_fields(join_by_row_key(documents, runs, "left"), F.coalesce(edit, unchanged))
     return edited.drop(runs["runs"])

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.llm.support.frames import WHITE_SPACE, word_count
+from millgain.llm.support.frames import WHITE_SPACE, has_word, word_count
 from millgain.llm.support.skew import prefix_sums
 from millgain.operators.joins import measure
 from millgain.sources.workspace import materialize
@@ -120,7 +120,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     last_draw = F.max(F.when(F.col("room") > 0, F.col("draw"))).alias("cut")
     cuts = measure(allotted.groupBy("source_key", "epochs").agg(last_draw)).for_join
 
-    worded = documents.where(F.col("text").rlike(f"[^{WHITE_SPACE}]"))
+    worded = documents.where(has_word(F.col("text")))
     rows = worded.select(F.struct("*").alias("row"), _source_key(), _draw(recipe)).join(cuts, "source_key")
     n_whole = F.expr("CAST(epochs + IF(draw < cut, 1, 0) AS int)")
     whole = rows.select("row", F.explode(F.array_repeat(F.lit(0), n_whole))).select("row.*")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.llm.support.frames import WHITE_SPACE, WORD, with_fields, word_count
+from millgain.llm.support.frames import WHITE_SPACE, WORD, has_word, with_fields, word_count
 from millgain.operators.joins import measure
 
 SYMBOL = "[#*$%&|<>]"
@@ -39,7 +39,7 @@ def _n_repeats(items: Column) -> Column:
 
 
 def _worded_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    return F.filter(F.split(text, "\n"), has_word)
 
 
 def word_chars(text: Column) -> Column:

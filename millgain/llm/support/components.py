@@ -63,3 +63,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return stars
         skipped = salted_join(stars, unsettled.frame, ["root"], "left")
         links = skipped.selectExpr("node", "coalesce(above, root) AS root")
+
+
+def least_in_component(stars: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """For each node of the stars, as ``overall``, the least ``column`` of ``nodes`` in its component."""
+    members = stars.union(stars.selectExpr("root AS node", "root").distinct())
+    valued = materialize(nodes.select("node", column).join(members, "node"))
+    least = valued.groupBy("root").agg(F.min(column).alias("overall"), F.count("*").alias("n_rows"))
+    return salted_join(valued.drop(column), least, ["root"]).drop("root")

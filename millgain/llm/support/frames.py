@@ -28,6 +28,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def has_word(text: Column) -> Column:
+    return text.rlike(f"[^{WHITE_SPACE}]")
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` in decimal leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
