@@ -2,21 +2,75 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millgain.llm import (
+    embedding_dedup,
+    jaccard,
+    language,
+    licenses,
+    line_dedup,
+    mixing,
+    pieces,
+    quality,
+    token_files,
+    toxicity,
+)
+from millgain.llm.support.arrays import Ragged
+from millgain.llm.support.frames import in_fold, read_table
+from millgain.llm.support.texts import block_udf
+from millgain.sources.workspace import fresh_folder
+
+BYTE_TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
-from millgain.llm import jaccard, line_dedup, mixing, quality
-from millgain.llm.support.frames import read_table
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. The labels of the ``held_out`` fifth are not learnt."""
+    texts, held_out = _texts(spark, data_dir), in_fold(0, 5)
+    model = toxicity.train_toxicity(texts, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(texts, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three lines, or of fifty words, that occurred earlier."""
     return line_dedup.delete_repeated_runs(_texts(spark, data_dir))
 
 
+def _checksums(lists: pa.Array) -> pa.Array:
+    ids = Ragged.of_lists(lists)
+    return pa.array([zlib.crc32(ids[row].astype("<u4")) for row in range(len(ids))], pa.int64())
+
+
+def token_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's position, length and checksum."""
+    encoder = token_files.TextEncoder.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
+    folder = fresh_folder(spark, "token-files")
+    token_files.write_token_files(_texts(spark, data_dir), folder, encoder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        block_udf(_checksums, "long")("ids").alias("ids_crc32"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2 and 3 in turn, for up to three epochs."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"))
@@ -41,3 +95,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed",
         "kept",
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it does so."""
+    return licenses.scan_licenses(_texts(spark, data_dir)).select("doc_id", "licenses", "matches")
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's four best segmentations, and whether the best decodes to its text."""
+    model = pieces.PieceModel.from_file(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return pieces.encode_pieces(_texts(spark, data_dir), model).drop("text")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's nearest language, and whether it is rejected. The ``held_out`` quarter is not learnt."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = language.train_languages(documents.where(~held_out))
+    return language.identify_languages(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest").alias("lang_pred"),
+        "score",
+        "rejected",
+        "cross_entropy",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
