@@ -3,6 +3,6 @@
 from millgain.schemas import SchemaError
 from millgain.settings import Settings, ThresholdBand
 from millgain.sources.plant import Plant
-from millgain.sources.registry import Mill, MillRegistry
+from millgain.sources.registry import Mill, MillRegistry, Mills
 
-__all__ = ["Mill", "MillRegistry", "Plant", "SchemaError", "Settings", "ThresholdBand"]
+__all__ = ["Mill", "MillRegistry", "Mills", "Plant", "SchemaError", "Settings", "ThresholdBand"]

@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from millgain.config import Site
 from millgain.functions.clock import parse_clock_time
 from millgain.jobs.actions import CurrentActions
+from millgain.jobs.archiving import ReadingTiers
 from millgain.jobs.backfill import backfill
 from millgain.jobs.database import refresh_database
 from millgain.jobs.downsampling import summarize, summary_table
 from millgain.jobs.landing import Landing
 from millgain.jobs.migration import migrate
+from millgain.jobs.onboarding import onboard_mills
 from millgain.jobs.refresh import StoredReport, horizon_start, refresh
 from millgain.jobs.restatement import StoredGains
 from millgain.queries import available_queries
 from millgain.session import build_session
-from millgain.sources.plant import scan_stored_report, scan_stored_report_as_found
+from millgain.sources.plant import scan_stored_report_as_found
 from millgain.streaming.landing import LiveLanding
 from millgain.streaming.monitoring import LiveAlerts, LiveBoard
 from millgain.streaming.pairing import LiveBaseline, LiveValidReadings
@@ -67,7 +69,18 @@ def run_import_report(spark: SparkSession, site: Site, options: Options) -> None
     mills = site.plant(spark).mills
     target = StoredReport(site.open_store(spark, "report"), mills)
     if not target.table.partitions:
-        target.append_results(scan_stored_report(spark, site.data, mills))
+        target.adopt(scan_stored_report_as_found(spark, site.data))
+
+
+def run_onboard(spark: SparkSession, site: Site, options: Options) -> None:
+    """Add newly registered mills to the stored report, and fill in their history."""
+    plant = site.plant(spark)
+    onboard_mills(plant, StoredReport(site.open_store(spark, "report"), plant.mills), options.again)
+
+
+def run_archive(spark: SparkSession, site: Site, options: Options) -> None:
+    """Move the landed readings that the report no longer needs to an archive."""
+    ReadingTiers(site.open_store(spark, "landing")).archive_old(site.plant(spark))
 
 
 def run_land(spark: SparkSession, site: Site, options: Options) -> None:
@@ -95,7 +108,7 @@ def run_downsample(spark: SparkSession, site: Site, options: Options) -> None:
 
 
 def run_restate(spark: SparkSession, site: Site, options: Options) -> None:
-    """Restate the stored gains with the late readings, and count the changes."""
+    """Bring the stored gains up to date with new runs, actions and late readings, and count the changes."""
     plant = site.plant(spark)
     gains = StoredGains(site.open_store(spark, "gains"), plant)
     if not gains.table.partitions:
@@ -125,10 +138,11 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def run_show(spark: SparkSession, site: Site, options: Options) -> None:
     """Show or export the current rows of a stored table."""
-    paths = site.open_store(spark, options.store).paths(options.table)
+    store = site.open_store(spark, options.store)
+    paths = store.paths(options.table)
     if not paths:
         raise SystemExit(f"store {options.store} has no rows in a table named {options.table}")
-    _deliver(spark.read.parquet(*paths), options.output)
+    _deliver(spark.read.schema(store.stored_schema(options.table)).parquet(*paths), options.output)
 
 
 def run_query(options: Options) -> None:
@@ -165,6 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     backfilling.add_argument("--stretches", type=int, default=12, help="default: %(default)s")
     backfilling.add_argument("--stop-after", type=int, help="the most stretches to publish now")
     command("import-report", run_import_report)
+    command("onboard", run_onboard).add_argument(
+        "--again", type=int, nargs="+", default=(), metavar="MILL", help="refill these, though they have columns"
+    )
+    command("archive", run_archive)
     for loading in (
         command("land", run_land),
         command("merge-late", run_merge_late),

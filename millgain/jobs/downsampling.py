@@ -67,7 +67,8 @@ def summarize(readings: DataFrame, widths: Sequence[int] = WIDTHS_MINUTES) -> Da
 
 def summary_table(store: Store) -> Table:
     """The stored summaries. They are divided by width: ``read(["240"])`` gives those by slot."""
-    return store.table("summaries", SUMMARY_SCHEMA, Partitioning("width", "width_minutes"))
+    by_width = Partitioning("width", "width_minutes", order=("period_start",), spread=("date(period_start)",))
+    return store.table("summaries", SUMMARY_SCHEMA, by_width)
 
 
 def downsample_readings(spark: SparkSession, data_dir: str) -> DataFrame:

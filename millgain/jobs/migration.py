@@ -9,13 +9,13 @@ from millgain.functions.numbers import is_present
 from millgain.operators.report import unpivot_report
 from millgain.schemas import DOUBLE, INT, LONG, TIME, declare
 from millgain.sources.plant import Plant, scan_stored_report_as_found
-from millgain.sources.registry import MillRegistry
+from millgain.sources.registry import Mills
 from millgain.sources.store import Store, Table, by_month
 
 LONG_REPORT_SCHEMA = declare(slot=TIME, n_molino=LONG, caso=INT, n_versions=LONG, gain=DOUBLE)
 
 
-def long_report(wide: DataFrame, mills: MillRegistry) -> DataFrame:
+def long_report(wide: DataFrame, mills: Mills) -> DataFrame:
     """One figure per slot, mill and case.
 
     Where copies of a slot disagree, ``n_versions`` exceeds 1 and ``gain`` is null, because nothing
@@ -32,7 +32,7 @@ def long_report(wide: DataFrame, mills: MillRegistry) -> DataFrame:
     )
 
 
-def migrate(wide: DataFrame, mills: MillRegistry, store: Store) -> tuple[Table, Table]:
+def migrate(wide: DataFrame, mills: Mills, store: Store) -> tuple[Table, Table]:
     """Store ``long_report`` and a quarantine of the rows without a slot, and return both tables."""
     table = store.table("long_report", LONG_REPORT_SCHEMA, by_month("slot"))
     quarantine = store.table("rejected_report_rows", wide.schema)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millgain.functions.clock import moment
 from millgain.jobs.corrections import READING_KEY, winning_corrections
 from millgain.operators.joins import Measured, measure
 from millgain.operators.merge import locate
-from millgain.operators.schedule import slot_anchors
+from millgain.operators.schedule import run_span, slot_anchors
 from millgain.operators.scoring import (
     GAIN_KEY,
+    RESPONSE,
     anchors_touched_by,
     gain_spans,
     gains_agree,
@@ -19,22 +21,12 @@ from millgain.operators.scoring import (
 )
 from millgain.operators.totals import totals_per_instant, usable_readings
 from millgain.operators.windows import Windows
-from millgain.schemas import DOUBLE, INT, LONG, TIME, declare
+from millgain.schemas import ANCHORS, DOUBLE, INT, LONG, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_month
 from millgain.sources.workspace import materialize
 
-GAINS_SCHEMA = declare(
-    slot=TIME,
-    n_molino=LONG,
-    run_at=TIME,
-    action_at=TIME,
-    baseline=DOUBLE,
-    baseline_hl=DOUBLE,
-    caso=INT,
-    n_blocks=LONG,
-    gain=DOUBLE,
-)
+GAINS_SCHEMA = declare(ANCHORS, baseline=DOUBLE, baseline_hl=DOUBLE, caso=INT, n_blocks=LONG, gain=DOUBLE)
 
 
 def gain_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -70,27 +62,48 @@ def score_corrected(plant: Plant, anchors: DataFrame, corrections: Measured) ->
 
 
 class StoredGains:
-    """A plant's gains in long form, as a table of a store."""
+    """A plant's gains in long form, as a table of a store.
+
+    A second table remembers the anchors that are settled: those that were scored, with or without a
+    result, after their response window had closed. The newest run stands for the time of scoring.
+    """
 
     def __init__(self, store: Store, plant: Plant) -> None:
         self.table = store.table("gains", GAINS_SCHEMA, by_month("slot"))
+        self._settled = store.table("settled_anchors", ANCHORS, by_month("slot"))
         self._plant = plant
         self._anchors = materialize(slot_anchors(plant))
 
+    def _settle(self, months: list[str] | None = None) -> None:
+        closes_at = gain_spans(self._plant.settings)[RESPONSE].closes_at
+        anchors = self._anchors.where(closes_at < moment(run_span(self._plant)[1]))
+        if months is not None:
+            anchors = anchors.where(self._settled.partitioning.is_in(months))
+        self._settled.replace(anchors, months)
+
     def rebuild(self) -> None:
         """Compute and store every gain from the plant's readings."""
-        self.table.replace(score(self._plant, self._anchors))
+        with self.table.store.publishing():
+            self.table.replace(score(self._plant, self._anchors))
+            self._settle()
 
     def restate(self, late_readings: DataFrame) -> DataFrame:
-        """Bring the table up to date with all late readings so far, and return ``gain_changes``.
+        """Bring the table up to date with the logs and all late readings so far; return ``gain_changes``.
 
-        Only the gains with a late throughput or limit inside a window are computed again.
+        Only the anchors that are not settled, or have a late throughput or limit inside a window, are
+        scored again. A gain whose anchor has gone, as when a later run supersedes its own, is removed.
         """
         plant, winners = self._plant, measure(winning_corrections(late_readings))
-        touched, months = locate(self.table, anchors_touched_by(winners.frame, plant, self._anchors))
+        current, settled = self._anchors, self._settled.read()
+        touched = anchors_touched_by(winners.frame, plant, current)
+        due = materialize(touched.unionByName(current.subtract(settled)).distinct())
+        gone = self.table.read().select(ANCHORS.names).union(settled).subtract(current)
+        outdated, months = locate(self.table, due.unionByName(gone))
         stored = self.table.read(months)
-        kept = stored.join(touched.for_join, GAIN_KEY, "left_anti")
-        self.table.replace(kept.unionByName(score_corrected(plant, touched.frame, winners)), months)
+        kept = stored.join(outdated.for_join, GAIN_KEY, "left_anti")
+        with self.table.store.publishing():
+            self.table.replace(kept.unionByName(score_corrected(plant, due, winners)), months)
+            self._settle(months)
         return gain_changes(stored, self.table.read(months))
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 # axis has a few hundred cells at most. The finer grids serve points that fill too few cells.
 GRID_SCALES = tuple(16.0**power for power in range(1, 13))
 N_STARTS = 32
-MAX_STEPS = 100
+
+# A start is only a proposal, so it need not have settled after these steps.
+STEPS_PER_START = 100
 
 # Refinement ends once no centre moves further than this, in standard deviations.
 SETTLED = 0.002
@@ -56,7 +58,7 @@ def _best_start(cells: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> np.n
         while len(centres) < k:
             odds = sizes * distances(centres).min(axis=1)
             centres = np.vstack([centres, generator.choice(cells, p=odds / odds.sum())])
-        for _ in range(MAX_STEPS):
+        for _ in range(STEPS_PER_START):
             members = np.eye(k)[distances(centres).argmin(axis=1)].T * sizes
             totals = members.sum(axis=1, keepdims=True)
             moved = np.where(totals > 0, members @ cells / np.maximum(totals, 1), centres)
@@ -80,10 +82,10 @@ def find_centres(points: DataFrame, coordinates: Sequence[Column], k: int, seed:
         return np.unique(cells, axis=0)
 
     moved = _best_start(cells, sizes, k, seed)
-    for _ in range(MAX_STEPS):
+    # Every step that moves a centre lowers the cost, and there are only so many groupings, so this ends.
+    while True:
         centres, moved = moved, moved.copy()
         groups, _, means = _group_means(points, coordinates, [nearest_centre(coordinates, centres)])
         moved[groups[:, 0].astype(int)] = means
         if np.abs(moved - centres).max() <= SETTLED:
-            break
-    return centres[np.lexsort(moved.T[::-1])]
+            return centres[np.lexsort(moved.T[::-1])]

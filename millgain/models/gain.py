@@ -1,15 +1,16 @@
-"""What gain to expect from an action, and what the mill would have done without it."""
+"""What gain to expect from an action, before it is taken."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import seconds_between, tick
 from millgain.models.linear import Regression, in_units, relative_change, trait
 from millgain.models.split import with_split
 from millgain.operators.joins import measure
-from millgain.operators.schedule import all_mills_per_chosen_run, slot_anchors
+from millgain.operators.schedule import ANCHOR_COLUMNS, slot_anchors
 from millgain.operators.scoring import (
     GAIN_KEY,
     RESPONSE,
@@ -23,6 +24,7 @@ from millgain.operators.scoring import (
 from millgain.operators.totals import instant_totals
 from millgain.operators.windows import Windows, lookback
 from millgain.plans.summaries.gains import first_advice
+from millgain.settings import Settings
 from millgain.sources.plant import Plant
 from millgain.sources.workspace import fresh_folder, materialize
 
@@ -35,18 +37,11 @@ SITUATION = ("load", "momentum")
 MAX_CHANGE = 0.25
 
 
-def situations(plant: Plant, anchors: DataFrame) -> DataFrame:
-    """The anchors' gains, with the ``SITUATION`` before and the mean ``response_tph`` after."""
-    settings = plant.settings
-    windows = Windows(anchors, **gain_spans(settings), recent=lookback("run_at", RECENT_MINUTES))
-    anchor = Window.partitionBy(anchors.columns)
+def situations(cells: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """Each anchor's gain, ``SITUATION`` and mean ``response_tph``, from its cells and ``RECENT`` ones."""
+    anchor = Window.partitionBy(*keys)
     means = {f"{phase}_tph": plain_mean(phase, anchor) for phase in (RECENT, RESPONSE)}
-    cells = (
-        cell_totals(instant_totals(plant, windows), windows, gain_cell_minutes(settings))
-        .withColumns(means)
-        .where(~in_phase(RECENT))
-    )
-    return score_cells(cells, [*anchors.columns, *means], settings).withColumns(
+    return score_cells(cells.withColumns(means).where(~in_phase(RECENT)), [*keys, *means], settings).withColumns(
         {
             "load": relative_change("baseline", "baseline_hl", MAX_CHANGE),
             "momentum": relative_change("recent_tph", "baseline", MAX_CHANGE / 4),
@@ -55,12 +50,15 @@ def situations(plant: Plant, anchors: DataFrame) -> DataFrame:
 
 
 def predict_gains(plant: Plant, model_path: str) -> DataFrame:
-    """Each gain beside the one predicted from the mill, its situation and the kind of advice.
+    """Each gain beside the one predicted from the mill, its situation and every kind of advice it took.
 
     Gains are learned relative to the baseline, so that large and small mills teach each other.
     """
-    gains = measure(situations(plant, slot_anchors(plant)))
-    traits = F.array(trait("mill", "n_molino"), trait("advice", F.min("advice")))
+    settings = plant.settings
+    windows = Windows(slot_anchors(plant), **gain_spans(settings), recent=lookback("run_at", RECENT_MINUTES))
+    cells = cell_totals(instant_totals(plant, windows), windows, gain_cell_minutes(settings))
+    gains = measure(situations(cells, ANCHOR_COLUMNS, settings))
+    traits = F.array_prepend(F.sort_array(F.collect_set(trait("advice", "advice"))), trait("mill", "n_molino"))
     examples = (
         first_advice(gains, plant.actions)
         .groupBy(*GAIN_KEY, "baseline", "gain", *SITUATION)
@@ -74,67 +72,6 @@ def predict_gains(plant: Plant, model_path: str) -> DataFrame:
     return model.predict(examples).select(*GAIN_KEY, "is_test", "gain", predicted.alias("predicted_gain"))
 
 
-def _anchors_with_idle_mills(plant: Plant) -> DataFrame:
-    """Every mill on every chosen run. An idle one is watched from when the others typically acted."""
-    delay = F.median(seconds_between("run_at", "action_at")).over(Window.partitionBy("slot"))
-    typical = F.col("run_at") + tick() * F.coalesce(delay * 1e6, F.lit(0))
-    return all_mills_per_chosen_run(plant).withColumns(
-        {"acted": F.isnotnull("action_at"), "action_at": F.coalesce("action_at", typical)}
-    )
-
-
-def estimate_true_gains(plant: Plant, model_path: str, coverage: float = 0.9) -> DataFrame:
-    """Each action's gain against the throughput expected without it, with an uncertainty range.
-
-    The mills that did not act show how throughput drifts by itself, given the mill, its situation
-    and the ``swing`` of the other idle mills in the slot. That is learned from the earlier slots.
-    The errors on the idle mills of the later slots then set a range that should hold the true
-    gain in a ``coverage`` share of the cases. ``gain`` is in tonnes over the response window;
-    ``reported_gain`` is the report's figure. Estimates are null if there are no idle mills to learn
-    from, and the range if there are none to check on.
-    """
-    idle, change, slot = ~F.col("acted"), F.col("label"), Window.partitionBy("slot")
-    idle_change, is_idle = F.when(idle, change).otherwise(0.0), idle.cast("int")
-    swing = F.try_divide(
-        F.sum(idle_change).over(slot) - idle_change, F.sum(is_idle).over(slot) - is_idle
-    )
-    examples = (
-        situations(plant, _anchors_with_idle_mills(plant))
-        .withColumn("label", relative_change("response_tph", "baseline", MAX_CHANGE))
-        .withColumn("swing", F.coalesce(swing, F.lit(0.0)))
-        .withColumn("traits", F.array(trait("mill", "n_molino")))
-    )
-    examples = with_split(materialize(examples), "slot")
-    model = Regression(model_path, [*SITUATION, "swing"])
-    model.fit(examples.where(idle & ~F.col("is_test")))
-    scored = model.predict(examples).withColumn(
-        "counterfactual_tph", F.col("baseline") * (1 + F.col("estimate"))
-    )
-
-    surplus = F.col("response_tph") - F.col("counterfactual_tph")
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    errors = F.percentile_approx(F.try_divide(surplus, "baseline"), tails)
-    low_error, high_error = scored.where(idle & F.col("is_test")).agg(errors).first()[0] or (None, None)
-    hours = plant.settings.response_minutes / 60
-    return scored.where("acted").select(
-        *GAIN_KEY,
-        "action_at",
-        "baseline",
-        "response_tph",
-        "counterfactual_tph",
-        F.col("gain").alias("reported_gain"),
-        (surplus * hours).alias("gain"),
-        ((surplus - F.col("baseline") * F.lit(high_error)) * hours).alias("gain_low"),
-        ((surplus - F.col("baseline") * F.lit(low_error)) * hours).alias("gain_high"),
-    )
-
-
 def gain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gain beside what could have been predicted for it before the action was taken."""
     return predict_gains(Plant.from_folder(spark, data_dir), fresh_folder(spark, "gain-model"))
-
-
-def counterfactual_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each action's gain against a learned picture of the mill without it, with a 90% range."""
-    plant = Plant.from_folder(spark, data_dir)
-    return estimate_true_gains(plant, fresh_folder(spark, "counterfactual-model"))

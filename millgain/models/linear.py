@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from millgain.functions.numbers import finite_or, is_present
 from millgain.sources.folder import Folder
 
-# The most frequent traits get a coefficient. This keeps a regression solvable in a single pass.
-VOCABULARY_SIZE = 1_024
+# Every trait gets a coefficient; the vectorizer's own default would drop the rare ones.
+ALL_TRAITS = 2**31 - 1
+
+# Up to this many coefficients are solved for in one pass, and more by iteration.
+ONE_PASS_FEATURES = 1_024
 
 
 def trait(name: str, value: Column | str) -> Column:
@@ -48,10 +51,12 @@ class Regression:
         """Fit and store the model, unless there is nothing to learn from. The path must be new."""
         if training.isEmpty():
             return
+        vectorizer = CountVectorizer(inputCol="traits", outputCol="known_traits", vocabSize=ALL_TRAITS)
+        known_traits = vectorizer.fit(training)
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="known_traits", vocabSize=VOCABULARY_SIZE),
+            known_traits,
             VectorAssembler(inputCols=[*self.numbers, "known_traits"], outputCol="features"),
-            self._estimator(),
+            self._estimator(len(self.numbers) + len(known_traits.vocabulary)),
         ]
         Pipeline(stages=stages).fit(training).save(self.path)
 
@@ -62,8 +67,9 @@ class Regression:
         scored = PipelineModel.load(self.path).transform(examples)
         return scored.select(*examples.columns, self._estimate().alias("estimate"))
 
-    def _estimator(self) -> Estimator:
-        return LinearRegression(solver="normal", regParam=self.penalty)
+    def _estimator(self, n_features: int) -> Estimator:
+        solver = "normal" if n_features <= ONE_PASS_FEATURES else "l-bfgs"
+        return LinearRegression(solver=solver, regParam=self.penalty)
 
     def _estimate(self) -> Column:
         return F.col("prediction")
@@ -72,7 +78,7 @@ class Regression:
 class Probability(Regression):
     """A logistic regression whose ``estimate`` is a probability. Training rows have a ``weight``."""
 
-    def _estimator(self) -> Estimator:
+    def _estimator(self, n_features: int) -> Estimator:
         return LogisticRegression(
             family="binomial", regParam=self.penalty, weightCol="weight", tol=1e-4
         )

@@ -40,7 +40,7 @@ def predict_actions(plant: Plant, model_path: str) -> DataFrame:
         trait("grinding", F.isnotnull("load")),
     )
     examples = (
-        runs.select("run_at", plant.mills.each_mill())
+        plant.mills.for_each_mill(runs)
         .join(run_anchors(plant), ["run_at", "n_molino"], "left")
         .withColumn("period", period_start("run_at", PERIOD_MINUTES))
         .join(measure(recent_load(plant)).for_join, ["n_molino", "period"], "left")

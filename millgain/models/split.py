@@ -8,27 +8,28 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import moment, period_start
-from millgain.settings import MINUTES_PER_DAY
+from millgain.functions.clock import moment
 
 TRAINING_SHARE = 0.75
 
-# A position beyond this is narrowed to a day, and then to a minute, before anything is sorted.
+# A position beyond this is narrowed to ever shorter periods before anything is sorted. The last of
+# them is the clock's resolution, so it holds only one distinct time.
 MAX_SORTED_TIMES = 20_000
+PERIODS = ("days", "minutes", "seconds", "milliseconds", "microseconds")
 
 
 def first_test_time(rows: DataFrame, time_column: str) -> datetime | None:
     """The first distinct time after the earliest ``TRAINING_SHARE`` of them, rounded down."""
     times = rows.select(F.col(time_column).alias("ts")).dropna().distinct()
     position = math.floor(times.count() * TRAINING_SHARE)
-    for width in (MINUTES_PER_DAY, 1):
+    for unit in PERIODS:
         if position <= MAX_SORTED_TIMES:
             break
-        for start, count in sorted(times.groupBy(period_start("ts", width)).count().collect()):
+        for start, count in sorted(times.groupBy(F.window("ts", f"1 {unit}")["start"]).count().collect()):
             if position < count:
                 break
             position -= count
-        end = start + timedelta(minutes=width)
+        end = start + timedelta(**{unit: 1})
         times = times.where((F.col("ts") >= moment(start)) & (F.col("ts") < moment(end)))
     found = times.orderBy("ts").offset(position).first()
     return found and found["ts"]

@@ -1,7 +1,7 @@
 """Joins that spare the large side a shuffle whenever the other side proves small.
 
 Nothing is broadcast on trust. A side is sized first, and one that is too large takes part in an
-ordinary shuffle join, in which adaptive execution splits hot keys.
+ordinary shuffle join. Where a key can hold a large part of the rows, that join is salted.
 """
 
 from __future__ import annotations
@@ -24,6 +24,11 @@ FIELD_BYTES = 8
 # A lookup by tag of up to this many rows is also turned into a filter on the scan.
 MAX_FILTER_TAGS = 2_000
 
+# Any key beyond the commonest SALTED_KEYS holds less than one part in SALTED_KEYS of the rows.
+SALTED_KEYS = 8_192
+ROWS_PER_SALT = 128
+MAX_SALTS = 4_096
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -73,3 +78,30 @@ def join_on_tag(readings: DataFrame, lookup: DataFrame, how: str = "inner") -> D
         probes = readings.where(is_listed).withColumn("tag_hash", tag_hash)
     whole = readings.sparkSession.createDataFrame(head, keyed.schema).drop("tag")
     return probes.join(F.broadcast(whole), "tag_hash", how).drop("tag_hash")
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: list[str], sizes: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join narrow ``rows`` to ``other``, leaving no key to one task. ``sizes`` has each key's ``n_rows``.
+
+    The rows of the commonest keys are dealt over many tasks by their hash, and those keys' rows of
+    ``other`` are repeated to meet them. Keys are numbers or times, so their list has a fixed greatest size.
+    """
+    n_salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts")
+    ranked = sizes.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), *keys)
+    commonest = ranked.limit(SALTED_KEYS).select(*keys, n_salts).toArrow()
+    if not commonest.num_rows:
+        return rows.join(other, keys, how)
+
+    hot = F.broadcast(rows.sparkSession.createDataFrame(commonest, ranked.select(*keys, n_salts).schema))
+    width = F.coalesce("n_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), width))
+    repeated = other.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), width - 1)))
+    return dealt.drop("n_salts").join(repeated.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``salted_join`` to a summary that has one row per key, and counts that key's rows in ``n_rows``."""
+    summary = materialize(summary)
+    return salted_join(rows, summary.drop("n_rows"), keys, summary, how)

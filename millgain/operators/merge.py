@@ -22,7 +22,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     fresh, partitions = locate(table, rows)
     if partitions:
         kept = table.read(partitions).join(fresh.for_join.select(*keys), list(keys), "left_anti")
-        table.replace(kept.unionByName(fresh.frame), partitions)
+        table.replace(kept.unionByName(table.complete(fresh.frame)), partitions)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:

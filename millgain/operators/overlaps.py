@@ -15,7 +15,7 @@ from millgain.functions.clock import cell_minutes, minutes, period_start, tick
 from millgain.operators.scoring import gain_spans
 from millgain.operators.series import Chunks, accumulate
 from millgain.operators.totals import TOTALS, instant_totals
-from millgain.operators.windows import open_windows
+from millgain.operators.windows import lookback, open_windows
 from millgain.sources.plant import Plant
 
 
@@ -39,20 +39,25 @@ def totals_at_cuts(plant: Plant, cuts: DataFrame, width_minutes: int) -> DataFra
     return running.drop("chunk", "cell", "is_cut")
 
 
-def overlapping_gain_cells(plant: Plant, anchors: DataFrame) -> DataFrame:
-    """What ``scoring.gain_cells`` gives, for anchors that may lie arbitrarily close together."""
+def overlapping_gain_cells(plant: Plant, anchors: DataFrame, **lookbacks: int) -> DataFrame:
+    """What ``scoring.gain_cells`` gives, for anchors that may lie arbitrarily close together.
+
+    ``lookbacks`` name further windows of so many minutes up to the run.
+    """
     settings = plant.settings
+    spans = gain_spans(settings) | {name: lookback("run_at", length) for name, length in lookbacks.items()}
     # No window is shorter than a cell, so none cuts a cell at both ends.
     width = cell_minutes(
         settings.bucket_minutes,
         settings.block_minutes,
         settings.baseline_minutes,
         settings.response_minutes,
+        *lookbacks.values(),
     )
     is_first = F.col("cell") == F.col("first_cell")
     last_instant = F.least("closes_at", F.col("cell") + minutes(width) - tick())
     cells = (
-        open_windows(anchors, **gain_spans(settings))
+        open_windows(anchors, **spans)
         .withColumn("first_cell", period_start("opens_at", width))
         .withColumn("cell", F.explode(F.sequence("first_cell", "closes_at", minutes(width))))
         .withColumn("ts", F.when(is_first, F.col("opens_at")).otherwise(last_instant))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, grinding_catalog, is_usable, plays, route
+from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, grinding_catalog, is_usable, plays, route, value_as
+from millgain.operators.joins import join_summary, salted_join
 from millgain.sources.plant import Plant
+from millgain.sources.workspace import materialize
+
+MILL_INSTANT = ["ts", "n_molino"]
 
 
 def reading_halves(plant: Plant) -> DataFrame:
@@ -25,22 +29,31 @@ def distinct_throughputs(halves: DataFrame) -> DataFrame:
     return halves.where(plays(SIGNAL)).select("ts", "n_molino", "value").distinct()
 
 
-def pair_halves(throughputs: DataFrame, limits: DataFrame) -> DataFrame:
-    """Each throughput with each limit row of its mill and instant whose ``threshold`` it passes."""
-    return throughputs.join(limits, ["ts", "n_molino"]).where(F.col("value") > F.col("threshold"))
+def pair_halves(throughputs: DataFrame, limits: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each throughput with each limit row of its mill and instant whose ``threshold`` it passes.
+
+    ``sizes`` counts each instant's throughputs as ``n_rows``, so that a crowded one can be split.
+    """
+    return salted_join(throughputs, limits, MILL_INSTANT, sizes).where("value > threshold")
 
 
 def distinct_valid_readings(plant: Plant) -> DataFrame:
     """The distinct rows of ``valid_readings``. Repeats collapse before they can multiply."""
     halves = reading_halves(plant)
-    limits = halves.where(plays(HIGH_LIMIT)).groupBy("ts", "n_molino", F.col("value").alias("hl"))
-    pairs = pair_halves(distinct_throughputs(halves), limits.agg(F.min("threshold").alias("threshold")))
+    # An instant's throughputs have no ``hl``, so they make one more group, which counts them.
+    groups = halves.groupBy(*MILL_INSTANT, value_as(HIGH_LIMIT).alias("hl"))
+    counted = materialize(groups.agg(F.min("threshold").alias("threshold"), F.count("*").alias("n_rows")))
+    pairs = pair_halves(distinct_throughputs(halves), counted.where("hl IS NOT NULL"), counted.where("hl IS NULL"))
     return pairs.select("n_molino", "ts", "value", "hl")
 
 
 def distinct_valid_values(plant: Plant) -> DataFrame:
     """The distinct ``n_molino``, ``ts`` and ``value`` of ``valid_readings``."""
     halves = reading_halves(plant)
-    limits = halves.where(plays(HIGH_LIMIT)).groupBy("ts", "n_molino")
-    pairs = pair_halves(distinct_throughputs(halves), limits.agg(F.min("threshold").alias("threshold")))
+    instants = halves.groupBy(MILL_INSTANT).agg(
+        F.min(F.when(plays(HIGH_LIMIT), F.col("threshold"))).alias("threshold"),
+        F.count_if(plays(SIGNAL)).alias("n_rows"),
+    )
+    paired = instants.where("threshold IS NOT NULL AND n_rows > 0")
+    pairs = join_summary(distinct_throughputs(halves), paired, MILL_INSTANT).where("value > threshold")
     return pairs.select("n_molino", "ts", "value")

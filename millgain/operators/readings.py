@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from millgain.functions.numbers import is_finite, is_present
 from millgain.functions.rules import grinding_threshold
+from millgain.operators.alignment import align_limits
 from millgain.operators.catalog import grinding_catalog, lowest_thresholds, value_as
 from millgain.operators.joins import join_on_tag
 from millgain.operators.windows import Windows
@@ -57,21 +58,6 @@ def attach_tag_metadata(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_on_tag(readings.where("ts IS NOT NULL"), catalog)
 
 
-def align_limits(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``attach_tag_metadata`` with the low and high limits of the same instant, ``ll`` and ``hl``.
-
-    Each join has a plain shuffle on both sides, so that adaptive execution can split an instant
-    that was logged a great many times.
-    """
-    aligned = attach_tag_metadata(readings, catalog)
-    for limit_tag, limit in (("taghl", "hl"), ("tagll", "ll")):
-        wanted = catalog.select(F.col(limit_tag).alias("tag"))
-        limits = join_on_tag(readings, wanted, "left_semi")
-        limits = limits.withColumnsRenamed({"tag": limit_tag, "value": limit})
-        aligned = aligned.join(limits, ["ts", limit_tag], "left")
-    return aligned
-
-
 def mask_low_readings(readings: DataFrame, thresholds: Sequence[ThresholdBand]) -> DataFrame:
     """Null each ``value`` that is not strictly above the threshold of its ``related_equipment``."""
     value = F.col("value")
@@ -84,8 +70,11 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
     return readings.where(is_present("value") & is_present("hl"))
 
 
-def valid_readings(plant: Plant) -> DataFrame:
-    """Every valid reading, once per combination: ``n_molino``, ``ts``, ``value`` and ``hl``."""
-    aligned = align_limits(plant.readings, grinding_catalog(plant))
+def valid_readings(plant: Plant, within: Windows | None = None) -> DataFrame:
+    """Every valid reading, once per combination: ``n_molino``, ``ts``, ``value`` and ``hl``.
+
+    With ``within``, the readings outside those windows are dropped before anything is shuffled.
+    """
+    aligned = align_limits(readings_for(plant, within), grinding_catalog(plant), within)
     valid = drop_incomplete(mask_low_readings(aligned, plant.settings.thresholds))
     return valid.select("n_molino", "ts", "value", "hl")

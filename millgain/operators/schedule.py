@@ -12,7 +12,7 @@ from millgain.functions.rules import is_eligible
 from millgain.functions.sql import named, time_literal
 from millgain.operators.joins import measure
 from millgain.sources.plant import Plant
-from millgain.sources.registry import MillRegistry
+from millgain.sources.registry import Mills
 
 ANCHOR_COLUMNS = ("slot", "n_molino", "run_at", "action_at")
 SLOTS_PER_TASK = 10_000
@@ -122,15 +122,11 @@ class Calendar:
         """``slot`` and ``run_at`` of the closed slots that have an implemented run."""
         return closed_slots(self._with_runs.frame, self.open_slot).select("slot", "run_at").dropna()
 
-    @property
-    def latest_implemented_runs(self) -> DataFrame:
-        """``slot`` and ``run_at``, the open slot's included, as the small side of a join."""
-        return self._with_runs.for_join.select("slot", "run_at")
-
     def of_chosen_runs(self, actions: DataFrame) -> DataFrame:
         """The actions that belong to one of the ``chosen_runs``, with its ``slot`` and ``run_at``."""
         by_run = actions.withColumnRenamed("created_at", "run_at")
-        return by_run.join(closed_slots(self.latest_implemented_runs, self.open_slot), "run_at")
+        chosen = closed_slots(self._with_runs.for_join, self.open_slot).select("slot", "run_at")
+        return by_run.join(chosen, "run_at")
 
 
 def eligible_actions(actions: DataFrame) -> DataFrame:
@@ -138,15 +134,14 @@ def eligible_actions(actions: DataFrame) -> DataFrame:
     return actions.where(is_eligible())
 
 
-def lookup_mills(rows: DataFrame, mills: MillRegistry) -> DataFrame:
+def lookup_mills(rows: DataFrame, mills: Mills) -> DataFrame:
     """The rows of registered mills, with the mill's ``label`` and ``tag``."""
-    registered = rows.where(mills.is_registered())
-    return registered.select("*", mills.attribute("label"), mills.attribute("tag"))
+    return mills.describe(mills.registered(rows), "label", "tag")
 
 
-def applied_actions(actions: DataFrame, mills: MillRegistry) -> DataFrame:
+def applied_actions(actions: DataFrame, mills: Mills) -> DataFrame:
     """The eligible actions of registered mills that name their run and were applied."""
-    registered = eligible_actions(actions).where(mills.is_registered())
+    registered = mills.registered(eligible_actions(actions))
     return registered.where("created_at IS NOT NULL AND updated_at IS NOT NULL")
 
 
@@ -175,6 +170,6 @@ def all_mills_per_chosen_run(plant: Plant) -> DataFrame:
     """``slot_anchors``, and with a null ``action_at`` the mills that did not act on the run."""
     calendar = Calendar.of(plant)
     applied = calendar.of_chosen_runs(applied_actions(plant.actions, plant.mills))
-    everyone = calendar.chosen_runs.select("*", plant.mills.each_mill())
+    everyone = plant.mills.for_each_mill(calendar.chosen_runs)
     candidates = applied.unionByName(everyone, allowMissingColumns=True)
     return first_action(candidates, "slot", "n_molino", "run_at")

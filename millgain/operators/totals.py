@@ -21,6 +21,7 @@ from millgain.operators.catalog import (
     plays,
     route,
 )
+from millgain.operators.joins import join_summary
 from millgain.operators.readings import readings_for
 from millgain.operators.windows import Windows
 from millgain.sources.plant import Plant
@@ -84,10 +85,6 @@ def weighted_values(plant: Plant, within: Windows | None = None) -> DataFrame:
     """The valid throughput values, each with the number of its combinations as ``weight``."""
     usable = usable_readings(plant, within)
     values = usable.where(plays(SIGNAL)).groupBy(*INSTANT, "value").count()
-    limits = (
-        usable.where(~plays(SIGNAL))
-        .groupBy(INSTANT)
-        .agg(*named(pairings=f"count_if(role = {HIGH_LIMIT}) * {REPEATS}"))
-        .where("pairings > 0")
-    )
-    return values.join(limits, INSTANT).selectExpr("n_molino", "ts", "value", "count * pairings AS weight")
+    figures = named(pairings=f"count_if(role = {HIGH_LIMIT}) * {REPEATS}", n_rows=f"count_if(role = {SIGNAL})")
+    instants = usable.groupBy(INSTANT).agg(*figures).where("pairings > 0 AND n_rows > 0")
+    return join_summary(values, instants, INSTANT).selectExpr("n_molino", "ts", "value", "count * pairings AS weight")

@@ -15,11 +15,12 @@ JOIN_CELL_MINUTES = 60
 SPAN_TYPE = "struct<phase: string, opens_at: timestamp_ntz, closes_at: timestamp_ntz>"
 
 # One hashed key is much faster to probe than two. The two ranges keep the match exact.
-IN_WINDOW = """
-    xxhash64(n_molino, row_hour) = xxhash64(window_mill, window_hour)
-    AND n_molino BETWEEN window_mill AND window_mill
-    AND ts BETWEEN opens_at AND closes_at
+IN_HOUR = """
+    xxhash64({owner}, row_hour) = xxhash64(window_owner, window_hour)
+    AND {owner} BETWEEN window_owner AND window_owner
 """
+IN_WINDOW = f"{IN_HOUR} AND ts BETWEEN opens_at AND closes_at"
+FROM_THE_HOUR = f"{IN_HOUR} AND ts BETWEEN window_hour AND closes_at"
 
 
 class Span(NamedTuple):
@@ -59,14 +60,16 @@ class Windows:
     Matching on the mill alone would compare each reading with every window of its mill. Each
     window is instead listed under the clock hours that it touches, which makes the match an
     equi-join on mill and hour. A row lies in one hour, so it meets a window at most once. An
-    anchor has no window for a span whose time it lacks.
+    anchor has no window for a span whose time it lacks. ``owner`` can name a column to match on in
+    place of the mill.
 
     Attributes:
         keys: The columns that identify a window: the ``anchor_columns`` and ``phase``.
         days: The dates that the windows touch, in ISO form.
     """
 
-    def __init__(self, anchors: DataFrame, **phases: Span) -> None:
+    def __init__(self, anchors: DataFrame, owner: str = "n_molino", /, **phases: Span) -> None:
+        self._owner = owner
         self.anchor_columns = anchors.columns
         self.keys = [*anchors.columns, "phase"]
         hours = F.sequence("first_hour", "closes_at", minutes(JOIN_CELL_MINUTES))
@@ -74,8 +77,8 @@ class Windows:
             open_windows(anchors, **phases)
             .withColumn("first_hour", period_start("opens_at", JOIN_CELL_MINUTES))
             .select(*self.keys, "opens_at", "closes_at", F.explode(hours).alias("window_hour"))
-            .withColumnRenamed("n_molino", "window_mill"),
-            first="string(min(opens_at))",
+            .withColumnRenamed(owner, "window_owner"),
+            first="string(min(window_hour))",
             last="string(max(closes_at))",
             days="collect_set(string(date(window_hour)))",
         )
@@ -83,17 +86,27 @@ class Windows:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in any window, each once. The overall time range reaches the scan."""
-        return self._match(rows, "left_semi")
+        return self._match(rows, IN_WINDOW, "left_semi")
+
+    def restrict_from_the_hour(self, rows: DataFrame) -> DataFrame:
+        """``restrict``, with each window reaching back to the start of the clock hour in which it opens."""
+        return self._match(rows, FROM_THE_HOUR, "left_semi")
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Each row once for every window that holds it, with that window's columns."""
-        return self._match(rows, "inner")
+        return self._match(rows, IN_WINDOW, "inner")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The timed rows that lie in no window."""
+        return self._probe(rows, IN_WINDOW, "left_anti")
 
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+    def _match(self, rows: DataFrame, condition: str, how: str) -> DataFrame:
         first, last = (time_literal(self._by_hour.figures[end]) for end in ("first", "last"))
+        return self._probe(rows.where(f"ts >= {first} AND ts <= {last}"), condition, how)
+
+    def _probe(self, rows: DataFrame, condition: str, how: str) -> DataFrame:
         return (
-            rows.where(f"ts >= {first} AND ts <= {last}")
-            .withColumn("row_hour", period_start("ts", JOIN_CELL_MINUTES))
-            .join(self._by_hour.for_join, F.expr(IN_WINDOW), how)
-            .drop("row_hour", "window_mill", "window_hour")
+            rows.withColumn("row_hour", period_start("ts", JOIN_CELL_MINUTES))
+            .join(self._by_hour.for_join, F.expr(condition.format(owner=self._owner)), how)
+            .drop("row_hour", "window_owner", "window_hour")
         )

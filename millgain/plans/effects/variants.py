@@ -77,7 +77,7 @@ def score_cleaned(plant: Plant) -> DataFrame:
     """Each gain beside the one from a single reading per instant with carried-forward limits."""
     settings = plant.settings
     windows = Windows(slot_anchors(plant), **gain_spans(settings))
-    carried = with_carried_limit(plant, windows).select("*", plant.mills.attribute("tag"))
+    carried = plant.mills.describe(with_carried_limit(plant, windows), "tag")
     cleaned = (
         join_on_tag(carried, lowest_thresholds(plant))
         .where(F.isnotnull("hl") & (F.col("value") > F.col("threshold")))

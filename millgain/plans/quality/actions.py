@@ -31,12 +31,13 @@ def action_defects(plant: Plant) -> DataFrame:
         repeated_id=F.isnotnull("count"),
         no_run_time=F.isnull("created_at"),
         unknown_run=F.isnotnull("run_at"),
-        unknown_mill=F.isnull("n_molino") | ~plant.mills.is_registered(),
+        unknown_mill=F.isnull("label"),
         not_applied=F.isnull("updated_at"),
         applied_before_run=F.col("updated_at") < F.col("created_at"),
     )
     return (
-        actions.join(measure(repeated).for_join, "id", "left")
+        plant.mills.describe(actions, "label")
+        .join(measure(repeated).for_join, "id", "left")
         .join(measure(unknown).for_join, F.col("created_at") == F.col("run_at"), "left")
         .select("id", "created_at", "updated_at", "n_molino", defects.alias("defect"))
     )

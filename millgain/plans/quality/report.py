@@ -24,7 +24,7 @@ def scoring_status(plant: Plant) -> DataFrame:
     """Per slot and mill, ``scored`` or the first stage at which the mill dropped out."""
     calendar = Calendar.of(plant)
     acted = materialize(
-        calendar.of_chosen_runs(plant.actions.where(plant.mills.is_registered()))
+        calendar.of_chosen_runs(plant.mills.registered(plant.actions))
         .groupBy(*GAIN_KEY, "run_at")
         .agg(
             F.max(is_eligible()).alias("has_eligible"),
@@ -48,7 +48,7 @@ def scoring_status(plant: Plant) -> DataFrame:
         .otherwise("scored")
     )
     return (
-        calendar.slots.select("*", plant.mills.each_mill())
+        plant.mills.for_each_mill(calendar.slots)
         .join(acted.drop("run_at"), GAIN_KEY, "left")
         .join(observed, GAIN_KEY, "left")
         .select(*GAIN_KEY, status.alias("status"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millgain.operators import readings
+from millgain.operators.alignment import align_limits
 from millgain.operators.catalog import mill_catalog
 from millgain.sources.plant import Plant
 
@@ -24,7 +25,7 @@ def attach_tag_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of catalogued signals beside the limits logged at the same instant."""
     plant = Plant.from_folder(spark, data_dir)
-    aligned = readings.align_limits(plant.readings, plant.catalog)
+    aligned = align_limits(plant.readings, plant.catalog)
     return aligned.select("tag", "ts", "related_equipment", "value", "ll", "hl")
 
 

@@ -19,7 +19,7 @@ PERIOD_FIGURES = ("n_readings", "mean_tph", "mean_hl")
 def window_readings(plant: Plant, phase: str) -> DataFrame:
     """The valid readings in the baseline or the response window of each slot and mill."""
     windows = Windows(slot_anchors(plant), **{phase: scoring.gain_spans(plant.settings)[phase]})
-    return windows.join(valid_readings(plant)).select("slot", "n_molino", "ts", "value", "hl")
+    return windows.join(valid_readings(plant, windows)).select("slot", "n_molino", "ts", "value", "hl")
 
 
 def window_periods(plant: Plant, phase: str) -> DataFrame:

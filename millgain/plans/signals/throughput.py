@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from millgain.functions.clock import cell_minutes, minutes, period_start, seconds_between
 from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, mill_catalog, plays, route, value_as
 from millgain.operators.pairs import distinct_valid_values, reading_halves
-from millgain.operators.readings import finite_readings
+from millgain.operators.readings import finite_readings, readings_for
 from millgain.operators.selection import Groups
 from millgain.operators.series import CHUNK_MINUTES, Chunks, accumulate, chunked_points, smooth, within_chunk
-from millgain.operators.windows import Windows
+from millgain.operators.windows import JOIN_CELL_MINUTES, Windows
 from millgain.sources.plant import Plant
+from millgain.sources.workspace import materialize
 
 MILL = ["n_molino"]
 
@@ -25,18 +26,27 @@ def scale_readings(plant: Plant) -> DataFrame:
     return plant.mills.by_tag(finite_readings(plant.readings)).where(F.col("value") >= 0)
 
 
+def last_of_each_hour(limits: DataFrame) -> DataFrame:
+    """Of routed high limits, the one in force as each mill's clock hour ends. Tasks reduce their own first."""
+    hours = limits.groupBy("n_molino", period_start("ts", JOIN_CELL_MINUTES))
+    last = hours.agg(F.max(F.struct("ts", "value")).alias("last"))
+    return last.select("n_molino", "last.*", F.lit(HIGH_LIMIT).alias("role"))
+
+
 def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame:
     """Each mill's throughput per instant, with the high limit ``hl`` last logged, at ``hl_at``.
 
-    ``within`` narrows the throughputs, but not the limits, which may come from any time before.
+    With ``within``, only the throughputs in and just before those windows come back. Their limit may
+    be of any age, but of an earlier hour only the last can matter, so no other is shuffled.
     """
     limits = mill_catalog(plant).select("n_molino", "taghl").distinct()
     throughputs = plant.mills.to_frame(plant.spark).select("n_molino", "tag")
     entries = throughputs.unionByName(limits, allowMissingColumns=True)
-    rows = route(finite_readings(plant.readings), entries, SIGNAL, HIGH_LIMIT)
-    chunks = Chunks(rows, MILL)
+    rows = route(finite_readings(readings_for(plant, within)), entries, SIGNAL, HIGH_LIMIT)
     if within:
-        rows = within.restrict(rows.where(plays(SIGNAL))).unionByName(rows.where(plays(HIGH_LIMIT)))
+        earlier = last_of_each_hour(route(finite_readings(plant.readings), limits, HIGH_LIMIT))
+        rows = materialize(within.restrict_from_the_hour(rows).drop("tag").unionByName(earlier))
+    chunks = Chunks(rows, MILL)
     points = (
         rows.groupBy("ts", "n_molino")
         .agg(F.max(value_as(SIGNAL)).alias("value"), F.max(value_as(HIGH_LIMIT)).alias("hl"))

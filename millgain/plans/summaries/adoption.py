@@ -21,7 +21,7 @@ def adoption_rates(plant: Plant) -> DataFrame:
         F.hour(period_start("run_at", plant.settings.slot_minutes)).alias("shift_hour"),
     )
     responses = (
-        plant.actions.where(plant.mills.is_registered())
+        plant.mills.registered(plant.actions)
         .groupBy(F.col("created_at").alias("run_at"), "n_molino")
         .agg(F.max(is_eligible() & F.isnotnull("updated_at")).alias("acted"))
         .join(runs, "run_at")
@@ -29,9 +29,7 @@ def adoption_rates(plant: Plant) -> DataFrame:
         .agg(F.count("*").alias("n_logged"), F.count_if("acted").alias("n_acted"))
     )
     return (
-        runs.groupBy(shift)
-        .agg(F.count("*").alias("n_runs"))
-        .select("*", plant.mills.each_mill())
+        plant.mills.for_each_mill(runs.groupBy(shift).agg(F.count("*").alias("n_runs")))
         .join(responses, [*shift, "n_molino"], "left")
         .fillna(0, ["n_logged", "n_acted"])
         .withColumn("adoption_rate", F.col("n_acted") / F.col("n_runs"))

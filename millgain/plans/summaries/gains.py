@@ -45,7 +45,7 @@ def running_totals(plant: Plant) -> DataFrame:
     in_month = Window.partitionBy("n_molino", month_of("slot")).orderBy("slot")
     total = F.sum(F.coalesce("gain", F.lit(0.0)))
     return (
-        calendar.slots.select("slot", "run_at", plant.mills.each_mill())
+        plant.mills.for_each_mill(calendar.slots.select("slot", "run_at"))
         .join(gains, GAIN_KEY, "left")
         .select(
             *GAIN_KEY,

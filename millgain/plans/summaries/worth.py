@@ -45,7 +45,7 @@ def specific_energy(plant: Plant) -> DataFrame:
     An instant counts, once, if the mill has a power reading and is above its lowest threshold.
     """
     windows = Windows(slot_anchors(plant), **gain_spans(plant.settings))
-    instants = mill_signals(plant, windows, tph=FEED, power=POWER).select("*", plant.mills.attribute("tag"))
+    instants = plant.mills.describe(mill_signals(plant, windows, tph=FEED, power=POWER), "tag")
     grinding = join_on_tag(instants, lowest_thresholds(plant)).where("tph > threshold AND power > 0")
 
     def kwh_per_tonne(phase: str) -> Column:

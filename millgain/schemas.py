@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -24,6 +25,7 @@ from pyspark.sql.types import (
 from millgain.functions.sql import identifier
 
 TIME = TimestampNTZType()
+DATE = DateType()
 TEXT = StringType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -56,12 +58,32 @@ ACTIONS = declare(
     description=TEXT,
 )
 
+# When each mill first acted on a slot's chosen run.
+ANCHORS = declare(slot=TIME, n_molino=LONG, run_at=TIME, action_at=TIME)
+
 
 def report_schema(measures: Iterable[str]) -> StructType:
     """The wide report: the start of a slot and one figure per measure."""
     return declare(slot=TIME, **dict.fromkeys(measures, DOUBLE))
 
 
+def merge_schemas(stored: StructType, declared: StructType, name: str) -> StructType:
+    """The stored columns in their order, with each newly declared one after its declared predecessor.
+
+    Raises:
+        SchemaError: If a column is declared with another type than it is stored with.
+    """
+    fields, place = list(stored), 0
+    for field in declared:
+        names = [other.name.lower() for other in fields]
+        if field.name.lower() not in names:
+            fields.insert(place, field)
+        elif fields[place := names.index(field.name.lower())].dataType != field.dataType:
+            raise SchemaError(f"{name}: column {field.name} is stored as {fields[place].dataType.simpleString()}")
+        place += 1
+    return StructType(fields)
+
+
 def conform(frame: DataFrame, schema: StructType, name: str) -> DataFrame:
     """The declared columns of ``frame``, matched by name in any letter case, in declared order.
 

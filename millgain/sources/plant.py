@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from millgain import schemas
 from millgain.functions.sql import is_one_of
 from millgain.settings import Settings
-from millgain.sources.registry import MillRegistry
+from millgain.sources.registry import Mills
 from millgain.sources.store import DAY, Table
 
-Source = DataFrame | Table | MillRegistry
+Source = DataFrame | Table | Mills
 
 # Each input's role, with the name that it has in a plant's folder and its declared schema.
 INPUTS = {
@@ -42,7 +42,7 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def scan_stored_report(spark: SparkSession, data_dir: str, mills: MillRegistry) -> DataFrame:
+def scan_stored_report(spark: SparkSession, data_dir: str, mills: Mills) -> DataFrame:
     """The report in a plant's folder, which must have the columns of every registered mill."""
     schema = schemas.report_schema(measure.name for measure in mills.measures)
     return scan_table(spark, table_path(data_dir, STORED_REPORT), schema)
@@ -152,7 +152,7 @@ class Plant:
         return self._table("actions")
 
     @cached_property
-    def mills(self) -> MillRegistry:
+    def mills(self) -> Mills:
         """The registered mills."""
         source = self._open_input("mills")
-        return source if isinstance(source, MillRegistry) else MillRegistry.from_frame(self._table("mills"))
+        return source if isinstance(source, Mills) else Mills.from_frame(self._table("mills"))

@@ -1,20 +1,27 @@
-"""The mill registry: which mills are scored, on which signal, under which report columns."""
+"""The mill registry: which mills are scored, on which signal, under which report columns.
+
+A registry may have any number of mills, or none. A short one is held in memory and enters plans as
+literals, which costs no join. A longer one stays a table, and is joined by its measured size.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain import schemas
 from millgain.functions.rules import CASES
 from millgain.functions.sql import is_one_of, text_literal
+from millgain.operators.joins import join_on_tag, measure
 
-# The report has two columns per mill, and SQL databases stop at about a thousand columns.
-MAX_MILLS = 500
+# A registry table is read into memory if it has no more mills than this.
+LITERAL_MILLS = 256
+MILLS_PER_PAGE = 4_096
 
 
 class Mill(NamedTuple):
@@ -33,77 +40,136 @@ class Measure(NamedTuple):
     caso: int
 
 
+def _check(is_complete: bool, is_unique: bool) -> None:
+    if not is_complete:
+        raise ValueError("every mill needs a number, a label and a tag")
+    if not is_unique:
+        raise ValueError("mill numbers must be unique")
+
+
+class Mills(ABC):
+    """The registered mills. Iterating gives them by ascending number."""
+
+    @staticmethod
+    def from_frame(frame: DataFrame) -> Mills:
+        """The mills of a registry table."""
+        table = schemas.conform(frame, schemas.MILLS, "mills")
+        head = table.take(LITERAL_MILLS + 1)
+        return MillRegistry(head) if len(head) <= LITERAL_MILLS else MillTable(table)
+
+    @abstractmethod
+    def __iter__(self) -> Iterator[Mill]: ...
+
+    @property
+    def measures(self) -> list[Measure]:
+        """The wide report's columns in order: both cases of each mill, highest mill number first.
+
+        Raises:
+            ValueError: If two mills have one label, whatever its letter case, and so the same columns.
+        """
+        measures = [
+            Measure(f"caso{case}{mill.label.lower()}", mill.n_molino, case)
+            for mill in sorted(self, reverse=True)
+            for case in CASES
+        ]
+        if len({name for name, _, _ in measures}) < len(measures):
+            raise ValueError("the wide report needs unique mill labels, whatever their letter case")
+        return measures
+
+    @abstractmethod
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The registry as a table."""
+
+    @abstractmethod
+    def registered(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``n_molino`` is a registered mill's."""
+
+    @abstractmethod
+    def for_each_mill(self, rows: DataFrame) -> DataFrame:
+        """Each row once per mill, with the mill's number as ``n_molino``."""
+
+    @abstractmethod
+    def describe(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The rows with the ``label`` or ``tag`` of their ``n_molino``, or null if it is not registered."""
+
+    @abstractmethod
+    def by_tag(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``tag`` is a mill's, with that ``n_molino``; once per mill sharing it."""
+
+
 def _sql_list(numbers: Iterable[int]) -> str:
     return ", ".join(f"{number:d}L" for number in numbers)
 
 
-class MillRegistry:
-    """The registered mills.
-
-    The registry is configuration: it decides the report's columns. It is therefore held in
-    memory, with a checked size, and enters plans as literals, which costs no join.
-    """
+class MillRegistry(Mills):
+    """Mills held in memory, such as those of a configuration file."""
 
     def __init__(self, mills: Iterable[Mill]) -> None:
         mills = [Mill(*mill) for mill in mills]
-        if not 0 < len(mills) <= MAX_MILLS:
-            raise ValueError(f"the registry must hold between 1 and {MAX_MILLS} mills")
-        if any(None in mill for mill in mills):
-            raise ValueError("every mill needs a number, a label and a tag")
-        if len({mill.n_molino for mill in mills}) < len(mills):
-            raise ValueError("mill numbers must be unique")
-        if len({mill.label.lower() for mill in mills}) < len(mills):
-            raise ValueError("mill labels must be unique, whatever their letter case")
+        _check(not any(None in mill for mill in mills), len({mill.n_molino for mill in mills}) == len(mills))
         self._mills = tuple(sorted(mills))
 
-    @classmethod
-    def from_frame(cls, frame: DataFrame) -> MillRegistry:
-        """Read a registry table, fetching no more rows than it takes to refuse an oversized one."""
-        return cls(schemas.conform(frame, schemas.MILLS, "mills").take(MAX_MILLS + 1))
-
     def __iter__(self) -> Iterator[Mill]:
         return iter(self._mills)
 
-    def __len__(self) -> int:
-        return len(self._mills)
-
     @property
     def numbers(self) -> list[int]:
         """The mills' numbers, ascending."""
         return [mill.n_molino for mill in self]
 
-    @property
-    def measures(self) -> list[Measure]:
-        """The report's columns in order: both cases of each mill, highest mill number first."""
-        return [
-            Measure(f"caso{case}{mill.label.lower()}", mill.n_molino, case)
-            for mill in reversed(self._mills)
-            for case in CASES
-        ]
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The registry as a table."""
-        rows = pa.Table.from_pylist([mill._asdict() for mill in self])
-        return spark.createDataFrame(rows, schemas.MILLS)
+        columns = {name: [getattr(mill, name) for mill in self] for name in Mill._fields}
+        return spark.createDataFrame(pa.table(columns), schemas.MILLS)
 
-    def is_registered(self) -> Column:
-        """Whether the row's ``n_molino`` is a registered mill's."""
-        return F.expr(f"n_molino IN ({_sql_list(self.numbers)})")
+    def registered(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"n_molino IN ({_sql_list(self.numbers)})" if self._mills else "false")
 
-    def each_mill(self) -> Column:
-        """Selecting this repeats a row once per mill, with the mill's number as ``n_molino``."""
-        return F.expr(f"explode(array({_sql_list(self.numbers)})) AS n_molino")
+    def for_each_mill(self, rows: DataFrame) -> DataFrame:
+        numbers = f"CAST(array({_sql_list(self.numbers)}) AS ARRAY<BIGINT>)"
+        return rows.selectExpr("*", f"explode({numbers}) AS n_molino")
 
-    def attribute(self, name: str) -> Column:
-        """The ``label`` or ``tag`` of the row's ``n_molino``."""
-        entries = ", ".join(f"{mill.n_molino:d}L, {text_literal(getattr(mill, name))}" for mill in self)
-        return F.expr(f"map({entries})[n_molino] AS {name}")
+    def describe(self, rows: DataFrame, *names: str) -> DataFrame:
+        def attribute(name: str) -> str:
+            entries = ", ".join(f"{mill.n_molino:d}L, {text_literal(getattr(mill, name))}" for mill in self)
+            return f"CAST(map({entries}) AS MAP<BIGINT, STRING>)[n_molino] AS {name}"
 
-    def by_tag(self, frame: DataFrame) -> DataFrame:
-        """The rows whose ``tag`` is a mill's, with that ``n_molino``; once per mill sharing it."""
+        return rows.selectExpr("*", *map(attribute, names))
+
+    def by_tag(self, rows: DataFrame) -> DataFrame:
         owners: dict[str, list[int]] = {}
         for mill in self:
             owners.setdefault(mill.tag, []).append(mill.n_molino)
         entries = ", ".join(f"{text_literal(tag)}, array({_sql_list(owners[tag])})" for tag in owners)
-        registered = frame.where(is_one_of("tag", owners))
-        return registered.selectExpr("*", f"explode_outer(map({entries})[tag]) AS n_molino")
+        numbers = f"CAST(map({entries}) AS MAP<STRING, ARRAY<BIGINT>>)[tag]"
+        return rows.where(is_one_of("tag", owners)).selectExpr("*", f"explode_outer({numbers}) AS n_molino")
+
+
+class MillTable(Mills):
+    """Mills that stay a table. Only the wide report, which has columns for each, ever lists them."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self._mills = measure(table, n_complete="count(n_molino, label, tag)")
+        n_numbers = self._mills.frame.select("n_molino").distinct().count()
+        _check(self._mills.figures["n_complete"] == self._mills.n_rows, n_numbers == self._mills.n_rows)
+
+    def __iter__(self) -> Iterator[Mill]:
+        return iter(sorted(Mill(*row) for row in self._mills.frame.collect()))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return self._mills.frame
+
+    def registered(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._mills.for_join, "n_molino", "left_semi").select(rows.columns)
+
+    def for_each_mill(self, rows: DataFrame) -> DataFrame:
+        """Each row meets the mills a page at a time, so no task needs the whole registry."""
+        n_pages = 1 + self._mills.n_rows // MILLS_PER_PAGE
+        paged = self._mills.for_join.selectExpr("n_molino", f"pmod(hash(n_molino), {n_pages}) AS page")
+        return rows.selectExpr("*", f"explode(sequence(0, {n_pages - 1})) AS page").join(paged, "page").drop("page")
+
+    def describe(self, rows: DataFrame, *names: str) -> DataFrame:
+        attributes = self._mills.for_join.select("n_molino", *names)
+        return rows.join(attributes, "n_molino", "left").select(*rows.columns, *names)
+
+    def by_tag(self, rows: DataFrame) -> DataFrame:
+        return join_on_tag(rows, self._mills.frame.drop("label")).select(*rows.columns, "n_molino")

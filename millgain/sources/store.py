@@ -7,7 +7,8 @@ folder, and takes effect when a small manifest that lists the current folders is
     <store>/<table>/<write>/day=2024-03-01/part-*.parquet
 
 Nothing is ever overwritten or deleted, so a plan may read a table while replacing it. A store
-expects one writer at a time.
+expects one writer at a time. The manifest also keeps each table's columns, so one that a later
+writer no longer declares is carried along and not lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millgain.functions.sql import is_one_of
-from millgain.schemas import conform
+from millgain.schemas import conform, merge_schemas
 from millgain.sources.folder import Folder
 from millgain.sources.workspace import fresh_folder
 
@@ -34,6 +35,10 @@ log = logging.getLogger(__name__)
 DAY = "day"
 NULL_PARTITION = "none"
 
+# So many of a partition's folders on one level merge into one on the next. A partition's folders, and
+# the times that a row is rewritten, then grow only with the logarithm of the number of appends.
+FOLDERS_PER_LEVEL = 8
+
 
 class Partitioning(NamedTuple):
     """How a table is divided.
@@ -42,11 +47,13 @@ class Partitioning(NamedTuple):
         name: What its folders are called.
         value: SQL that gives the date or number by which a row is filed.
         order: The columns by which files are sorted, so that readers can skip parts of them.
+        spread: SQL by which one partition's rows are shared among tasks, where partitions are few.
     """
 
     name: str
     value: str
     order: tuple[str, ...] = ()
+    spread: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -107,6 +114,17 @@ class Store:
         """The folders that now make up each partition of a table, relative to the store."""
         return self._manifest["tables"].setdefault(table, {})
 
+    def stored_schema(self, table: str) -> StructType:
+        """Every column that a table has been written with. A manifest without them falls back on the files."""
+        if noted := self._manifest.get("schemas", {}).get(table):
+            return StructType.fromJson(noted)
+        paths = self.paths(table)
+        return self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else StructType()
+
+    def note_schema(self, table: str, schema: StructType) -> None:
+        """Record a table's columns, while ``publishing``."""
+        self._manifest.setdefault("schemas", {})[table] = schema.jsonValue()
+
     def paths(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The current Parquet folders of a table, which any reader can open."""
         return [
@@ -147,14 +165,28 @@ class Store:
         return [f"{self.path}/{folder}" for folder in obsolete]
 
 
+def _level(folder: str) -> int:
+    """How often a folder's rows have been merged, which the name of its write begins with."""
+    return int(folder.split("/")[1].rpartition("-")[0] or 0)
+
+
 class Table:
-    """One table of a store. Rows are written by column name and checked against the schema."""
+    """One table of a store. Rows are written by column name and checked against the declared schema.
+
+    Columns that only earlier writes had keep their values, and are null in rows that come without
+    them. Columns that are declared for the first time are null in the earlier rows.
+    """
 
     def __init__(self, store: Store, name: str, schema: StructType, divided: Partitioning) -> None:
         self.store = store
         self.name = name
-        self.schema = schema
         self.partitioning = divided
+        self._declared = schema
+
+    @property
+    def schema(self) -> StructType:
+        """The stored columns and the declared ones."""
+        return merge_schemas(self.store.stored_schema(self.name), self._declared, self.name)
 
     @property
     def partitions(self) -> list[str]:
@@ -174,13 +206,12 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> list[str]:
         """Empty some partitions, or all, and add rows. Returns the partitions written to."""
-        written = self._write(rows)
         with self.store.publishing():
+            written = self._write(rows, level=0)
             folders = self.store.folders(self.name)
             for partition in list(folders) if partitions is None else partitions:
                 folders.pop(partition, None)
-            for partition, folder in written.items():
-                folders.setdefault(partition, []).append(folder)
+            self._list(written, level=0)
         return list(written)
 
     def replace_where(
@@ -188,7 +219,7 @@ class Table:
     ) -> None:
         """Put ``rows`` in the place of those for which ``condition`` is true in ``partitions``."""
         kept = self.read(partitions).where(~condition.eqNullSafe(True))
-        self.replace(kept.unionByName(conform(rows, self.schema, self.name)), partitions)
+        self.replace(kept.unionByName(self.complete(rows)), partitions)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
@@ -196,11 +227,35 @@ class Table:
         if scattered := [partition for partition in folders if len(folders[partition]) > 1]:
             self.replace(self.read(scattered), scattered)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's columns, with nulls for the undeclared ones that they lack."""
+        schema, expected = self.schema, {name.lower() for name in [*rows.columns, *self._declared.names]}
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name.lower() not in expected}
+        return conform(rows.withColumns(nulls) if nulls else rows, schema, self.name)
+
+    def _write(self, rows: DataFrame, level: int) -> dict[str, str]:
         """Write to a new folder. Rebalancing splits large partitions and avoids tiny files."""
-        write, column = f"{self.name}/{uuid.uuid4().hex}", self.partitioning.name
+        write, divided = f"{self.name}/{level}-{uuid.uuid4().hex}", self.partitioning
         folder = Folder(self.store.spark, f"{self.store.path}/{write}")
-        keyed = conform(rows, self.schema, self.name).withColumn(column, F.expr(self.partitioning.key))
-        arranged = keyed.hint("rebalance", column).sortWithinPartitions(column, *self.partitioning.order)
-        arranged.write.partitionBy(column).parquet(folder.path)
-        return {name.removeprefix(f"{column}="): f"{write}/{name}" for name in folder.names()}
+        keyed = self.complete(rows).withColumn(divided.name, F.expr(divided.key))
+        if divided.spread:
+            dealt = keyed.repartition(divided.name, *map(F.expr, divided.spread))
+        else:
+            dealt = keyed.hint("rebalance") if divided == UNDIVIDED else keyed.hint("rebalance", divided.name)
+        dealt.sortWithinPartitions(divided.name, *divided.order).write.partitionBy(divided.name).parquet(folder.path)
+        self.store.note_schema(self.name, self.schema)
+        return {name.removeprefix(f"{divided.name}="): f"{write}/{name}" for name in folder.names()}
+
+    def _list(self, written: dict[str, str], level: int) -> None:
+        """Enter new folders in the manifest, and merge those of the partitions whose level is now full."""
+        folders, full = self.store.folders(self.name), []
+        for partition, folder in written.items():
+            own = [*folders.get(partition, []), folder]
+            peers = [other for other in own if _level(other) == level]
+            if len(peers) >= FOLDERS_PER_LEVEL:
+                full += peers
+                own = [other for other in own if other not in peers]
+            folders[partition] = own
+        if full:
+            rows = self.store.spark.read.schema(self.schema).parquet(*(f"{self.store.path}/{name}" for name in full))
+            self._list(self._write(rows, level + 1), level + 1)

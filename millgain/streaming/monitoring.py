@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import cell_minutes, minutes, moment, period_start
+from millgain.functions.clock import cell_minutes, day_of, minutes, moment, period_start
 from millgain.operators.joins import measure
 from millgain.operators.readings import finite_readings, with_lowest_threshold
-from millgain.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, declare
+from millgain.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TIME, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
+from millgain.sources.workspace import materialize
 from millgain.streaming.job import LiveJob
 from millgain.streaming.replay import replay
 
@@ -88,26 +91,38 @@ def unite_bursts(pieces: DataFrame) -> DataFrame:
 class LiveAlerts(LiveJob):
     """Keeps one alert per burst of readings below a mill's threshold.
 
-    A late reading can extend a burst or unite two, so alerts are derived anew from the pieces,
-    of which a mill has at most a few per hour.
+    A late reading can extend a burst or unite two. Every burst, however short, is therefore listed under
+    each day from which a reading could join it. A batch looks up the bursts of its own days, and puts
+    them together again from the pieces of the days that they span. No other day is read or written.
     """
 
     def __init__(self, plant: Plant, store: Store) -> None:
         super().__init__(plant, store)
         self._low_readings = store.table("low_readings", LOW_READING_SCHEMA, by_day("ts"))
-        self._pieces = store.table("burst_pieces", BURST_SCHEMA)
-        self._alerts = store.table("alerts", BURST_SCHEMA)
+        self._pieces = store.table("burst_pieces", BURST_SCHEMA, by_day("first_ts"))
+        self._bursts = store.table("bursts", declare(BURST_SCHEMA, listed_on=DATE), by_day("listed_on"))
+        self._alerts = store.table("alerts", BURST_SCHEMA, by_day("first_ts"))
 
     def prepare(self, live: Plant) -> DataFrame:
         is_low = (F.col("value") >= 0) & (F.col("value") < F.col("threshold"))
         return with_lowest_threshold(live).where(is_low).select(LOW_READING_SCHEMA.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        if days := self._low_readings.append(batch):
-            pieces = burst_pieces(self._low_readings.read(days))
-            self._pieces.replace_where(by_day("first_ts").is_in(days), pieces)
-            bursts = unite_bursts(self._pieces.read())
-            self._alerts.replace(bursts.where(F.col("n_instants") >= MIN_BURST_INSTANTS))
+        days = self._low_readings.append(batch)
+        if not days:
+            return
+        self._pieces.replace(burst_pieces(self._low_readings.read(days)), days)
+
+        gap = minutes(BURST_GAP_MINUTES)
+        reach = F.sequence(day_of(F.col("first_ts") - gap), day_of(F.col("last_ts") + gap))
+        around = {date.fromisoformat(day) + timedelta(days=step) for day in days for step in (-1, 0, 1)}
+        around.update(day for (day,) in self._bursts.read(days).select(F.explode(reach)).distinct().collect())
+        spanned = [day.isoformat() for day in around]
+
+        is_touched = F.arrays_overlap(reach.cast("array<string>"), F.split(F.lit(",".join(days)), ","))
+        bursts = materialize(unite_bursts(self._pieces.read(spanned)).where(is_touched))
+        self._bursts.replace_where(is_touched, bursts.withColumn("listed_on", F.explode(reach)), spanned)
+        self._alerts.replace_where(is_touched, bursts.where(F.col("n_instants") >= MIN_BURST_INSTANTS), spanned)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

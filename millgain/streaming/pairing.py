@@ -57,7 +57,8 @@ class PairingJob(LiveJob):
             )
         )
         existed = F.col("was_known") & (F.col("value") > F.col("known_threshold"))
-        pairs = pair_halves(throughputs, limits).where(~existed.eqNullSafe(True))
+        sizes = halves.where(plays(SIGNAL)).groupBy("ts", "n_molino").agg(F.count("*").alias("n_rows"))
+        pairs = pair_halves(throughputs, limits, sizes).where(~existed.eqNullSafe(True))
         return pairs.select(PAIR_SCHEMA.names)
 
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import period_start
-from millgain.jobs.refresh import StoredReport
+from millgain.functions.clock import day_of, moment, period_start
 from millgain.operators import schedule
 from millgain.operators.catalog import ROLE_COLUMNS, grinding_catalog
 from millgain.operators.joins import join_on_tag
-from millgain.operators.merge import upsert
+from millgain.operators.merge import locate, upsert
 from millgain.operators.report import wide_report
-from millgain.operators.schedule import Calendar
-from millgain.operators.scoring import anchors_touched_by, score
-from millgain.schemas import FLAG, LONG, READINGS, TIME, declare
+from millgain.operators.scoring import anchors_touched_by, gain_spans, score
+from millgain.operators.windows import open_windows
+from millgain.schemas import ANCHORS, DATE, FLAG, LONG, READINGS, TIME, declare, report_schema
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
 from millgain.sources.workspace import materialize
@@ -23,7 +24,10 @@ from millgain.streaming.replay import replay
 
 LOG_SCHEMA = declare(run_at=TIME, n_molino=LONG, is_run=FLAG, has_action=FLAG, updated_at=TIME)
 SLOT_SCHEMA = declare(slot=TIME, n_runs=LONG, n_implemented=LONG, run_at=TIME)
-ANCHOR_SCHEMA = declare(slot=TIME, n_molino=LONG, run_at=TIME, action_at=TIME)
+WATCH_SCHEMA = declare(ANCHORS, watched_on=DATE)
+
+# The slots of the earliest and of the newest run. The report has those from the one up to the other.
+SlotSpan = tuple[datetime | None, datetime | None]
 
 
 class LiveSlotRuns(LiveJob):
@@ -38,7 +42,7 @@ class LiveSlotRuns(LiveJob):
     def __init__(self, plant: Plant, store: Store) -> None:
         super().__init__(plant, store)
         self.log = store.table("run_log", LOG_SCHEMA, by_day("run_at"))
-        self._slots = store.table("slots", SLOT_SCHEMA)
+        self.slots = store.table("slots", SLOT_SCHEMA, by_day("slot"))
 
     def prepare(self, live: Plant) -> DataFrame:
         return schedule.run_sightings(live.runs, live.actions)
@@ -58,18 +62,24 @@ class LiveSlotRuns(LiveJob):
         if days:
             runs = schedule.schedule_of(schedule.merge_sightings(self.log.read(days)))
             slots = schedule.latest_run_per_slot(runs, self.plant.settings.slot_minutes)
-            self._slots.replace_where(by_day("slot").is_in(days), slots)
+            self.slots.replace(slots, days)
         return days
 
+    def span(self) -> SlotSpan:
+        """The first slot and the open one, for which only the first and the last day are read."""
+        days = self.slots.partitions
+        return tuple(self.slots.read(days[:1] + days[-1:]).agg(F.min("slot"), F.max("slot")).first())
+
     def read(self) -> DataFrame:
-        return self._slots.read()
+        return self.slots.read()
 
 
 class LiveReport(LiveJob):
     """Keeps the gain report, in place of the scheduled refresh and without its horizon.
 
     A batch revises the slots of its runs and actions and the slots whose windows hold one of its
-    readings, and adds the slots that it closes. No other slot is computed again.
+    readings, and adds the slots that it closes. No other slot is read or computed again: each anchor
+    that was scored is listed under the days of its windows, where late readings look it up.
     """
 
     feeds = ("readings", "runs", "actions")
@@ -78,8 +88,9 @@ class LiveReport(LiveJob):
         super().__init__(plant, store)
         self._slot_runs = LiveSlotRuns(plant, store)
         self._readings = store.table("readings", READINGS, by_day("ts"))
-        self._anchors = store.table("anchors", ANCHOR_SCHEMA)
-        self._report = StoredReport(store, plant.mills)
+        self._watched = store.table("watched_anchors", WATCH_SCHEMA, by_day("watched_on"))
+        columns = report_schema(measure.name for measure in plant.mills.measures)
+        self._report = store.table("report", columns, by_day("slot"))
 
     def prepare(self, live: Plant) -> DataFrame:
         tags = grinding_catalog(live).select(F.explode(F.array(*ROLE_COLUMNS.values())).alias("tag"))
@@ -89,37 +100,41 @@ class LiveReport(LiveJob):
     def absorb(self, batch: DataFrame) -> None:
         readings = batch.where(F.isnotnull("ts")).select(READINGS.names)
         sightings = batch.where(F.isnotnull("run_at"))
-        self._readings.append(readings)
-        run_days = self._slot_runs.record(sightings)
-        calendar = Calendar(self._slot_runs.read(), self.plant.settings.slot_minutes)
-        if run_days:
-            self._update_anchors(calendar, run_days)
-        self._revise(self._outdated_slots(calendar, readings, sightings))
+        touched = anchors_touched_by(readings, self.plant, self._watched.read(self._readings.append(readings)))
+        before = self._slot_runs.span()
+        after = self._slot_runs.span() if self._slot_runs.record(sightings) else before
+        logged = sightings.select(period_start("run_at", self.plant.settings.slot_minutes))
+        outdated, days = locate(self._report, self._outdated(touched.select("slot").union(logged), before, after))
+        if days:
+            self._revise(schedule.fill_slot_gaps(self._slot_runs.slots.read(days), outdated.frame), days)
 
     def read(self) -> DataFrame:
         return self._report.read()
 
-    def _update_anchors(self, calendar: Calendar, days: list[str]) -> None:
-        """The open slot gets anchors too, since the batch that closes it may not touch its day."""
-        applied = self._slot_runs.log.read(days).where(
-            self.plant.mills.is_registered() & F.isnotnull("updated_at")
-        )
-        chosen = applied.join(calendar.latest_implemented_runs, "run_at")
-        anchors = schedule.first_action(chosen, "slot", "n_molino", "run_at")
-        self._anchors.replace_where(by_day("slot").is_in(days), anchors)
-
-    def _outdated_slots(
-        self, calendar: Calendar, readings: DataFrame, sightings: DataFrame
-    ) -> DataFrame:
-        logged = sightings.select(period_start("run_at", self.plant.settings.slot_minutes))
-        measured = anchors_touched_by(readings, self.plant, self._anchors.read()).select("slot")
-        current = self.read().join(measured.union(logged.distinct()), "slot", "left_anti")
-        return materialize(calendar.slots.join(current, "slot", "left_anti"))
-
-    def _revise(self, slots: DataFrame) -> None:
-        anchors = self._anchors.read().join(slots, "slot", "left_semi")
+    def _outdated(self, concerned: DataFrame, before: SlotSpan, after: SlotSpan) -> DataFrame:
+        """The report's slots that a batch concerns, and those by which it lengthens the report."""
+        spark, width = self.plant.spark, self.plant.settings.slot_minutes
+        first, open_slot = after
+        old_first, old_open = (slot or first for slot in before)
+        earlier = schedule.slot_spine(spark, first, old_first, width)
+        later = schedule.slot_spine(spark, old_open, open_slot, width)
+        reported = schedule.closed_slots(concerned, open_slot).where(F.col("slot") >= moment(first))
+        return reported.union(earlier).union(later).distinct()
+
+    def _revise(self, slots: DataFrame, days: list[str]) -> None:
+        applied = self.plant.mills.registered(self._slot_runs.log.read(days)).where(F.isnotnull("updated_at"))
+        anchors = materialize(schedule.first_action(applied.join(slots, "run_at"), "slot", "n_molino", "run_at"))
         gains = score(self.plant.using(readings=self._readings), anchors)
-        upsert(self._report.table, wide_report(gains, slots, self.plant.mills), ["slot"])
+        upsert(self._report, wide_report(gains, slots, self.plant.mills), ["slot"])
+        self._watch(anchors)
+
+    def _watch(self, anchors: DataFrame) -> None:
+        """List anchors under their windows' days. One that is superseded only costs a needless revision."""
+        each_day = F.explode(F.sequence(day_of("opens_at"), day_of("closes_at"))).alias("watched_on")
+        listings = open_windows(anchors, **gain_spans(self.plant.settings)).select(*ANCHORS.names, each_day)
+        wanted, days = locate(self._watched, listings.distinct())
+        if days:
+            self._watched.append(wanted.frame.subtract(self._watched.read(days)))
 
 
 def stream_slot_runs(spark: SparkSession, data_dir: str) -> DataFrame:

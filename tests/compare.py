@@ -20,7 +20,8 @@ TABLE_NAMES = [name for name, _ in INPUTS.values()] + [STORED_REPORT]
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a plant's folder."""
-    with duckdb.connect(config={"threads": 2}) as connection:
+    # Parquet's value ranges leave NaN out, and DuckDB would conclude from them that there is none.
+    with duckdb.connect(config={"threads": 2, "disabled_optimizers": "statistics_propagation"}) as connection:
         for name in TABLE_NAMES:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from millgain import Plant
-from millgain.operators import joins, selection, series
+from millgain.operators import alignment, joins, selection, series
 from millgain.session import build_session
+from millgain.sources import registry
 from millgain.sources.store import Store
 from tests import plants
 
@@ -42,6 +43,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample plants ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample plants")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -93,3 +96,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(series, "MIN_PARTS", 2)
     monkeypatch.setattr(series, "ROWS_PER_PART", 2)
     monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 4)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(alignment, "ROWS_PER_PART", 2)
+    monkeypatch.setattr(registry, "LITERAL_MILLS", 2)
+    monkeypatch.setattr(registry, "MILLS_PER_PAGE", 4)

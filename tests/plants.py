@@ -156,6 +156,8 @@ def awkward_plant(seed: int) -> Tables:
         for run in rng.sample(runs, len(runs) * 2 // 3) + [runs[-3], some_time()]
         for mill in rng.choices([1, 1, 2, 2, 3, 4, 5, 6, 7, 9, 13, 13, 14], k=8)
     ]
+    set_points = ["Más ALIMENTACIO\u0301N: de 175 a 186 t/h", "agua: de 95 a 88.5 m³/h: a", "potencia: de 1 a 1.0 kW"]
+    actions = [(*row[:-1], set_points[n % 3]) if n % 4 == 0 else row for n, row in enumerate(actions)]
     late = [
         (ts, tag, rng.choice([0.0, value + 2, 777.0, NAN]), ts + timedelta(hours=rng.choice([-1, 1, 48, 49])))
         for ts, tag, value in rng.choices(readings[::9], k=400) + [(some_time(), "T1.LO", 1.0)]

@@ -26,6 +26,10 @@ SIZE_DEPENDENT = [
     "carried_limits",
     "shift_tonnage",
     "late_arrival_profile",
+    "throughput_spikes",
+    "cleaned_gain",
+    "unscored_reasons",
+    "advice_follow_through",
 ]
 
 

@@ -16,7 +16,7 @@ from millgain.plans.signals import patterns
 from millgain.plans.signals.sketches import QUANTILES, approx_signal_quantiles, approx_tag_instants
 from millgain.plans.signals.throughput import smoothed_throughput, throughput_smoothing
 from tests.compare import assert_same_rows, bag, defined, run_sql
-from tests.plants import at, frame, scan
+from tests.plants import INF, at, frame, scan
 
 
 @pytest.mark.parametrize("chunk_rows", [1_000, 2])
@@ -39,6 +39,13 @@ def test_smoothing_outlasts_a_gap_of_years(plant_of):
     assert [row.smoothed for row in levels] == pytest.approx([200, 250, 170])
 
 
+def test_an_infinite_level_outlasts_a_long_gap(plant_of):
+    values = {at("01:00"): 200, at("01:10"): INF, at("00:00", day=20): 170, at("03:00", day=20): 180}
+    readings = [row for ts, value in values.items() for row in scan(1, ts, value)]
+    levels = smoothed_throughput(plant_of(readings=readings)).orderBy("ts").collect()
+    assert [row.smoothed for row in levels] == [200, INF, INF, INF]
+
+
 def segment_lengths(points: np.ndarray, penalty: float) -> list[int]:
     def cost(part: np.ndarray) -> float:
         return part.var() * len(part)

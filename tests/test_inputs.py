@@ -9,15 +9,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from millgain import MillRegistry, Plant, SchemaError, Settings
+from millgain import MillRegistry, Plant, SchemaError, Settings, schemas
 from millgain.functions.clock import parse_clock_time
 from millgain.jobs.refresh import StoredReport
 from millgain.operators.readings import valid_readings
 from millgain.operators.report import build_report
+from millgain.queries import available_queries
 from millgain.sources.plant import table_path
-from millgain.sources.registry import MAX_MILLS
+from millgain.sources.registry import MillTable
 from millgain.sources.workspace import shared_folder
-from tests.plants import MEASURES, at
+from tests.compare import assert_same_rows, defined
+from tests.plants import MEASURES, at, frame, worked_example
 
 
 @pytest.mark.parametrize(
@@ -42,19 +44,25 @@ def test_unreadable_times(text):
         parse_clock_time(text)
 
 
-@pytest.mark.parametrize(
-    "mills",
-    [
-        [],
-        [(1, "A", "a"), (1, "B", "b")],
-        [(1, "A", "a"), (2, "a", "b")],
-        [(1, "A", None)],
-        [(number, f"M{number}", "tag") for number in range(MAX_MILLS + 1)],
-    ],
-)
-def test_bad_registries(mills):
+@pytest.mark.parametrize("mills", [[(1, "A", "a"), (1, "B", "b")], [(1, "A", None)]])
+def test_bad_registries(spark, mills):
     with pytest.raises(ValueError):
         MillRegistry(mills)
+    with pytest.raises(ValueError):
+        MillTable(frame(spark, mills, schemas.MILLS))
+
+
+@pytest.mark.parametrize("n_mills", [0, 13, 600])
+def test_long_form_queries_take_any_number_of_mills_even_with_one_label(spark, folder_of, n_mills):
+    mills = [(number, "same", f"T{number}.FEED") for number in range(1, n_mills + 1)]
+    data_dir = folder_of(**worked_example(), mills=mills)
+    for name in ("valid_readings", "lookup_mills", "unscored_reasons"):
+        assert_same_rows(available_queries()[name](spark, data_dir), defined(name, data_dir))
+
+
+def test_only_the_wide_report_needs_unique_labels():
+    with pytest.raises(ValueError, match="unique mill labels"):
+        list(MillRegistry([(1, "A", "a"), (2, "a", "b")]).measures)
 
 
 def test_report_columns_follow_the_registry(example, store):

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from millgain import Plant
 from millgain.functions.clock import moment
 from millgain.models import split
+from millgain.models.counterfactual import counterfactual_gain
 from millgain.models.forecast import forecast_hours, throughput_forecast
-from millgain.models.gain import counterfactual_gain, gain_model
+from millgain.models.gain import gain_model
+from millgain.models.linear import Regression, trait
 from millgain.models.propensity import action_propensity
 from millgain.models.regimes import FEATURES, Regimes, operating_regimes
 from millgain.models.soft_sensor import throughput_soft_sensor
@@ -103,8 +105,9 @@ def test_later_readings_never_affect_a_forecast(spark, awkward_dir, tmp_path):
     assert np.isfinite(changed.toArrow()["forecast_tph"]).all()
 
 
-def test_a_crowded_history_is_split_at_the_same_time(spark, monkeypatch):
-    times = [at("23:58") + timedelta(seconds=7 * step) for step in range(50)] + [at("00:00", day=-9)]
+@pytest.mark.parametrize("spacing", [timedelta(seconds=7), timedelta(microseconds=3)])
+def test_a_crowded_history_is_split_at_the_same_time(spark, monkeypatch, spacing):
+    times = [at("23:58") + spacing * step for step in range(50)] + [at("00:00", day=-9)]
     monkeypatch.setattr(split, "MAX_SORTED_TIMES", 1)
     rows = frame(spark, [(ts,) for ts in [*times, *times[:20], None]], "seen timestamp_ntz")
     assert split.first_test_time(rows, "seen") == sorted(times)[38]
@@ -130,6 +133,45 @@ def test_a_planted_effect_is_told_from_rebound_and_plant_wide_swings(spark, fold
     assert (gains["gain_high"] - gains["gain_low"]).mean() < 10
 
 
+def test_a_planted_effect_is_told_from_those_of_overlapping_runs(spark, folder_of):
+    """Runs come about every 40 minutes, and each action lifts its mill for two hours."""
+    generator, effect, start = np.random.default_rng(4), 6.0, at("00:00")
+    run_minutes, scan_minutes = 60 + np.cumsum(generator.integers(20, 60, 300)), np.arange(2.5, 12_500, 5)
+    swing = 4 * np.sin(scan_minutes / 70)
+    actions, readings = [], []
+    for mill in range(1, 9):
+        tph = 220 + swing + generator.normal(0, 3, len(scan_minutes))
+        for run in run_minutes[generator.random(len(run_minutes)) < 0.3].tolist():
+            applied = run + int(generator.integers(5, 15))
+            tph += effect * ((scan_minutes >= applied) & (scan_minutes < applied + 120))
+            actions.append(action(start + timedelta(minutes=run), start + timedelta(minutes=applied), mill))
+        for minute, value in zip(scan_minutes, tph, strict=True):
+            readings += scan(mill, start + timedelta(minutes=minute), value, n_low=0)
+    runs = [(start + timedelta(minutes=run),) for run in run_minutes.tolist()]
+    gains = counterfactual_gain(spark, folder_of(runs=runs, actions=actions, readings=readings)).toArrow().to_pandas()
+    assert len(gains) == len(actions)
+    assert gains["gain"].mean() == pytest.approx(effect, abs=0.4) and gains["gain"].std() < 2
+    assert 0.85 < ((gains["gain_low"] <= effect) & (effect <= gains["gain_high"])).mean() < 0.95
+
+
+def test_each_of_1500_traits_gets_its_own_estimate(spark, tmp_path):
+    examples = spark.range(1_500).select(F.array(trait("advice", "id")).alias("traits"), (F.col("id") / 1_500).alias("label"))
+    model = Regression(str(tmp_path / "model"), [])
+    model.fit(examples)
+    scored = model.predict(examples).toArrow()
+    assert len(scored["estimate"].unique()) == 1_500 and np.allclose(scored["estimate"], scored["label"], atol=0.01)
+
+
+def test_every_kind_of_advice_applied_at_once_counts(spark, folder_of):
+    runs, actions, readings = [at("01:00") + timedelta(hours=4 * slot) for slot in range(41)], [], []
+    for slot, run in enumerate(runs):
+        kinds = ["agua", "velocidad"][: 1 + slot % 2]
+        actions += [action(run, run + timedelta(minutes=10), 1, advice=kind) for kind in kinds]
+        readings += scan(1, run, 200) + scan(1, run + timedelta(minutes=30), 200 + 20 * (slot % 2))
+    rows = gain_model(spark, folder_of(runs=[(run,) for run in runs], actions=actions, readings=readings)).collect()
+    assert [row.predicted_gain for row in rows] == pytest.approx([row.gain for row in rows], abs=2)
+
+
 def regimes_of(spark, folder, points: list[tuple[float, float]]) -> pd.DataFrame:
     hours = frame(spark, points, "load_ratio double, kwh_per_tonne double")
     Regimes(spark, str(folder)).fit(hours)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 from millgain import Plant
 from millgain.functions.clock import moment
 from millgain.operators import series
-from millgain.operators.readings import align_limits
+from millgain.operators.pairs import distinct_valid_readings, distinct_valid_values, reading_halves
+from millgain.operators.readings import valid_readings
 from millgain.operators.report import build_report
-from millgain.plans.effects.variants import sweep
+from millgain.operators.totals import weighted_values
+from millgain.plans.effects.variants import score_cleaned, sweep
+from millgain.plans.report.gains import window_readings
 from millgain.plans.signals.throughput import smoothed_throughput, with_carried_limit
 from millgain.schemas import READINGS
 from millgain.session import temporary_conf
 from millgain.sources.plant import scan_table
-from millgain.sources.store import by_day
+from millgain.sources.store import Store, by_day
 from millgain.sources.workspace import materialize
+from millgain.streaming.pairing import LiveValidReadings
 from tests.compare import bag
 from tests.plants import EXAMPLE_REPORT, TICK, at, frame, scan
 
@@ -48,19 +53,77 @@ def test_chunk_borders_are_settled_from_the_same_shuffle(spark, awkward_dir, bui
     assert re.search("ReusedExchange .*hashpartitioning", plan)
 
 
-def test_both_limit_joins_split_an_instant_with_a_great_many_rows(spark, example):
-    copies = spark.range(0, 40_000, numPartitions=8).select(
-        moment(at("01:00")).alias("ts"), F.lit("T1.FEED").alias("tag"), F.sqrt("id").alias("value")
+N_VALUES = 40_000
+
+
+def with_hot_instant(plant: Plant, tag: str) -> Plant:
+    """The plant with a great many different values of one tag at one instant."""
+    values = plant.spark.range(0, N_VALUES, numPartitions=8).select(
+        moment(at("01:00")).alias("ts"), F.lit(tag).alias("tag"), (F.sqrt("id") + 1_000).alias("value")
     )
-    readings = materialize(example.readings.union(copies))
-    small_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    }
-    with temporary_conf(spark, small_scale):
-        plan = executed_plan(align_limits(readings, example.catalog))
-    assert plan.count("SortMergeJoin(skew=true)") == 2
+    return plant.using(readings=materialize(plant.readings.union(values)))
+
+
+def live_pairs(plant: Plant):
+    return LiveValidReadings(plant, Store.scratch(plant.spark, "pairs")).pair_up(reading_halves(plant))
+
+
+@pytest.mark.parametrize(
+    ("operator", "tag"),
+    [
+        (valid_readings, "T1.FEED"),
+        (valid_readings, "T1.HI"),
+        (valid_readings, "T1.LO"),
+        (distinct_valid_readings, "T1.FEED"),
+        (distinct_valid_values, "T1.FEED"),
+        (weighted_values, "T1.FEED"),
+        (live_pairs, "T1.FEED"),
+    ],
+)
+def test_a_hot_instant_is_spread_over_the_tasks_even_without_adaptive_execution(spark, example, operator, tag):
+    usual = bag(operator(example))
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        rows = operator(with_hot_instant(example, tag)).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < N_VALUES / 3
+    assert len(rows) == usual.total() + N_VALUES and usual <= bag(row[:-1] for row in rows)
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """Collects the plan of every intermediate result that is stored."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return plans
+
+
+def test_limits_are_aligned_in_one_scan_and_crowded_instants_in_a_second(spark, example, awkward_dir, plans_run):
+    for plant, n_scans in ((example, 1), (Plant.from_folder(spark, awkward_dir), 2)):
+        plans_run.clear()
+        plans_run.append(executed_plan(valid_readings(plant)))
+        scanning = [plan for plan in plans_run if scans_of_readings(plan)]
+        assert len(scans_of_readings("\n".join(scanning))) == n_scans
+        assert "".join(scanning).count("Exchange hashpartitioning") == 1
+
+
+def test_windows_are_applied_below_the_first_shuffle(example, plans_run):
+    plans_run.append(executed_plan(window_readings(example, "baseline")))
+    (plan,) = filter(scans_of_readings, plans_run)
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert "GreaterThanOrEqual(ts" in scans_of_readings(plan)[0]
+
+
+def test_limits_outside_the_windows_are_reduced_to_one_an_hour_before_any_shuffle(example, plans_run):
+    plans_run.append(executed_plan(score_cleaned(example)))
+    stages = [stage for plan in plans_run for stage in plan.split("Exchange hashpartitioning")]
+    scanning = [stage[: stage.index("input_tags")] for stage in stages if scans_of_readings(stage)]
+    assert len(scanning) == 3 == len(scans_of_readings("\n".join(plans_run)))
+    assert all("LeftSemi" in stage or re.search(r"key=\[n_molino#\w+, _groupingexpression#\d+\].*partial_max", stage) for stage in scanning)
 
 
 def test_nothing_is_marked_for_broadcast_beyond_the_limits(example, as_if_huge):

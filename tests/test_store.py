@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from millgain import SchemaError
 from millgain.operators.merge import upsert
-from millgain.schemas import READINGS
+from millgain.schemas import READINGS, TEXT, TIME, declare
+from millgain.sources import store as stores
 from millgain.sources.deliveries import Deliveries
 from millgain.sources.store import Store, Table, by_day
 from tests.compare import bag
@@ -93,6 +94,26 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(table):
     assert [Path(path).is_dir() for path in table.store.obsolete_folders()] == [True] * 6
 
 
+def test_appends_merge_so_that_a_partition_has_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_LEVEL", 3)
+    for _ in range(10):
+        table.append(frame(spark, ROWS[:1], READINGS))
+        assert len(table.store.paths("readings", ["2024-01-02"])) <= 4
+    assert bag(reopened(table).read()) == bag(ROWS + ROWS[:1] * 10)
+
+
+@pytest.mark.parametrize("manifest_has_columns", [True, False])
+def test_columns_that_come_and_go_are_null_where_they_were_not_written(spark, table, manifest_has_columns):
+    if not manifest_has_columns:
+        del table.store._manifest["schemas"]
+    changed = declare(ts=TIME, unit=TEXT, tag=TEXT)
+    upsert(table.store.table("readings", changed, by_day("ts")), frame(spark, [(at("02:00"), "kW", "d")], changed), ["ts"])
+    expected = [(ts, None, tag, value) for ts, tag, value in ROWS] + [(at("02:00"), "kW", "d", None)]
+    assert bag(reopened(table).read()) == bag(expected)
+    with pytest.raises(SchemaError, match="stored as double"):
+        table.store.table("readings", declare(value=TEXT)).read()
+
+
 def test_deliveries_hold_every_row_once(example):
     deliveries = Deliveries(example.readings, 3)
     parts = [deliveries.read(number).collect() for number in range(3)]

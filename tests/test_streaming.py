@@ -6,6 +6,7 @@ That they end up with the right table, whatever the order of arrival, is in ``te
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from millgain.sources.store import Store
 from millgain.streaming.landing import LiveLanding
 from millgain.streaming.monitoring import LiveAlerts, LiveBoard
 from millgain.streaming.pairing import LiveValidReadings
-from millgain.streaming.report import LiveReport
+from millgain.streaming.report import LiveReport, LiveSlotRuns
 from tests.compare import bag
 from tests.plants import action, arrow_table, at, report_row, scan
 
@@ -74,6 +75,44 @@ def test_a_late_reading_unites_two_bursts_across_midnight(deliver):
     assert united == bag([(1, times[0], times[-1], 7, 0.0)])
 
 
+def test_a_late_reading_extends_a_burst_that_spans_several_days(deliver):
+    times = [at("12:00") + timedelta(minutes=20 * step) for step in range(4 * 72)]
+    apart = [(at(f"06:{minute}"), "T1.FEED", 5.0) for minute in (10, 20, 30)]
+    deliver(LiveAlerts, readings=[(ts, "T1.FEED", 9.0) for ts in times[:-1]] + apart)
+    extended = deliver(LiveAlerts, readings=[(times[-1], "T1.FEED", 1.0)])
+    assert extended == bag([(1, times[0], times[-1], len(times), 1.0), (1, at("06:10"), at("06:30"), 3, 5.0)])
+
+
+def days_of_history(days: range) -> dict[str, list[tuple]]:
+    """Days that are all alike: a run in every slot, with an action, its readings and a stoppage."""
+    runs = [at(f"{hour:02d}:30", day) for day in days for hour in range(1, 24, 4)]
+    readings = [row for run in runs for row in scan(1, run, 200) + scan(1, run + timedelta(minutes=20), 210)]
+    stoppages = [(run + timedelta(minutes=step), "T2.FEED", 0.0) for run in runs for step in range(3)]
+    actions = [action(run, run + timedelta(minutes=5), 1) for run in runs]
+    return {"runs": [(run,) for run in runs], "actions": actions, "readings": readings + stoppages}
+
+
+@pytest.mark.parametrize(
+    ("job_type", "role", "row"),
+    [
+        (LiveAlerts, "readings", (at("09:40", day=1), "T2.FEED", 0.0)),
+        (LiveSlotRuns, "runs", (at("09:40", day=1),)),
+        (LiveReport, "readings", (at("09:50", day=1), "T1.FEED", 230.0)),
+    ],
+)
+def test_a_batch_of_one_row_writes_no_more_after_60_days_than_after_3(deliver, tmp_path, job_type, role, row):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "store").rglob("part-*.parquet"))
+
+    written = []
+    for days in (range(3), range(3, 60)):
+        deliver(job_type, **days_of_history(days))
+        before = rows_on_disk()
+        deliver(job_type, **{role: [row]})
+        written.append(rows_on_disk() - before)
+    assert 1 < written[1] == written[0] < 60
+
+
 @pytest.mark.parametrize("step", ["absorb", "process"])
 @pytest.mark.parametrize(
     ("job_type", "expected"),

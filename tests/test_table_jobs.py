@@ -6,15 +6,18 @@ import pytest
 
 from millgain import Plant
 from millgain.jobs.actions import CurrentActions
+from millgain.jobs.archiving import ReadingTiers
 from millgain.jobs.corrections import ReadingHistory
 from millgain.jobs.downsampling import summarize, summary_table
 from millgain.jobs.landing import Landing
 from millgain.jobs.migration import migrate
 from millgain.jobs.restatement import StoredGains
+from millgain.operators.report import build_report
 from millgain.operators.scoring import slot_gains
 from millgain.schemas import ACTIONS, LATE_READINGS, READINGS
+from millgain.sources.store import Store
 from tests.compare import assert_same_rows, bag, defined
-from tests.plants import NAN, at, frame
+from tests.plants import NAN, TICK, action, at, frame, scan, worked_example
 
 ONE, TWO, THREE = at("01:00"), at("02:00"), at("03:00")
 
@@ -85,6 +88,42 @@ def test_restated_gains_equal_a_full_recomputation(spark, store, awkward_dir):
     assert_same_rows(gains.table.read(), slot_gains(plant.using(readings=merged)))
 
 
+def test_restating_adds_new_slots_and_removes_superseded_gains(spark, store, example, plant_of):
+    StoredGains(store, example).rebuild()
+    tables = worked_example()
+    tables["runs"] += [(at("20:00"),)]
+    tables["actions"] += [action(at("03:30"), at("03:45"), 9)]
+    tables["readings"] += scan(1, at("16:00"), 200) + scan(1, at("16:30"), 207)
+    later = plant_of(**tables)
+    gains = StoredGains(store, later)
+    assert bag(gains.restate(later.late_readings).select("slot", "n_molino", "kind", "new_gain")) == bag(
+        [
+            (at("00:00"), 1, "removed", None),
+            (at("00:00"), 9, "changed", 14.0),
+            (at("00:00"), 13, "removed", None),
+            (at("16:00"), 1, "added", 7.0),
+        ]
+    )
+    assert_same_rows(gains.table.read(), slot_gains(later))
+
+
+def test_archiving_keeps_the_report_and_every_row_even_when_interrupted(spark, store, plant_of, monkeypatch):
+    tables = worked_example()
+    borderline = [(at("07:00", day=3) - TICK, "other", 1.0), (at("07:00", day=3), "other", 1.0), (None, "other", 1.0)]
+    plant = plant_of(**tables | {"runs": [*tables["runs"], (at("09:00", day=5),)], "readings": tables["readings"] + borderline})
+    tiers = ReadingTiers(store)
+    tiers.live.append(plant.readings)
+    with monkeypatch.context() as interrupted, pytest.raises(TypeError):
+        interrupted.setattr(tiers.live, "replace", None)
+        tiers.archive_old(plant)
+
+    tiers = ReadingTiers(Store(spark, store.path))
+    assert tiers.archive_old(plant) == ["2024-01-02", "2024-01-05"] and tiers.archive_old(plant) == []
+    assert {row.ts for row in tiers.archive.read().collect()} == {at("00:59"), at("02:15"), at("03:31"), borderline[0][0]}
+    assert_same_rows(tiers.live.read().union(tiers.archive.read()), plant.readings)
+    assert_same_rows(build_report(plant.using(readings=tiers.live)), build_report(plant))
+
+
 def test_summaries_can_be_read_by_width(spark, store):
     rows = [(ONE, "a", 1.0), (ONE, "a", 3.0), (TWO, "a", 8.0), (TWO, "a", NAN)]
     table = summary_table(store)
