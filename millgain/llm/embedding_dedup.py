@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from millgain.llm.binary_codes import HammingIndex, fit_index
 from millgain.llm.support.arrays import Ragged, record_batch
 from millgain.llm.support.components import connected_components, least_in_component, local_roots
-from millgain.llm.support.shipping import ship_library
-from millgain.llm.support.skew import salted_join
 from millgain.llm.support.texts import blocks
 from millgain.llm.support.tiles import compare_tiles, neighbourhoods, with_parts
-from millgain.operators.joins import Measured, measure
+from millgain.operators.joins import Measured, join_summary, measure
+from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import materialize
 
 VECTOR_KEY = ["digest", "check"]
@@ -159,7 +158,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
             "n_rows - 1 + zeroifnull(n_links) AS n_links",
             "coalesce(overall, least_id) AS least_id",
         )
-    labelled = salted_join(rows.drop("embedding"), summary.where("n_links > 0"), VECTOR_KEY, "left")
+    labelled = join_summary(rows.drop("embedding"), summary.where("n_links > 0"), VECTOR_KEY, "left")
     return labelled.selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",

@@ -40,10 +40,9 @@ from millgain.llm.support.arrays import (
 )
 from millgain.llm.support.components import LINK_SCHEMA, connected_components, least_in_component
 from millgain.llm.support.frames import ROW_KEY, join_by_row_key, row_key, scratch_tables
-from millgain.llm.support.skew import salted_join
 from millgain.llm.support.texts import block_udf, blocks, words_of
 from millgain.llm.support.tiles import compare_tiles, neighbourhoods, part_of, with_parts
-from millgain.operators.joins import measure
+from millgain.operators.joins import join_summary, measure
 from millgain.sources.workspace import materialize
 
 PROFILE_TYPE = "struct<n_shingles: long, digest: long, check: long, n_cells: long, cells: array<long>>"
@@ -216,7 +215,7 @@ def _candidate_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = sets.select("node", "shingles").mapInArrow(similarity.all_cells, CELL_SCHEMA)
     cells = sketches.select("node", "band", "n_spare", F.explode("cells").alias("cell"))
     counts = cells.groupBy("cell").agg(F.count("*").alias("n_rows"), F.min("node").alias("pivot"))
-    shared = salted_join(cells, counts.where("n_rows > 1").withColumn("n_sets", F.col("n_rows")), ["cell"])
+    shared = join_summary(cells, counts.where("n_rows > 1").withColumn("n_sets", F.col("n_rows")), ["cell"])
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("n_sets"), "cell")
     ranked = shared.repartition("node").withColumn("rank", F.row_number().over(commonest_first))
     return neighbourhoods(ranked.where("rank > n_spare"))
@@ -284,7 +283,7 @@ def _label_rows(documents: DataFrame, similarity: Similarity, store: Callable) -
     grouped = classes.join(labels, "node", "left").where("n_rows > 1 OR overall IS NOT NULL")
     summary = grouped.selectExpr(*SET_KEY, "n_rows", "coalesce(overall, first) AS first")
     rows = profiles.select("doc_id", *ROW_KEY, *SET_KEY, "n_shingles", "node")
-    return salted_join(rows, summary, SET_KEY, "left")
+    return join_summary(rows, summary, SET_KEY, "left")
 
 
 def similar_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from millgain.llm.support.arrays import Ragged, mix, offsets_of, record_batch, span_hashes, struct_array
 from millgain.llm.support.frames import ROW_KEY, join_by_row_key, row_key, with_fields
-from millgain.llm.support.skew import salted_join
 from millgain.llm.support.texts import Spans, block_udf, blocks, strings, words_of
-from millgain.operators.joins import measure
+from millgain.operators.joins import join_summary, measure
 from millgain.sources.workspace import materialize
 
 OUTLINE_TYPE = "struct<hashes: array<long>, n_words: array<int>, selected: array<int>>"
@@ -116,14 +115,14 @@ def _later_runs(documents: DataFrame, winnowing: Winnowing) -> DataFrame:
     positions = outlines.select(*ROW_KEY, "hashes", F.explode("selected").alias("position"))
     fingerprints = positions.selectExpr(*ROW_KEY, "position", "hashes[position] AS fingerprint")
     shared = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    matches = salted_join(fingerprints, shared, ["fingerprint"], "left_semi")
+    matches = join_summary(fingerprints, shared, ["fingerprint"], "left_semi")
     matched = matches.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("matched"))
 
     seeded = outlines.drop("selected").join(matched, ROW_KEY)
     extensions = materialize(seeded.mapInArrow(winnowing.extend, EXTENSION_SCHEMA))
     place = F.struct(*ROW_KEY, "first")
     origins = extensions.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("n_rows"))
-    later = salted_join(extensions, origins.where("n_rows > 1"), ["run"]).where(place > F.col("origin"))
+    later = join_summary(extensions, origins.where("n_rows > 1"), ["run"]).where(place > F.col("origin"))
     return later.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgain.llm.support.frames import WHITE_SPACE, has_word, word_count
-from millgain.llm.support.skew import prefix_sums
+from millgain.llm.support.prefix_sums import prefix_sums
 from millgain.operators.joins import measure
 from millgain.sources.workspace import materialize
 

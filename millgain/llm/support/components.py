@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millgain.llm.support.arrays import record_batch
-from millgain.llm.support.shipping import ship_library
-from millgain.llm.support.skew import salted_join
-from millgain.operators.joins import measure
+from millgain.operators.joins import join_summary, measure
+from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import materialize
 
 LINK_SCHEMA = "node long, root long"
@@ -61,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled = measure(degrees.where("n_above > 1 OR n_above = 1 AND n_rows > 0").drop("n_above"))
         if not unsettled.n_rows:
             return stars
-        skipped = salted_join(stars, unsettled.frame, ["root"], "left")
+        skipped = join_summary(stars, unsettled.frame, ["root"], "left")
         links = skipped.selectExpr("node", "coalesce(above, root) AS root")
 
 
@@ -70,4 +69,4 @@ def least_in_component(stars: DataFrame, nodes: DataFrame, column: str) -> DataF
     members = stars.union(stars.selectExpr("root AS node", "root").distinct())
     valued = materialize(nodes.select("node", column).join(members, "node"))
     least = valued.groupBy("root").agg(F.min(column).alias("overall"), F.count("*").alias("n_rows"))
-    return salted_join(valued.drop(column), least, ["root"]).drop("root")
+    return join_summary(valued.drop(column), least, ["root"]).drop("root")

@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgain.llm.support.skew import salted_join
-from millgain.operators.joins import measure
+from millgain.operators.joins import join_summary, measure
 from millgain.sources.workspace import materialize
 
 
@@ -28,7 +27,7 @@ def neighbourhoods(members: DataFrame) -> DataFrame:
     distinct = members.select("pivot", "node").repartition("node").distinct()
     known = materialize(distinct.withColumn("least", F.min("pivot").over(Window.partitionBy("node"))))
     merged = known.groupBy("pivot").agg(F.min("least").alias("group"), F.count("*").alias("n_rows"))
-    placed = salted_join(known.drop("least"), merged.where("n_rows > 1"), ["pivot"])
+    placed = join_summary(known.drop("least"), merged.where("n_rows > 1"), ["pivot"])
     return placed.select("group", "node").repartition("node").distinct()
 
 
