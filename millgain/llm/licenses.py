@@ -34,7 +34,8 @@ NARROW_STRIDE, WIDE_STRIDE = 1, 4
 # A notice may be this much longer than its template, for names and dates that were filled in.
 STRETCH = 1.25
 
-SIEVE_BITS = 20
+# A band first looks a key up in a bitmap with about so many places for each of its own.
+SIEVE_PLACES = 64
 
 MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 MATCHES_TYPE = "array<struct<license: string, containment: double, start: long, end: long>>"
@@ -100,8 +101,9 @@ class BandTable:
 
         keys = np.array(list(_band_keys(np.transpose(runs), self.n_bands, with_next=False)))
         self.keys, self.owners = np.sort(keys), np.array(owners, np.int32)[np.argsort(keys)]
-        self.sieve = np.zeros(2**SIEVE_BITS, bool)
-        self.sieve[keys >> (32 - SIEVE_BITS)] = True
+        self.shift = 32 - (SIEVE_PLACES * len(runs)).bit_length()
+        self.sieves = np.zeros((self.n_bands, 2**32 >> self.shift), bool)
+        np.put_along_axis(self.sieves, keys >> self.shift, True, axis=1)
 
     def retrieve(self, shingles: Ragged) -> Iterator[np.ndarray]:
         """For each band, the columns ``(template, first shingle)`` of the windows that collide in it."""
@@ -112,7 +114,7 @@ class BandTable:
         lasts = np.repeat(shingles.offsets[1:] - 1, n_steps)
         steps = shingles.values[np.minimum(firsts + np.arange(self.stride)[:, None], lasts)]
         for band, keys in enumerate(_band_keys(steps, self.n_bands, with_next=True)):
-            windows = np.flatnonzero(self.sieve.take(keys >> (32 - SIEVE_BITS)))
+            windows = np.flatnonzero(self.sieves[band].take(keys >> self.shift))
             windows = windows[firsts[windows] <= lasts[windows]]
             low, high = (np.searchsorted(self.keys[band], keys[windows], side) for side in ("left", "right"))
             yield np.array([self.owners[band, ranges(low, high - low)], np.repeat(firsts[windows], high - low)])

@@ -106,7 +106,8 @@ def words_of(texts: Ragged) -> Spans:
 
 def strings(texts: pa.Array) -> list[str]:
     """Python strings. A null is empty, and bytes that are not UTF-8 become replacement characters."""
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in encoded]
 
 
 @cache
