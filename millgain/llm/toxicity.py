@@ -29,7 +29,10 @@ from millgain.sources.workspace import materialize
 
 BUCKET_BITS = 20
 N_BUCKETS = 2**BUCKET_BITS
-SHORTEST_GRAM, LONGEST_GRAM = 3, 5
+SHORTEST_GRAM, LONGEST_GRAM = 3, 6
+
+# As evidence, a subword counts at most this often per text, so that one ranting text proves nothing.
+REPEATS_AS_EVIDENCE = 8
 
 # Bucket 0 stands for "no subword at this position", and never has an embedding.
 NO_SUBWORD = 0
@@ -44,13 +47,13 @@ class Training:
 
     It sees at most ``max_rows`` labelled texts of ``max_bytes`` in all, half of each for either class,
     drawn by hash and weighted back to the classes' true shares. A subword's embedding stays zero unless
-    its presence tells the classes apart with a G statistic of ``min_evidence``, and it learns the faster
+    its frequency tells the classes apart with a G statistic of ``min_evidence``, and it learns the faster
     the better it does so. Without that, a few hundred labels would be learnt by heart from rare words.
     """
 
     max_rows: int = 10_000
     max_bytes: int = 32 * 2**20
-    min_evidence: float = 10.0
+    min_evidence: float = 20.0
     dimension: int = 16
     steps: int = 200
     learning_rate: float = 0.5
@@ -77,12 +80,11 @@ def subwords(texts: pa.Array) -> Iterator[Ragged]:
 
 
 def _bags(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Each text's distinct buckets, and the share of its subwords that each holds."""
+    """Each text's distinct buckets, and how many of its subwords each holds."""
     pairs = [(kind.owners << BUCKET_BITS | kind.values)[kind.values != NO_SUBWORD] for kind in subwords(texts)]
     distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
     offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << BUCKET_BITS)
-    bags = Ragged((distinct & (N_BUCKETS - 1)).astype(np.int32), offsets)
-    return bags, (counts / np.repeat(bags.holding(counts).sums(), bags.lengths)).astype(np.float32)
+    return Ragged((distinct & (N_BUCKETS - 1)).astype(np.int32), offsets), counts
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -172,35 +174,31 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) ->
     return sample, np.array([labelled.n_rows - n_toxic, n_toxic])
 
 
-def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a partition's texts of each class each bucket occurs. ``NO_SUBWORD`` counts them all."""
-    counts = np.zeros((2, N_BUCKETS), np.int64)
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each bucket occurs in a partition's texts of either class."""
+    totals = np.zeros((2, N_BUCKETS), np.int64)
     for block in blocks(batches, "text"):
-        bags, labels = _bags(block["text"])[0], block["toxic"].to_numpy()
-        np.add.at(counts.ravel(), np.repeat(labels * N_BUCKETS, bags.lengths) + bags.values, 1)
-        counts[:, NO_SUBWORD] += np.bincount(labels, minlength=2)
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield record_batch(bucket=seen, clean=counts[0, seen], toxic=counts[1, seen])
+        bags, counts = _bags(block["text"])
+        cells = np.repeat(block["toxic"].to_numpy() * N_BUCKETS, bags.lengths) + bags.values
+        np.add.at(totals.ravel(), cells, np.minimum(counts, REPEATS_AS_EVIDENCE))
+    seen = np.flatnonzero(totals.any(axis=0))
+    yield record_batch(bucket=seen, clean=totals[0, seen], toxic=totals[1, seen])
 
 
 def _telling_buckets(sample: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence tells the classes apart, and how well each does so, the best having 1."""
-    tallies = sample.mapInArrow(_presence, "bucket long, clean long, toxic long")
-    buckets, *by_class = tallies.groupBy("bucket").sum("clean", "toxic").toArrow().columns
-    present = np.zeros((2, N_BUCKETS))
-    present[:, buckets.to_numpy()] = [counts.to_numpy() for counts in by_class]
-    n_texts = present[:, [NO_SUBWORD]]
-    if not n_texts.all():
-        return np.zeros(0, np.int64), np.zeros(0)
-
-    def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / trials) for n in (hits, trials - hits))
-
-    evidence = 2 * (log_likelihood(present, n_texts).sum(axis=0) - log_likelihood(present.sum(axis=0), n_texts.sum()))
-    telling = np.flatnonzero(evidence > min_evidence)
-    clean_rate, toxic_rate = present[:, telling] / n_texts + 1 / n_texts.max()
-    strength = evidence[telling] * np.log(toxic_rate / clean_rate) ** 2
-    return telling, strength / strength.max(initial=0)
+    """The buckets whose frequency tells the classes apart, and how well each does so, the best having 1."""
+    tallies = sample.mapInArrow(_tally, "bucket long, clean long, toxic long").groupBy("bucket").sum("clean", "toxic")
+    buckets, *by_class = (column.to_numpy() for column in tallies.toArrow().sort_by("bucket").columns)
+    counts = np.array(by_class, np.float64)
+    totals = counts.sum(axis=1, keepdims=True)
+    if not totals.all():
+        return buckets[:0], np.zeros(0)
+    expected = counts.sum(axis=0) * totals / totals.sum()
+    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    is_telling = evidence > min_evidence
+    clean_rate, toxic_rate = counts[:, is_telling] / totals + 1 / totals.max()
+    strength = evidence[is_telling] * np.log(toxic_rate / clean_rate) ** 2
+    return buckets[is_telling], strength / strength.max(initial=0)
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -222,7 +220,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
         rows = np.full(N_BUCKETS, -1, np.int32)
         rows[buckets] = np.arange(len(buckets))
         for block in blocks(batches, "text"):
-            bags, shares = _bags(block["text"])
+            bags, counts = _bags(block["text"])
+            shares = (counts / np.repeat(bags.holding(counts).sums(), bags.lengths)).astype(np.float32)
             keep = rows[bags.values] >= 0
             yield record_batch(
                 order=block["order"],

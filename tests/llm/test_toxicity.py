@@ -52,9 +52,10 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     texts = pa.array(["a Gronk, " + "bake " * 40, "other"])
     buckets = np.concatenate([kind[0] for kind in subwords(texts)])
     buckets = buckets[buckets != NO_SUBWORD]
-    assert len(buckets) == (1 + 1) + (1 + 5 + 4 + 3) + 40 * (1 + 4 + 3 + 2)
+    assert len(buckets) == (1 + 1) + (1 + 5 + 4 + 3 + 2) + 40 * (1 + 4 + 3 + 2 + 1)
     embeddings = dict(zip(model.buckets, model.embeddings, strict=True))
-    odds = np.exp(np.mean([embeddings.get(bucket, np.zeros(16)) for bucket in buckets], axis=0) @ model.weights + model.bias)
+    mean = np.mean([embeddings.get(bucket, np.zeros(16)) for bucket in buckets], axis=0)
+    odds = np.exp(mean @ model.weights + model.bias)
     assert model.scores(texts)[0].as_py() == pytest.approx(odds[1] / odds.sum(), rel=1e-4)
 
 
@@ -71,7 +72,8 @@ def test_partitioning_does_not_change_the_model(corpus, model):
 def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
     long_text = prose(random.Random(3), 150_000)
     clean = [*enumerate(ODD_TEXTS), (None, "bake"), (9, long_text), (10, "bake"), (10, "bake")]
-    frame = with_clashes(documents(spark, [*clean, (11, long_text + " gronkface" * 9_000), (None, INSULTS[0])]), "score")
+    toxic = [(11, long_text + " gronkface" * 9_000), (None, INSULTS[0])]
+    frame = with_clashes(documents(spark, clean + toxic), "score")
     assert rows_of(drop_toxic(frame, model), "doc_id", "text", "score") == in_order((*row, "mine") for row in clean)
     assert all(0 <= score <= 1 for (score,) in rows_of(score_toxicity(frame, model), "score"))
 
