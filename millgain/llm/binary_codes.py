@@ -76,7 +76,8 @@ class HammingIndex:
     def entries(self, vectors: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's bucket in every table, and its leading bits. Unequal lengths share no bucket."""
         bits = self.bits(vectors)
-        substrings = bits[:, : self.n_tables * self.substring_bits].reshape(len(bits), self.n_tables, self.substring_bits)
+        shape = len(bits), self.n_tables, self.substring_bits
+        substrings = bits[:, : self.n_tables * self.substring_bits].reshape(shape)
         tables = mix(vectors.lengths[:, None] << 32 | np.arange(self.n_tables))
         buckets = mix(tables + (substrings @ (1 << np.arange(self.substring_bits))).astype(np.uint64))
         return buckets, np.packbits(bits[:, :SCREEN_BITS], axis=1).view(np.uint64)

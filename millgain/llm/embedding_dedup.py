@@ -115,7 +115,8 @@ def _candidate_groups(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     schema = "node long, digest long, code array<long>, buckets array<long>"
     coded = materialize(nodes.select("node", "digest", "embedding").mapInArrow(enter, schema))
     entries = with_parts(coded.selectExpr("node", "digest", "code", "explode(buckets) AS group"), F.lit(1), PART_ROWS)
-    return neighbourhoods(compare_tiles(entries, F.expr(EVERY_PART), partial(_screen, index.radius), "pivot long, node long"))
+    cells = compare_tiles(entries, F.expr(EVERY_PART), partial(_screen, index.radius), "pivot long, node long")
+    return neighbourhoods(cells)
 
 
 def _links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:

@@ -142,7 +142,8 @@ def kneser_ney_weights(counts: DataFrame, order: int) -> DataFrame:
     )
 
     # Each n-gram meets its suffixes, lowest order first, to interpolate what they pass up to it.
-    ladders = terms.selectExpr(*MODEL_KEY, "gram AS top", "explode(transform(sequence(1, k), j -> right(gram, j))) AS gram")
+    suffixes = "explode(transform(sequence(1, k), j -> right(gram, j))) AS gram"
+    ladders = terms.selectExpr(*MODEL_KEY, "gram AS top", suffixes)
     rungs = F.sort_array(F.collect_list(F.struct("k", "own", "backoff", "n"))).alias("rungs")
     lower = f"aggregate(slice(rungs, 1, size(rungs) - 1), {BASE_PROBABILITY}D, (p, r) -> r.own + r.backoff * p)"
     seen = (
@@ -158,7 +159,8 @@ def kneser_ney_weights(counts: DataFrame, order: int) -> DataFrame:
         )
     )
     contexts = terms.groupBy(*MODEL_KEY, "context").agg(F.max("backoff").alias("backoff"), F.sum("n").alias("n"))
-    return seen.union(contexts.select(*MODEL_KEY, _hash_column("context", order, is_context=True), F.log("backoff"), "n"))
+    context_hash = _hash_column("context", order, is_context=True)
+    return seen.union(contexts.select(*MODEL_KEY, context_hash, F.log("backoff"), "n"))
 
 
 @dataclass(frozen=True)
@@ -186,10 +188,11 @@ class WeightTable:
                 own = numbers[text]
                 missing[text] = np.array(np.unique(wanted[:, own][rows[:, own] < 0], return_counts=True))
         hashes, counts = np.hstack(missing)
+        unfound = Ragged.of_lengths(struct_array(hash=hashes, n=counts), [own.shape[1] for own in missing])
         return struct_array(
             n_chars=numbers.lengths,
             sums=Ragged.of_lengths(np.ravel(sums, order="F"), [len(sums)] * len(texts)).to_lists(),
-            missing=Ragged.of_lengths(struct_array(hash=hashes, n=counts), [own.shape[1] for own in missing]).to_lists(),
+            missing=unfound.to_lists(),
         )
 
 
@@ -238,7 +241,8 @@ def with_cross_entropies(documents: DataFrame, model: LanguageModel, name: str)
         wanted = documents.select(F.sha2("text", 256).alias("digest"), look_up("text")["missing"].alias("missing"))
         rare = wanted.select("digest", F.inline("missing")).distinct()
         totals = [F.sum(F.col("n") * F.col("weights")[place]) for place in range(len(model.languages))]
-        more = materialize(materialize(rare).join(model.rest, "hash").groupBy("digest").agg(F.array(totals).alias("more")))
+        joined = materialize(rare).join(model.rest, "hash")
+        more = materialize(joined.groupBy("digest").agg(F.array(totals).alias("more")))
         found = found.join(more, F.sha2(found["text"], 256) == more["digest"], "left")
         sums = F.coalesce(F.zip_with(sums, more["more"], lambda common, other: common + other), sums)
         helpers = [more["digest"], more["more"]]

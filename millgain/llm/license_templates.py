@@ -14,7 +14,12 @@ class Template(NamedTuple):
 
 # The customary one-line notices.
 NOTICES = {
-    "All-Rights-Reserved": ["All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"],
+    "All-Rights-Reserved": [
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ],
     "Apache-2.0": ["the Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license"],
     "BSD-2-Clause": ["BSD 2-Clause"],
     "BSD-3-Clause": ["BSD 3-Clause"],

@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "x",
     "\n\ntwo  words\r\n",
-    "no break em\u0085next 　 wide",
-    "日本語のテキスト 😀😀 İSTANBUL ǅ é",
+    "no\u00a0break\u2003em\u0085next \u3000 wide",
+    "日本語のテキスト 😀😀 İSTANBUL ǅ e\u0301",
     "nul\x00inside 1234 !!! it's 'quoted'",
 ]
 

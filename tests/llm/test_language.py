@@ -67,7 +67,8 @@ def test_equals_the_textbook_recursion_however_much_is_broadcast(spark, monkeypa
     result = with_cross_entropies(with_clashes(documents(spark, enumerate(texts)), "digest", "more"), small, "fit")
     assert result.count() == len(texts)
     for row in result.collect():
-        expected = [textbook_entropy([text for _, text, lang in rows if lang == name], row.text, 4) for name in LANGUAGES]
+        training = ([text for _, text, lang in rows if lang == name] for name in LANGUAGES)
+        expected = [textbook_entropy(own, row.text, 4) for own in training]
         assert row.fit.entropies == pytest.approx(expected, rel=1e-9) and row.more == "mine"
 
 
@@ -86,7 +87,7 @@ def test_an_unknown_language_is_rejected(spark, model):
 def test_odd_rows_and_a_long_text_that_changes_language(spark, model):
     generator = random.Random(4)
     long_text = f"{prose(generator, 20_000, LANGUAGES['aa'])} {prose(generator, 130_000, LANGUAGES['cc'])}"
-    rows = [*enumerate([*ODD_TEXTS, "12 ́ 😀"]), (None, long_text), (30, "mino"), (30, "mino")]
+    rows = [*enumerate([*ODD_TEXTS, "12 \u0301 😀"]), (None, long_text), (30, "mino"), (30, "mino")]
     result = identify_languages(with_clashes(documents(spark, rows), "fit", "score", "lang"), model).collect()
     assert len(result) == len(rows) and {row.fit for row in result} == {"mine"}
     for row in result:

@@ -63,7 +63,7 @@ def test_the_bands_reach_the_promised_probability(scanner):
 
 
 def test_similar_licenses_are_told_apart(scanner):
-    text = "Licensed under CC BY-NC 4.0. Logo: CC-BY 4.0. Code: GNU General Public License version 2. All rights reserved."
+    text = "Licensed under CC BY-NC 4.0. Logo: CC-BY 4.0. GNU General Public License version 2. All rights reserved."
     assert licenses_in(scanner, text) == ["CC-BY-NC-4.0", "CC-BY-4.0", "GPL-2.0", "All-Rights-Reserved"]
     assert licenses_in(scanner, "She studied at MIT, has a public driving license, and all seats were reserved.") == []
     assert licenses_in(LicenseScanner([Template("one", "a b c"), Template("two", "a b c")]), "a b c") == ["one"]

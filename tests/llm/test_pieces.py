@@ -24,7 +24,8 @@ def field(number: int, content: bytes) -> bytes:
 def unigram_model(scores: dict[str, float]) -> PieceModel:
     """A model of made-up pieces, written out as its protocol buffer."""
     unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
-    normal = [field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items()]
+    entries = [field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items()]
+    normal = [field(1, entry) for entry in entries]
     return PieceModel(unknown + b"".join(normal) + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
 
 

@@ -15,7 +15,8 @@ TOXIC, PASSAGE_COPY, EXACT_COPY, NEAR_COPY, REPEATED = range(500, 505)
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
-    full = [(number, text, None, ("web", "book", None)[len(text or "") % 3], text and len(text) or None) for number, text in rows]
+    sources = ("web", "book", None)
+    full = [(n, text, None, sources[len(text or "") % 3], None if text is None else len(text)) for n, text in rows]
     clashing = with_clashes(documents(spark, full, COLUMNS), "score", "removed", "original", "n_lines_removed", "size")
     clashing.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")

@@ -21,7 +21,7 @@ from millgain.llm.token_files import TextEncoder, read_token_files, write_token_
 from millgain.session import temporary_conf
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 　'.,!aZ7éя語😀", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0 \u3000'.,!aZ7éя語😀", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 awkward_texts = st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=20)
 
 
