@@ -40,8 +40,9 @@ def _with_idle_mills(plant: Plant, actions: DataFrame) -> DataFrame:
     everyone = plant.mills.for_each_mill(acted.select("run_at").distinct())
     candidates = acted.withColumnRenamed("action_at", "updated_at").unionByName(everyone, allowMissingColumns=True)
     delay = F.median(seconds_between("run_at", "action_at")).over(Window.partitionBy("run_at"))
+    typical = F.col("run_at") + tick() * (delay * 1e6)
     return first_action(candidates.repartition("run_at"), *RUN_KEY).withColumns(
-        {"acted": F.isnotnull("action_at"), "action_at": F.coalesce("action_at", F.col("run_at") + tick() * (delay * 1e6))}
+        {"acted": F.isnotnull("action_at"), "action_at": F.coalesce("action_at", typical)}
     )
 
 

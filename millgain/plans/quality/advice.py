@@ -20,7 +20,7 @@ from millgain.sources.workspace import materialize
 
 # Such as "subir alimentación: de 180 a 192.5 t/h". The accent may be a character of its own.
 NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
-SET_POINT = rf"^[^:]*(alimentaci(?:ó|o[́́])n|agua|potencia): de {NUMBER} a {NUMBER} "
+SET_POINT = rf"^[^:]*(alimentaci(?:ó|o[\u0301\u0341])n|agua|potencia): de {NUMBER} a {NUMBER} "
 
 ADVICE_KEY = ["n_molino", "action_at", "tag", "from_value", "target_value"]
 FINDINGS = "n_instants long, total double, reached_at timestamp_ntz"

@@ -155,7 +155,8 @@ def test_a_planted_effect_is_told_from_those_of_overlapping_runs(spark, folder_o
 
 
 def test_each_of_1500_traits_gets_its_own_estimate(spark, tmp_path):
-    examples = spark.range(1_500).select(F.array(trait("advice", "id")).alias("traits"), (F.col("id") / 1_500).alias("label"))
+    traits = F.array(trait("advice", "id"))
+    examples = spark.range(1_500).withColumns({"traits": traits, "label": F.col("id") / 1_500})
     model = Regression(str(tmp_path / "model"), [])
     model.fit(examples)
     scored = model.predict(examples).toArrow()

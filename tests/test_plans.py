@@ -123,7 +123,8 @@ def test_limits_outside_the_windows_are_reduced_to_one_an_hour_before_any_shuffl
     stages = [stage for plan in plans_run for stage in plan.split("Exchange hashpartitioning")]
     scanning = [stage[: stage.index("input_tags")] for stage in stages if scans_of_readings(stage)]
     assert len(scanning) == 3 == len(scans_of_readings("\n".join(plans_run)))
-    assert all("LeftSemi" in stage or re.search(r"key=\[n_molino#\w+, _groupingexpression#\d+\].*partial_max", stage) for stage in scanning)
+    last_per_hour = r"key=\[n_molino#\w+, _groupingexpression#\d+\].*partial_max"
+    assert all("LeftSemi" in stage or re.search(last_per_hour, stage) for stage in scanning)
 
 
 def test_nothing_is_marked_for_broadcast_beyond_the_limits(example, as_if_huge):

@@ -107,7 +107,8 @@ def test_columns_that_come_and_go_are_null_where_they_were_not_written(spark, ta
     if not manifest_has_columns:
         del table.store._manifest["schemas"]
     changed = declare(ts=TIME, unit=TEXT, tag=TEXT)
-    upsert(table.store.table("readings", changed, by_day("ts")), frame(spark, [(at("02:00"), "kW", "d")], changed), ["ts"])
+    rows = frame(spark, [(at("02:00"), "kW", "d")], changed)
+    upsert(table.store.table("readings", changed, by_day("ts")), rows, ["ts"])
     expected = [(ts, None, tag, value) for ts, tag, value in ROWS] + [(at("02:00"), "kW", "d", None)]
     assert bag(reopened(table).read()) == bag(expected)
     with pytest.raises(SchemaError, match="stored as double"):

@@ -110,7 +110,9 @@ def test_restating_adds_new_slots_and_removes_superseded_gains(spark, store, exa
 def test_archiving_keeps_the_report_and_every_row_even_when_interrupted(spark, store, plant_of, monkeypatch):
     tables = worked_example()
     borderline = [(at("07:00", day=3) - TICK, "other", 1.0), (at("07:00", day=3), "other", 1.0), (None, "other", 1.0)]
-    plant = plant_of(**tables | {"runs": [*tables["runs"], (at("09:00", day=5),)], "readings": tables["readings"] + borderline})
+    tables["runs"] += [(at("09:00", day=5),)]
+    tables["readings"] += borderline
+    plant = plant_of(**tables)
     tiers = ReadingTiers(store)
     tiers.live.append(plant.readings)
     with monkeypatch.context() as interrupted, pytest.raises(TypeError):
@@ -119,7 +121,8 @@ def test_archiving_keeps_the_report_and_every_row_even_when_interrupted(spark, s
 
     tiers = ReadingTiers(Store(spark, store.path))
     assert tiers.archive_old(plant) == ["2024-01-02", "2024-01-05"] and tiers.archive_old(plant) == []
-    assert {row.ts for row in tiers.archive.read().collect()} == {at("00:59"), at("02:15"), at("03:31"), borderline[0][0]}
+    archived = {row.ts for row in tiers.archive.read().collect()}
+    assert archived == {at("00:59"), at("02:15"), at("03:31"), borderline[0][0]}
     assert_same_rows(tiers.live.read().union(tiers.archive.read()), plant.readings)
     assert_same_rows(build_report(plant.using(readings=tiers.live)), build_report(plant))
 

@@ -106,13 +106,17 @@ SIGNAL_CASES = {
     ),
     "carried_limits": Case(
         {"readings": signal("T1.FEED", {0: 1, 5: 2, 9_000: 3}) + signal("T1.HI", {5: 250, 6: NAN, 9_001: 9})},
-        [(1, minute(0), 1.0, None, None), (1, minute(5), 2.0, minute(5), 250.0), (1, minute(9_000), 3.0, minute(5), 250.0)],
+        [
+            (1, minute(0), 1.0, None, None),
+            (1, minute(5), 2.0, minute(5), 250.0),
+            (1, minute(9_000), 3.0, minute(5), 250.0),
+        ],
     ),
     # A hole of four quarter-hours is bridged, and one of five is not.
     "throughput_grid": Case(
         {"readings": signal("T1.FEED", {14: 100, 20: -1, 75: 150, 165: 0})},
         [(1, minute(start), tph, "measured") for start, tph in ((0, 100.0), (75, 150.0), (165, 0.0))]
-        + [(1, minute(start), tph, "interpolated") for start, tph in ((15, 110.0), (30, 120.0), (45, 130.0), (60, 140.0))]
+        + [(1, minute(15 * n), tph, "interpolated") for n, tph in enumerate((110.0, 120.0, 130.0, 140.0), 1)]
         + [(1, minute(start), None, "missing") for start in (90, 105, 120, 135, 150)],
     ),
     # The first value holds for 30 minutes, 10 of them before the slot's border; the last for no time.
@@ -177,7 +181,7 @@ AUDIT_CASES = {
     ),
     "unscored_reasons": Case(
         worked_example(),
-        [(slot(0), mill, status) for mill, status in enumerate(("scored", "no_baseline", "no_response", "no_action"), 1)]
+        [(slot(0), *status) for status in enumerate(("scored", "no_baseline", "no_response", "no_action"), 1)]
         + [(slot(1), 1, "no_run"), (slot(2), 1, "not_implemented"), (slot(3), 1, "within_limits")],
         where="n_molino = 1 OR n_molino <= 4 AND hour(slot) = 0",
     ),
@@ -263,7 +267,10 @@ SUMMARY_CASES = {
         "side, place, slot",
     ),
     "gain_by_advice": Case(
-        gaining({0: 9}, [action(ONE, minute(t), 1, advice=a) for t, a in ((70, " AÑADIR : x"), (70, "añadir"), (71, "b"))]),
+        gaining(
+            {0: 9},
+            [action(ONE, minute(n), 1, advice=text) for n, text in ((70, " AÑADIR : x"), (70, "añadir"), (71, "b"))],
+        ),
         [("añadir", 2, 1, 1, 4.5), ("unknown", 2, 1, 1, 4.5)],
     ),
     "adoption_by_shift": Case(
@@ -275,7 +282,7 @@ SUMMARY_CASES = {
         [(MONTH, 0, 1, 3, 2, 1, 1 / 3), (MONTH, 4, 1, 1, 0, 0, 0.0)],
     ),
     "action_delays": Case(
-        {"actions": [action(minute(run), minute(run + delay), 1) for run, delay in ((0, -10), (0, 5), (1, 60), (2, 70))]},
+        {"actions": [action(minute(n), minute(n + delay), 1) for n, delay in ((0, -10), (0, 5), (1, 60), (2, 70))]},
         [(1, MONTH, 3, 1, 40.0, 60.0, 68.0)],
     ),
     "stream_slot_runs": Case(
@@ -304,7 +311,7 @@ EFFECT_CASES = {
         gaining({0: 10}, more_readings=signal("T1.FEED", {5: 180}) + signal("T1.HI", {-4_300: 999, -4_299: 150})),
         [(slot(0), 1, 2, 10.0, 1, 20.0)],
     ),
-    # The second run is in the open slot's place as the newest, and its baseline holds the first's response.
+    # Both runs lie in the open slot, and the second one's baseline holds the first one's response.
     "every_run_gain": Case(
         {
             "runs": [(ONE,), (minute(80),)],
@@ -357,10 +364,14 @@ STAGE_CASES = {
         [(slot(0), slot(1), TWO), (slot(1), slot(2), None), (slot(2), slot(3), None), (slot(3), slot(4), at("12:10"))],
     ),
     "slot_actions": Case(worked_example(), [(mill,) for mill in (1, 1, 2, 3, 9, 13, 14)], "n_molino"),
-    "first_actions": Case(worked_example(), [(slot(0), 1, "M1", "T1.FEED", TWO, at("02:30"))], where="n_molino IN (1, 14)"),
+    "first_actions": Case(
+        worked_example(), [(slot(0), 1, "M1", "T1.FEED", TWO, at("02:30"))], where="n_molino IN (1, 14)"
+    ),
     "lookback_join": Case(worked_example(), [(160.0,), (170.0,), (180.0,), (190.0,)], "value", "n_molino = 1"),
     "lookahead_join": Case(worked_example(), [(190.0,), (200.0,), (185.0,)], "value", "n_molino = 1"),
-    "runs_since": Case({"runs": [(slot(0) - TICK,), (slot(0),), (at("03:59", day=2),)]}, [(slot(0),), (at("03:59", day=2),)]),
+    "runs_since": Case(
+        {"runs": [(slot(0) - TICK,), (slot(0),), (at("03:59", day=2),)]}, [(slot(0),), (at("03:59", day=2),)]
+    ),
 }
 
 CASES = SIGNAL_CASES | AUDIT_CASES | SUMMARY_CASES | EFFECT_CASES | STAGE_CASES
