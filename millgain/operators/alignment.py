@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millgain.functions.sql import named
 from millgain.operators.catalog import HIGH_LIMIT, LOW_LIMIT, ROLE_COLUMNS, SIGNAL, plays, route
-from millgain.operators.joins import measure
+from millgain.operators.joins import Measured, measure
 from millgain.operators.windows import Windows
 from millgain.sources.workspace import materialize
 
@@ -43,13 +43,13 @@ def _from_summaries(instants: DataFrame) -> DataFrame:
     return instants.select(*INSTANT, *VALUES.values())
 
 
-def _on_a_grid(routed: DataFrame, crowded: DataFrame) -> DataFrame:
+def _on_a_grid(routed: DataFrame, crowded: Measured) -> DataFrame:
     """The combinations of the crowded instants.
 
     Each role's rows are cut into parts. A cell of the grid is one part of each role, so a row goes to
     its own part along its role's axis and to every part along the other two.
     """
-    fetched = routed.join(measure(crowded.select(*INSTANT, *COUNTS)).for_join, INSTANT)
+    fetched = routed.join(crowded.for_join.select(*INSTANT, *COUNTS), INSTANT)
     rows = materialize(fetched.withColumn("serial", F.monotonically_increasing_id()))
     axes = {role: f"part_{name}" for role, name in VALUES.items()}
     cell = [*INSTANT, *axes.values()]
@@ -81,6 +81,6 @@ def align_limits(readings: DataFrame, catalog: DataFrame, within: Windows | None
     routed = (within.restrict(routed) if within else routed).select(*INSTANT, "role", "value")
     instants = measure(instant_summaries(routed), n_crowded=f"count_if({IS_CROWDED})")
     aligned = _from_summaries(instants.frame.where(f"NOT {IS_CROWDED}"))
-    if instants.figures["n_crowded"]:
-        aligned = aligned.union(_on_a_grid(routed, instants.frame.where(IS_CROWDED)))
+    if n_crowded := instants.figures["n_crowded"]:
+        aligned = aligned.union(_on_a_grid(routed, instants.where(IS_CROWDED, n_crowded)))
     return aligned.join(entries.for_join, "entry").drop("entry")

@@ -39,10 +39,19 @@ class Measured:
     n_bytes: int
     figures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the frame may be broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     @property
     def for_join(self) -> DataFrame:
         """The frame, marked for broadcast if it is small enough."""
-        return F.broadcast(self.frame) if self.n_bytes <= MAX_BROADCAST_BYTES else self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame
+
+    def where(self, condition: str, n_rows: int) -> Measured:
+        """The ``n_rows`` rows that meet a condition, sized without another pass. The frame has no texts."""
+        return Measured(self.frame.where(condition), n_rows, self.n_bytes * n_rows // max(self.n_rows, 1), {})
 
 
 def measure(frame: DataFrame, **figures: str) -> Measured:
