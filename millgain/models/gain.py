@@ -50,15 +50,16 @@ def situations(cells: DataFrame, keys: Sequence[str], settings: Settings) -> Dat
 
 
 def predict_gains(plant: Plant, model_path: str) -> DataFrame:
-    """Each gain beside the one predicted from the mill, its situation and every kind of advice it took.
+    """Each gain beside the one predicted from the mill's situation and every kind of advice it took.
 
-    Gains are learned relative to the baseline, so that large and small mills teach each other.
+    Gains are learned relative to the baseline, so that large and small mills teach each other. Which mill
+    it is does not enter: on the last quarter of the training slots, that only added error.
     """
     settings = plant.settings
     windows = Windows(slot_anchors(plant), **gain_spans(settings), recent=lookback("run_at", RECENT_MINUTES))
     cells = cell_totals(instant_totals(plant, windows), windows, gain_cell_minutes(settings))
     gains = measure(situations(cells, ANCHOR_COLUMNS, settings))
-    traits = F.array_prepend(F.sort_array(F.collect_set(trait("advice", "advice"))), trait("mill", "n_molino"))
+    traits = F.sort_array(F.collect_set(trait("advice", "advice")))
     examples = (
         first_advice(gains, plant.actions)
         .groupBy(*GAIN_KEY, "baseline", "gain", *SITUATION)
