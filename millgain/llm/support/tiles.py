@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgain.operators.joins import join_summary, measure
+from millgain.operators.joins import join_summary, measure, salted_join
 from millgain.sources.workspace import materialize
 
 
@@ -36,10 +36,19 @@ def part_of(n_parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_parts)
 
 
+def join_groups(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join members to a row per ``group`` that counts them in ``n_rows``: broadcast if small, else salted."""
+    measured = measure(groups)
+    if measured.is_small:
+        return members.join(measured.for_join.drop("n_rows"), "group", how)
+    return salted_join(members, measured.frame.drop("n_rows"), ["group"], measured.frame, how)
+
+
 def with_parts(members: DataFrame, weight: Column, part_weight: int) -> DataFrame:
     """Add ``n_parts`` and ``part``, which cut each ``group`` into parts of about ``part_weight``."""
-    sizes = members.groupBy("group").agg(F.ceil(F.sum(weight) / part_weight).alias("n_parts"))
-    sized = members.join(measure(sizes.where("n_parts > 1")).for_join, "group", "left")
+    n_parts = F.ceil(F.sum(weight) / part_weight).alias("n_parts")
+    sizes = members.groupBy("group").agg(n_parts, F.count("*").alias("n_rows"))
+    sized = join_groups(members, sizes.where("n_parts > 1"), "left")
     return sized.fillna({"n_parts": 1}).withColumn("part", part_of(F.col("n_parts")))
 
 
