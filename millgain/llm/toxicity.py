@@ -37,6 +37,9 @@ REPEATS_AS_EVIDENCE = 8
 # Bucket 0 stands for "no subword at this position", and never has an embedding.
 NO_SUBWORD = 0
 
+# The sample is bounded, so its tasks are counted from its size and not from the corpus's partitions.
+SAMPLE_BYTES_PER_TASK = 3 * 2**20
+
 # The usual decay rates of Adam's two moments.
 MOMENTUM, SCALE_MOMENTUM = 0.9, 0.999
 
@@ -159,7 +162,8 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) ->
 
     drawn = labelled.frame.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
     chosen = F.broadcast(materialize(leading(drawn, 0).union(leading(drawn, 1)).drop("draw")))
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").distinct()
+    n_tasks = 1 + training.max_bytes // SAMPLE_BYTES_PER_TASK
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id").distinct().coalesce(n_tasks)
     candidates = materialize(texts.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id", "text")))
 
     sizes, affordable = candidates.selectExpr("toxic", "draw", "zeroifnull(octet_length(text)) AS size"), []
