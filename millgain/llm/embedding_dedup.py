@@ -22,14 +22,13 @@ from millgain.llm.binary_codes import HammingIndex, fit_index
 from millgain.llm.support.arrays import Ragged, record_batch
 from millgain.llm.support.components import connected_components, least_in_component, local_roots
 from millgain.llm.support.texts import blocks
-from millgain.llm.support.tiles import compare_tiles, neighbourhoods, with_parts
+from millgain.llm.support.tiles import EVERY_PART, compare_tiles, neighbourhoods, with_parts
 from millgain.operators.joins import Measured, join_summary, measure
 from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import materialize
 
 VECTOR_KEY = ["digest", "check"]
 PART_ROWS = 512
-EVERY_PART = "sequence(0, n_parts - 1)"
 
 
 @dataclass(frozen=True)

@@ -1,205 +1,54 @@
-"""An exact Jaccard join of documents' word shingles, through parity sketches.
-
-A parity sketch XORs each shingle into one of its cells. Shingles that two sets share cancel out, so
-the Hamming distance of their sketches never exceeds the size of their symmetric difference. Two sets
-that are similar enough differ in at most ``d`` shingles, and therefore in at most ``d`` cells. By the
-pigeonhole principle they agree on one of their first ``d + 1`` cells, in any order that both use.
+"""An exact Jaccard join of documents' word shingles, through the sketches of ``parity_sketches``.
 
 1. Sets are put in bands of like size, which share a sketch width. Cells hold 64 bits, so that they
    agree only where their shingles do.
-2. Every set offers its ``d + 1`` fullest cells. One that shares none, as most do, is finished.
+2. A set whose partners can differ from it in ``d`` shingles offers its ``d + 1`` fullest cells. One that
+   shares none of them, as most do, is finished.
 3. The others are joined on their ``d + 1`` rarest cells, which keeps common passages out of the join.
 4. Sets that meet are screened by the Hamming distance of finer sketches, with one bit to a cell, and
    then verified on their shingles, which are 64-bit hashes.
 
-Pairs are never listed. Equal sets count as one, and sets that are already connected are not compared.
+Equal sets count as one. Finding groups lists no pairs, and does not compare sets that are connected already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgain.llm.support.arrays import (
-    Ragged,
-    mix,
-    offsets_of,
-    ranges,
-    record_batch,
-    struct_array,
-    window_hashes,
-)
+from millgain.llm.parity_sketches import CELL_SCHEMA, PAIR_SCHEMA, PROFILE_TYPE, Similarity
 from millgain.llm.support.components import LINK_SCHEMA, connected_components, least_in_component
 from millgain.llm.support.frames import ROW_KEY, join_by_row_key, row_key, scratch_tables
-from millgain.llm.support.texts import block_udf, blocks, words_of
-from millgain.llm.support.tiles import compare_tiles, join_groups, neighbourhoods, part_of, with_parts
-from millgain.operators.joins import join_summary, measure
+from millgain.llm.support.texts import block_udf
+from millgain.llm.support.tiles import EVERY_PART, compare_tiles, join_groups, neighbourhoods, part_of, with_parts
+from millgain.operators.joins import join_summary, measure, salted_join
 from millgain.sources.workspace import materialize
 
-PROFILE_TYPE = "struct<n_shingles: long, digest: long, check: long, n_cells: long, cells: array<long>>"
-CELL_SCHEMA = "node long, band long, n_spare long, cells array<long>"
 SET_KEY = ["digest", "check"]
 
-# Cells beyond the d + 1 that are needed let a set pass over its empty and its common ones.
-SPARE_SHARE = 0.5
-SPARE_CELLS = 32
-SCREEN_BITS_PER_DIFFERENCE = 16
-
 # A part of a tile holds about so many shingles, with every set counted as SMALLEST_WEIGHT at least.
 PART_SHINGLES = 2**18
 SMALLEST_WEIGHT = 2**9
-BLOCK_SHINGLES = 2**17
-
-
-def _band(size: np.ndarray) -> np.ndarray:
-    """Band ``k`` has the sizes of ``k`` binary digits."""
-    return np.frexp(size)[1].astype(np.int64)
-
-
-def bit_sketches(sets: Ragged, n_words: int) -> np.ndarray:
-    """Each set's parity sketch with one bit to a cell, in ``n_words`` words of 64 bits."""
-    bits = sets.values % (64 * n_words)
-    sketches = np.zeros((len(sets), n_words), np.uint64)
-    np.bitwise_xor.at(sketches.ravel(), sets.owners * n_words + (bits >> 6).astype(np.int64), 1 << (bits & 63))
-    return sketches
-
-
-@dataclass(frozen=True)
-class Sketches:
-    """A row of cells for each set and each band in which it may find a partner."""
-
-    sets: np.ndarray
-    bands: np.ndarray
-    n_needed: np.ndarray
-    cells: Ragged
-    loads: np.ndarray
 
-    def fullest(self) -> Ragged:
-        """The needed number of cells from each row: those with the most shingles, then the first."""
-        rank = (self.cells.owners << 8) - np.minimum(self.loads, 255)
-        chosen = np.argsort(rank, kind="stable")[ranges(self.cells.starts, self.n_needed)]
-        return Ragged.of_lengths(self.cells.values[chosen], self.n_needed)
 
+class Candidates(NamedTuple):
+    """What is known before any two sets are compared.
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link if the Jaccard similarity of their sets of shingles is ``threshold`` or more.
-
-    Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
-    shingle has them all as its one shingle.
+    Attributes:
+        profiles: A row for each document, with its set's digest.
+        classes: A ``node`` for each distinct set, with its ``first`` document.
+        sets: The ``shingles`` of the nodes that may have a partner.
+        members: Those nodes in each ``group`` and ``part``. Any two that link share a group.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
-
-    @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def max_difference(self, size: np.ndarray) -> np.ndarray:
-        """The largest symmetric difference between a set of this size and one that it links with."""
-        shared, total = self._ratio
-        return size * (total - shared) // shared
-
-    def sets(self, texts: pa.Array) -> Ragged:
-        """The distinct shingle hashes of each text, in ascending order."""
-        words = words_of(Ragged.of_bytes(pc.ascii_lower(texts))).hashes()
-        starts = offsets_of(words.lengths + self.shingle_words)
-        padded = np.zeros(starts[-1], np.uint64)
-        padded[ranges(starts[:-1], words.lengths)] = words.values
-        counts = np.maximum(words.lengths - self.shingle_words + 1, words.lengths > 0)
-        hashes = window_hashes(padded, self.shingle_words)[ranges(starts[:-1], counts)]
-        shingles = Ragged.of_lengths(hashes, counts)
-        for row in range(len(shingles)):
-            shingles[row].sort()
-        is_new = hashes != np.roll(hashes, 1)
-        is_new[shingles.starts[counts > 0]] = True
-        return shingles.where(is_new)
-
-    def sketch(self, sets: Ragged) -> Sketches:
-        """Sketch each set for its own band and for the lower ones that could hold a partner."""
-        shared, total = self._ratio
-        lowest = _band(-(-sets.lengths * shared // total))
-        n_bands = np.where(sets.lengths > 0, _band(sets.lengths) - lowest + 1, 0)
-        rows, bands = np.repeat(np.arange(len(sets)), n_bands), ranges(lowest, n_bands)
-        largest = (1 << bands) - 1
-        widths = ((self.max_difference(largest) + 1) * (1 + SPARE_SHARE)).astype(np.int64) + SPARE_CELLS
-
-        # A hash's leading bits choose its cell, so each cell's shingles lie side by side.
-        shingles, first_cells = sets.take(rows), offsets_of(widths)
-        leading = (shingles.values >> 33).astype(np.int64)
-        owners = shingles.owners
-        loads = np.bincount(first_cells[owners] + (leading * widths[owners] >> 31), minlength=first_cells[-1])
-        running = np.bitwise_xor.accumulate(np.insert(shingles.values, 0, 0))[offsets_of(loads)]
-        cells = running[1:] ^ running[:-1] ^ mix(ranges(bands << 40, widths))
-        n_needed = self.max_difference(np.minimum(shingles.lengths, largest)) + 1
-        return Sketches(rows, bands, n_needed, Ragged(cells, first_cells), loads)
-
-    def profile(self, texts: pa.Array) -> pa.Array:
-        """Each text's set, as its size, a 128-bit digest and its fullest cells."""
-        sets = self.sets(texts)
-        sketches = self.sketch(sets)
-        offered = sketches.fullest().joined(np.searchsorted(sketches.sets, np.arange(len(sets) + 1)))
-        return struct_array(
-            n_shingles=sets.lengths,
-            digest=sets.sums(),
-            check=sets.holding(mix(sets.values)).sums(),
-            n_cells=offered.lengths,
-            cells=offered.to_lists(),
-        )
-
-    def all_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The whole sketches of stored sets, with how many cells each can do without."""
-        for block in blocks(batches, "shingles", 8 * BLOCK_SHINGLES):
-            sketches = self.sketch(Ragged.of_bytes(block["shingles"], np.uint64))
-            yield record_batch(
-                node=block["node"].take(sketches.sets),
-                band=sketches.bands,
-                n_spare=sketches.cells.lengths - sketches.n_needed,
-                cells=sketches.cells.to_lists(),
-            )
-
-    def connect(self, tile: pa.RecordBatch) -> pa.RecordBatch:
-        """Enough links to connect whatever a tile's similar sets connect. A ``root`` is known already."""
-        shared, total = self._ratio
-        tile = tile.take(pc.sort_indices(pc.binary_length(tile["shingles"])))
-        sets, known = Ragged.of_bytes(tile["shingles"], np.uint64), tile["root"].to_numpy()
-        sizes, roots = sets.lengths, known.copy()
-        numbers, distinct = pd.factorize(sets.values)
-        numbered, in_own = sets.holding(numbers), np.zeros(len(distinct), bool)
-        bands, reach = _band(sizes), np.searchsorted(sizes, sizes * total // shared, side="right")
-
-        for band in np.unique(bands):
-            first, end = np.searchsorted(bands, [band, band + 1])
-            n_words = int(self.max_difference(sizes[end - 1])) * SCREEN_BITS_PER_DIFFERENCE // 64 + 1
-            sketches = bit_sketches(sets.take(np.arange(first, reach[end - 1])), n_words)
-            for own in range(first, end):
-                others = own + 1 + np.flatnonzero(roots[own + 1 : reach[own]] != roots[own])
-                distances = np.bitwise_count(sketches[others - first] ^ sketches[own - first]).sum(1, np.int64)
-                others = others[distances * (total + shared) <= (sizes[own] + sizes[others]) * (total - shared)]
-                if len(others):
-                    in_own[numbered[own]] = True
-                    theirs = numbered.take(others)
-                    common = theirs.holding(in_own[theirs.values]).sums(np.int64)
-                    in_own[numbered[own]] = False
-                    linked = others[common * total >= (sizes[own] + sizes[others] - common) * shared]
-                    joined = roots[np.append(linked, own)]
-                    roots[np.isin(roots, joined)] = joined.min()
-        node, root = np.unique([known[roots != known], roots[roots != known]], axis=1)
-        return record_batch(node=node, root=root)
+    profiles: DataFrame
+    classes: DataFrame
+    sets: DataFrame
+    members: DataFrame
 
 
 def _with_shared_cells(profiles: DataFrame, classes: DataFrame) -> DataFrame:
@@ -221,19 +70,44 @@ def _candidate_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return neighbourhoods(ranked.where("rank > n_spare"))
 
 
-def _link(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+@contextmanager
+def _candidates(documents: DataFrame, similarity: Similarity) -> Iterator[Candidates]:
+    """The candidates, in tables that last as long as the block."""
+    profile = block_udf(similarity.profile, PROFILE_TYPE)("text").alias("profile")
+    shingles = block_udf(lambda block: similarity.sets(block).to_binary(), "binary")("text").alias("shingles")
+    with scratch_tables(documents.sparkSession, "jaccard") as store:
+        profiled = documents.select("doc_id", *row_key(documents), profile)
+        profiles = store(profiled.selectExpr("doc_id", *ROW_KEY, "profile.*", "monotonically_increasing_id() AS node"))
+        classes = store(
+            profiles.where("n_shingles > 0")
+            .groupBy(*SET_KEY, "n_shingles", "n_cells")
+            .agg(
+                F.min("node").alias("node"),
+                F.min(F.struct(*ROW_KEY, "doc_id")).alias("first"),
+                F.count("*").alias("n_rows"),
+            )
+        )
+        keys = [f"first.{name}" for name in ROW_KEY]
+        wanted = measure(_with_shared_cells(profiles, classes).select("node", "n_shingles", *keys))
+        texts = join_by_row_key(documents.select("doc_id", "text"), wanted.for_join, "inner")
+        sets = store(texts.dropDuplicates(["node"]).select("node", "n_shingles", shingles))
+
+        weights = sets.select("node", F.greatest("n_shingles", F.lit(SMALLEST_WEIGHT)).alias("weight"))
+        weighted = materialize(_candidate_groups(sets, similarity).join(weights, "node"))
+        members = materialize(with_parts(weighted, F.col("weight"), PART_SHINGLES))
+        yield Candidates(profiles, classes, sets.drop("n_shingles"), members)
+
+
+def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The components, as ``(node, root)``, of the links within the groups.
 
     Every part of a group first meets part 0. That connects a crowd of near copies with work in
     proportion to its size. Only the sets that this leaves outside their group's largest component
     must then meet all the others.
     """
-    weights = sets.select("node", F.greatest("n_shingles", F.lit(SMALLEST_WEIGHT)).alias("weight"))
-    members = materialize(with_parts(materialize(groups.join(weights, "node")), F.col("weight"), PART_SHINGLES))
 
     def links(rows: DataFrame, partners: str) -> DataFrame:
-        loaded = rows.join(sets.select("node", "shingles"), "node")
-        return compare_tiles(loaded, F.expr(partners), similarity.connect, LINK_SCHEMA)
+        return compare_tiles(rows.join(sets, "node"), F.expr(partners), similarity.connect, LINK_SCHEMA)
 
     with_first = "IF(part = 0 AND n_parts > 1, sequence(1, n_parts - 1), array(0))"
     components = connected_components(links(members.withColumn("root", F.col("node")), with_first))
@@ -257,30 +131,10 @@ def _link(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     return connected_components(links(parted, with_outer).unionByName(components))
 
 
-def _label_rows(documents: DataFrame, similarity: Similarity, store: Callable) -> DataFrame:
-    """Each row's key and set size, and the ``first`` row key and least id of its component."""
-    profile = block_udf(similarity.profile, PROFILE_TYPE)("text").alias("profile")
-    profiled = documents.select("doc_id", *row_key(documents), profile)
-    serial = F.monotonically_increasing_id().alias("node")
-    profiles = store(profiled.select("doc_id", *ROW_KEY, "profile.*", serial))
-    classes = store(
-        profiles.where("n_shingles > 0")
-        .groupBy(*SET_KEY, "n_shingles", "n_cells")
-        .agg(
-            F.min("node").alias("node"),
-            F.min(F.struct(*ROW_KEY, "doc_id")).alias("first"),
-            F.count("*").alias("n_rows"),
-        )
-    )
-
-    keys = [f"first.{name}" for name in ROW_KEY]
-    wanted = measure(_with_shared_cells(profiles, classes).select("node", "n_shingles", *keys))
-    texts = join_by_row_key(documents.select("doc_id", "text"), wanted.for_join, "inner")
-    shingles = block_udf(lambda block: similarity.sets(block).to_binary(), "binary")("text")
-    sets = store(texts.dropDuplicates(["node"]).select("node", "n_shingles", shingles.alias("shingles")))
-
-    stars = _link(_candidate_groups(sets, similarity), sets, similarity)
-    labels = least_in_component(stars, classes, "first")
+def _label_rows(found: Candidates, similarity: Similarity) -> DataFrame:
+    """Each row's key and set size, and the ``first`` document of its component unless it is alone."""
+    profiles, classes, sets, members = found
+    labels = least_in_component(_link(members, sets, similarity), classes, "first")
     grouped = classes.join(labels, "node", "left").where("n_rows > 1 OR overall IS NOT NULL")
     summary = grouped.selectExpr(*SET_KEY, "n_rows", "coalesce(overall, first) AS first")
     rows = profiles.select("doc_id", *ROW_KEY, *SET_KEY, "n_shingles", "node")
@@ -294,20 +148,41 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
     by its own text. A row with a null id links like any other; its ``component_id`` is null only if
     it reaches no id. Other columns are ignored, and no rows give no rows.
     """
-    with scratch_tables(documents.sparkSession, "jaccard") as store:
-        labelled = _label_rows(documents, similarity, store)
+    with _candidates(documents, similarity) as found:
+        labelled = _label_rows(found, similarity)
         component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
         return materialize(labelled.select("doc_id", "n_shingles", component))
 
 
+def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The join itself: ``(left_id, right_id, similarity)``, and the membership ``(doc_id, class_id)``.
+
+    Documents with equal sets form a class, which goes by its least id. Every link between two classes
+    comes once, with the lesser id on the left. A crowd of near copies has very many, which is why
+    ``similar_groups`` does without them. Odd rows are treated as there.
+    """
+    with _candidates(documents, similarity) as (profiles, classes, sets, members):
+        tiles = compare_tiles(members.join(sets, "node"), F.expr(EVERY_PART), similarity.pair, PAIR_SCHEMA)
+        links = materialize(tiles.selectExpr("sort_array(array(node, partner)) AS link", "similarity").distinct())
+        ends = links.withColumn("node", F.explode("link"))
+        degrees = ends.groupBy("node").agg(F.count("*").alias("n_rows"))
+        named = salted_join(ends, classes.select("node", "first"), ["node"], degrees).groupBy("link", "similarity")
+        pairs = named.agg(F.min("first")["doc_id"].alias("left_id"), F.max("first")["doc_id"].alias("right_id"))
+
+        copies = classes.where("n_rows > 1").select(*SET_KEY, "n_rows", "first")
+        rows = join_summary(profiles.select("doc_id", *SET_KEY, "node"), copies, SET_KEY, "left")
+        membership = rows.select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"))
+        return materialize(pairs.select("left_id", "right_id", "similarity")), materialize(membership)
+
+
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``similar_groups``.
 
     It is the row with the least id. Null ids come last, ties go by the text's hash, and of rows alike
     in id and text any one stays. Rows without words link with nothing, so they all stay.
     """
-    with scratch_tables(documents.sparkSession, "jaccard") as store:
-        grouped = _label_rows(documents, similarity, store).where("first IS NOT NULL")
+    with _candidates(documents, similarity) as found:
+        grouped = _label_rows(found, similarity).where("first IS NOT NULL")
         is_first = F.expr("key_id = first.key_id AND key_text = first.key_text").alias("is_first")
         counted = grouped.groupBy(*ROW_KEY, is_first).count().where("count > 1 OR NOT is_first")
         surplus = measure(counted.drop("count"), any_first="bool_or(is_first)")

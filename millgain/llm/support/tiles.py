@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from millgain.operators.joins import join_summary, measure, salted_join
 from millgain.sources.workspace import materialize
 
+# The partners of a part when every pair of a group is to be compared.
+EVERY_PART = "sequence(0, n_parts - 1)"
+
 
 def neighbourhoods(members: DataFrame) -> DataFrame:
     """Merge the many overlapping buckets of similar items, so that each item is shipped about once.

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 
 from millgain.llm import jaccard
-from millgain.llm.jaccard import Similarity, bit_sketches, drop_near_duplicates, similar_groups
+from millgain.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
+from millgain.llm.parity_sketches import Similarity, bit_sketches
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, rows_of, split_words, with_clashes, words
 
 
@@ -67,6 +68,20 @@ def test_a_loose_crowd_cut_into_many_tiles_loses_no_link(spark, monkeypatch, as_
     assert rows_of(similar_groups(documents(spark, enumerate(texts)), Similarity(3, 0.9))) == expected
 
 
+def test_every_link_between_classes_comes_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PART_SHINGLES", 6 * jaccard.SMALLEST_WEIGHT)
+    texts = families(random.Random(7)) + ODD_TEXTS
+    sets = [shingles(text, 5) for text in texts]
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    expected = [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in combinations(sorted(set(classes)), 2)
+        if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]) > 0
+    ]
+    pairs, membership = similar_pairs(documents(spark, enumerate(texts)))
+    assert rows_of(pairs) == in_order(expected) and rows_of(membership) == in_order(enumerate(classes))
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     own = [f"w{number}" for number in range(300)]
     rows = [(0, own[:100]), (1, own[:90]), (2, own[200:300]), (3, own[200:289])]
