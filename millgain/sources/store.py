@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millgain.functions.sql import is_one_of
-from millgain.schemas import conform, merge_schemas
+from millgain.schemas import SchemaError, conform, merge_schemas
 from millgain.sources.folder import Folder
 from millgain.sources.workspace import fresh_folder
 
@@ -182,6 +182,9 @@ class Table:
         self.name = name
         self.partitioning = divided
         self._declared = schema
+        for folder in next(iter(store.folders(name).values()), []):
+            if f"/{divided.name}=" not in folder:
+                raise SchemaError(f"{name} is stored in {folder}, and so not divided by {divided.name}")
 
     @property
     def schema(self) -> StructType:

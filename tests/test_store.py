@@ -112,7 +112,12 @@ def test_columns_that_come_and_go_are_null_where_they_were_not_written(spark, ta
     expected = [(ts, None, tag, value) for ts, tag, value in ROWS] + [(at("02:00"), "kW", "d", None)]
     assert bag(reopened(table).read()) == bag(expected)
     with pytest.raises(SchemaError, match="stored as double"):
-        table.store.table("readings", declare(value=TEXT)).read()
+        table.store.table("readings", declare(value=TEXT), by_day("ts")).read()
+
+
+def test_a_table_cannot_be_opened_with_other_partitions(table):
+    with pytest.raises(SchemaError, match="not divided by"):
+        table.store.table("readings", READINGS)
 
 
 def test_deliveries_hold_every_row_once(example):
