@@ -20,7 +20,7 @@ def ship_library(spark: SparkSession) -> None:
 
     A library that runs from an archive came by ``--py-files``, so the executors have it already.
     """
-    package, context = Path(__file__).resolve().parents[2], spark.sparkContext
+    package, context = Path(__file__).resolve().parents[1], spark.sparkContext
     if context in _supplied or not package.is_dir():
         return
     content = io.BytesIO()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from zipimport import zipimporter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 
 from millgain import MillRegistry, Plant, SchemaError, Settings, schemas
 from millgain.functions.clock import parse_clock_time
@@ -17,6 +20,7 @@ from millgain.operators.report import build_report
 from millgain.queries import available_queries
 from millgain.sources.plant import table_path
 from millgain.sources.registry import MillTable
+from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import shared_folder
 from tests.compare import assert_same_rows, defined
 from tests.plants import MEASURES, at, frame, worked_example
@@ -122,3 +126,9 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:/shared/"})) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_the_archive_sent_to_the_executors_holds_the_library(spark):
+    ship_library(spark)
+    archive = zipimporter(str(next(Path(SparkFiles.getRootDirectory()).glob("library-*.zip"))))
+    assert archive.is_package("millgain") and archive.find_spec("tests") is None
