@@ -9,13 +9,13 @@ decides only how fast the verdicts come, never what they are.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.llm.support.frames import WHITE_SPACE, WORD, has_word, with_fields, word_count
+from millgain.llm.support.frames import has_word, split_words, with_fields, word_count
 from millgain.operators.joins import measure
 
 SYMBOL = "[#*$%&|<>]"
@@ -31,7 +31,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+    """How often a pattern matches. Splitting is cheaper than ``regexp_count``, which extracts each match."""
+    return (F.size(F.split(text, pattern)) - 1).cast("long")
 
 
 def _n_repeats(items: Column) -> Column:
@@ -44,7 +45,7 @@ def _worded_lines(text: Column) -> Column:
 
 def word_chars(text: Column) -> Column:
     """The code points that are not ASCII white space."""
-    return F.length(text) - _count(text, f"[{WHITE_SPACE}]")
+    return F.length(text) - _count(text, r"\s")
 
 
 def symbol_count(text: Column) -> Column:
@@ -88,47 +89,74 @@ def repeated_words(text: Column) -> Column:
         exact = _let(_let(F.sort_array(F.transform(starts, entry)), repeated_starts), covered)
         return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(_n_repeats(hashes) == 0, 0).otherwise(exact)
 
-    return _let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words).cast("long")
+    return _let(split_words(text), of_words).cast("long")
 
 
-# A rule says of a text, which is never null, whether to reject it. Its function's name is its name.
-Rule = Callable[[Column], Column]
+MEASURES = {
+    "n_words": word_count,
+    "word_chars": word_chars,
+    "n_symbols": symbol_count,
+    "n_dup_lines": duplicate_lines,
+    "n_repeat_words": repeated_words,
+}
 
 
-def too_short(text: Column) -> Column:
+@dataclass(frozen=True)
+class Text:
+    """What a rule sees of a row: its ``content``, which is never null, and the ``MEASURES`` by name.
+
+    A measure that is ``reported`` for every row anyway is read from its column, and costs a rule nothing.
+    Any other is computed only for the rows that reach the rule.
+    """
+
+    reported: Collection[str] = ()
+
+    @property
+    def content(self) -> Column:
+        return F.coalesce(F.col("text"), F.lit(""))
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(name) if name in self.reported else MEASURES[name](self.content)
+
+
+# A rule says whether to reject a text. Its function's name is its name.
+Rule = Callable[[Text], Column]
+
+
+def too_short(text: Text) -> Column:
     """Fewer than 10 words."""
-    return ~text.rlike(f"^(?:[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++){{10}}")
+    return ~text.content.rlike(r"^(?:\s*+\S++){10}")
 
 
-def repetitive(text: Column) -> Column:
+def repetitive(text: Text) -> Column:
     """Over a fifth of the words lie in repeated windows."""
-    return 5 * repeated_words(text) > word_count(text)
+    return _let(text["n_repeat_words"], lambda n: (n > 0) & (5 * n > text["n_words"]))
 
 
-def odd_word_length(text: Column) -> Column:
+def odd_word_length(text: Text) -> Column:
     """A mean word length below 2 or above 15 characters."""
-    return _let(F.try_divide(word_chars(text), word_count(text)), lambda mean: ~mean.between(2, 15))
+    return _let(F.try_divide(text["word_chars"], text["n_words"]), lambda mean: ~mean.between(2, 15))
 
 
-def symbol_heavy(text: Column) -> Column:
+def symbol_heavy(text: Text) -> Column:
     """More than one markup symbol for every four words."""
-    return _let(symbol_count(text), lambda symbols: (symbols > 0) & (4 * symbols > word_count(text)))
+    return _let(text["n_symbols"], lambda n: (n > 0) & (4 * n > text["n_words"]))
 
 
-def repeated_lines(text: Column) -> Column:
+def repeated_lines(text: Text) -> Column:
     """Two or more lines repeat earlier ones, and they are over 30% of the lines."""
-    return _let(duplicate_lines(text), lambda n: (n > 1) & (10 * n > 3 * F.size(_worded_lines(text))))
+    return _let(text["n_dup_lines"], lambda n: (n > 1) & (10 * n > 3 * F.size(_worded_lines(text.content))))
 
 
-def shouting(text: Column) -> Column:
+def shouting(text: Text) -> Column:
     """Capitals make up over 40% of the characters."""
-    return 5 * _count(text, r"\p{Lu}") > 2 * F.length(text).cast("long")
+    return 5 * _count(text.content, r"\p{Lu}") > 2 * F.length(text.content).cast("long")
 
 
-def few_real_words(text: Column) -> Column:
+def few_real_words(text: Text) -> Column:
     """Over 40% of the words have no letter."""
-    letterless = _count(text, rf"(?<![^{WHITE_SPACE}])[^{WHITE_SPACE}\p{{L}}]++(?![^{WHITE_SPACE}])")
-    return _let(letterless, lambda n: (n > 0) & (5 * n > 2 * word_count(text)))
+    letterless = _count(F.concat(F.lit(" "), text.content), r"\s[^\s\p{L}]++(?!\S)")
+    return _let(letterless, lambda n: (n > 0) & (5 * n > 2 * text["n_words"]))
 
 
 STANDARD_RULES = (
@@ -151,8 +179,9 @@ class Step:
     selectivity: float
 
 
-def _text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+def text_measures(documents: DataFrame, names: Collection[str] = tuple(MEASURES)) -> DataFrame:
+    """Add some of the ``MEASURES``, or all, for every row. A null text has none of anything."""
+    return documents.withColumns({name: Text()[name] for name in names})
 
 
 def _seconds(sample: DataFrame, verdict: Column) -> float:
@@ -180,29 +209,32 @@ def order_rules(costs: dict[Rule, float], outcomes: dict[frozenset[Rule], float]
 
 
 def plan_cascade(
-    documents: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, sample_rows: int = 1_000
+    documents: DataFrame,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    reported: Collection[str] = (),
+    sample_rows: int = 1_000,
 ) -> list[Step]:
     """Estimate each rule's cost and selectivity on about ``sample_rows`` documents, and order the rules."""
-    texts = documents.select(_text().alias("text"))
+    texts = documents.select("text")
     fraction = min(1.0, sample_rows / max(texts.count(), 1))
     # In one partition, the time of a pass is the work of the rule and not that of starting tasks.
-    sample = measure(texts.sample(fraction, seed=0).repartition(1))
-    text, n_rows = F.col("text"), max(sample.n_rows, 1)
+    sample = measure(text_measures(texts.sample(fraction, seed=0), reported).repartition(1))
+    text, n_rows = Text(reported), max(sample.n_rows, 1)
 
     patterns = sample.frame.select(F.array(*(rule(text).eqNullSafe(True) for rule in rules)).alias("failed"))
     outcomes = {
         frozenset(rule for rule, rejects in zip(rules, failed, strict=True) if rejects): count / n_rows
         for failed, count in patterns.groupBy("failed").count().collect()
     }
-    idle = _seconds(sample.frame, F.octet_length(text) == 0)
+    idle = _seconds(sample.frame, F.octet_length(text.content) == 0)
     costs = {
         rule: max(_seconds(sample.frame, rule(text)) - idle, CLOCK_NOISE_SECONDS) / n_rows for rule in rules
     }
     return order_rules(costs, outcomes)
 
 
-def apply_cascade(documents: DataFrame, cascade: Sequence[Step]) -> DataFrame:
-    """Add ``kept``, and ``failed_rule``: the first rule of the cascade that rejects the text.
+def apply_cascade(documents: DataFrame, cascade: Sequence[Step], reported: Collection[str] = ()) -> DataFrame:
+    """Add the ``reported`` measures, ``kept``, and ``failed_rule``: the first rule that rejects the text.
 
     Each row is judged by its whole text alone, so null ids and repeated rows need no care. A null
     text counts as empty, and a rule that gives null does not reject. Other columns stay, unless they
@@ -210,18 +242,6 @@ def apply_cascade(documents: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     """
     first_failure = F.when(F.lit(False), F.lit(None).cast("string"))
     for step in cascade:
-        first_failure = first_failure.when(step.rule(_text()), step.rule.__name__)
+        first_failure = first_failure.when(step.rule(Text(reported)), step.rule.__name__)
     verdict = _let(first_failure, lambda name: F.struct(name.isNull().alias("kept"), name.alias("failed_rule")))
-    return with_fields(documents, verdict)
-
-
-def text_measures(documents: DataFrame) -> DataFrame:
-    """Add the counts behind the standard rules, for every row. A null text has none of anything."""
-    counts = {
-        "n_words": word_count,
-        "word_chars": word_chars,
-        "n_symbols": symbol_count,
-        "n_dup_lines": duplicate_lines,
-        "n_repeat_words": repeated_words,
-    }
-    return documents.withColumns({name: count(_text()) for name, count in counts.items()})
+    return with_fields(text_measures(documents, reported), verdict)

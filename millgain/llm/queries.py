@@ -84,8 +84,8 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and the cascade's verdict."""
     texts = _texts(spark, data_dir)
-    judged = quality.text_measures(quality.apply_cascade(texts, quality.plan_cascade(texts)))
-    return judged.selectExpr(
+    cascade = quality.plan_cascade(texts, reported=quality.MEASURES)
+    return quality.apply_cascade(texts, cascade, reported=quality.MEASURES).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from millgain.sources.workspace import fresh_folder
 
 WHITE_SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{WHITE_SPACE}]+"
 
 ROW_KEY = ["key_id", "key_text"]
 LAST_ID = 2**63 - 1
@@ -23,9 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def split_words(text: Column) -> Column:
+    """The stretches between ASCII white space, which is what ``\\s`` means to Spark."""
+    return F.array_remove(F.split(text, r"\s"), "")
+
+
 def word_count(text: Column) -> Column:
-    """How many stretches lie between ASCII white space; 0 for a null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    """How many words a text has; 0 for a null."""
+    return F.coalesce(F.array_size(split_words(text)), F.lit(0)).cast("long")
 
 
 def has_word(text: Column) -> Column:

@@ -51,12 +51,13 @@ def test_each_kind_of_junk_fails_its_rule_in_any_order(spark):
     frame = documents(spark, enumerate(junk.values()))
     expected = in_order((number, name is None, name) for number, name in enumerate(junk))
     for cascade in (plan_cascade(frame), in_turn(*STANDARD_RULES), in_turn(*reversed(STANDARD_RULES))):
-        assert rows_of(apply_cascade(frame, cascade), "doc_id", "kept", "failed_rule") == expected
+        for reported in ((), quality.MEASURES):
+            assert rows_of(apply_cascade(frame, cascade, reported), "doc_id", "kept", "failed_rule") == expected
 
 
 def test_later_rules_never_see_a_rejected_text(spark):
     def explosive(text):
-        return F.raise_error(text).isNull()
+        return F.raise_error(text.content).isNull()
 
     result = apply_cascade(documents(spark, [(1, "short")]), in_turn(quality.too_short, explosive))
     assert rows_of(result, "failed_rule") == [("too_short",)]
@@ -71,7 +72,7 @@ def test_rules_are_ordered_by_what_is_left_to_reject_per_cost():
 
 def test_the_cheaper_of_two_equally_selective_rules_is_measured_and_goes_first(spark):
     def starts_with_la(text):
-        return text.startswith("la")
+        return text.content.startswith("la")
 
     frame = documents(spark, [(number, "la " * 5_000) for number in range(20)])
     first, second = plan_cascade(frame, [quality.repetitive, starts_with_la])
