@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from millgain.llm.huffman import HuffmanCode, limited_code_lengths
 from millgain.llm.support.arrays import Ragged, offsets_of, ranges, record_batch
@@ -57,13 +57,17 @@ SAFE_CUTS = _safe_cuts()
 # The bytes with which a white space character can begin in UTF-8.
 OPENS_WHITE_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Latin and Cyrillic letters after at most one space, which the split pattern is sure to leave whole.
+PLAIN_WORD, LAST_PLAIN_LETTER = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$", "я"
+
 
 @dataclass(frozen=True)
 class TextEncoder:
     """A ``tokenizers`` definition, applied without added special tokens and followed by ``end_id``.
 
     The ids are those that the library gives for the whole text. Byte-level BPE never merges across
-    words, so there the library is asked about each word only once.
+    words, so there the library is asked about each word only once, and a plain word goes straight to
+    its BPE model.
     """
 
     definition: str = field(repr=False)
@@ -97,10 +101,27 @@ class TextEncoder:
     def n_ids(self) -> int:
         return max(self.end_id, *self._tokenizer.get_vocab().values()) + 1
 
-    def _encode_words(self, words: Ragged) -> Ragged:
-        encoded = self._tokenizer.encode(strings(words.to_binary()), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return Ragged.of_lengths(np.array(encoded.ids, np.int32), lengths)
+    @cached_property
+    def _byte_level_spelling(self) -> list[str]:
+        return [normalizers.ByteLevel().normalize_str(chr(code)) for code in range(ord(LAST_PLAIN_LETTER) + 1)]
+
+    def _has_added_token(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            found |= np.asarray(pc.match_substring(texts, token.content).fill_null(False))
+        return found
+
+    def _encode_words(self, spans: Ragged) -> Ragged:
+        words, spelling = spans.to_binary().view(pa.string()), self._byte_level_spelling
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD)) & ~self._has_added_token(words)
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+
+        def ids_of(word: str, is_whole: bool) -> list[int]:
+            if is_whole:
+                return [token.id for token in merge(word.translate(spelling))]
+            return encode(word, add_special_tokens=False).ids
+
+        return Ragged.of_rows(list(map(ids_of, strings(words), is_plain & self._splits_into_words)), np.int32)
 
     def _words(self, texts: pa.Array) -> Spans:
         data = Ragged.of_bytes(texts)
@@ -110,9 +131,8 @@ class TextEncoder:
             cuts[1:] = SAFE_CUTS.take(earlier.astype(np.uint16) << 8 | later)
             spaces = np.flatnonzero((earlier == SPACE) & ~cuts[:-1])
             cuts[spaces] = ~OPENS_WHITE_SPACE[later[spaces]]
-            for token in self._tokenizer.get_added_tokens_decoder().values():
-                for row in pc.indices_nonzero(pc.match_substring(texts, token.content)).to_pylist():
-                    data.holding(cuts)[row][:] = False
+            for row in np.flatnonzero(self._has_added_token(texts)):
+                data.holding(cuts)[row][:] = False
         return Spans.of_cuts(data, cuts)
 
     def encode(self, texts: pa.Array) -> Ragged:
