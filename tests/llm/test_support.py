@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,8 +17,6 @@ from millgain.llm.support.components import connected_components
 from millgain.llm.support.frames import scratch_tables
 from millgain.llm.support.prefix_sums import prefix_sums
 from millgain.session import temporary_conf
-from millgain.sources.folder import Folder
-from millgain.sources.workspace import shared_folder
 from tests.llm.corpora import rows_of
 
 
@@ -42,12 +42,12 @@ def test_prefix_sums_equal_a_window_over_each_whole_group(divided):
 
 
 def test_scratch_tables_go_even_when_the_job_fails(spark):
-    shared = Folder(spark, shared_folder(spark))
-    before = shared.names()
     with pytest.raises(KeyboardInterrupt), scratch_tables(spark, "trial") as store:
-        assert store(spark.range(3)).count() == 3 and len(shared.names()) == len(before) + 1
+        file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
         raise KeyboardInterrupt
-    assert shared.names() == before
+    own_folder = file.parent.parent
+    assert not own_folder.exists() and own_folder.parent.exists()
 
 
 def test_spans_hash_alike_only_if_their_bytes_are_alike():
