@@ -38,6 +38,24 @@ def test_refresh_takes_a_start_and_a_block_width(spark, site):
     assert stored(spark, site / "report", "report").orderBy("slot").first()["caso2mun"] == 15
 
 
+def test_a_mill_that_is_registered_later_gets_its_history(spark, site):
+    registry = "\nmills = [{ n_molino = 1, label = 'M1', tag = 'T1.FEED' }]"
+    Path("earlier.toml").write_text(Path("millgain.toml").read_text() + registry)
+    main(["--config", "earlier.toml", "refresh"])
+    main(["onboard"])
+    assert bag(stored(spark, site / "report", "report")) == bag(EXAMPLE_REPORT)
+
+
+def test_landed_readings_are_archived_once_they_are_old(spark, site, folder_of):
+    tables = worked_example()
+    tables["runs"] += [(at("00:00", day=5),)]
+    Path("millgain.toml").write_text(f"data = '{folder_of(**tables)}'\nstore = '{site}'")
+    main(["land", "monday"])
+    main(["archive"])
+    archived = stored(spark, site / "landing", "archived_readings").collect()
+    assert {row.ts for row in archived} == {at("00:59"), at("02:15"), at("03:31")}
+
+
 @pytest.mark.parametrize(
     "arguments",
     [["refresh", "--start", "noon"], ["refresh", "--block-minutes", "0"], ["--config", "nowhere"]],
