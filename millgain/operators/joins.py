@@ -6,6 +6,7 @@ ordinary shuffle join. Where a key can hold a large part of the rows, that join
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -90,12 +91,13 @@ def join_on_tag(readings: DataFrame, lookup: DataFrame, how: str = "inner") -> D
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: list[str], sizes: DataFrame, how: str = "inner"
+    rows: DataFrame, other: DataFrame, keys: list[str], sizes: DataFrame, how: str = "inner", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join narrow ``rows`` to ``other``, leaving no key to one task. ``sizes`` has each key's ``n_rows``.
+    """Join ``rows`` to ``other``, leaving no key to one task. ``sizes`` has each key's ``n_rows``.
 
-    The rows of the commonest keys are dealt over many tasks by their hash, and those keys' rows of
-    ``other`` are repeated to meet them. Keys are numbers or times, so their list has a fixed greatest size.
+    The rows of the commonest keys are dealt over many tasks ``by`` the hash of some columns, or of all,
+    and those keys' rows of ``other`` are repeated to meet them. Keys are numbers or times, so their list
+    has a fixed greatest size.
     """
     n_salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts")
     ranked = sizes.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), *keys)
@@ -105,7 +107,7 @@ def salted_join(
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(commonest, ranked.select(*keys, n_salts).schema))
     width = F.coalesce("n_salts", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), width))
+    dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*(by or rows.columns)), width))
     repeated = other.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return dealt.drop("n_salts").join(repeated.drop("n_salts"), [*keys, "salt"], how).drop("salt")
 
