@@ -16,6 +16,7 @@ from millgain.operators.readings import valid_readings
 from millgain.operators.report import build_report
 from millgain.operators.totals import weighted_values
 from millgain.plans.effects.variants import score_cleaned, sweep
+from millgain.plans.quality.sensors import daily_losses
 from millgain.plans.report.gains import window_readings
 from millgain.plans.signals.throughput import smoothed_throughput, with_carried_limit
 from millgain.schemas import READINGS
@@ -47,6 +48,11 @@ def test_readings_are_scanned_once_with_tags_and_times_pushed_down(example, buil
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SortMergeJoin|SinglePartition", plan)
 
 
+def test_daily_losses_take_one_scan_of_the_catalogued_tags(example):
+    (readings,) = scans_of_readings(executed_plan(daily_losses(example)))
+    assert "In(tag" in readings.split("PushedFilters")[1]
+
+
 @pytest.mark.parametrize("build", [with_carried_limit, smoothed_throughput])
 def test_chunk_borders_are_settled_from_the_same_shuffle(spark, awkward_dir, build):
     plan = executed_plan(build(Plant.from_folder(spark, awkward_dir)))
