@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgain.llm.support.frames import WHITE_SPACE, has_word, word_count
 from millgain.llm.support.prefix_sums import prefix_sums
-from millgain.operators.joins import measure
+from millgain.operators.joins import Measured, measure, salted_join
 from millgain.sources.workspace import materialize
 
 WORD_END = f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])"
@@ -56,6 +56,16 @@ def _draw(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw")
 
 
+def _join_sources(rows: DataFrame, sources: Measured) -> DataFrame:
+    """Join rows to a row per source that counts them in ``n_rows``: broadcast if small, else salted by ``draw``."""
+    if sources.is_small:
+        return rows.join(sources.for_join.drop("n_rows"), "source_key")
+    hashed = F.xxhash64("source_key").alias("source_hash")
+    theirs = sources.frame.select("*", hashed).withColumnRenamed("source_key", "their_key")
+    joined = salted_join(rows.select("*", hashed), theirs.drop("n_rows"), ["source_hash"], theirs, by=["draw"])
+    return joined.where("source_key = their_key").drop("source_hash", "their_key")
+
+
 def _weighted(sources: DataFrame, recipe: Recipe) -> DataFrame:
     if isinstance(recipe.weights, Mapping):
         keys = F.lit(["-" if source is None else f"+{source}" for source in recipe.weights])
@@ -66,9 +76,9 @@ def _weighted(sources: DataFrame, recipe: Recipe) -> DataFrame:
     return ranked.withColumn("weight", cycle[F.col("before") % len(recipe.weights)]).drop("before")
 
 
-def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+def _targets(sizes: DataFrame, recipe: Recipe) -> Measured:
     """Each source's size and target. The words per unit of weight rise until no more sources fill up."""
-    totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     sources = measure(_weighted(totals, recipe), n_words="sum(source_size)")
     wanted = recipe.share * (sources.figures["n_words"] or 0)
     most, weight = F.col("source_size") * recipe.max_epochs, F.col("weight")
@@ -82,20 +92,21 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
             break
         level = (wanted - supplied) / open_weight
     target = F.least(most.cast("double"), weight * level).alias("target")
-    return sources.for_join.select("source_key", "source_size", target)
+    return replace(sources, frame=sources.frame.select("source_key", "n_rows", "source_size", target))
 
 
 def _allot(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row, its source's whole ``epochs``, and the ``room`` that the last epoch has left for it."""
     narrow = documents.select("doc_id", _source_key(), _draw(recipe), word_count(F.col("text")).alias("size"))
     sizes = materialize(narrow.withColumn("serial", F.monotonically_increasing_id()))
-    budgets = _targets(sizes, recipe).selectExpr(
+    targets = _targets(sizes, recipe)
+    budgets = targets.frame.selectExpr(
         "*",
         "CAST(round(target) AS long) DIV greatest(source_size, 1) AS epochs",
         "CAST(round(target) AS long) % greatest(source_size, 1) AS remainder",
     )
     placed = prefix_sums(sizes, F.col("size"), ["draw", "doc_id", "serial"], within=["source_key"])
-    return placed.join(budgets, "source_key").withColumn("room", F.col("remainder") - F.col("before"))
+    return _join_sources(placed, replace(targets, frame=budgets)).withColumn("room", F.expr("remainder - before"))
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -118,14 +129,14 @@ def mix_sources(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """
     allotted = materialize(_allot(documents, recipe).where("size > 0"))
     last_draw = F.max(F.when(F.col("room") > 0, F.col("draw"))).alias("cut")
-    cuts = measure(allotted.groupBy("source_key", "epochs").agg(last_draw)).for_join
+    cuts = measure(allotted.groupBy("source_key", "epochs").agg(last_draw, F.count("*").alias("n_rows")))
 
     worded = documents.where(has_word(F.col("text")))
-    rows = worded.select(F.struct("*").alias("row"), _source_key(), _draw(recipe)).join(cuts, "source_key")
+    rows = _join_sources(worded.select(F.struct("*").alias("row"), _source_key(), _draw(recipe)), cuts)
     n_whole = F.expr("CAST(epochs + IF(draw < cut, 1, 0) AS int)")
     whole = rows.select("row", F.explode(F.array_repeat(F.lit(0), n_whole))).select("row.*")
 
-    shares = allotted.join(cuts.drop("epochs"), "source_key").where("draw = cut AND room > 0")
+    shares = _join_sources(allotted.drop("epochs"), cuts).where("draw = cut AND room > 0")
     at_cut = rows.where("draw = cut").groupBy("source_key").agg(F.first("row").alias("row"))
     words = F.split("row.text", WORD_END)
     shortened = F.array_join(F.slice(words, 1, F.col("room").cast("int")), "")

@@ -6,8 +6,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from millgain.llm.mixing import Recipe, mix_sources, plan_mix
+from millgain.session import temporary_conf
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, split_words, with_clashes
 
 SOURCE = ", source string"
@@ -66,6 +68,16 @@ def test_the_mix_holds_what_the_plan_takes_whatever_the_row_order(spark, corpus,
     assert set(Counter(row.source for row in shortened).values()) == {1}
 
 
+@pytest.mark.parametrize("operator", [plan_mix, mix_sources])
+def test_a_hot_source_is_spread_where_the_sources_cannot_be_broadcast(spark, as_if_huge, operator):
+    frame = documents(spark, [(number, f"text {number}", "hot") for number in range(2_000)], SOURCE)
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        result = operator(frame.withColumn("unhashable", F.create_map("source", "doc_id")))
+        rows = result.select("doc_id", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in rows) == list(range(2_000))
+    assert max(Counter(task for _, task in rows).values()) < len(rows) / 3
+
+
 def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     rows = [(1, "one two three", "copies")] * 300 + [(None, prose(random.Random(8), 99_100), None)]
     frame = with_clashes(documents(spark, [*rows, (2, "", "unnamed")], SOURCE), "size", "draw", "source_key", "cut")
