@@ -24,7 +24,7 @@ from millgain.llm.parity_sketches import CELL_SCHEMA, PAIR_SCHEMA, PROFILE_TYPE,
 from millgain.llm.support.components import LINK_SCHEMA, connected_components, least_in_component
 from millgain.llm.support.frames import ROW_KEY, join_by_row_key, row_key, scratch_tables
 from millgain.llm.support.texts import block_udf
-from millgain.llm.support.tiles import EVERY_PART, compare_tiles, join_groups, neighbourhoods, part_of, with_parts
+from millgain.llm.support.tiles import BEYOND_CORE, EVERY_PART, around_cores, compare_tiles, neighbourhoods, with_parts
 from millgain.operators.joins import join_summary, measure, salted_join
 from millgain.sources.workspace import materialize
 
@@ -117,18 +117,8 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         return components
     rooted = crowded.join(components, "node", "left")
     rest = materialize(rooted.selectExpr("group", "node", "weight", "coalesce(root, node) AS root"))
-    by_root = rest.groupBy("group", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
-    layouts = by_root.groupBy("group").agg(
-        F.max_by("root", "weight").alias("core"),
-        F.ceil(F.max("weight") / PART_SHINGLES).alias("n_inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / PART_SHINGLES).alias("n_outer"),
-        F.sum("n_rows").alias("n_rows"),
-    )
-    n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
-    part = F.when(F.col("root") == F.col("core"), n_outer + part_of(n_inner)).otherwise(part_of(n_outer))
-    parted = join_groups(rest, layouts.where(n_outer > 0)).withColumn("part", part)
-    with_outer = "sequence(0, n_outer + IF(root = core, 0, n_inner) - 1)"
-    return connected_components(links(parted, with_outer).unionByName(components))
+    parted = around_cores(rest, F.col("root"), F.col("weight"), PART_SHINGLES)
+    return connected_components(links(parted, BEYOND_CORE).unionByName(components))
 
 
 def _label_rows(found: Candidates, similarity: Similarity) -> DataFrame:

@@ -18,6 +18,9 @@ from millgain.sources.workspace import materialize
 # The partners of a part when every pair of a group is to be compared.
 EVERY_PART = "sequence(0, n_parts - 1)"
 
+# The partners of a part after ``around_cores``: the core's parts meet the outer ones, and not each other.
+BEYOND_CORE = "sequence(0, n_outer + IF(part < n_outer, n_inner, 0) - 1)"
+
 
 def neighbourhoods(members: DataFrame) -> DataFrame:
     """Merge the many overlapping buckets of similar items, so that each item is shipped about once.
@@ -55,6 +58,28 @@ def with_parts(members: DataFrame, weight: Column, part_weight: int) -> DataFram
     return sized.fillna({"n_parts": 1}).withColumn("part", part_of(F.col("n_parts")))
 
 
+def around_cores(members: DataFrame, core: Column, weight: Column, part_weight: int) -> DataFrame:
+    """Add ``part``, which cuts each ``group`` into ``n_outer`` parts and then the ``n_inner`` of its largest core.
+
+    Members with the same ``core`` need not be compared, and a null is no core. A crowd then takes tiles in
+    proportion to its size, and a group that is all one core is left out.
+    """
+    figures = F.sum(weight).alias("weight"), F.count("*").alias("n_rows")
+    by_core = members.groupBy("group", core.alias("largest")).agg(*figures)
+    core_weight = F.when(F.isnotnull("largest"), F.col("weight"))
+    inner_weight = F.zeroifnull(F.max(core_weight))
+    layouts = by_core.groupBy("group").agg(
+        F.max_by("largest", core_weight).alias("largest"),
+        F.ceil(inner_weight / part_weight).alias("n_inner"),
+        F.ceil((F.sum("weight") - inner_weight) / part_weight).alias("n_outer"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+    sized = join_groups(members, layouts.where("n_inner > 0 OR n_outer > 1"), "left")
+    n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
+    part = F.when(core == F.col("largest"), n_outer + part_of(n_inner)).otherwise(part_of(n_outer))
+    return sized.fillna({"n_inner": 0, "n_outer": 1}).where(n_outer > 0).withColumn("part", part).drop("largest")
+
+
 def compare_tiles(
     members: DataFrame, partners: Column, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from millgain.llm.support.arrays import span_hashes
 from millgain.llm.support.components import connected_components
 from millgain.llm.support.frames import scratch_tables
 from millgain.llm.support.prefix_sums import prefix_sums
+from millgain.llm.support.tiles import BEYOND_CORE, around_cores
 from millgain.session import temporary_conf
 from tests.llm.corpora import rows_of
 
@@ -41,6 +42,15 @@ def test_prefix_sums_equal_a_window_over_each_whole_group(divided):
     assert rows_of(prefix_sums(rows, F.col("amount"), ["place"], ["kind"])) == rows_of(rows.select("*", running))
 
 
+def test_a_core_meets_every_outsider_and_never_itself(divided):
+    members = divided.range(9_000).selectExpr(
+        "id AS node", "id % 3 AS group", "IF(id % 3 = 0 OR id % 3 = 1 AND id > 450, -1, NULL) AS core"
+    )
+    parted = around_cores(members, F.col("core"), F.lit(1), 100).withColumn("partner", F.explode(F.expr(BEYOND_CORE)))
+    tiles = parted.groupBy("group").agg(F.count_distinct(F.least("part", "partner"), F.greatest("part", "partner")))
+    assert rows_of(tiles) == [(1, 29 * 2 + 3), (2, 30 * 31 // 2)]
+
+
 def test_scratch_tables_go_even_when_the_job_fails(spark):
     with pytest.raises(KeyboardInterrupt), scratch_tables(spark, "trial") as store:
         file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
