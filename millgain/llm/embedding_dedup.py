@@ -5,6 +5,9 @@
    codes travel to the tables. There, those within the Hamming radius of each other form cells.
 3. Overlapping cells merge into groups, to which the original vectors are shipped. Cosines are taken
    in tiles, which return each node's count of links and a spanning star, never the pairs.
+
+A crowd of near copies would fill its buckets with the square of its size in pairs. Those within its core
+(see ``crowds``) are sure to link, so they are counted, and the core is compared only with what lies outside it.
 """
 
 from __future__ import annotations
@@ -15,14 +18,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgain.llm.binary_codes import HammingIndex, fit_index
+from millgain.llm.crowds import Crowds, find_crowds
 from millgain.llm.support.arrays import Ragged, record_batch
 from millgain.llm.support.components import connected_components, least_in_component, local_roots
 from millgain.llm.support.texts import blocks
-from millgain.llm.support.tiles import EVERY_PART, compare_tiles, neighbourhoods, with_parts
+from millgain.llm.support.tiles import BEYOND_CORE, around_cores, compare_tiles, neighbourhoods
 from millgain.operators.joins import Measured, join_summary, measure
 from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import materialize
@@ -55,11 +60,10 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _wanted_pairs(tile: pa.RecordBatch) -> np.ndarray:
-    """Which pairs are this tile's: those across its two parts, or any two rows if it has one part."""
-    if tile["low"][0] == tile["high"][0]:
-        return ~np.eye(len(tile), dtype=bool)
-    parts = tile["part"].to_numpy()
-    return parts[:, None] != parts
+    """Which pairs are this tile's: those across its two parts, or within its one, that share no core."""
+    cores, parts = pc.coalesce(tile["core"], tile["node"]).to_numpy(), tile["part"].to_numpy()
+    apart = cores[:, None] != cores
+    return apart if tile["low"][0] == tile["high"][0] else apart & (parts[:, None] != parts)
 
 
 def _screen(radius: int, tile: pa.RecordBatch) -> pa.RecordBatch:
@@ -90,41 +94,67 @@ def _rerank(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     return found.filter(linked.any(axis=1))
 
 
-def _fit(nodes: Measured, search: Search) -> HammingIndex:
-    """Fit on the nodes with the least digests. The filter keeps most rows out of the search for them."""
+def _sample(nodes: Measured, search: Search) -> Ragged:
+    """The vectors with the least digests. The filter keeps most rows out of the search for them."""
     share = min(1.0, 2 * search.sample_rows / nodes.n_rows)
     bound = max(nodes.figures["least_digest"], int((2**64 - 2**12) * share) - 2**63)
     sample = nodes.frame.where(F.col("digest") <= bound).orderBy(*VECTOR_KEY).limit(search.sample_rows)
-    vectors = Ragged.of_lists(sample.select("embedding").toArrow()["embedding"].combine_chunks())
-    return fit_index(vectors, nodes.n_rows, search.threshold, search.recall, search.seed)
+    return Ragged.of_lists(sample.select("embedding").toArrow()["embedding"].combine_chunks())
 
 
-def _candidate_groups(nodes: DataFrame, index: HammingIndex) -> DataFrame:
-    """Rows ``(group, node)`` such that any two nodes that the index retrieves are in a group together."""
+def _encode(nodes: DataFrame, index: HammingIndex, crowds: Crowds) -> DataFrame:
+    """Every node with its ``code``, ``buckets`` and ``core`` in place of its vector."""
+    carried = ["node", "digest", "n_rows"]
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "embedding"):
+            vectors = Ragged.of_lists(block["embedding"])
             buckets, codes = (
                 Ragged.of_lengths(rows.ravel(), [rows.shape[1]] * len(rows)).to_lists()
-                for rows in index.entries(Ragged.of_lists(block["embedding"]))
+                for rows in index.entries(vectors)
             )
-            yield record_batch(node=block["node"], digest=block["digest"], code=codes, buckets=buckets)
+            own = {name: block[name] for name in carried}
+            yield record_batch(**own, core=crowds.cores(vectors), code=codes, buckets=buckets)
 
     ship_library(nodes.sparkSession)
-    schema = "node long, digest long, code array<long>, buckets array<long>"
-    coded = materialize(nodes.select("node", "digest", "embedding").mapInArrow(enter, schema))
-    entries = with_parts(coded.selectExpr("node", "digest", "code", "explode(buckets) AS group"), F.lit(1), PART_ROWS)
-    cells = compare_tiles(entries, F.expr(EVERY_PART), partial(_screen, index.radius), "pivot long, node long")
+    schema = "node long, digest long, n_rows long, core long, code array<long>, buckets array<long>"
+    return materialize(nodes.select(*carried, "embedding").mapInArrow(enter, schema))
+
+
+def _in_parts(members: DataFrame) -> DataFrame:
+    return around_cores(members, F.col("core"), F.lit(1), PART_ROWS)
+
+
+def _candidate_groups(coded: DataFrame, radius: int) -> DataFrame:
+    """Rows ``(group, node)`` such that any two nodes that the index retrieves share a group or a core."""
+    entries = _in_parts(coded.selectExpr("node", "digest", "core", "code", "explode(buckets) AS group"))
+    cells = compare_tiles(entries, F.expr(BEYOND_CORE), partial(_screen, radius), "pivot long, node long")
     return neighbourhoods(cells)
 
 
-def _links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Rows ``(node, root, n_links)``. A pair in several groups counts in the least of them."""
+def _reranked_links(nodes: DataFrame, groups: DataFrame, cores: DataFrame, threshold: float) -> DataFrame:
+    """The links of nodes that share no core. A pair in several groups counts in the least of them."""
     memberships = groups.groupBy("node").agg(F.sort_array(F.collect_list("group")).alias("groups"))
-    placed = memberships.selectExpr("node", "groups", "posexplode(groups) AS (place, group)")
-    members = materialize(placed.selectExpr("node", "group", "slice(groups, 1, place) AS earlier"))
-    loaded = with_parts(members, F.lit(1), PART_ROWS).join(nodes.select("node", "n_rows", "embedding"), "node")
-    return compare_tiles(loaded, F.expr(EVERY_PART), partial(_rerank, threshold), "node long, root long, n_links long")
+    placed = memberships.join(cores, "node", "left").selectExpr("*", "posexplode(groups) AS (place, group)")
+    members = materialize(placed.selectExpr("node", "core", "group", "slice(groups, 1, place) AS earlier"))
+    loaded = _in_parts(members).join(nodes.select("node", "n_rows", "embedding"), "node")
+    return compare_tiles(loaded, F.expr(BEYOND_CORE), partial(_rerank, threshold), "node long, root long, n_links long")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """The links within the cores. There are ``crowds.SEEDS`` of those at most, so their sizes are broadcast."""
+    sizes = cores.groupBy("core").agg(F.sum("n_rows").alias("n_in_core"))
+    return cores.join(F.broadcast(sizes), "core").selectExpr("node", "core AS root", "n_in_core - n_rows AS n_links")
+
+
+def _links(nodes: Measured, search: Search) -> DataFrame:
+    """Rows ``(node, root, n_links)`` that span the components, and add up to each node's links with other nodes."""
+    sample = _sample(nodes, search)
+    index = fit_index(sample, nodes.n_rows, search.threshold, search.recall, search.seed)
+    coded = _encode(nodes.frame, index, find_crowds(sample, search.threshold, PART_ROWS / nodes.n_rows))
+    cores = coded.where("core IS NOT NULL").select("node", "core", "n_rows")
+    reranked = _reranked_links(nodes.frame, _candidate_groups(coded, index.radius), cores, search.threshold)
+    return materialize(reranked.unionByName(_core_links(cores)))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -149,7 +179,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
     summary = nodes.selectExpr(*VECTOR_KEY, "n_rows", "n_rows - 1 AS n_links", "least_id")
     if measured.n_rows > 1:
-        found = materialize(_links(nodes, _candidate_groups(nodes, _fit(measured, search)), search.threshold))
+        found = _links(measured, search)
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         least = least_in_component(connected_components(found), nodes, "least_id")
         summary = nodes.join(degrees.join(least, "node"), "node", "left").selectExpr(

@@ -7,6 +7,7 @@ import pytest
 
 from millgain.llm import embedding_dedup
 from millgain.llm.binary_codes import fit_index, learn_rotation, unit_rows
+from millgain.llm.crowds import find_crowds
 from millgain.llm.embedding_dedup import near_duplicate_vectors
 from millgain.llm.support.arrays import Ragged
 from tests.llm.corpora import in_order, rows_of, with_clashes
@@ -58,6 +59,33 @@ def test_a_crowd_cut_into_many_tiles_counts_each_link_once(spark, monkeypatch, a
     assert result_of(spark, vectors) == brute_force(vectors)
 
 
+def crowded_vectors(generator: np.random.Generator) -> np.ndarray:
+    """A tight crowd with a fringe, another that partly links with it, a third on its own, and scattered vectors."""
+    scattered = unit_rows(generator.normal(size=(500, 32)))
+    neighbour = turned(scattered[:1], np.array([0.952]), generator)
+    centres = np.repeat(np.vstack([scattered[:2], neighbour]), [400, 150, 200], axis=0)
+    tight = turned(centres, generator.uniform(0.99, 0.999, len(centres)), generator)
+    fringe = turned(scattered[[0] * 60], generator.uniform(0.95, 0.99, 60), generator)
+    return np.vstack([tight, fringe, scattered[2:]])
+
+
+def test_all_pairs_in_a_core_link_and_other_lengths_stay_outside():
+    vectors = crowded_vectors(np.random.default_rng(6))
+    crowds = find_crowds(as_rows(vectors), 0.95, min_share=0.05)
+    cores = crowds.cores(as_rows(vectors * 1e300)).fill_null(0).to_numpy()
+    assert np.mean(cores[:750] < 0) > 0.9 and not cores[810:].any()
+    assert all((vectors[cores == core] @ vectors[cores == core].T).min() >= 0.95 for core in set(cores) - {0})
+    assert crowds.cores(as_rows(np.pad(vectors, [(0, 0), (0, 1)]))).null_count == len(vectors)
+
+
+def test_cores_with_fringes_neighbours_and_copies_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PART_ROWS", 64)
+    generator = np.random.default_rng(6)
+    distinct = crowded_vectors(generator)
+    vectors = generator.permutation(np.vstack([distinct, distinct[[3, 450, 760] * 20]]))
+    assert result_of(spark, vectors) == brute_force(vectors)
+
+
 def test_a_long_chain_in_two_dimensions_is_one_component(spark):
     angles = np.random.default_rng(3).permutation(20) * 0.25
     vectors = np.column_stack([np.cos(angles), np.sin(angles)])
