@@ -101,11 +101,11 @@ def salted_join(
     """
     n_salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("n_salts")
     ranked = sizes.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows"), *keys)
-    commonest = ranked.limit(SALTED_KEYS).select(*keys, n_salts).toArrow()
-    if not commonest.num_rows:
+    commonest = measure(ranked.limit(SALTED_KEYS).select(*keys, n_salts))
+    if not commonest.n_rows:
         return rows.join(other, keys, how)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(commonest, ranked.select(*keys, n_salts).schema))
+    hot = F.broadcast(commonest.frame)
     width = F.coalesce("n_salts", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*(by or rows.columns)), width))
     repeated = other.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), width - 1)))
