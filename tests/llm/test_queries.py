@@ -28,10 +28,18 @@ def folds(rows: pd.DataFrame, n_folds: int) -> pd.Series:
     return rows["doc_id"].map(lambda number: zlib.crc32(str(number).encode()) % n_folds)
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.jaccard_components, queries.embedding_duplicates])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.quality_verdicts,
+        queries.jaccard_components,
+        queries.embedding_duplicates,
+        queries.benchmark_contamination,
+    ],
+)
 def test_equals_its_definition(spark, corpus, query):
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
         assert_same_rows(query(spark, corpus), connection.sql(sql_definition(query.__name__)).to_arrow_table())
 
