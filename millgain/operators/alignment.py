@@ -1,73 +1,58 @@
 """Putting each reading beside the limits that were logged at the same instant.
 
-Two self-joins would scan the readings three times and shuffle the signals twice. But nearly every
-instant has one or two rows of each kind, and an aggregate can hold that many. So a signal and its
-limits are scanned together and meet in one aggregation. Only the rows of the instants that have more
-are fetched again, and joined on a grid that spreads even a single instant over many tasks.
+A signal and its limits are scanned together and shuffled once, by instant, and each reading then takes
+the few limits of its instant along. Nothing is stored on the way.
+
+An instant that was logged a great many times would make that one task's work. A thin sample of the
+times and tags names such instants beforehand, and only their rows are stored, counted, and dealt over a
+grid of tasks. Both ways give the same rows, so the sample decides the plan and never the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.functions.sql import named
 from millgain.operators.catalog import HIGH_LIMIT, LOW_LIMIT, ROLE_COLUMNS, SIGNAL, plays, route
-from millgain.operators.joins import Measured, measure
+from millgain.operators.joins import crowded_keys, measure
 from millgain.operators.windows import Windows
 from millgain.sources.workspace import materialize
 
 # The column in which each role's value ends up.
-VALUES = {SIGNAL: "value", LOW_LIMIT: "ll", HIGH_LIMIT: "hl"}
-COUNTS = [f"n_{name}" for name in VALUES.values()]
+LIMITS = {LOW_LIMIT: "ll", HIGH_LIMIT: "hl"}
+VALUES = {SIGNAL: "value", **LIMITS}
 INSTANT = ["ts", "entry"]
 
-IS_CROWDED = f"greatest({', '.join(COUNTS)}) > 2"
 ROWS_PER_PART = 1_024
 
 
-def instant_summaries(routed: DataFrame) -> DataFrame:
-    """Per catalogue entry and instant with a signal, each role's row count and its first and last value."""
-    figures = {}
-    for role, name in VALUES.items():
-        figures[f"n_{name}"] = f"count_if(role = {role})"
-        figures |= {f"{end}_{name}": f"{end}(value) FILTER (WHERE role = {role})" for end in ("first", "last")}
-    return routed.groupBy(INSTANT).agg(*named(**figures)).where("n_value > 0")
-
+def _with_limit_lists(routed: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The signal's rows, with the limits of their cell as ``all_ll`` and ``all_hl``. Structs keep the nulls."""
+    lists = [
+        f"collect_list(if(role = {role}, struct(value), NULL)) OVER (PARTITION BY {', '.join(cell)}) AS all_{name}"
+        for role, name in LIMITS.items()
+    ]
+    return routed.selectExpr("*", *lists).where(plays(SIGNAL))
 
-def _from_summaries(instants: DataFrame) -> DataFrame:
-    """The combinations of the instants that their summaries describe in full."""
-    for name in VALUES.values():
-        rows = f"slice(array(first_{name}, last_{name}), 1, if(n_{name} = 2, 2, 1))"
-        instants = instants.selectExpr("*", f"explode_outer({rows}) AS {name}")
-    return instants.select(*INSTANT, *VALUES.values())
 
-
-def _on_a_grid(routed: DataFrame, crowded: Measured) -> DataFrame:
-    """The combinations of the crowded instants.
+def _on_a_grid(crowded: DataFrame) -> DataFrame:
+    """``_with_limit_lists`` for the rows of crowded instants, whose lists come in parts.
 
     Each role's rows are cut into parts. A cell of the grid is one part of each role, so a row goes to
     its own part along its role's axis and to every part along the other two.
     """
-    fetched = routed.join(crowded.for_join.select(*INSTANT, *COUNTS), INSTANT)
-    rows = materialize(fetched.withColumn("serial", F.monotonically_increasing_id()))
-    axes = {role: f"part_{name}" for role, name in VALUES.items()}
-    cell = [*INSTANT, *axes.values()]
-
-    def side(own: int) -> DataFrame:
-        placed = rows.where(plays(own))
-        for role, axis in axes.items():
-            n_parts = f"(n_{VALUES[role]} DIV {ROWS_PER_PART} + 1)"
-            parts = f"pmod(xxhash64(serial), {n_parts})" if role == own else f"explode(sequence(0, {n_parts} - 1))"
-            placed = placed.selectExpr("*", f"{parts} AS {axis}")
-        return placed
-
-    combined = side(SIGNAL).select(*cell, *COUNTS, "value")
-    for role in (LOW_LIMIT, HIGH_LIMIT):
-        limits = side(role).selectExpr(*cell, f"value AS {VALUES[role]}", "true AS is_logged")
-        # A part may be empty by chance; only an instant without any such limit gets a null.
-        combined = combined.join(limits, cell, "left").where(f"is_logged OR n_{VALUES[role]} = 0").drop("is_logged")
-    return combined.select(*INSTANT, *VALUES.values())
+    rows = materialize(crowded.withColumn("serial", F.monotonically_increasing_id()))
+    counts = [F.count_if(plays(role)).alias(f"n_{name}") for role, name in VALUES.items()]
+    placed = rows.join(measure(rows.groupBy(INSTANT).agg(*counts)).for_join, INSTANT)
+    for role, name in VALUES.items():
+        n_parts = f"(n_{name} DIV {ROWS_PER_PART} + 1)"
+        parts = f"if(role = {role}, array(pmod(xxhash64(serial), {n_parts})), sequence(0, {n_parts} - 1))"
+        placed = placed.selectExpr("*", f"explode({parts}) AS part_{name}")
+    signals = _with_limit_lists(placed, [*INSTANT, *(f"part_{name}" for name in VALUES.values())])
+    # A part may be empty by chance; only an instant without any such limit gets a null.
+    return signals.where(" AND ".join(f"(size(all_{name}) > 0 OR n_{name} = 0)" for name in LIMITS.values()))
 
 
 def align_limits(readings: DataFrame, catalog: DataFrame, within: Windows | None = None) -> DataFrame:
@@ -77,10 +62,19 @@ def align_limits(readings: DataFrame, catalog: DataFrame, within: Windows | None
     and the catalogue's columns. To keep only what lies ``within`` windows, those need ``n_molino``.
     """
     entries = measure(catalog.withColumn("entry", F.monotonically_increasing_id()))
-    routed = route(readings, entries.frame, *ROLE_COLUMNS)
-    routed = (within.restrict(routed) if within else routed).select(*INSTANT, "role", "value")
-    instants = measure(instant_summaries(routed), n_crowded=f"count_if({IS_CROWDED})")
-    aligned = _from_summaries(instants.frame.where(f"NOT {IS_CROWDED}"))
-    if n_crowded := instants.figures["n_crowded"]:
-        aligned = aligned.union(_on_a_grid(routed, instants.where(IS_CROWDED, n_crowded)))
-    return aligned.join(entries.for_join, "entry").drop("entry")
+
+    def by_entry(rows: DataFrame) -> DataFrame:
+        handed = route(rows, entries.frame, *ROLE_COLUMNS)
+        return within.restrict(handed) if within else handed
+
+    routed = by_entry(readings).select(*INSTANT, "role", "value")
+    crowds = measure(crowded_keys(within.clip(readings) if within else readings, ["ts", "tag"]))
+    if crowds.n_rows:
+        instants = measure(by_entry(crowds.frame).select(INSTANT).distinct()).for_join
+        signals = _with_limit_lists(routed.join(instants, INSTANT, "left_anti"), INSTANT)
+        signals = signals.union(_on_a_grid(routed.join(instants, INSTANT, "left_semi")).select(signals.columns))
+    else:
+        signals = _with_limit_lists(routed, INSTANT)
+    for name in LIMITS.values():
+        signals = signals.selectExpr("*", f"inline_outer(all_{name}) AS {name}")
+    return signals.select(*INSTANT, *VALUES.values()).join(entries.for_join, "entry").drop("entry")

@@ -30,6 +30,11 @@ SALTED_KEYS = 8_192
 ROWS_PER_SALT = 128
 MAX_SALTS = 4_096
 
+# A key is crowded if so many of its rows are in a sample of one row in so many. The chance of
+# missing a key of 4,096 rows is below 1e-23.
+MIN_SAMPLED = 4
+SAMPLED_ONE_IN = 64
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -90,6 +95,16 @@ def join_on_tag(readings: DataFrame, lookup: DataFrame, how: str = "inner") -> D
     return probes.join(F.broadcast(whole), "tag_hash", how).drop("tag_hash")
 
 
+def crowded_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that hold very many rows, with an estimate of their ``n_rows``, for choosing a plan.
+
+    Where nearly every key is rare, counting all of them would cost a shuffle as large as the work itself.
+    """
+    sample = rows.select(keys).dropna().sample(fraction=1 / SAMPLED_ONE_IN, seed=0)
+    counted = sample.groupBy(keys).count().where(F.col("count") >= MIN_SAMPLED)
+    return counted.select(*keys, (F.col("count") * SAMPLED_ONE_IN).alias("n_rows"))
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: list[str], sizes: DataFrame, how: str = "inner", by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, grinding_catalog, is_usable, plays, route, value_as
-from millgain.operators.joins import join_summary, salted_join
+from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, grinding_catalog, is_usable, plays, route
+from millgain.operators.joins import crowded_keys, salted_join
 from millgain.sources.plant import Plant
-from millgain.sources.workspace import materialize
 
 MILL_INSTANT = ["ts", "n_molino"]
 
@@ -37,23 +36,20 @@ def pair_halves(throughputs: DataFrame, limits: DataFrame, sizes: DataFrame) ->
     return salted_join(throughputs, limits, MILL_INSTANT, sizes).where("value > threshold")
 
 
+def _paired_with_limits(plant: Plant, *limit_columns: str) -> DataFrame:
+    """Each distinct throughput with each distinct value of ``limit_columns`` among the limits that it passes."""
+    halves = reading_halves(plant)
+    limits = halves.where(plays(HIGH_LIMIT)).withColumnRenamed("value", "hl")
+    lowest = limits.groupBy(*MILL_INSTANT, *limit_columns).agg(F.min("threshold").alias("threshold"))
+    pairs = pair_halves(distinct_throughputs(halves), lowest, crowded_keys(halves.where(plays(SIGNAL)), MILL_INSTANT))
+    return pairs.select("n_molino", "ts", "value", *limit_columns)
+
+
 def distinct_valid_readings(plant: Plant) -> DataFrame:
     """The distinct rows of ``valid_readings``. Repeats collapse before they can multiply."""
-    halves = reading_halves(plant)
-    # An instant's throughputs have no ``hl``, so they make one more group, which counts them.
-    groups = halves.groupBy(*MILL_INSTANT, value_as(HIGH_LIMIT).alias("hl"))
-    counted = materialize(groups.agg(F.min("threshold").alias("threshold"), F.count("*").alias("n_rows")))
-    pairs = pair_halves(distinct_throughputs(halves), counted.where("hl IS NOT NULL"), counted.where("hl IS NULL"))
-    return pairs.select("n_molino", "ts", "value", "hl")
+    return _paired_with_limits(plant, "hl")
 
 
 def distinct_valid_values(plant: Plant) -> DataFrame:
     """The distinct ``n_molino``, ``ts`` and ``value`` of ``valid_readings``."""
-    halves = reading_halves(plant)
-    instants = halves.groupBy(MILL_INSTANT).agg(
-        F.min(F.when(plays(HIGH_LIMIT), F.col("threshold"))).alias("threshold"),
-        F.count_if(plays(SIGNAL)).alias("n_rows"),
-    )
-    paired = instants.where("threshold IS NOT NULL AND n_rows > 0")
-    pairs = join_summary(distinct_throughputs(halves), paired, MILL_INSTANT).where("value > threshold")
-    return pairs.select("n_molino", "ts", "value")
+    return _paired_with_limits(plant)

@@ -100,9 +100,13 @@ class Windows:
         """The timed rows that lie in no window."""
         return self._probe(rows, IN_WINDOW, "left_anti")
 
-    def _match(self, rows: DataFrame, condition: str, how: str) -> DataFrame:
+    def clip(self, rows: DataFrame) -> DataFrame:
+        """The rows in the overall time range of the windows, which reaches the scan."""
         first, last = (time_literal(self._by_hour.figures[end]) for end in ("first", "last"))
-        return self._probe(rows.where(f"ts >= {first} AND ts <= {last}"), condition, how)
+        return rows.where(f"ts >= {first} AND ts <= {last}")
+
+    def _match(self, rows: DataFrame, condition: str, how: str) -> DataFrame:
+        return self._probe(self.clip(rows), condition, how)
 
     def _probe(self, rows: DataFrame, condition: str, how: str) -> DataFrame:
         return (

@@ -97,6 +97,8 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_PART", 2)
     monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 4)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(joins, "SAMPLED_ONE_IN", 1)
+    monkeypatch.setattr(joins, "MIN_SAMPLED", 2)
     monkeypatch.setattr(alignment, "ROWS_PER_PART", 2)
     monkeypatch.setattr(registry, "LITERAL_MILLS", 2)
     monkeypatch.setattr(registry, "MILLS_PER_PAGE", 4)

@@ -108,20 +108,43 @@ def plans_run(spark, monkeypatch) -> list[str]:
     return plans
 
 
-def test_limits_are_aligned_in_one_scan_and_crowded_instants_in_a_second(spark, example, awkward_dir, plans_run):
-    for plant, n_scans in ((example, 1), (Plant.from_folder(spark, awkward_dir), 2)):
+def is_sample(plan: str) -> bool:
+    """Whether a plan reads only times and tags, and shuffles only a sample of them."""
+    return bool(re.search(r"Sample 0.0, 0.015625,.*ReadSchema: struct<ts:timestamp_ntz,tag:string>", plan, re.DOTALL))
+
+
+def test_limits_are_aligned_in_one_scan_and_one_shuffle_after_a_sample(spark, example, awkward_dir, plans_run):
+    for plant in (example, Plant.from_folder(spark, awkward_dir)):
         plans_run.clear()
-        plans_run.append(executed_plan(valid_readings(plant)))
-        scanning = [plan for plan in plans_run if scans_of_readings(plan)]
-        assert len(scans_of_readings("\n".join(scanning))) == n_scans
-        assert "".join(scanning).count("Exchange hashpartitioning") == 1
+        plan = executed_plan(valid_readings(plant))
+        assert len(scans_of_readings(plan)) == plan.count("Exchange hashpartitioning") == 1
+        (beforehand,) = filter(scans_of_readings, plans_run)
+        assert is_sample(beforehand)
+
+
+@pytest.mark.parametrize("operator", [valid_readings, distinct_valid_readings, distinct_valid_values])
+def test_only_the_rows_of_crowded_instants_are_stored(spark, samples, monkeypatch, operator):
+    plant, stored, frame_type = Plant.from_folder(spark, str(samples / "sf0.01")), [], type(spark.range(0))
+    crowded, checkpoint = with_hot_instant(plant, next(iter(plant.mills)).tag), frame_type.checkpoint
+
+    def recorded(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    for own, n_crowded in ((plant, 0), (crowded, N_VALUES)):
+        stored.clear()
+        assert operator(own).count() > 10_000
+        assert sum(rows.count() for rows in stored) <= n_crowded + plant.catalog.count()
 
 
 def test_windows_are_applied_below_the_first_shuffle(example, plans_run):
-    plans_run.append(executed_plan(window_readings(example, "baseline")))
-    (plan,) = filter(scans_of_readings, plans_run)
-    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
-    assert "GreaterThanOrEqual(ts" in scans_of_readings(plan)[0]
+    plan = executed_plan(window_readings(example, "baseline"))
+    (sample,) = filter(scans_of_readings, plans_run)
+    (readings,) = scans_of_readings(plan)
+    above = plan[: plan.index(readings)]
+    assert above.rindex("Exchange hashpartitioning") < above.index("LeftSemi") and is_sample(sample)
+    assert all("GreaterThanOrEqual(ts" in line for line in (readings, *scans_of_readings(sample)))
 
 
 def test_limits_outside_the_windows_are_reduced_to_one_an_hour_before_any_shuffle(example, plans_run):
