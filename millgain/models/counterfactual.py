@@ -8,18 +8,17 @@ idle and acting mills alike, so the model learns their effect and expects it of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millgain.functions.clock import block_start, minutes, period_start, seconds_between, tick
+from millgain.functions.clock import minutes, period_start, seconds_between, tick
 from millgain.models.gain import MAX_CHANGE, RECENT_MINUTES, SITUATION, situations
 from millgain.models.linear import Regression, relative_change, trait
 from millgain.models.split import with_split
-from millgain.operators.joins import measure
 from millgain.operators.overlaps import overlapping_gain_cells
 from millgain.operators.schedule import distinct_runs, first_action, run_anchors
 from millgain.operators.scoring import BASELINE, RESPONSE, gain_spans
-from millgain.operators.windows import Span
+from millgain.operators.series import Chunks, accumulate
 from millgain.settings import Settings
 from millgain.sources.plant import Plant
 from millgain.sources.workspace import fresh_folder, materialize
@@ -30,9 +29,6 @@ RUN_KEY = ["run_at", "n_molino"]
 EFFECT_STEPS = (0, 15, 30, 60, 90, 120, 180, 240)
 EXPOSURES = [f"exposure_{age}" for age in EFFECT_STEPS]
 
-# Actions this close together count as one event at their mean time, so an hour has a bounded number.
-EVENT_MINUTES = 5
-
 
 def _with_idle_mills(plant: Plant, actions: DataFrame) -> DataFrame:
     """Every mill on every run that was acted on. An idle one is watched from when the others typically acted."""
@@ -46,42 +42,38 @@ def _with_idle_mills(plant: Plant, actions: DataFrame) -> DataFrame:
     )
 
 
-def _exposure(event_at: Column, age: int, settings: Settings) -> Column:
-    """The share of the response window in which an event is at least this old, less that of the baseline."""
-
-    def share(window: Span) -> Column:
-        covered = seconds_between(event_at + minutes(age), window.closes_at) / seconds_between(*window)
-        return F.greatest(F.lit(0.0), F.least(covered, F.lit(1.0)))
-
-    spans = gain_spans(settings)
-    return share(spans[RESPONSE]) - share(spans[BASELINE])
-
-
 def exposures_to_other_runs(anchors: DataFrame, actions: DataFrame, settings: Settings) -> DataFrame:
     """Per anchor, its ``EXPOSURES`` to what its mill did on other runs.
 
-    An anchor meets one row for each hour near its windows, however many runs there are in it. An older
-    action covers both windows in full, and so changes nothing.
+    An action adds the share of the response window in which it is at least so old, less that share of
+    the baseline. The time that all actions cover of a window is by how much their summed age grows across
+    it. Running sums give that age at any moment, exactly, so no anchor is paired with any action.
     """
-    cells = actions.withColumn("cell", period_start("action_at", EVENT_MINUTES)).groupBy("n_molino", "cell")
-    mean_time = F.col("cell") + tick() * (F.avg(seconds_between("cell", "action_at")) * 1e6)
-    events = cells.agg(mean_time.alias("event_at"), F.count("*").alias("n_actions"))
-    by_hour = measure(events.withColumn("hour", period_start("cell", 60)).drop("cell")).for_join
-
-    def hours_near(anchor: str, before: int, after: int) -> Column:
-        since = f"({anchor} - INTERVAL {before + max(EFFECT_STEPS)} MINUTES)"
-        return F.sequence(block_start(since, f"date{since}", 60), F.col(anchor) + minutes(after), minutes(60))
-
-    hours = F.array_union(
-        hours_near("run_at", settings.baseline_minutes, 0), hours_near("action_at", 0, settings.response_minutes)
-    )
-    nearby = anchors.withColumn("hour", F.explode(hours)).join(by_hour, ["n_molino", "hour"]).drop("hour")
-    less_own = anchors.withColumns({"event_at": F.col("action_at"), "n_actions": -F.col("acted").cast("long")})
+    spans = gain_spans(settings)
+    # Over the product of both windows' lengths, a window's share has the other's length as its factor.
+    factors = {RESPONSE: settings.baseline_minutes, BASELINE: -settings.response_minutes}
+    edges = [
+        F.struct(F.lit(age).alias("age"), (edge - minutes(age)).alias("ts"), F.lit(sign * factor).alias("factor"))
+        for age in EFFECT_STEPS
+        for phase, factor in factors.items()
+        for edge, sign in zip(spans[phase], (-1, 1), strict=True)
+    ]
+    own_action = F.when(F.col("acted"), F.col("action_at")).alias("own_at")
+    probes = anchors.select(*RUN_KEY, own_action, F.inline(F.array(*edges)))
+    clock = "CAST({} - TIMESTAMP_NTZ '2000-01-01' AS DECIMAL(18, 6))".format
+    events = actions.selectExpr("n_molino", "action_at AS ts", "1L AS n_actions", f"{clock('action_at')} AS seconds")
+    rows = probes.unionByName(events, allowMissingColumns=True)
+    so_far = {name: F.sum(name) for name in ("n_actions", "seconds")}
+    probed = accumulate(Chunks(rows, ["n_molino"]).assign(rows), ["n_molino"], F.isnotnull("age"), so_far)
+
+    all_ages = f"zeroifnull(CAST(n_actions AS DECIMAL(12, 0)) * {clock('ts')} - CAST(seconds AS DECIMAL(30, 6)))"
+    other_ages = f"({all_ages} - greatest({clock('ts')} - {clock('own_at')}, 0))"
+    scale = 60 * settings.baseline_minutes * settings.response_minutes
     totals = [
-        F.sum(F.col("n_actions") * _exposure(F.col("event_at"), age, settings)).alias(name)
+        F.expr(f"double(sum(if(age = {age}, factor * {other_ages}, 0))) / {scale} AS {name}")
         for age, name in zip(EFFECT_STEPS, EXPOSURES, strict=True)
     ]
-    return nearby.unionByName(less_own).groupBy(RUN_KEY).agg(*totals)
+    return probed.groupBy(RUN_KEY).agg(*totals)
 
 
 def _expected_change(examples: DataFrame, model_path: str) -> DataFrame:

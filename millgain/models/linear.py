@@ -26,6 +26,13 @@ ALL_TRAITS = 2**31 - 1
 # Up to this many coefficients are solved for in one pass, and more by iteration.
 ONE_PASS_FEATURES = 1_024
 
+# An iteration goes on until it has converged. One that has not after so many steps is an error.
+MAX_STEPS = 10_000
+
+
+class NotConverged(RuntimeError):
+    """A fit was still improving when it ran out of steps."""
+
 
 def trait(name: str, value: Column | str) -> Column:
     """A label for ``traits``, such as ``mill=3``."""
@@ -48,7 +55,11 @@ class Regression:
     penalty: float = 0.001
 
     def fit(self, training: DataFrame) -> None:
-        """Fit and store the model, unless there is nothing to learn from. The path must be new."""
+        """Fit and store the model, unless there is nothing to learn from. The path must be new.
+
+        Raises:
+            NotConverged: If the optimum was not reached. Nothing is stored then.
+        """
         if training.isEmpty():
             return
         vectorizer = CountVectorizer(inputCol="traits", outputCol="known_traits", vocabSize=ALL_TRAITS)
@@ -58,7 +69,10 @@ class Regression:
             VectorAssembler(inputCols=[*self.numbers, "known_traits"], outputCol="features"),
             self._estimator(len(self.numbers) + len(known_traits.vocabulary)),
         ]
-        Pipeline(stages=stages).fit(training).save(self.path)
+        fitted = Pipeline(stages=stages).fit(training)
+        if fitted.stages[-1].summary.totalIterations >= MAX_STEPS:
+            raise NotConverged(f"the model for {self.path} has not converged in {MAX_STEPS} steps")
+        fitted.save(self.path)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The examples with the stored model's ``estimate``, which is null if none is stored."""
@@ -69,7 +83,7 @@ class Regression:
 
     def _estimator(self, n_features: int) -> Estimator:
         solver = "normal" if n_features <= ONE_PASS_FEATURES else "l-bfgs"
-        return LinearRegression(solver=solver, regParam=self.penalty)
+        return LinearRegression(solver=solver, regParam=self.penalty, maxIter=MAX_STEPS, tol=1e-12)
 
     def _estimate(self) -> Column:
         return F.col("prediction")
@@ -80,7 +94,7 @@ class Probability(Regression):
 
     def _estimator(self, n_features: int) -> Estimator:
         return LogisticRegression(
-            family="binomial", regParam=self.penalty, weightCol="weight", tol=1e-4
+            family="binomial", regParam=self.penalty, weightCol="weight", maxIter=MAX_STEPS, tol=1e-4
         )
 
     def _estimate(self) -> Column:

@@ -10,13 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from millgain import Plant
+from millgain import Plant, Settings
 from millgain.functions.clock import moment
-from millgain.models import split
-from millgain.models.counterfactual import counterfactual_gain
+from millgain.models import linear, split
+from millgain.models.counterfactual import EFFECT_STEPS, counterfactual_gain, exposures_to_other_runs
 from millgain.models.forecast import forecast_hours, throughput_forecast
 from millgain.models.gain import gain_model
-from millgain.models.linear import Regression, trait
+from millgain.models.linear import NotConverged, Probability, Regression, trait
 from millgain.models.propensity import action_propensity
 from millgain.models.regimes import FEATURES, Regimes, operating_regimes
 from millgain.models.soft_sensor import throughput_soft_sensor
@@ -154,6 +154,56 @@ def test_a_planted_effect_is_told_from_those_of_overlapping_runs(spark, folder_o
     assert 0.85 < ((gains["gain_low"] <= effect) & (effect <= gains["gain_high"])).mean() < 0.95
 
 
+def test_exposures_equal_a_plain_loop_over_the_true_times(spark):
+    generator, settings = np.random.default_rng(6), Settings(baseline_minutes=45)
+    runs = [at("20:00") + timedelta(minutes=minute) for minute in generator.uniform(0, 900, 60)]
+    rows = [
+        (run, mill, run + timedelta(minutes=generator.uniform(-5, 70)), mill < 3 and bool(generator.random() < 0.7))
+        for run in runs
+        for mill in (1, 2, 3)
+    ]
+    anchors = frame(spark, rows, "run_at timestamp_ntz, n_molino long, action_at timestamp_ntz, acted boolean")
+    found = {row[:2]: row[2:] for row in exposures_to_other_runs(anchors, anchors.where("acted"), settings).collect()}
+
+    def share(since, until, length: int) -> float:
+        return min(max((until - since) / timedelta(minutes=length), 0), 1)
+
+    for run, mill, action_at, _ in rows:
+        others = [applied for other, own, applied, acted in rows if acted and own == mill and other != run]
+        steps = [[applied + timedelta(minutes=age) for applied in others] for age in EFFECT_STEPS]
+        closes_at = action_at + timedelta(hours=1)
+        expected = [sum(share(since, closes_at, 60) - share(since, run, 45) for since in step) for step in steps]
+        assert found[run, mill] == pytest.approx(expected, abs=1e-12)
+
+
+def correlated_examples(spark):
+    columns = {"x": F.sin("id"), "y": F.sin("id") + F.cos("id") / 50, "weight": F.lit(1.0)}
+    label = (F.cos("id") + F.col("id") % 7 / 9 > 0.4).cast("double")
+    return spark.range(400, numPartitions=1).withColumns(
+        {**columns, "label": label, "traits": F.array(trait("kind", F.col("id") % 7))}
+    )
+
+
+def test_iteration_reaches_the_solution_of_the_single_pass(spark, tmp_path, monkeypatch):
+    estimates = []
+    for n_features in (linear.ONE_PASS_FEATURES, 0):
+        monkeypatch.setattr(linear, "ONE_PASS_FEATURES", n_features)
+        # The two solvers scale a penalty by slightly different variances, so it is kept out of the comparison.
+        model = Regression(str(tmp_path / str(n_features)), ["x", "y"], penalty=1e-7)
+        model.fit(correlated_examples(spark))
+        estimates.append(model.predict(correlated_examples(spark)).toArrow()["estimate"])
+    assert np.allclose(*estimates, atol=1e-5)
+
+
+@pytest.mark.parametrize("kind", [Regression, Probability])
+def test_a_fit_that_has_not_converged_is_not_stored(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(linear, "ONE_PASS_FEATURES", 0)
+    monkeypatch.setattr(linear, "MAX_STEPS", 2)
+    with pytest.raises(NotConverged):
+        kind(str(tmp_path / "model"), ["x", "y"]).fit(correlated_examples(spark))
+    assert not (tmp_path / "model").exists()
+
+
 def test_each_of_1500_traits_gets_its_own_estimate(spark, tmp_path):
     traits = F.array(trait("advice", "id"))
     examples = spark.range(1_500).withColumns({"traits": traits, "label": F.col("id") / 1_500})
