@@ -33,8 +33,8 @@ def last_of_each_hour(limits: DataFrame) -> DataFrame:
     return last.select("n_molino", "last.*", F.lit(HIGH_LIMIT).alias("role"))
 
 
-def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame:
-    """Each mill's throughput per instant, with the high limit ``hl`` last logged, at ``hl_at``.
+def carried_limit_points(plant: Plant, within: Windows | None = None) -> DataFrame:
+    """Each mill's throughput per instant, in its ``chunk``, with the high limit ``hl`` last logged, at ``hl_at``.
 
     With ``within``, only the throughputs in and just before those windows come back. Their limit may
     be of any age, but of an earlier hour only the last can matter, so no other is shuffled.
@@ -53,8 +53,12 @@ def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame
         .withColumn("hl_at", F.when(F.isnotnull("hl"), F.col("ts")))
     )
     latest = {"hl_at": F.max("hl_at"), "hl": F.max_by("hl", "hl_at")}
-    carried = accumulate(chunks.assign(points), MILL, wanted=F.isnotnull("value"), forwards=latest)
-    return carried.select("n_molino", "ts", "value", "hl_at", "hl")
+    return accumulate(chunks.assign(points), MILL, wanted=F.isnotnull("value"), forwards=latest)
+
+
+def with_carried_limit(plant: Plant, within: Windows | None = None) -> DataFrame:
+    """``carried_limit_points`` without their chunks."""
+    return carried_limit_points(plant, within).select("n_molino", "ts", "value", "hl_at", "hl")
 
 
 def regular_grid(plant: Plant, bucket_minutes: int = 15, max_hole_buckets: int = 4) -> DataFrame:

@@ -124,6 +124,20 @@ SIGNAL_CASES = {
         {"readings": signal("T1.FEED", {230: 120, 300: 60, 310: 999})},
         [(1, slot(0), 1 / 6, 20.0), (1, slot(1), 1 / 2, 50.0)],
     ),
+    # The limit of 200 comes at minute 1420. The negative reading is skipped, and the gap after 1470 is cut short.
+    "capacity_losses": Case(
+        {
+            "readings": signal("T1.FEED", {1410: 60, 1425: 180, 1455: 155, 1460: -1, 1470: 160, 1560: 240, 1575: 0})
+            + signal("T1.HI", {1420: 200})
+        },
+        [
+            (1, DAY, "no_limit", 0.25, 15.0, None),
+            (1, DAY, "near_limit", 0.25, 45.0, 5.0),
+            (1, DAY + timedelta(days=1), "near_limit", 0.5, 105.0, 5.0),
+            (1, DAY + timedelta(days=1), "stopped", 0.25, 38.75, 11.25),
+            (1, DAY + timedelta(days=1), "headroom", 0.5, 80.0, 20.0),
+        ],
+    ),
     # The median is 200 and the MAD 1, so 206 lies exactly on the bound. Mill 2 has a MAD of 0.
     "throughput_spikes": Case(
         {"readings": scans(1, {0: 193, 1: 199, 2: 200, 3: 201, 4: 206}) + scans(2, {0: 200, 1: 200, 2: 900})},
