@@ -21,8 +21,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in the place of those with the same keys, which must fix the partition."""
     fresh, partitions = locate(table, rows)
     if partitions:
-        kept = table.read(partitions).join(fresh.for_join.select(*keys), list(keys), "left_anti")
-        table.replace(kept.unionByName(table.complete(fresh.frame)), partitions)
+        table.replace_keys(fresh.for_join.select(*keys), fresh.frame, partitions)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What this process made itself. Nothing else is ever removed.
+_own_paths: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -32,6 +35,39 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that fit a glob pattern, hidden ones included."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or ()]
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all the files in a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def modified_at(self, name: str) -> float:
+        """When a file or folder last changed, in seconds since the epoch."""
+        return self._files.getFileStatus(self._child(name)).getModificationTime() / 1000
+
+    def reserve(self, name: str) -> str:
+        """The path for something that this process is about to make, and so may remove again."""
+        if self._files.exists(self._child(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+        _own_paths.add(f"{self.path}/{name}")
+        return f"{self.path}/{name}"
+
+    def is_own(self, name: str) -> bool:
+        """Whether this process made a path, or the folder that holds it."""
+        path = f"{self.path}/{name}"
+        return path in _own_paths or path.rpartition("/")[0] in _own_paths
+
+    def remove_own(self, name: str) -> bool:
+        """Delete a path if it ``is_own``, and say whether it was."""
+        if not self.is_own(name):
+            return False
+        if not self._files.delete(self._child(name), True) and self._files.exists(self._child(name)):
+            raise OSError(f"cannot remove {self.path}/{name}")
+        _own_paths.discard(f"{self.path}/{name}")
+        return True
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._files.open(self._child(name))
@@ -49,7 +85,9 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
+            self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
+        _own_paths.add(f"{self.path}/{name}")
 
     def hand_over(self, name: str, destination: Folder) -> None:
         """Move a finished file into another folder, where it appears whole."""

@@ -6,19 +6,22 @@ folder, and takes effect when a small manifest that lists the current folders is
     <store>/manifests/0000000007.json
     <store>/<table>/<write>/day=2024-03-01/part-*.parquet
 
-Nothing is ever overwritten or deleted, so a plan may read a table while replacing it. A store
-expects one writer at a time. The manifest also keeps each table's columns, so one that a later
-writer no longer declares is carried along and not lost.
+Nothing is overwritten, so a plan may read a table while replacing it; ``jobs.retention`` deals with what
+that leaves behind. A store expects one writer at a time. The manifest also keeps each table's columns,
+so one that a later writer no longer declares is carried along and not lost.
 """
 
 from __future__ import annotations
 
 import copy
 import logging
+import re
+import time
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from datetime import timedelta
+from typing import Any, ClassVar, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +37,13 @@ log = logging.getLogger(__name__)
 
 DAY = "day"
 NULL_PARTITION = "none"
+MANIFESTS = "manifests"
+
+# A write is named by its level, the version that it is meant for, and a random part.
+WRITE_NAME = re.compile(r"(?:\d+-)?(?:(?P<version>\d+)_)?[0-9a-f]{32}")
+
+# Compacting leaves a folder alone once it holds this much.
+SMALL_FOLDER_BYTES = 64 * 2**20
 
 # So many of a partition's folders on one level merge into one on the next. A partition's folders, and
 # the times that a row is rewritten, then grow only with the logarithm of the number of appends.
@@ -78,17 +88,40 @@ def by_month(time_column: str) -> Partitioning:
     return Partitioning("month", f"trunc(date({time_column}), 'month')", (time_column,))
 
 
+def manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+class Version(NamedTuple):
+    """One state of a store: when it became current, in seconds since the epoch, and its tables' folders."""
+
+    number: int
+    published_at: float
+    folders: set[str]
+
+
+class Write(NamedTuple):
+    """The folder of one write, relative to the store, and the only version that can first list it."""
+
+    folder: str
+    version: int
+
+
 class Store:
     """A folder of tables, as they stood when it was opened, and this object's changes to them."""
 
+    # The writes of this process whose ``publishing`` block has not ended.
+    _open_writes: ClassVar[set[str]] = set()
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._manifests = Folder(spark, f"{self.path}/manifests")
+        self.root = Folder(spark, self.path)
+        self._manifests = Folder(spark, f"{self.path}/{MANIFESTS}")
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
         self._publishing = False
-        if published := self._manifests.names():
-            self._manifest = self._manifests.read_json(published[-1])
+        self._begun: list[str] = []
+        self.reload()
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
@@ -99,6 +132,54 @@ class Store:
         """The table of this name, which is empty until something is written to it."""
         return Table(self, name, schema, divided)
 
+    def tables(self) -> list[Table]:
+        """The tables as they were written, for jobs that work on any table."""
+        return [
+            Table(self, name, StructType(), Partitioning(folders, value, tuple(order), tuple(spread)))
+            for name, (folders, value, order, spread) in self._manifest.get("layouts", {}).items()
+        ]
+
+    @property
+    def version(self) -> int:
+        """The number of the manifest that this object has read or last published; 0 for an empty store."""
+        return self._manifest["version"]
+
+    def versions(self) -> list[int]:
+        """The numbers of the manifests on disk, in ascending order."""
+        return [int(name[:10]) for name in self._manifests.names() if re.fullmatch(r"\d{10}\.json", name)]
+
+    def reload(self) -> None:
+        """Catch up with what other writers have published."""
+        if self._publishing:
+            raise RuntimeError(f"{self.path} is in the middle of a change")
+        if versions := self.versions():
+            self._manifest = self._manifests.read_json(manifest_name(versions[-1]))
+
+    def history(self) -> Iterator[Version]:
+        """The states that are still on record, from the newest back."""
+        for number in reversed(self.versions()):
+            manifest = self._manifests.read_json(manifest_name(number))
+            folders = {name for table in manifest["tables"].values() for names in table.values() for name in names}
+            yield Version(number, manifest.get("time") or self._manifests.modified_at(manifest_name(number)), folders)
+
+    def writes(self, table: str) -> list[Write]:
+        """All writes to a table that are on disk: current, superseded, failed or in progress."""
+        names = map(WRITE_NAME.fullmatch, Folder(self.spark, f"{self.path}/{table}").names())
+        return [Write(f"{table}/{name[0]}", int(name["version"] or 0)) for name in names if name]
+
+    def begin_write(self, table: str, level: int) -> str:
+        """A new folder, relative to the store, for rows that the present ``publishing`` block will list."""
+        folder = f"{table}/{level}-{self.version + 1}_{uuid.uuid4().hex}"
+        self._begun.append(self.root.reserve(folder))
+        self._open_writes.add(self._begun[-1])
+        return folder
+
+    def may_be_writing(self, write: Write, patience: timedelta) -> bool:
+        """Whether an unpublished write may still be going on. Of another process, only its age can tell."""
+        if self.root.is_own(write.folder):
+            return f"{self.path}/{write.folder}" in self._open_writes
+        return time.time() - self.root.modified_at(write.folder) < patience.total_seconds()
+
     @property
     def marks(self) -> dict[str, Any]:
         """Jobs' notes on their progress. Set while ``publishing``, they go out with the data."""
@@ -106,10 +187,17 @@ class Store:
 
     def claim(self, delivery: str) -> bool:
         """Note a delivery as processed, while ``publishing``. False if it had been already."""
-        is_new = delivery not in self.marks
-        self.marks[delivery] = True
+        deliveries = self._manifest.setdefault("deliveries", {})
+        is_new = delivery not in deliveries and delivery not in self.marks
+        deliveries.setdefault(delivery, time.time())
         return is_new
 
+    def forget_deliveries(self, before: float) -> None:
+        """Drop the claims from before a time, while ``publishing``. Those deliveries would count again."""
+        for delivery, claimed_at in list(self._manifest.get("deliveries", {}).items()):
+            if claimed_at < before:
+                del self._manifest["deliveries"][delivery]
+
     def folders(self, table: str) -> dict[str, list[str]]:
         """The folders that now make up each partition of a table, relative to the store."""
         return self._manifest["tables"].setdefault(table, {})
@@ -121,9 +209,10 @@ class Store:
         paths = self.paths(table)
         return self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else StructType()
 
-    def note_schema(self, table: str, schema: StructType) -> None:
-        """Record a table's columns, while ``publishing``."""
-        self._manifest.setdefault("schemas", {})[table] = schema.jsonValue()
+    def describe(self, table: Table) -> None:
+        """Record a table's columns and partitioning, while ``publishing``."""
+        self._manifest.setdefault("schemas", {})[table.name] = table.schema.jsonValue()
+        self._manifest.setdefault("layouts", {})[table.name] = table.partitioning
 
     def paths(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The current Parquet folders of a table, which any reader can open."""
@@ -135,7 +224,7 @@ class Store:
         ]
 
     @contextmanager
-    def publishing(self) -> Iterator[None]:
+    def publishing(self, even_if_unchanged: bool = False) -> Iterator[None]:
         """Publish all changes made in the block together, or none of them if it fails."""
         if self._publishing:
             yield
@@ -143,19 +232,26 @@ class Store:
         before, self._publishing = copy.deepcopy(self._manifest), True
         try:
             yield
-            if self._manifest != before:
-                self._manifest["version"] += 1
-                name = f"{self._manifest['version']:010d}.json"
-                self._manifests.write_new_json(name, self._manifest)
-                log.info("published version %d of %s", self._manifest["version"], self.path)
+            if even_if_unchanged or self._begun or self._manifest != before:
+                self._publish()
         except BaseException:
             self._manifest = before
             raise
         finally:
             self._publishing = False
+            self._open_writes.difference_update(self._begun)
+            self._begun.clear()
+
+    def _publish(self) -> None:
+        # Retention frees the names of old manifests, so a free name does not prove this writer up to date.
+        if max(self.versions(), default=0) > self.version:
+            raise FileExistsError(f"{self.path} has changed since version {self.version} was read")
+        self._manifest |= {"version": self.version + 1, "time": time.time()}
+        self._manifests.write_new_json(manifest_name(self.version), self._manifest)
+        log.info("published version %d of %s", self.version, self.path)
 
     def obsolete_folders(self) -> list[str]:
-        """The data folders that are no longer current, for a retention job to review."""
+        """The data folders that are no longer current, however recently they were."""
         obsolete = []
         for table, partitions in self._manifest["tables"].items():
             current = {folder for folders in partitions.values() for folder in folders}
@@ -198,10 +294,23 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all. Later changes do not affect the result."""
-        spark, paths = self.store.spark, self.store.paths(self.name, partitions)
+        return self._read_paths(self.store.paths(self.name, partitions))
+
+    def read_all_files(self) -> DataFrame:
+        """The rows of every readable file on disk, be it current, superseded or staged by an unfinished write."""
+        writes = [f"{self.store.path}/{write.folder}" for write in self.store.writes(self.name)]
+        staging = [f"{self.name}/*/_temporary/*", f"{self.name}/*/_temporary/*/_temporary/*"]
+        staged = [path for pattern in staging for path in self.store.root.matching(pattern)]
+        return self._read_paths(writes + staged, recursiveFileLookup=True, ignoreCorruptFiles=True)
+
+    def _read_paths(self, paths: list[str], **options: bool) -> DataFrame:
+        spark = self.store.spark
         if not paths:
             return spark.createDataFrame(pa.table({name: [] for name in self.schema.names}), self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        return spark.read.schema(self.schema).options(**options).parquet(*paths)
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._read_paths([f"{self.store.path}/{folder}" for folder in folders])
 
     def append(self, rows: DataFrame) -> list[str]:
         """Add rows, and return the partitions that they went to."""
@@ -209,13 +318,20 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> list[str]:
         """Empty some partitions, or all, and add rows. Returns the partitions written to."""
-        with self.store.publishing():
-            written = self._write(rows, level=0)
-            folders = self.store.folders(self.name)
-            for partition in list(folders) if partitions is None else partitions:
-                folders.pop(partition, None)
-            self._list(written, level=0)
-        return list(written)
+        return self._replace_folders(self._folders_of(self.partitions if partitions is None else partitions), rows)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Put ``rows`` in the place of those in ``partitions`` that agree with a row of ``keys``.
+
+        Only the folders that hold such a row are rewritten, so new keys cost no more than an append.
+        """
+        if folders := self._folders_of(partitions):
+            write = F.expr("split_part(_metadata.file_path, '/', -3) AS _write")
+            held = self._read_folders(folders).select(*keys.columns, write).join(keys, keys.columns, "left_semi")
+            writes = {name for (name,) in held.select("_write").distinct().collect()}
+            folders = {folder for folder in folders if folder.split("/")[1] in writes}
+        kept = self._read_folders(folders).join(keys, keys.columns, "left_anti")
+        self._replace_folders(folders, kept.unionByName(self.complete(rows)))
 
     def replace_where(
         self, condition: Column, rows: DataFrame, partitions: Collection[str] | None = None
@@ -225,10 +341,14 @@ class Table:
         self.replace(kept.unionByName(self.complete(rows)), partitions)
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        folders = self.store.folders(self.name)
-        if scattered := [partition for partition in folders if len(folders[partition]) > 1]:
-            self.replace(self.read(scattered), scattered)
+        """Combine the small folders over which repeated writes have spread a partition."""
+        scattered: set[str] = set()
+        for folders in self.store.folders(self.name).values():
+            if len(folders) > 1:
+                small = [folder for folder in folders if self.store.root.size(folder) < SMALL_FOLDER_BYTES]
+                scattered.update(small if len(small) > 1 else ())
+        if scattered:
+            self._replace_folders(scattered, self._read_folders(scattered))
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's columns, with nulls for the undeclared ones that they lack."""
@@ -236,9 +356,22 @@ class Table:
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name.lower() not in expected}
         return conform(rows.withColumns(nulls) if nulls else rows, schema, self.name)
 
+    def _folders_of(self, partitions: Collection[str]) -> set[str]:
+        listed = self.store.folders(self.name)
+        return {folder for partition in partitions for folder in listed.get(partition, ())}
+
+    def _replace_folders(self, outdated: set[str], rows: DataFrame) -> list[str]:
+        with self.store.publishing():
+            written, listed = self._write(rows, level=0), self.store.folders(self.name)
+            for partition in list(listed):
+                if remaining := [folder for folder in listed.pop(partition) if folder not in outdated]:
+                    listed[partition] = remaining
+            self._list(written, level=0)
+        return list(written)
+
     def _write(self, rows: DataFrame, level: int) -> dict[str, str]:
         """Write to a new folder. Rebalancing splits large partitions and avoids tiny files."""
-        write, divided = f"{self.name}/{level}-{uuid.uuid4().hex}", self.partitioning
+        write, divided = self.store.begin_write(self.name, level), self.partitioning
         folder = Folder(self.store.spark, f"{self.store.path}/{write}")
         keyed = self.complete(rows).withColumn(divided.name, F.expr(divided.key))
         if divided.spread:
@@ -246,7 +379,7 @@ class Table:
         else:
             dealt = keyed.hint("rebalance") if divided == UNDIVIDED else keyed.hint("rebalance", divided.name)
         dealt.sortWithinPartitions(divided.name, *divided.order).write.partitionBy(divided.name).parquet(folder.path)
-        self.store.note_schema(self.name, self.schema)
+        self.store.describe(self)
         return {name.removeprefix(f"{divided.name}="): f"{write}/{name}" for name in folder.names()}
 
     def _list(self, written: dict[str, str], level: int) -> None:
@@ -260,5 +393,4 @@ class Table:
                 own = [other for other in own if other not in peers]
             folders[partition] = own
         if full:
-            rows = self.store.spark.read.schema(self.schema).parquet(*(f"{self.store.path}/{name}" for name in full))
-            self._list(self._write(rows, level + 1), level + 1)
+            self._list(self._write(self._read_folders(full), level + 1), level + 1)

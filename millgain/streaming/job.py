@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import timedelta
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millgain.jobs.retention import reclaim_store
 from millgain.schemas import conform
 from millgain.session import temporary_conf
 from millgain.sources.plant import INPUTS, Plant, table_path
 from millgain.sources.store import Store
 
 LAST_BATCH = "last_batch"
+BATCHES_PER_RECLAIM = 20
 
 
 def follow(spark: SparkSession, inbox: str, role: str, max_files: int | None = None) -> DataFrame:
@@ -37,6 +40,9 @@ class LiveJob(ABC):
     Args:
         plant: Supplies the settings and the static tables: the registry and the catalogue.
         store: Opening a job on a store that it has used before resumes it.
+
+    Attributes:
+        grace: If set, the job now and then frees what its own batches superseded at least this long ago.
     """
 
     # The roles of the inputs that the job follows as streams.
@@ -48,6 +54,7 @@ class LiveJob(ABC):
     def __init__(self, plant: Plant, store: Store) -> None:
         self.plant = plant
         self.store = store
+        self.grace: timedelta | None = None
 
     @abstractmethod
     def prepare(self, live: Plant) -> DataFrame:
@@ -70,6 +77,8 @@ class LiveJob(ABC):
         with self.store.publishing():
             self.absorb(batch)
             self.store.marks[LAST_BATCH] = batch_id
+        if self.grace is not None and (batch_id + 1) % BATCHES_PER_RECLAIM == 0:
+            reclaim_store(self.store, self.grace)
 
     def start(self, streams: dict[str, DataFrame], **trigger: Any) -> StreamingQuery:
         """Start on a stream for each of ``feeds``, from any source that can be replayed.

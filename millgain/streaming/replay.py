@@ -12,14 +12,15 @@ from millgain.sources.workspace import fresh_folder
 from millgain.streaming.job import LiveJob
 
 
-def replay(job_type: type[LiveJob], plant: Plant, n_deliveries: int = 3) -> DataFrame:
+def replay(job_type: type[LiveJob], plant: Plant, n_deliveries: int = 3, home: str | None = None) -> DataFrame:
     """Feed a plant's tables to a job in the order in which they were stored, and return its result.
 
-    The job stops after each delivery, and is opened again from nothing but its store.
+    The job stops after each delivery, and is opened again from nothing but its store. That is a new
+    one, unless ``home`` is the path of one to continue.
     """
     spark = plant.spark
     folder = fresh_folder(spark, "replay")
-    inbox, home = f"{folder}/inbox", f"{folder}/store"
+    inbox, home = f"{folder}/inbox", home or f"{folder}/store"
     feeds = {role: Deliveries(getattr(plant, role), n_deliveries) for role in job_type.feeds}
     for number in range(n_deliveries):
         for role, deliveries in feeds.items():

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import day_of, moment, period_start
+from millgain.jobs.refresh import StoredReport
 from millgain.operators import schedule
 from millgain.operators.catalog import ROLE_COLUMNS, grinding_catalog
 from millgain.operators.joins import join_on_tag
-from millgain.operators.merge import locate, upsert
+from millgain.operators.merge import locate
 from millgain.operators.report import wide_report
 from millgain.operators.scoring import anchors_touched_by, gain_spans, score
 from millgain.operators.windows import open_windows
-from millgain.schemas import ANCHORS, DATE, FLAG, LONG, READINGS, TIME, declare, report_schema
+from millgain.schemas import ANCHORS, DATE, FLAG, LONG, READINGS, TIME, declare
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
 from millgain.sources.workspace import materialize
@@ -26,6 +27,8 @@ LOG_SCHEMA = declare(run_at=TIME, n_molino=LONG, is_run=FLAG, has_action=FLAG, u
 SLOT_SCHEMA = declare(slot=TIME, n_runs=LONG, n_implemented=LONG, run_at=TIME)
 WATCH_SCHEMA = declare(ANCHORS, watched_on=DATE)
 
+HISTORY_MARK = "history"
+
 # The slots of the earliest and of the newest run. The report has those from the one up to the other.
 SlotSpan = tuple[datetime | None, datetime | None]
 
@@ -80,6 +83,7 @@ class LiveReport(LiveJob):
     A batch revises the slots of its runs and actions and the slots whose windows hold one of its
     readings, and adds the slots that it closes. No other slot is read or computed again: each anchor
     that was scored is listed under the days of its windows, where late readings look it up.
+    Opened on the store of the scheduled refresh, it continues that report and keeps its other slots.
     """
 
     feeds = ("readings", "runs", "actions")
@@ -89,8 +93,18 @@ class LiveReport(LiveJob):
         self._slot_runs = LiveSlotRuns(plant, store)
         self._readings = store.table("readings", READINGS, by_day("ts"))
         self._watched = store.table("watched_anchors", WATCH_SCHEMA, by_day("watched_on"))
-        columns = report_schema(measure.name for measure in plant.mills.measures)
-        self._report = store.table("report", columns, by_day("slot"))
+        self._report = StoredReport(store, plant.mills)
+
+    def take_over(self) -> None:
+        """Take in the plant's own tables, once, as the history that precedes the streams.
+
+        A job that continues a refreshed report needs this, unless its streams begin with that history.
+        It could otherwise revise an old slot knowing only the rows that came late.
+        """
+        with self.store.publishing():
+            if HISTORY_MARK not in self.store.marks:
+                self.absorb(self.prepare(self.plant))
+                self.store.marks[HISTORY_MARK] = True
 
     def prepare(self, live: Plant) -> DataFrame:
         tags = grinding_catalog(live).select(F.explode(F.array(*ROLE_COLUMNS.values())).alias("tag"))
@@ -104,7 +118,8 @@ class LiveReport(LiveJob):
         before = self._slot_runs.span()
         after = self._slot_runs.span() if self._slot_runs.record(sightings) else before
         logged = sightings.select(period_start("run_at", self.plant.settings.slot_minutes))
-        outdated, days = locate(self._report, self._outdated(touched.select("slot").union(logged), before, after))
+        concerned = touched.select("slot").union(logged)
+        outdated, days = locate(self._slot_runs.slots, self._outdated(concerned, before, after))
         if days:
             self._revise(schedule.fill_slot_gaps(self._slot_runs.slots.read(days), outdated.frame), days)
 
@@ -125,7 +140,7 @@ class LiveReport(LiveJob):
         applied = self.plant.mills.registered(self._slot_runs.log.read(days)).where(F.isnotnull("updated_at"))
         anchors = materialize(schedule.first_action(applied.join(slots, "run_at"), "slot", "n_molino", "run_at"))
         gains = score(self.plant.using(readings=self._readings), anchors)
-        upsert(self._report, wide_report(gains, slots, self.plant.mills), ["slot"])
+        self._report.revise(wide_report(gains, slots, self.plant.mills))
         self._watch(anchors)
 
     def _watch(self, anchors: DataFrame) -> None:

@@ -68,6 +68,13 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, table):
     assert [Path(path).name for path in table.store.obsolete_folders()] == ["day=2024-01-02"]
 
 
+def test_an_upsert_leaves_the_folders_without_its_keys(spark, table):
+    for value in (5.0, 6.0):
+        upsert(table, frame(spark, [(at("02:00"), "a", value)], READINGS), ["ts", "tag"])
+    assert bag(table.read()) == bag([*ROWS, (at("02:00"), "a", 6.0)])
+    assert bag(spark.read.parquet(*table.store.obsolete_folders())) == bag([(at("02:00"), "a", 5.0)])
+
+
 def test_a_failure_publishes_neither_rows_nor_marks(table):
     with pytest.raises(KeyboardInterrupt), table.store.publishing():
         table.append(table.read())

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millgain.jobs.refresh import StoredReport, refresh
 from millgain.sources.plant import INPUTS, table_path
 from millgain.sources.store import Store
 from millgain.streaming.landing import LiveLanding
@@ -20,7 +21,7 @@ from millgain.streaming.monitoring import LiveAlerts, LiveBoard
 from millgain.streaming.pairing import LiveValidReadings
 from millgain.streaming.report import LiveReport, LiveSlotRuns
 from tests.compare import bag
-from tests.plants import action, arrow_table, at, report_row, scan
+from tests.plants import EXAMPLE_REPORT, action, arrow_table, at, frame, report_row, scan
 
 
 @pytest.fixture
@@ -59,6 +60,23 @@ def test_the_report_closes_revises_and_extends_its_slots(deliver):
     )
 
 
+def test_the_live_job_and_the_refresh_continue_each_others_report(spark, deliver, example, tmp_path):
+    report = StoredReport(Store(spark, str(tmp_path / "store")), example.mills)
+    history = report_row(at("08:00", day=-9), 1.0)
+    report.append_results(frame(spark, [history] * 2, report.table.schema))
+    refresh(example, report)
+    for _ in range(2):
+        LiveReport(example, report.store).take_over()
+
+    continued = deliver(LiveReport, readings=scan(13, at("02:50"), 900, 1000), runs=[(at("20:00"),)])
+    revised = report_row(at("00:00"), caso1m1=20.0, caso2m9=-26.0, caso2mun=40.0)
+    assert continued == bag([history, history, revised, *EXAMPLE_REPORT[1:], report_row(at("16:00"))])
+
+    report.store.reload()
+    refresh(example, report, at("00:00"))
+    assert bag(report.read()) == bag([history, history, *EXAMPLE_REPORT])
+
+
 def test_a_reading_waits_for_its_limit_and_a_pair_is_stored_once(deliver):
     feed, limit = scan(1, at("01:00"), 200, n_low=0)
     recent = scan(2, at("09:00", day=30), 190)
