@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +18,17 @@ from millgain.jobs.archiving import ReadingTiers
 from millgain.jobs.backfill import backfill
 from millgain.jobs.database import refresh_database
 from millgain.jobs.downsampling import summarize, summary_table
+from millgain.jobs.ingestion import FEEDS, Delivery, Ingestion
 from millgain.jobs.landing import Landing
 from millgain.jobs.migration import migrate
 from millgain.jobs.onboarding import onboard_mills
 from millgain.jobs.refresh import StoredReport, horizon_start, refresh
 from millgain.jobs.restatement import StoredGains
+from millgain.jobs.retention import REPLAY_WINDOW, reclaim_store
 from millgain.queries import available_queries
 from millgain.session import build_session
-from millgain.sources.plant import scan_stored_report_as_found
+from millgain.sources.folder import Folder
+from millgain.sources.plant import INPUTS, scan_stored_report_as_found, table_path
 from millgain.streaming.landing import LiveLanding
 from millgain.streaming.monitoring import LiveAlerts, LiveBoard
 from millgain.streaming.pairing import LiveBaseline, LiveValidReadings
@@ -102,6 +105,23 @@ def run_merge_actions(spark: SparkSession, site: Site, options: Options) -> None
     CurrentActions(site.open_store(spark, "actions")).merge(site.plant(spark).actions, options.delivery)
 
 
+def run_ingest(spark: SparkSession, site: Site, options: Options) -> None:
+    """Load a folder of new readings, corrections and actions, and bring the report up to date with them."""
+    present = Folder(spark, options.folder).names()
+    paths = {role: table_path(options.folder, INPUTS[role][0]) for role in FEEDS}
+    feeds = {role: spark.read.parquet(path) for role, path in paths.items() if path.rpartition("/")[2] in present}
+    if not feeds:
+        raise SystemExit(f"{options.folder} holds no readings, corrections or actions")
+    Ingestion(site.plant(spark), site.open_store(spark, "report")).ingest(Delivery(options.delivery, **feeds))
+
+
+def run_reclaim(spark: SparkSession, site: Site, options: Options) -> None:
+    """Compact a store's tables, forget its old deliveries, and print the expired paths that earlier runs left."""
+    periods = timedelta(hours=options.grace_hours), timedelta(days=options.replay_days)
+    for path in reclaim_store(site.open_store(spark, options.store), *periods).left:
+        print(path)
+
+
 def run_downsample(spark: SparkSession, site: Site, options: Options) -> None:
     """Store every signal summarized by quarter-hour, slot and day."""
     summary_table(site.open_store(spark, "summaries")).replace(summarize(site.plant(spark).readings))
@@ -124,7 +144,15 @@ def run_migrate(spark: SparkSession, site: Site, options: Options) -> None:
 
 def run_stream(spark: SparkSession, site: Site, options: Options) -> None:
     """Run a live job on the files that arrive in a folder."""
-    job = LIVE_JOBS[options.job](site.plant(spark), site.open_store(spark, f"live-{options.job}"))
+    is_report = options.job == "report"
+    if options.take_over and not is_report:
+        raise SystemExit("only the report can be taken over")
+    store = site.open_store(spark, "report" if is_report else f"live-{options.job}")
+    job = LIVE_JOBS[options.job](site.plant(spark), store)
+    if options.take_over:
+        job.take_over()
+    if options.grace_hours is not None:
+        job.grace = timedelta(hours=options.grace_hours)
     trigger = {"processingTime": options.every} if options.every else {}
     job.start_on_files(options.inbox, options.max_files, **trigger).awaitTermination()
 
@@ -183,12 +211,19 @@ def _parser() -> argparse.ArgumentParser:
         "--again", type=int, nargs="+", default=(), metavar="MILL", help="refill these, though they have columns"
     )
     command("archive", run_archive)
+    ingesting = command("ingest", run_ingest)
     for loading in (
+        ingesting,
         command("land", run_land),
         command("merge-late", run_merge_late),
         command("merge-actions", run_merge_actions),
     ):
         loading.add_argument("delivery", help="names this load, so that a repeat doubles nothing")
+    ingesting.add_argument("folder", help="holds the delivered tables, named as in a plant's folder")
+    reclaiming = command("reclaim", run_reclaim)
+    reclaiming.add_argument("store", help="a folder of the site's store, such as 'report'")
+    reclaiming.add_argument("--grace-hours", type=float, default=24, help="default: %(default)s")
+    reclaiming.add_argument("--replay-days", type=float, default=REPLAY_WINDOW.days, help="default: %(default)s")
     command("downsample", run_downsample)
     command("restate", run_restate)
     command("migrate", run_migrate)
@@ -197,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox", help="holds a folder per table, named as in a plant's folder")
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     streaming.add_argument("--max-files", type=int, help="the most files per table and batch")
+    streaming.add_argument("--take-over", action="store_true", help="start the report from the plant's own tables")
+    streaming.add_argument("--grace-hours", type=float, help="free the files that this run superseded so long ago")
     showing, querying = command("show", run_show), command("query", run_query)
     showing.add_argument("store", help="a folder of the site's store, such as 'report'")
     showing.add_argument("table", help="a table in that store, such as 'report'")

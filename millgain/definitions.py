@@ -3,10 +3,12 @@
 Most queries have a ``.sql`` file beside their code that states their result as directly as DuckDB's
 SQL allows, with no regard for speed. The tests hold each query to its definition. A definition
 reads the plant's tables by name, and the other definitions that it lists after ``-- uses:``.
+``${name}`` stands for a whole other definition, which then reads the tables as they are named at that place.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -26,7 +28,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
         if line.startswith(USES):
             for used in line.removeprefix(USES).split(","):
                 texts |= _with_dependencies(used.strip())
-    return texts | {name: text}
+    return texts | {name: re.sub(r"\$\{(\w+)}", lambda nested: sql_definition(nested[1]), text)}
 
 
 def is_defined(name: str) -> bool:

@@ -1,18 +1,5 @@
--- uses: scheduled_start, first_actions
-WITH held AS (
-    SELECT run_at, action_at, unnest([first_actions.tag, tagll, taghl]) AS tag
-    FROM first_actions LEFT JOIN limits_tags USING (tag)
-), tiered AS (
-    SELECT ts, tag,
-           ts < (SELECT start FROM scheduled_start) - INTERVAL 60 MINUTE AND NOT EXISTS (
-               FROM held
-               WHERE held.tag = reading.tag
-                 AND (ts BETWEEN run_at - INTERVAL 60 MINUTE AND run_at
-                      OR ts BETWEEN action_at AND action_at + INTERVAL 60 MINUTE)
-           ) AS moves
-    FROM input_tags reading
-)
+-- uses: tiered_readings
 SELECT CASE WHEN moves THEN 'archive' ELSE 'live' END AS tier, ts::DATE AS reading_date, tag,
        count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts
-FROM tiered
+FROM tiered_readings
 GROUP BY ALL

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millgain import schemas
 from millgain.functions.numbers import is_present
+from millgain.operators.joins import measure
 from millgain.operators.merge import greatest_per_key, locate
 from millgain.sources.plant import Plant
 from millgain.sources.store import Store, by_day
@@ -40,7 +41,11 @@ class ReadingHistory:
         self.quarantine = store.table("rejected_corrections", schemas.LATE_READINGS)
 
     def add(self, readings: DataFrame) -> None:
-        """Store original readings as they are."""
+        """Store original readings as they are, but for those that a correction has displaced already."""
+        if self.table.partitions:
+            days = readings.agg(F.collect_set(F.expr(self.table.partitioning.key))).first()[0]
+            corrected = measure(self.table.read(days).where("received_at IS NOT NULL").select(READING_KEY))
+            readings = readings.join(corrected.for_join, READING_KEY, "left_anti")
         original = {"received_at": F.lit(None).cast(schemas.TIME), "origin": F.lit(KEPT)}
         self.table.append(readings.withColumns(original))
 

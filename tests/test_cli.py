@@ -93,6 +93,16 @@ def test_a_site_imports_its_report_and_refreshes_it_with_corrected_readings(spar
     assert stored(spark, site / "long-report", "long_report").count() == 26
 
 
+def test_a_delivery_is_ingested_and_the_store_is_tidied(spark, site, folder_of):
+    tables = worked_example()
+    tables["actions"] = [(number, *row[1:]) for number, row in enumerate(tables["actions"])]
+    main(["ingest", "monday", folder_of(**tables)])
+    main(["reclaim", "report", "--grace-hours", "0"])
+    assert bag(stored(spark, site / "report", "report")) == bag(EXAMPLE_REPORT)
+    with pytest.raises(SystemExit, match="holds no readings"):
+        main(["ingest", "tuesday", str(site)])
+
+
 def test_a_live_job_takes_its_files_in_batches(spark, site, example, tmp_path):
     example.readings.repartition(2).write.parquet(str(tmp_path / "inbox" / "input_tags.parquet"))
     main(["stream", "board", str(tmp_path / "inbox"), "--max-files", "1"])

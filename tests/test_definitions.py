@@ -30,6 +30,9 @@ SIZE_DEPENDENT = [
     "cleaned_gain",
     "unscored_reasons",
     "advice_follow_through",
+    "aligned_limits",
+    "capacity_losses",
+    "ingest_to_report",
 ]
 
 
