@@ -5,13 +5,11 @@ hashed into buckets that each have an embedding. A text is the mean of its subwo
 linear softmax on that mean gives the chance that it is toxic. Embeddings and softmax are trained
 together, so a misspelling that was never seen scores through the n-grams it shares with real insults.
 
-Spark draws the sample, tallies its subwords and scores the corpus. Only the gradient steps, on the
-bounded sample, run in one process.
+Spark draws the sample and scores the corpus. Only the fitting, on the bounded sample, runs in one process.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,83 +18,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.llm.support.arrays import GOLDEN_GAMMA, Ragged, record_batch
+from millgain.llm.subword_bags import N_BUCKETS, NO_SUBWORD, Bags, Objective, prior_variances, softmax, subwords
 from millgain.llm.support.frames import unused_name
-from millgain.llm.support.texts import SPACE, Spans, block_udf, blocks, strings, word_stream
+from millgain.llm.support.texts import block_udf
 from millgain.operators.joins import measure
-from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import materialize
 
-BUCKET_BITS = 20
-N_BUCKETS = 2**BUCKET_BITS
-SHORTEST_GRAM, LONGEST_GRAM = 3, 6
-
-# As evidence, a subword counts at most this often per text, so that one ranting text proves nothing.
-REPEATS_AS_EVIDENCE = 8
-
-# Bucket 0 stands for "no subword at this position", and never has an embedding.
-NO_SUBWORD = 0
-
 # The sample is bounded, so its tasks are counted from its size and not from the corpus's partitions.
 SAMPLE_BYTES_PER_TASK = 3 * 2**20
 
-# The usual decay rates of Adam's two moments.
-MOMENTUM, SCALE_MOMENTUM = 0.9, 0.999
-
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted.
 
     It sees at most ``max_rows`` labelled texts of ``max_bytes`` in all, half of each for either class,
-    drawn by hash and weighted back to the classes' true shares. A subword's embedding stays zero unless
-    its frequency tells the classes apart with a G statistic of ``min_evidence``, and it learns the faster
-    the better it does so. Without that, a few hundred labels would be learnt by heart from rare words.
+    drawn by hash and weighted back to the classes' true shares. Every subword that it sees is trained.
+
+    Two things keep a few hundred labels from being learnt by heart. Each embedding is held near zero the
+    more firmly the less its subword's frequency differs between the classes, to the power ``sharpness``.
+    And in every step a ``typo_rate`` share of the words lose the subwords that cover one of their letters,
+    so no verdict can rest on one exact spelling.
     """
 
     max_rows: int = 10_000
     max_bytes: int = 32 * 2**20
-    min_evidence: float = 20.0
-    dimension: int = 16
-    steps: int = 200
-    learning_rate: float = 0.5
-    weight_decay: float = 1e-8
+    dimension: int = 4
+    steps: int = 60
+    learning_rate: float = 2.0
+    weight_decay: float = 1e-9
+    sharpness: float = 1.3
+    typo_rate: float = 0.75
     seed: int = 0
 
 
-def subwords(texts: pa.Array) -> Iterator[Ragged]:
-    """Each text's buckets: first those of its words, then those of its n-grams of each length."""
-    stream = word_stream(strings(texts), "LMN", lead=1)
-    in_word = stream.values != SPACE
-    words = Spans.of_runs(stream, in_word).hashes()
-    yield words.holding((words.values >> (64 - BUCKET_BITS)).astype(np.uint32))
-
-    multiplier = np.uint32(GOLDEN_GAMMA >> 32)
-    hashes, within_word = stream.values * multiplier, np.ones(len(in_word), bool)
-    for length in range(2, LONGEST_GRAM + 1):
-        hashes ^= hashes >> 15
-        hashes[: 1 - length] += stream.values[length - 1 :]
-        hashes *= multiplier
-        if length >= SHORTEST_GRAM:
-            yield stream.holding((hashes >> (32 - BUCKET_BITS)) * within_word)
-        within_word &= np.roll(in_word, 1 - length)
-
-
-def _bags(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Each text's distinct buckets, and how many of its subwords each holds."""
-    pairs = [(kind.owners << BUCKET_BITS | kind.values)[kind.values != NO_SUBWORD] for kind in subwords(texts)]
-    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    offsets = np.searchsorted(distinct, np.arange(len(texts) + 1) << BUCKET_BITS)
-    return Ragged((distinct & (N_BUCKETS - 1)).astype(np.int32), offsets), counts
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+def _scores(log_odds: np.ndarray, bias: np.ndarray, texts: pa.Array) -> pa.Array:
+    totals, counts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for kind in subwords(texts):
+        totals += kind.holding(log_odds.take(kind.values)).sums(np.float64)
+        counts += kind.holding(kind.values != NO_SUBWORD).sums(np.int64)
+    return pa.array(softmax(bias + np.outer(totals / np.maximum(counts, 1), [0, 1]))[:, 1])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of some ``buckets``, all others being zero, and the softmax over clean and toxic."""
+    """The ``embeddings`` of the ``buckets`` seen, all others being zero, and the softmax over clean and toxic."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -104,50 +70,14 @@ class ToxicityModel:
     bias: np.ndarray
 
     @cached_property
-    def _log_odds(self) -> np.ndarray:
+    def log_odds(self) -> np.ndarray:
         """Each bucket's embedding, taken through the softmax's weights; a mean commutes with them."""
         table = np.zeros(N_BUCKETS, np.float32)
         table[self.buckets] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         return table
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        totals, counts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for kind in subwords(texts):
-            totals += kind.holding(self._log_odds.take(kind.values)).sums(np.float64)
-            counts += kind.holding(kind.values != NO_SUBWORD).sums(np.int64)
-        logits = self.bias + np.outer(totals / np.maximum(counts, 1), [0, 1])
-        return pa.array(_softmax(logits)[:, 1])
-
-
-def _descend(
-    bags: Ragged, shares: np.ndarray, labels: np.ndarray, priors: np.ndarray, pace: np.ndarray, training: Training
-) -> list[np.ndarray]:
-    """Embeddings, weights and bias, by Adam on the whole sample. ``pace`` scales each embedding's steps."""
-    generator = np.random.default_rng(training.seed)
-    embeddings = np.zeros((len(pace), training.dimension))
-    weights, bias = generator.normal(size=(training.dimension, 2)), np.log(priors)
-    parameters = [embeddings, weights, bias]
-    drifts, scales = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
-    importance = (priors / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
-    contrast, lengths = np.array([-1.0, 1.0]), bags.lengths
-
-    for step in range(1, training.steps + 1):
-        log_odds = bags.holding((embeddings @ weights @ contrast).take(bags.values) * shares).sums()
-        errors = importance * (_softmax(bias + np.outer(log_odds, [0, 1]))[:, 1] - labels)
-        pulls = np.outer(np.bincount(bags.values, np.repeat(errors, lengths) * shares, len(pace)), contrast)
-        gradients = [
-            pulls @ weights.T + training.weight_decay * embeddings / pace[:, None],
-            embeddings.T @ pulls + training.weight_decay * weights,
-            errors.sum() * contrast,
-        ]
-        for parameter, gradient, drift, scale, speed in zip(
-            parameters, gradients, drifts, scales, [pace[:, None], 1, 1], strict=True
-        ):
-            drift += (1 - MOMENTUM) * (gradient - drift)
-            scale += (1 - SCALE_MOMENTUM) * (gradient**2 - scale)
-            size = np.sqrt(scale / (1 - SCALE_MOMENTUM**step)) + 1e-12
-            parameter -= training.learning_rate * speed * drift / (1 - MOMENTUM**step) / size
-    return parameters
+        return _scores(self.log_odds, self.bias, texts)
 
 
 def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) -> tuple[DataFrame, np.ndarray]:
@@ -178,31 +108,17 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) ->
     return sample, np.array([labelled.n_rows - n_toxic, n_toxic])
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each bucket occurs in a partition's texts of either class."""
-    totals = np.zeros((2, N_BUCKETS), np.int64)
-    for block in blocks(batches, "text"):
-        bags, counts = _bags(block["text"])
-        cells = np.repeat(block["toxic"].to_numpy() * N_BUCKETS, bags.lengths) + bags.values
-        np.add.at(totals.ravel(), cells, np.minimum(counts, REPEATS_AS_EVIDENCE))
-    seen = np.flatnonzero(totals.any(axis=0))
-    yield record_batch(bucket=seen, clean=totals[0, seen], toxic=totals[1, seen])
-
-
-def _telling_buckets(sample: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose frequency tells the classes apart, and how well each does so, the best having 1."""
-    tallies = sample.mapInArrow(_tally, "bucket long, clean long, toxic long").groupBy("bucket").sum("clean", "toxic")
-    buckets, *by_class = (column.to_numpy() for column in tallies.toArrow().sort_by("bucket").columns)
-    counts = np.array(by_class, np.float64)
-    totals = counts.sum(axis=1, keepdims=True)
-    if not totals.all():
-        return buckets[:0], np.zeros(0)
-    expected = counts.sum(axis=0) * totals / totals.sum()
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
-    is_telling = evidence > min_evidence
-    clean_rate, toxic_rate = counts[:, is_telling] / totals + 1 / totals.max()
-    strength = evidence[is_telling] * np.log(toxic_rate / clean_rate) ** 2
-    return buckets[is_telling], strength / strength.max(initial=0)
+def fit(texts: pa.Array, labels: np.ndarray, priors: np.ndarray, training: Training) -> ToxicityModel:
+    """Train embeddings and softmax together on texts in memory. ``priors`` are the classes' true shares."""
+    bags, generator = Bags(texts), np.random.default_rng(training.seed)
+    buckets, variances = prior_variances(bags, labels, training.sharpness)
+    importance = (priors / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
+    embeddings = np.zeros((len(buckets), training.dimension), np.float32)
+    parameters = [embeddings, generator.standard_normal((training.dimension, 2), np.float32), np.log(priors)]
+    rates = np.linspace(training.learning_rate, 0, training.steps, endpoint=False)
+    typos = (bags.random_typos(training.typo_rate, generator) for _ in rates)
+    Objective(bags, labels, importance, buckets, variances, training.weight_decay).descend(parameters, rates, typos)
+    return ToxicityModel(buckets, *parameters)
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -212,33 +128,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     toxic, and repeated rows count once. With only one class, or no labels, nothing is learnt: every
     text gets the same score, which is above one half only if all the labels are toxic.
     """
-    ship_library(documents.sparkSession)
     sample, class_sizes = _draw_sample(documents, labels, training)
     smoothed = class_sizes + [1, 0.5]
-    priors = smoothed / smoothed.sum()
-    buckets, pace = _telling_buckets(sample, training.min_evidence)
-    if not len(buckets):
-        return ToxicityModel(buckets, np.zeros((0, 1)), np.zeros((1, 2)), np.log(priors))
-
-    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = np.full(N_BUCKETS, -1, np.int32)
-        rows[buckets] = np.arange(len(buckets))
-        for block in blocks(batches, "text"):
-            bags, counts = _bags(block["text"])
-            shares = (counts / np.repeat(bags.holding(counts).sums(), bags.lengths)).astype(np.float32)
-            keep = rows[bags.values] >= 0
-            yield record_batch(
-                order=block["order"],
-                toxic=block["toxic"],
-                rows=bags.holding(rows[bags.values]).where(keep).to_lists(),
-                shares=bags.holding(shares).where(keep).to_lists(),
-            )
-
-    schema = "order long, toxic int, rows array<int>, shares array<float>"
-    bagged = sample.withColumn("order", F.xxhash64("text", "toxic")).mapInArrow(narrowed, schema)
-    examples = bagged.toArrow().sort_by("order")
-    bags, shares = (Ragged.of_lists(examples[name].combine_chunks()) for name in ("rows", "shares"))
-    return ToxicityModel(buckets, *_descend(bags, shares.values, examples["toxic"].to_numpy(), priors, pace, training))
+    examples = sample.where(F.lit(bool(class_sizes.all()))).withColumn("order", F.xxhash64("text", "toxic"))
+    in_order = examples.toArrow().sort_by("order")
+    return fit(in_order["text"].combine_chunks(), in_order["toxic"].to_numpy(), smoothed / smoothed.sum(), training)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -246,10 +140,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
 
     Each row is scored by its text alone, so null ids and repeated rows need no care. A null text, or
     one without letters and digits, has the zero vector as its mean and gets the softmax of the bias.
-    Other columns stay, unless one has that name. No rows give no rows.
+    Other columns stay, unless one has that name. No rows give no rows. A task's memory grows with the
+    longest text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return documents.withColumn(name, block_udf(lambda texts: shared.value.scores(texts), "double")("text"))
+    shared = documents.sparkSession.sparkContext.broadcast((model.log_odds, model.bias))
+    return documents.withColumn(name, block_udf(lambda texts: _scores(*shared.value, texts), "double")("text"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

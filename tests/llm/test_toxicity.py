@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from millgain.llm import toxicity
-from millgain.llm.toxicity import NO_SUBWORD, Training, drop_toxic, score_toxicity, subwords, train_toxicity
+from millgain.llm.subword_bags import N_BUCKETS, NO_SUBWORD, Bags, Objective, prior_variances, subwords
+from millgain.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, rows_of, with_clashes, words
 
 # Made-up insults, and made-up misspellings of them.
 INSULTS = ("gronkface", "blorthead", "snizzwit")
 MISSPELLINGS = ("gronnkface", "BL0RTHEAD!", "snizzwitt")
+DOUBLED = tuple(word[:5] + word[4:] for word in INSULTS)
+SHORTENED = tuple(word[:4] + word[5:] for word in INSULTS)
 
 
 def made_up_text(generator: random.Random, insults: tuple[str, ...]) -> str:
@@ -41,7 +45,7 @@ def model(corpus):
     return train_toxicity(with_clashes(corpus[0], "toxic", "draw"), with_clashes(corpus[1], "text"))
 
 
-@pytest.mark.parametrize("insults", [(), INSULTS, MISSPELLINGS])
+@pytest.mark.parametrize("insults", [(), INSULTS, MISSPELLINGS, DOUBLED, SHORTENED])
 def test_held_out_accuracy(model, insults):
     generator = random.Random(2)
     scores = model.scores(pa.array([made_up_text(generator, insults) for _ in range(200)])).to_numpy()
@@ -54,11 +58,63 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     buckets = buckets[buckets != NO_SUBWORD]
     assert len(buckets) == (1 + 1) + (1 + 5 + 4 + 3 + 2) + 40 * (1 + 4 + 3 + 2 + 1)
     embeddings = dict(zip(model.buckets, model.embeddings, strict=True))
-    mean = np.mean([embeddings.get(bucket, np.zeros(16)) for bucket in buckets], axis=0)
+    mean = np.mean([embeddings.get(bucket, np.zeros(len(model.weights))) for bucket in buckets], axis=0)
     odds = np.exp(mean @ model.weights + model.bias)
     assert model.scores(texts)[0].as_py() == pytest.approx(odds[1] / odds.sum(), rel=1e-4)
 
 
+def buckets_of(text: str) -> list[int]:
+    return [bucket for kind in subwords(pa.array([text])) for bucket in kind[0].tolist() if bucket != NO_SUBWORD]
+
+
+def test_subwords_are_those_of_a_plain_loop():
+    text = "A bake, BAKER's  rebake\nlänré 12 ab-ba a"
+    own = re.findall(r"\w+", text.lower())
+    spelled = [(word,) for word in own]
+    spelled += [f" {word} "[at : at + n] for n in (3, 4, 5, 6) for word in own for at in range(len(word) + 3 - n)]
+    pairs = set(zip(spelled, buckets_of(text), strict=True))
+    assert len(pairs) == len(set(spelled)) == len(set(buckets_of(text))) < len(spelled)
+
+
+def test_a_typo_drops_the_word_and_the_n_grams_that_cover_it():
+    table = np.random.default_rng(0).random(N_BUCKETS)
+    spared = set(buckets_of("gronkface")) & set(buckets_of("gronxface"))
+    assert Bags(pa.array(["gronkface"])).by_text(table, np.uint8([5])) == pytest.approx(table[list(spared)].sum())
+
+
+def test_gradients_equal_finite_differences():
+    texts, labels = ["ba ke ba", "gronk ba", "mi", "gronk gronk no"], np.array([0, 1, 0, 1])
+    bags, importance, generator = Bags(pa.array(texts)), np.array([0.4, 0.1, 0.3, 0.2]), np.random.default_rng(1)
+    buckets, _ = prior_variances(bags, labels, 1)
+    variances = generator.uniform(0.1, 1, len(buckets))
+    parameters = embeddings, weights, bias = [generator.normal(size=size) for size in ((len(buckets), 3), (3, 2), 2)]
+    rows = [np.searchsorted(buckets, buckets_of(text)) for text in texts]
+
+    def loss() -> float:
+        total = 0.01 / 2 * ((embeddings**2 / variances[:, None]).sum() + (weights**2).sum())
+        for own, label, weight in zip(rows, labels, importance, strict=True):
+            odds = np.exp(embeddings[own].mean(axis=0) @ weights + bias)
+            total -= weight * np.log(odds[label] / odds.sum())
+        return total
+
+    gradients = Objective(bags, labels, importance, buckets, variances, 0.01).gradients(parameters)
+    for parameter, gradient in zip(parameters, gradients, strict=True):
+        for place in np.ndindex(parameter.shape):
+            before = loss()
+            parameter[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
+            parameter[place] -= 1e-7
+
+
+def test_two_dozen_labels_are_enough_and_every_subword_is_trained(spark):
+    generator = random.Random(4)
+    texts = [f"{prose(generator, 12)} {INSULTS[number % 3] * (number % 2)}" for number in range(124)]
+    small = train_toxicity(documents(spark, enumerate(texts[:24])), labels_of(spark, [(n, n % 2) for n in range(24)]))
+    right = (small.scores(pa.array(texts)).to_numpy() >= 0.5) == np.arange(124) % 2
+    assert right[:24].all() and right[24:].mean() >= 0.85
+    assert set(small.buckets) == set(buckets_of(" ".join(texts[:24]))) and small.embeddings.any(axis=1).mean() > 0.99
+
+
 def test_the_sample_keeps_its_bounds(corpus):
     sample, class_sizes = toxicity._draw_sample(*corpus, Training(max_rows=40, max_bytes=9_000))
     n_rows, n_bytes = sample.selectExpr("count(*)", "sum(octet_length(text))").first()
