@@ -2,16 +2,17 @@
 
 The log-probability of a character is a sum of weights: one for each of its contexts that the model
 has seen, which is the log of the mass left to lower orders, and one for each of its n-grams that the
-model has seen. So any number of models are one table from hashes to weights, and that table can be
-divided at will: the parts' sums add up to the same score.
+model has seen. So a model is one sorted array of hashes with a weight for each, and it holds only what
+its own language has.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millgain.llm.support.arrays import Ragged, mix, ranges, record_batch, struct_array, to_arrow, window_hashes
+from millgain.llm.support.arrays import (
+    Ragged,
+    mix,
+    offsets_of,
+    ranges,
+    record_batch,
+    struct_array,
+    to_arrow,
+    window_hashes,
+)
+from millgain.llm.support.mapped import MappedColumn, ship_columns
 from millgain.llm.support.texts import block_udf, blocks, strings, word_stream
-from millgain.operators.joins import measure
+from millgain.operators.joins import crowded_keys, measure, salted_join
 from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import materialize
 
@@ -32,9 +43,12 @@ BASE_PROBABILITY = 1 / (sys.maxunicode + 1)
 # A task hands its counts on once it holds so many.
 MAX_PENDING_COUNTS = 2**20
 
+# The models are sorted, and written to their files, so many entries at a time.
+ENTRIES_PER_TASK = 2**20
+
 # Each language has two models: the final one, and a trial that has not seen the spare texts.
 MODEL_KEY = ["trial", "lang"]
-LOOKUP_TYPE = "struct<n_chars: long, sums: array<double>, missing: array<struct<hash: long, n: long>>>"
+LOOKUP_TYPE = "struct<n_chars: long, sums: array<double>>"
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
@@ -104,7 +118,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def kneser_ney_weights(counts: DataFrame, order: int) -> DataFrame:
-    """From each model's counts of its longest n-grams, its entries ``(hash, weight, support)``.
+    """From each model's counts of its longest n-grams, its entries ``(hash, weight)``.
 
     Shorter n-grams are counted by how many characters precede them. Each order has the discount
     ``n1 / (n1 + 2 n2)``, with one added to both numbers so that it lies strictly between 0 and 1.
@@ -131,11 +145,12 @@ def kneser_ney_weights(counts: DataFrame, order: int) -> DataFrame:
 
     # Each n-gram meets its suffixes, lowest order first, to interpolate what they pass up to it.
     suffixes = "explode(transform(sequence(1, k), j -> right(gram, j))) AS gram"
-    ladders = terms.selectExpr(*MODEL_KEY, "gram AS top", suffixes)
-    rungs = F.sort_array(F.collect_list(F.struct("k", "own", "backoff", "n"))).alias("rungs")
+    term = F.xxhash64(*MODEL_KEY, "gram").alias("term")
+    ladders = terms.selectExpr(*MODEL_KEY, "gram AS top", suffixes).select(*MODEL_KEY, "top", term)
+    rungs = F.sort_array(F.collect_list(F.struct("k", "own", "backoff"))).alias("rungs")
     lower = f"aggregate(slice(rungs, 1, size(rungs) - 1), {BASE_PROBABILITY}D, (p, r) -> r.own + r.backoff * p)"
     seen = (
-        ladders.join(terms, [*MODEL_KEY, "gram"])
+        salted_join(ladders, terms.select(term, "k", "own", "backoff"), ["term"], crowded_keys(ladders, ["term"]))
         .groupBy(*MODEL_KEY, "top")
         .agg(rungs)
         .selectExpr(*MODEL_KEY, "top", f"{lower} AS lower", "element_at(rungs, -1) AS last")
@@ -143,42 +158,47 @@ def kneser_ney_weights(counts: DataFrame, order: int) -> DataFrame:
             *MODEL_KEY,
             _hash_column("top", order, is_context=False),
             F.expr("log1p(last.own / (last.backoff * lower)) AS weight"),
-            F.expr("last.n AS support"),
         )
     )
-    contexts = terms.groupBy(*MODEL_KEY, "context").agg(F.max("backoff").alias("backoff"), F.sum("n").alias("n"))
+    contexts = terms.groupBy(*MODEL_KEY, "context").agg(F.max("backoff").alias("backoff"))
     context_hash = _hash_column("context", order, is_context=True)
-    return seen.union(contexts.select(*MODEL_KEY, context_hash, F.log("backoff"), "n"))
+    return seen.union(contexts.select(*MODEL_KEY, context_hash, F.log("backoff")))
 
 
 @dataclass(frozen=True)
 class WeightTable:
-    """Ascending ``hashes``, each with a row of ``weights`` per language, and a last row of zeros."""
+    """Some languages' models. Each is one of the ``extents`` of two columns, with its ``hashes`` ascending."""
 
     order: int
-    hashes: np.ndarray
-    weights: np.ndarray
-    is_whole: bool
+    hashes: MappedColumn
+    weights: MappedColumn
+    extents: list[slice]
 
     def look_up(self, texts: pa.Array) -> pa.Array:
-        """Each text's length, its sums of weights, and the hashes that may lie in the rest of the table."""
+        """Each text's length, and its sum of weights under each language."""
         grams, numbers = _grams(texts, self.order)
         wanted = np.vstack([_suffix_hashes(grams, False)[1:], _suffix_hashes(grams[:, :-1], True)]).view(np.int64)
-        codes, distinct = pd.factorize(wanted.ravel())
-        rows = np.searchsorted(self.hashes[:-1], distinct)
-        rows = np.where(self.hashes[rows] == distinct, rows, -1)[codes].reshape(wanted.shape)
-        by_gram = reduce(np.add, (self.weights.take(some, axis=0) for some in rows))
-        sums = [numbers.holding(column.take(numbers.values)).sums() for column in by_gram.T.copy()]
-
-        missing = [np.zeros((2, 0), np.int64)] * len(texts)
-        if not self.is_whole:
-            for text in range(len(texts)):
-                own = numbers[text]
-                missing[text] = np.array(np.unique(wanted[:, own][rows[:, own] < 0], return_counts=True))
-        hashes, counts = np.hstack(missing)
-        unfound = Ragged.of_lengths(struct_array(hash=hashes, n=counts), [own.shape[1] for own in missing])
-        return struct_array(
-            n_chars=numbers.lengths,
-            sums=Ragged.of_lengths(np.ravel(sums, order="F"), [len(sums)] * len(texts)).to_lists(),
-            missing=unfound.to_lists(),
-        )
+        codes, distinct = pd.factorize(wanted.ravel(), sort=True)
+        sums = np.zeros((len(texts), len(self.extents)))
+        for language, extent in enumerate(self.extents):
+            if extent.stop > extent.start:
+                hashes, weights = self.hashes.open()[extent], self.weights.open()[extent]
+                rows = np.searchsorted(hashes[:-1], distinct)
+                found = np.where(hashes[rows] == distinct, weights[rows], 0)
+                by_gram = found.take(codes).reshape(wanted.shape).sum(axis=0)
+                sums[:, language] = numbers.holding(by_gram.take(numbers.values)).sums()
+        by_language = Ragged.of_lengths(sums.ravel(), [len(self.extents)] * len(texts))
+        return struct_array(n_chars=numbers.lengths, sums=by_language.to_lists())
+
+
+def weight_tables(counts: DataFrame, order: int) -> tuple[list[str], WeightTable, WeightTable]:
+    """The languages in code point order, their final models and their trial ones, ready for any task to read."""
+    entries = measure(kneser_ney_weights(counts, order))
+    sizes = sorted(entries.frame.groupBy(MODEL_KEY).count().collect())
+    bounds = pairwise(offsets_of([size for _, _, size in sizes]).tolist())
+    extents = {(trial, lang): slice(*own) for (trial, lang, _), own in zip(sizes, bounds, strict=True)}
+    in_ranges = entries.frame.repartitionByRange(math.ceil(entries.n_rows / ENTRIES_PER_TASK) or 1, *MODEL_KEY, "hash")
+    columns = ship_columns(in_ranges.sortWithinPartitions(*MODEL_KEY, "hash").select("hash", "weight"))
+    languages = [lang for trial, lang in extents if not trial]
+    final, trial = ([extents.get((which, lang), slice(0, 0)) for lang in languages] for which in (False, True))
+    return languages, WeightTable(order, *columns, final), WeightTable(order, *columns, trial)

@@ -2,41 +2,29 @@
 
 The models are counted from all the labelled texts. A text goes to the language under which its
 cross-entropy per character is lowest, and is rejected if that is still higher than the language's own
-held-out texts allow. The models' commonest entries, which usually are all of them, go to the tasks as
-a sorted hash array. Any that do not fit are joined, so the scores do not depend on the models' size.
+held-out texts allow. The models reach the executors as memory-mapped files of sorted hashes, so scoring
+is one pass without a shuffle, however many languages there are.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.llm.kneser_ney import (
-    BASE_PROBABILITY,
-    LOOKUP_TYPE,
-    MODEL_KEY,
-    WeightTable,
-    count_grams,
-    kneser_ney_weights,
-)
-from millgain.llm.support.arrays import Ragged
+from millgain.llm.kneser_ney import BASE_PROBABILITY, LOOKUP_TYPE, MODEL_KEY, WeightTable, count_grams, weight_tables
 from millgain.llm.support.frames import unused_name, with_fields
 from millgain.llm.support.texts import block_udf
-from millgain.operators.joins import measure
 from millgain.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
-# The most that is broadcast of a weight table.
-MAX_TABLE_BYTES = 32 * 2**20
-
 # A text's cross-entropy varies by topic, and by chance; at this length the two variances are equal.
 NOISY_LENGTH = 500
-MIN_CALIBRATION_TEXTS = 20
 TEMPERATURES = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 13.0)
 
 
@@ -50,49 +38,17 @@ class LanguageModel:
 
     languages: list[str]
     table: WeightTable
-    rest: DataFrame | None
     typical: list[float]
     tolerance: list[float]
     temperature: float = 1.0
 
 
-def _assemble(entries: DataFrame, languages: list[str], order: int) -> LanguageModel:
-    """A model that rejects nothing, from rows ``(hash, weights, support)``."""
-    row_bytes = 8 * (len(languages) + 1)
-    sizes = entries.groupBy(F.floor(F.log2("support"))).count().collect()
-    least_support, room = 0, MAX_TABLE_BYTES // row_bytes
-    for power, n_entries in sorted(sizes, reverse=True):
-        room -= n_entries
-        if room < 0:
-            least_support = 2 ** (power + 1)
-            break
-    is_common = F.col("support") >= least_support
-    common = entries.where(is_common).toArrow().sort_by("hash")
-    weights = np.append(Ragged.of_lists(common["weights"].combine_chunks()).values, np.zeros(len(languages)))
-    hashes = np.append(common["hash"].to_numpy(), 0)
-    table = WeightTable(order, hashes, weights.reshape(len(hashes), len(languages)), not least_support)
-    rest = entries.where(~is_common) if least_support else None
-    return LanguageModel(languages, table, rest, [0.0] * len(languages), [math.inf] * len(languages))
-
-
-def with_cross_entropies(documents: DataFrame, model: LanguageModel, name: str) -> DataFrame:
+def with_cross_entropies(documents: DataFrame, table: WeightTable, name: str) -> DataFrame:
     """Add the struct ``name``: the ``n_chars`` that count, and the nats per character under each language."""
-    shared = documents.sparkSession.sparkContext.broadcast(model.table)
-    look_up = block_udf(lambda texts: shared.value.look_up(texts), LOOKUP_TYPE)
-    found, sums = documents.withColumn(name, look_up("text")), F.col(name)["sums"]
-    helpers = []
-    if model.rest is not None:
-        wanted = documents.select(F.sha2("text", 256).alias("digest"), look_up("text")["missing"].alias("missing"))
-        rare = wanted.select("digest", F.inline("missing")).distinct()
-        totals = [F.sum(F.col("n") * F.col("weights")[place]) for place in range(len(model.languages))]
-        joined = materialize(rare).join(model.rest, "hash")
-        more = materialize(joined.groupBy("digest").agg(F.array(totals).alias("more")))
-        found = found.join(more, F.sha2(found["text"], 256) == more["digest"], "left")
-        sums = F.coalesce(F.zip_with(sums, more["more"], lambda common, other: common + other), sums)
-        helpers = [more["digest"], more["more"]]
+    found = documents.withColumn(name, block_udf(table.look_up, LOOKUP_TYPE)("text"))
     n_chars = F.col(name)["n_chars"]
-    entropies = F.transform(sums, lambda total: -math.log(BASE_PROBABILITY) - F.try_divide(total, n_chars))
-    return found.withColumn(name, F.struct(n_chars.alias("n_chars"), entropies.alias("entropies"))).drop(*helpers)
+    entropies = F.transform(F.col(name)["sums"], lambda own: -math.log(BASE_PROBABILITY) - F.try_divide(own, n_chars))
+    return found.withColumn(name, F.struct(n_chars.alias("n_chars"), entropies.alias("entropies")))
 
 
 def _excess(entropy: Column, typical: Column, n_chars: Column) -> Column:
@@ -105,24 +61,38 @@ def _posterior(fit: Column, entropy: Column, temperature: float) -> Column:
     return F.try_divide(F.lit(1.0), F.aggregate(odds, F.lit(0.0), lambda total, each: total + each))
 
 
-def _calibration(spare: DataFrame, trial: LanguageModel, rejected_share: float) -> dict:
-    """The thresholds and the temperature, from texts that the ``trial`` model has not seen."""
+def _pooled_limit(observed: float, spread: float, n_free: int, rejected_share: float) -> float:
+    """The limit for all languages. The worst of a few texts falls short of it, by about what Student's law adds."""
+    if n_free < 1:
+        return math.inf
+    return observed + spread * NormalDist().inv_cdf(1 - rejected_share) ** 3 / n_free
+
+
+def _calibration(spare: DataFrame, languages: list[str], trial: WeightTable, rejected_share: float) -> dict:
+    """The thresholds and the temperature, from texts that the ``trial`` models have not seen."""
+    names = F.lit(languages).cast("array<string>")
     fitted = with_cross_entropies(spare, trial, "fit").select("lang", "fit").where("fit.n_chars > 0")
-    own = F.element_at("fit.entropies", F.array_position(F.lit(trial.languages), F.col("lang")).cast("int"))
-    held_out = materialize(fitted.withColumn("own", own))
+    own = F.element_at("fit.entropies", F.array_position(names, F.col("lang")).cast("int"))
+    # A language whose texts are all spare has no trial model to measure them by.
+    tried = [lang for lang, extent in zip(languages, trial.extents, strict=True) if extent.stop > extent.start]
+    held_out = materialize(fitted.where(F.col("lang").isin(tried)).withColumn("own", own))
 
     errors = [F.sum((1 - _posterior(F.col("fit"), F.col("own"), heat)) ** 2) for heat in TEMPERATURES]
-    figures = held_out.groupBy("lang").agg(F.count("*"), F.approx_percentile("own", 0.5), F.array(errors)).collect()
-    medians = {lang: median for lang, n_texts, median, _ in figures if n_texts >= MIN_CALIBRATION_TEXTS}
-    typical = [medians.get(lang, 0.0) for lang in trial.languages]
+    figures = held_out.groupBy("lang").agg(F.approx_percentile("own", 0.5), F.array(errors)).collect()
+    medians = {lang: median for lang, median, _ in figures}
+    typical = [medians.get(lang, max(medians.values(), default=0.0)) for lang in languages]
     total_errors = np.round(sum((np.array(row[-1]) for row in figures), np.zeros(len(TEMPERATURES))), 9)
 
-    usual = F.map_from_arrays(F.lit(trial.languages), F.lit(typical))[F.col("lang")]
-    limit = F.approx_percentile(_excess(F.col("own"), usual, F.col("fit.n_chars")), 1 - rejected_share)
-    limits = dict(held_out.groupBy("lang").agg(limit).collect())
+    usual = F.map_from_arrays(names, F.lit(typical).cast("array<double>"))[F.col("lang")]
+    excesses = held_out.select("lang", _excess(F.col("own"), usual, F.col("fit.n_chars")).alias("excess"))
+    tail = F.count("*"), F.approx_percentile("excess", 1 - rejected_share)
+    limits = {lang: (n_texts, limit) for lang, n_texts, limit in excesses.groupBy("lang").agg(*tail).collect()}
+    n_all, overall, spread = excesses.agg(*tail, F.stddev("excess")).first()
+    pooled, n_pooled = _pooled_limit(overall, spread, n_all - len(medians), rejected_share), 1 / rejected_share
+    own_limits = (limits.get(lang, (0, 0.0)) for lang in languages)
     return {
         "typical": typical,
-        "tolerance": [limits[lang] if lang in medians else math.inf for lang in trial.languages],
+        "tolerance": [(n_texts * limit + n_pooled * pooled) / (n_texts + n_pooled) for n_texts, limit in own_limits],
         "temperature": TEMPERATURES[total_errors.argmin()],
     }
 
@@ -134,28 +104,19 @@ def train_languages(
 
     A trial model is learnt alongside without one text in ``spare_one_in``, chosen by hash so that
     copies stay together. On those texts the rejection is set to turn away ``rejected_share`` of each
-    language, and the scores to match the hit rate. A language with too few of them rejects nothing.
-    Repeated rows count each time.
+    language, and the scores to match the hit rate. A language's own limit is blended with that of all
+    languages, which counts for more the fewer texts it has. Only if no language has two spare texts is
+    there no spread to go by, and nothing is rejected. Repeated rows count each time.
     """
-    if order < 2:
-        raise ValueError("order must be at least 2")
+    if order < 2 or not 0 < rejected_share < 0.5:
+        raise ValueError("order must be at least 2, and rejected_share lie between 0 and 0.5")
     is_spare = (F.pmod(F.xxhash64("text"), spare_one_in) == 0).alias("spare")
     texts = documents.where("lang IS NOT NULL").select(F.col("lang").cast("string"), is_spare, "text")
     for_each_model = F.expr("explode(IF(spare, array(false), array(false, true)))")
     tallies = count_grams(texts, order).withColumn("trial", for_each_model)
-    counts = measure(tallies.groupBy(*MODEL_KEY, "gram").agg(F.sum("n").alias("n")))
-    languages = sorted(lang for (lang,) in counts.frame.select("lang").distinct().collect())
-    if not languages:
-        return LanguageModel([], WeightTable(order, np.zeros(1, np.int64), np.zeros((1, 0)), True), None, [], [])
-
-    by_language = F.map_from_entries(F.collect_list(F.struct("lang", "weight"))).alias("by_language")
-    gathered = kneser_ney_weights(counts.frame, order).groupBy("trial", "hash")
-    weights = F.transform(F.lit(languages), lambda lang: F.coalesce(F.col("by_language")[lang], F.lit(0.0)))
-    entries = materialize(
-        gathered.agg(by_language, F.sum("support").alias("support")).withColumn("weights", weights).drop("by_language")
-    )
-    trial, final = (_assemble(entries.where(which), languages, order) for which in ("trial", "NOT trial"))
-    return replace(final, **_calibration(texts.where("spare"), trial, rejected_share))
+    counts = materialize(tallies.groupBy(*MODEL_KEY, "gram").agg(F.sum("n").alias("n")))
+    languages, final, trial = weight_tables(counts, order)
+    return LanguageModel(languages, final, **_calibration(texts.where("spare"), languages, trial, rejected_share))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,7 +128,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, or any text under a model without languages is ``und`` in both,
     is rejected, and scores 0. Rows are judged by their text alone, so null ids and repeats need no
-    care. Other columns stay, unless they have the name of a result. No rows give no rows.
+    care. Other columns stay, unless they have the name of a result. No rows give no rows. A task's
+    memory grows with the longest text.
     """
     name = unused_name(documents, "fit")
     fit = F.col(name)
@@ -187,4 +149,4 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         entropy.alias("cross_entropy"),
         rejected.alias("rejected"),
     )
-    return with_fields(with_cross_entropies(documents, model, name), verdict).drop(name)
+    return with_fields(with_cross_entropies(documents, model.table, name), verdict).drop(name)

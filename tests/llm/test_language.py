@@ -9,9 +9,9 @@ from collections import Counter
 
 import pytest
 
-from millgain.llm import language
+from millgain.llm import kneser_ney
 from millgain.llm.language import BASE_PROBABILITY, identify_languages, train_languages, with_cross_entropies
-from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, with_clashes
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, rows_of, with_clashes
 
 LANG = ", lang string"
 
@@ -57,21 +57,34 @@ def model(spark):
     return train_languages(with_clashes(documents(spark, rows, LANG), "spare", "gram"))
 
 
-@pytest.mark.parametrize("table_bytes", [language.MAX_TABLE_BYTES, 1_500])
-def test_equals_the_textbook_recursion_however_much_is_broadcast(spark, monkeypatch, table_bytes):
-    monkeypatch.setattr(language, "MAX_TABLE_BYTES", table_bytes)
-    rows = [*made_up_rows(random.Random(2), 12), (20, "Rare quirks, zebra", "aa"), (21, "ба", "cc")]
+@pytest.mark.parametrize("n_more_languages", [0, 97])
+def test_equals_the_textbook_recursion_in_one_map_stage(spark, monkeypatch, n_more_languages):
+    monkeypatch.setattr(kneser_ney, "ENTRIES_PER_TASK", 5_000)
+    generator = random.Random(2)
+    rows = [*made_up_rows(generator, 12), (20, "Rare quirks, zebra", "aa"), (21, "ба", "cc")]
+    rows += [(n, prose(generator, 9, generator.sample(SYLLABLES, 3)), f"é{n}") for n in range(n_more_languages)]
     texts = ["Bake, no mi?", "rasé rasé 12 kemi", "коми unseen", "quirk", "quirk"]
     small = train_languages(documents(spark, rows, LANG))
-    assert small.table.is_whole == (table_bytes > 1_500) and 1 < len(small.table.hashes) <= table_bytes / 32 + 1
-    result = with_cross_entropies(with_clashes(documents(spark, enumerate(texts)), "digest", "more"), small, "fit")
-    assert result.count() == len(texts)
-    for row in result.collect():
-        training = ([text for _, text, lang in rows if lang == name] for name in LANGUAGES)
+    frame = with_clashes(documents(spark, enumerate(texts)), "digest", "more")
+    plan = identify_languages(frame, small)._jdf.queryExecution().executedPlan().toString()
+    assert len(small.languages) == 3 + n_more_languages and "Exchange" not in plan and plan.count("EvalPython") == 1
+    result = with_cross_entropies(frame, small.table, "fit").collect()
+    assert len(result) == len(texts)
+    for row in result:
+        training = ([text for _, text, lang in rows if lang == name] for name in small.languages)
         expected = [textbook_entropy(own, row.text, 4) for own in training]
         assert row.fit.entropies == pytest.approx(expected, rel=1e-9) and row.more == "mine"
 
 
+def test_a_language_of_fifty_texts_rejects_an_unknown_one(spark):
+    generator = random.Random(5)
+    own, foreign = ([prose(generator, size, one) for size in range(10, 60)] for one in (LANGUAGES["aa"], UNKNOWN))
+    small = train_languages(documents(spark, [(0, text, "aa") for text in own], LANG))
+    rows = [(0, prose(generator, size, LANGUAGES["aa"])) for size in range(10, 110)] + [(1, text) for text in foreign]
+    rejected = Counter(row.doc_id for row in identify_languages(documents(spark, rows), small).collect() if row.rejected)
+    assert rejected[1] == len(foreign) and rejected[0] <= 15
+
+
 def test_held_out_texts_are_recognized_and_seldom_rejected(spark, model):
     result = identify_languages(documents(spark, made_up_rows(random.Random(3), 1_000), LANG), model).collect()
     assert sum(row.nearest == row.lang for row in result) >= 990
