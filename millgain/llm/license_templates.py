@@ -2,34 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license, which goes by its SPDX identifier where it has one."""
+    """One wording of a license, which goes by its SPDX identifier, or by its family if it names no version.
+
+    A notice must have every shingle of the ``essential`` part, however much of the rest it has.
+    """
 
     license: str
     text: str
+    essential: str = ""
+
+    @property
+    def is_name(self) -> bool:
+        """Whether all of it is essential, as in a title with a version."""
+        return self.essential == self.text
 
 
-# The customary one-line notices.
-NOTICES = {
+# What precedes a machine-readable expression of license identifiers.
+SPDX_TAG = "SPDX-License-Identifier"
+
+# Customary names and one-line notices that have no version.
+NAMES = {
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause License"],
     "All-Rights-Reserved": [
         "All rights reserved",
         "Alle Rechte vorbehalten",
         "Tous droits réservés",
         "Todos los derechos reservados",
     ],
-    "Apache-2.0": ["the Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license"],
-    "BSD-2-Clause": ["BSD 2-Clause"],
-    "BSD-3-Clause": ["BSD 3-Clause"],
-    "CC0-1.0": ["CC0 1.0"],
-    "ISC": ["the ISC License"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0"],
-    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License"],
+    "BSD-4-Clause": ["BSD 4-Clause", "4-Clause BSD"],
+    "BSD": ["BSD License", "BSD-style license"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License", "MIT licensed"],
+    "MIT-0": ["MIT No Attribution", "MIT-0 License"],
+    "Unlicense": ["The Unlicense"],
+    "Zlib": ["zlib License"],
+}
+
+# The licenses with versions, by family: titles, abbreviations that count only before a version, and versions.
+FAMILIES = {
+    "AGPL": (["GNU Affero General Public License", "GNU AGPL", "Affero GPL"], ["AGPL"], ["3.0"]),
+    "Apache": (["Apache License", "Apache Software License"], [], ["1.0", "1.1", "2.0"]),
+    "Artistic": (["The Artistic License"], ["Artistic License"], ["1.0", "2.0"]),
+    "BSL": (["Boost Software License"], [], ["1.0"]),
+    "CC0": (["Creative Commons Zero", "CC0 License"], ["CC0"], ["1.0"]),
+    "CDDL": (["Common Development and Distribution License"], ["CDDL"], ["1.0", "1.1"]),
+    "EPL": (["Eclipse Public License"], [], ["1.0", "2.0"]),
+    "EUPL": (["European Union Public License"], ["EUPL"], ["1.0", "1.1", "1.2"]),
+    "GFDL": (["GNU Free Documentation License", "GNU FDL"], ["GFDL"], ["1.1", "1.2", "1.3"]),
+    "GPL": (["GNU General Public License", "GNU GPL", "GPL License"], ["GPL"], ["1.0", "2.0", "3.0"]),
+    "LGPL": (
+        ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "Lesser GPL"],
+        ["LGPL"],
+        ["2.0", "2.1", "3.0"],
+    ),
+    "MPL": (["Mozilla Public License"], ["MPL"], ["1.0", "1.1", "2.0"]),
+    "OFL": (["SIL Open Font License"], [], ["1.0", "1.1"]),
 }
 
+# The spellings of the Creative Commons elements, their combinations and their versions.
+CC_ELEMENTS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
+}
+CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met: 1. Redistributions of source code must retain the "
@@ -37,60 +84,136 @@ _BSD_TERMS = (
     "binary form must reproduce the above copyright notice, this list of conditions and the following "
     "disclaimer in the documentation and/or other materials provided with the distribution."
 )
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+    "fee is hereby granted"
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction, '
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+    "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+    "furnished to do so"
+)
 
-# The granting paragraphs that files carry in their headers.
-GRANTS = {
-    "Apache-2.0": (
+# Passages of the licenses' own texts and headers, each with the words that set it apart from its kin.
+PASSAGES = (
+    Template("0BSD", f'{_ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR', "granted. THE SOFTWARE"),
+    Template(
+        "AGPL-3.0",
+        "if you modify the Program, your modified version must prominently offer all users interacting with it "
+        "remotely through a computer network (if your version supports such interaction) an opportunity to "
+        "receive the Corresponding Source of your version",
+    ),
+    Template(
+        "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
-        "in compliance with the License. You may obtain a copy of the License at"
+        "in compliance with the License. You may obtain a copy of the License at",
+        "Apache License, Version 2.0",
     ),
-    "BSD-2-Clause": _BSD_TERMS,
-    "BSD-3-Clause": (
+    Template(
+        "Apache-2.0",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+        "irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly "
+        "perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
+    ),
+    Template(
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that "
+        "the Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ),
+    Template("BSD-2-Clause", _BSD_TERMS),
+    Template(
+        "BSD-3-Clause",
         f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may be "
         "used to endorse or promote products derived from this software without specific prior written "
-        "permission."
+        "permission.",
+        "endorse or promote",
     ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-        "in all copies."
+    Template(
+        "BSD-4-Clause",
+        f"{_BSD_TERMS} 3. All advertising materials mentioning features or use of this software must display "
+        "the following acknowledgement: This product includes software developed by",
+        "All advertising materials",
     ),
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, '
-        "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
-        "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
-        "furnished to do so, subject to the following conditions:"
+    Template(
+        "GFDL",
+        'The purpose of this License is to make a manual, textbook, or other functional and useful document "free" '
+        "in the sense of freedom: to assure everyone the effective freedom to copy and redistribute it, with or "
+        "without modifying it, either commercially or noncommercially.",
     ),
-}
+    Template(
+        "GPL-1.0",
+        "The license agreements of most software companies try to keep users at the mercy of those companies. By "
+        "contrast, our General Public License is intended to guarantee your freedom to share and change free software",
+    ),
+    Template(
+        "GPL-2.0",
+        "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free "
+        "software--to make sure the software is free for all its users. This General Public License applies to "
+        "most of the Free Software Foundation's software",
+        "applies to most",
+    ),
+    Template(
+        "GPL-3.0",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works. The "
+        "licenses for most software and other practical works are designed to take away your freedom to share "
+        "and change the works.",
+        "GNU General Public",
+    ),
+    Template(
+        "ISC",
+        f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    Template(
+        "LGPL-3.0",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 "
+        "of the GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
+    Template("MIT", f"{_MIT_GRANT}, subject to the following conditions:"),
+    Template("MIT-0", f'{_MIT_GRANT}. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY', "do so. THE SOFTWARE"),
+    Template(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at",
+        "Mozilla Public License, v. 2.0",
+    ),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
+    Template(
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+        "and to alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+)
 
-# The GNU licenses by identifier: name and version.
-GNU = {
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
-    "GFDL-1.3": ("GNU Free Documentation License", "1.3"),
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-}
+# The ways in which a title is given a version. Those that name the publisher are for GNU titles only.
+VERSIONED = ("{title}, version {version}", "version {version} of the {title}")
+PUBLISHED = (
+    "{title} as published by the Free Software Foundation; version {version}",
+    "{title} as published by the Free Software Foundation, either version {version}",
+)
 
-# The elements of the Creative Commons licenses, their combinations and their versions.
-CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
-CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-CC_VERSIONS = ("2.0", "3.0", "4.0")
+
+def _names() -> Iterator[tuple[str, str]]:
+    """Each license's names. Those with a version precede those of their family, and so win a tie."""
+    yield "Apache-2.0", "Apache 2.0 license"
+    for family, (titles, abbreviations, versions) in FAMILIES.items():
+        for version in versions:
+            wordings = [f"{abbreviation} {version}" for abbreviation in abbreviations]
+            for title in titles:
+                forms = VERSIONED + PUBLISHED * title.startswith("GNU")
+                wordings += [form.format(title=title, version=version) for form in forms]
+            yield from ((f"{family}-{version}", wording) for wording in wordings)
+        yield from ((family, title) for title in titles)
+    for kind in CC_KINDS:
+        spellings = product(*(CC_ELEMENTS[element] for element in kind.split("-")))
+        titles = [f"Creative Commons {' '.join(elements)}" for elements in spellings]
+        for version, title in product(CC_VERSIONS, [f"CC {kind}", *titles]):
+            yield f"CC-{kind}-{version}", f"{title} {version}"
+        yield from ((f"CC-{kind}", title) for title in ["CC BY license" if kind == "BY" else f"CC {kind}", *titles])
+    yield from ((identifier, name) for identifier, names in NAMES.items() for name in names)
 
 
 def standard_templates() -> list[Template]:
-    """All the wordings above, and each license's SPDX tag."""
-    templates = [Template(name, text) for name, texts in NOTICES.items() for text in texts]
-    templates += [Template(name, text) for name, text in GRANTS.items()]
-    for name, (title, version) in GNU.items():
-        published = f"{title} as published by the Free Software Foundation, either version {version} of the License"
-        templates += [Template(name, f"{title}, version {version}"), Template(name, published)]
-    for kind in CC_KINDS:
-        title = " ".join(CC_ELEMENTS[element] for element in kind.split("-"))
-        for version in CC_VERSIONS:
-            wordings = (f"CC {kind} {version}", f"Creative Commons {title} {version}")
-            templates += [Template(f"CC-{kind}-{version}", text) for text in wordings]
-    names = dict.fromkeys(template.license for template in templates)
-    return templates + [Template(name, f"SPDX-License-Identifier: {name}") for name in names]
+    """All the names and passages above."""
+    return [Template(identifier, name, name) for identifier, name in _names()] + list(PASSAGES)

@@ -7,11 +7,15 @@ is then checked for the share of that template's shingles that it really contain
 
 If a notice has that share, one of its runs has it too. That bounds the Jaccard similarity of the run
 and its window from below, and the number of bands follows from the bound and the wanted probability.
+
+A share would forgive the one word in which two versions differ. So a template says which of its shingles
+are essential, and a name, which may be as short as two words, has two-word shingles and needs them all.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -21,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millgain.llm.license_templates import Template, standard_templates
-from millgain.llm.support.arrays import Ragged, mix, offsets_of, ranges, window_hashes
+from millgain.llm.license_templates import SPDX_TAG, Template, standard_templates
+from millgain.llm.support.arrays import Ragged, mix, offsets_of, ranges, span_hashes, window_hashes
 from millgain.llm.support.texts import SPACE, Spans, block_udf, folded, strings
 
-SHINGLE_WORDS = 3
+SHINGLE_WORDS, NAME_SHINGLE_WORDS = 3, 2
 ROWS_PER_BAND = 2
 
 # A template of a shingle or two would drown in a wide window, so it has narrow ones.
@@ -37,12 +41,19 @@ STRETCH = 1.25
 # A band first looks a key up in a bitmap with about so many places for each of its own.
 SIEVE_PLACES = 64
 
+# An identifier of an SPDX expression without the suffix that admits later versions, and the operator after it.
+SPDX_TERM = re.compile(
+    r"[ \t:(]*(?P<name>\w[\w.-]*?)(?:-only|-or-later|\+)?(?![\w-]|\.\w)"
+    r"(?:[ \t]+WITH[ \t]+[\w.-]+)?(?P<more>[ \t)]+(?:OR|AND)\b)?",
+    re.IGNORECASE,
+)
+
 MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 MATCHES_TYPE = "array<struct<license: string, containment: double, start: long, end: long>>"
 
 
 class Match(NamedTuple):
-    """A verified notice, from its ``first`` shingle to its ``last``."""
+    """A verified notice, from its ``first`` word to its ``last``."""
 
     template: int
     n_found: int
@@ -62,13 +73,41 @@ def bands_needed(similarity: float, probability: float) -> int:
     return math.ceil(math.log1p(-probability) / math.log1p(-(similarity**ROWS_PER_BAND)))
 
 
-def shingled(texts: list[str]) -> tuple[Spans, Ragged]:
-    """The texts' words of letters and digits, in lower case, and the hashes of their shingles in order."""
-    characters = folded(texts, "LMN")
-    words = Spans.of_runs(characters, characters.values != SPACE)
-    hashes = words.hashes()
-    counts = np.maximum(hashes.lengths - SHINGLE_WORDS + 1, 0)
-    return words, Ragged.of_lengths(window_hashes(hashes.values, SHINGLE_WORDS)[ranges(hashes.starts, counts)], counts)
+def _hashes_of(*words: str) -> np.ndarray:
+    letters = folded(list(words), "L")
+    return span_hashes(letters.values, letters.starts, letters.offsets[1:])
+
+
+def read_words(texts: list[str]) -> tuple[Spans, Ragged]:
+    """The texts' words of letters and digits, and their hashes in lower case.
+
+    A version is one word however it is written: ``version 2.0``, ``v. 2`` and the end of ``GPLv2`` are alike,
+    and differ from ``2.1``. The British spelling of license is the same word too.
+    """
+    characters, codes = folded(texts, "LMN"), np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    letters, is_digit = characters.values, codes - ord("0") < 10
+    before_digit = np.setdiff1d(np.flatnonzero(is_digit), characters.offsets) - 1
+    letters[before_digit[letters[before_digit] == ord("v")]] = SPACE
+    points = before_digit[(codes[before_digit] == ord(".")) & is_digit[before_digit - 1]]
+    letters[np.setdiff1d(points, characters.offsets)] = ord(".")
+    words = Spans.of_runs(characters, letters != SPACE)
+
+    ends_in_zero = (letters[words.ends - 1] == ord("0")) & (letters[words.ends - 2] == ord("."))
+    hashes = Ragged(span_hashes(letters, words.starts, words.ends - 2 * ends_in_zero), words.offsets)
+    british, american, *announcing = _hashes_of("licence", "license", "version", "ver", "v")
+    hashes.values[hashes.values == british] = american
+    leads = np.flatnonzero(is_digit[words.starts[1:]])
+    leads = leads[np.isin(hashes.values[leads], announcing) & ~np.isin(leads + 1, words.offsets)]
+    keep = np.ones(len(words.starts), bool)
+    keep[leads], words.starts[leads + 1] = False, words.starts[leads]
+    kept = hashes.where(keep)
+    return Spans(letters, words.starts[keep], words.ends[keep], kept.offsets), kept
+
+
+def shingled(words: Ragged, width: int) -> Ragged:
+    """The hashes of each text's shingles in order, from those of its words."""
+    counts = np.maximum(words.lengths - width + 1, 0)
+    return Ragged.of_lengths(window_hashes(words.values, width)[ranges(words.starts, counts)], counts)
 
 
 def _band_keys(sets: np.ndarray, n_bands: int, with_next: bool) -> Iterator[np.ndarray]:
@@ -124,59 +163,79 @@ def _n_required(n_shingles: int, containment: float) -> int:
     return math.ceil(round(n_shingles * containment, 9))
 
 
+class Pattern:
+    """What a stretch of text must hold to be a notice of one template."""
+
+    def __init__(self, number: int, template: Template, containment: float) -> None:
+        self.number, self.width = number, NAME_SHINGLE_WORDS if template.is_name else SHINGLE_WORDS
+        words, hashes = read_words([template.text, template.essential])
+        both = shingled(hashes, self.width)
+        self.shingles, self.essential = np.unique(both[0]), set(both[1].tolist())
+        if not len(self.shingles) or not self.essential <= set(self.shingles.tolist()):
+            raise ValueError(f"a template of {template.license} is too short, or lacks its own essential words")
+        self.n_required = _n_required(len(self.shingles), 1 if template.is_name else containment)
+        self.reach = math.ceil(len(both[0]) * (1 if template.is_name else STRETCH))
+        self.indexed = both[0]
+        if template.is_name:
+            # Any one run retrieves a notice that has them all. That from the longest word is seldom in prose.
+            first = min((words.ends - words.starts)[: words.offsets[1]].argmax(), max(len(both[0]) - 2, 0))
+            self.indexed = both[0][first : first + 2]
+
+    def verify(self, shingles: np.ndarray, start: int) -> Iterator[Match]:
+        """From each of the shingles, which begin at ``start``, the shortest stretch that holds the most."""
+        places = np.flatnonzero(self.shingles[np.searchsorted(self.shingles[:-1], shingles)] == shingles)
+        if len(places) < self.n_required:
+            return
+        for index, end in enumerate(np.searchsorted(places, places + self.reach).tolist()):
+            if end - index >= self.n_required:
+                found, firsts = np.unique(shingles[places[index:end]], return_index=True)
+                if len(found) >= self.n_required and self.essential.issubset(found.tolist()):
+                    last = places[index + firsts.max()] + self.width - 1
+                    yield Match(self.number, len(found), start + places[index], start + last)
+
+
 class LicenseScanner:
     """Finds the stretches of text that hold at least ``containment`` of a template's distinct shingles.
 
     A notice that differs from its template only by changed words is retrieved with at least
     ``probability``, and each run that it keeps whole is a further chance. Case, punctuation and line
-    breaks do not matter. A template needs three words.
+    breaks do not matter. A name needs two words, and any other template three. The SPDX tag is found like
+    a name, and stands for each identifier of the expression that follows it.
     """
 
     def __init__(
         self, templates: Sequence[Template] | None = None, containment: float = 0.8, probability: float = 0.9999
     ) -> None:
-        self.templates = standard_templates() if templates is None else list(templates)
-        _, shingles = shingled([template.text for template in self.templates])
-        if not shingles.lengths.all() or not 0 < containment <= 1 or not 0 < probability < 1:
-            raise ValueError("templates need three words, and containment and probability must be shares")
-        self.containment = containment
-        self.sets = [np.unique(shingles[number]) for number in range(len(shingles))]
-        self.reach = np.ceil(shingles.lengths * STRETCH).astype(np.int64)
-        by_stride: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-        for number, length in enumerate(shingles.lengths):
-            by_stride[NARROW_STRIDE if length <= 2 * NARROW_STRIDE else WIDE_STRIDE][number] = shingles[number]
-        self.tables = [BandTable(some, stride, containment, probability) for stride, some in by_stride.items()]
-
-    def _regions(self, shingles: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        if not 0 < containment <= 1 or not 0 < probability < 1:
+            raise ValueError("containment and probability must be shares")
+        given = standard_templates() if templates is None else templates
+        self.templates = [*given, Template(SPDX_TAG, SPDX_TAG, SPDX_TAG)]
+        self.patterns = [Pattern(number, template, containment) for number, template in enumerate(self.templates)]
+        self._spellings = {template.license.lower(): template.license for template in given}
+        by_shape: dict[tuple[int, int], dict[int, np.ndarray]] = defaultdict(dict)
+        for pattern in self.patterns:
+            stride = NARROW_STRIDE if len(pattern.indexed) <= 2 * NARROW_STRIDE else WIDE_STRIDE
+            by_shape[pattern.width, stride][pattern.number] = pattern.indexed
+        self.widths = [width for width, _ in by_shape]
+        self.tables = [BandTable(some, stride, containment, probability) for (_, stride), some in by_shape.items()]
+
+    def _regions(self, table: BandTable, shingles: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """Each ``(text, template, start, end)`` within reach of the windows that retrieve that template."""
-        hits = [found for table in self.tables for found in table.retrieve(shingles)]
-        templates, firsts = np.unique(np.hstack([np.zeros((2, 0), np.int64), *hits]), axis=1)
+        templates, firsts = np.unique(np.hstack([np.zeros((2, 0), np.int64), *table.retrieve(shingles)]), axis=1)
+        reach = np.array([pattern.reach for pattern in self.patterns])[templates]
         texts = np.searchsorted(shingles.offsets, firsts, side="right") - 1
-        starts = np.maximum(firsts - self.reach[templates], shingles.offsets[texts])
-        ends = np.minimum(firsts + 2 * WIDE_STRIDE + self.reach[templates], shingles.offsets[texts + 1])
+        starts = np.maximum(firsts - reach, shingles.offsets[texts])
+        ends = np.minimum(firsts + 2 * table.stride + reach, shingles.offsets[texts + 1])
         opens = np.ones(len(firsts), bool)
         opens[1:] = (templates[1:] != templates[:-1]) | (starts[1:] >= ends[:-1])
         columns = (texts[opens], templates[opens], starts[opens], ends[np.roll(opens, -1)])
         return zip(*(column.tolist() for column in columns), strict=True)
 
-    def verify(self, template: int, shingles: np.ndarray, start: int) -> Iterator[Match]:
-        """From each of the shingles, which begin at ``start``, the shortest stretch that holds the most."""
-        own, reach = self.sets[template], self.reach[template]
-        n_required = _n_required(len(own), self.containment)
-        places = np.flatnonzero(own[np.searchsorted(own[:-1], shingles)] == shingles)
-        if len(places) < n_required:
-            return
-        for index, end in enumerate(np.searchsorted(places, places + reach).tolist()):
-            if end - index >= n_required:
-                _, firsts = np.unique(shingles[places[index:end]], return_index=True)
-                if len(firsts) >= n_required:
-                    yield Match(template, len(firsts), start + places[index], start + places[index + firsts.max()])
-
     def _best_readings(self, matches: list[Match]) -> list[Match]:
         """Of notices that overlap, the one with the most shingles found less those missing."""
 
         def rank(match: Match) -> tuple:
-            return len(self.sets[match.template]) - 2 * match.n_found, match.last - match.first, match
+            return len(self.patterns[match.template].shingles) - 2 * match.n_found, match.last - match.first, match
 
         taken: set[int] = set()
         kept = []
@@ -186,20 +245,34 @@ class LicenseScanner:
                 kept.append(match)
         return sorted(kept, key=lambda match: match.first)
 
+    def _expression(self, text: str, start: int) -> Iterator[tuple]:
+        """A match for each identifier of the SPDX expression at ``start``. Unknown ones stay as they are written."""
+        while term := SPDX_TERM.match(text, start):
+            yield self._spellings.get(term["name"].lower(), term["name"]), 1.0, *term.span("name")
+            if not term["more"]:
+                return
+            start = term.end()
+
     def scan(self, texts: pa.Array) -> pa.Array:
         """Each text's list of matches."""
         decoded = strings(texts)
-        (words, shingles), origins = shingled(decoded), offsets_of([len(text) for text in decoded])
+        (words, hashes), origins = read_words(decoded), offsets_of([len(text) for text in decoded])
         found: dict[int, list[Match]] = defaultdict(list)
-        for text, template, start, end in self._regions(shingles):
-            found[text] += self.verify(template, shingles.values[start:end], start - shingles.offsets[text])
+        for width, table in zip(self.widths, self.tables, strict=True):
+            shingles = shingled(hashes, width)
+            for text, template, start, end in self._regions(table, shingles):
+                found[text] += self.patterns[template].verify(shingles.values[start:end], start - shingles.starts[text])
 
         results: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text, matches in found.items():
+            own = results[text]
             for template, n_found, first, last in self._best_readings(matches):
                 start = words.starts[words.offsets[text] + first] - origins[text]
-                end = words.ends[words.offsets[text] + last + SHINGLE_WORDS - 1] - origins[text]
-                results[text].append((self.templates[template].license, n_found / len(self.sets[template]), start, end))
+                end = words.ends[words.offsets[text] + last] - origins[text]
+                if (name := self.templates[template].license) == SPDX_TAG:
+                    own += self._expression(decoded[text], end)
+                elif not own or start >= own[-1][-1]:
+                    own.append((name, n_found / len(self.patterns[template].shingles), start, end))
         return pa.array(results, pa.list_(MATCH))
 
 
@@ -207,10 +280,14 @@ def scan_licenses(documents: DataFrame, scanner: LicenseScanner | None = None) -
     """Add the notices in each whole text, as ``matches``, and their distinct ``licenses`` in order.
 
     A match has the ``license``, the ``containment`` of its template, and its ``start`` and ``end`` in
-    characters from 0. Where equally good ones overlap, the earlier template wins. A null, empty or
-    clean text has empty lists. Rows are scanned by their text alone, so null ids and repeats need no
-    care. Other columns stay, unless they have the name of a result. No rows give no rows.
+    characters from 0. Where equally good ones overlap, the earlier template wins. A notice without a known
+    version is given as its family, such as ``GPL``, which ``licenses`` leaves out beside a version of it.
+
+    A null, empty or clean text has empty lists. Rows are scanned by their text alone, so null ids and
+    repeats need no care. Other columns stay, unless they have the name of a result. No rows give no rows.
+    A task's memory grows with the longest text.
     """
     shared = documents.sparkSession.sparkContext.broadcast(scanner or LicenseScanner())
     scanned = documents.withColumn("matches", block_udf(lambda texts: shared.value.scan(texts), MATCHES_TYPE)("text"))
-    return scanned.withColumn("licenses", F.sort_array(F.array_distinct("matches.license")))
+    families = F.transform("matches.license", lambda name: F.regexp_extract(name, r"^(.+?)-\d+[.-]", 1))
+    return scanned.withColumn("licenses", F.sort_array(F.array_except("matches.license", families)))

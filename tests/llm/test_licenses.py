@@ -3,22 +3,42 @@
 from __future__ import annotations
 
 import random
+import re
+from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from millgain.llm.license_templates import GRANTS, Template, standard_templates
+from millgain.llm.license_templates import PASSAGES, Template, standard_templates
 from millgain.llm.licenses import LicenseScanner, collision_probability, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, rows_of, with_clashes, words
 
 
-class ExhaustiveScanner(LicenseScanner):
-    """Verifies every template against the whole of every text."""
-
-    def _regions(self, shingles):
-        for text in range(len(shingles)):
-            for template in range(len(self.templates)):
-                yield text, template, shingles.offsets[text], shingles.offsets[text + 1]
+@cache
+def shingles_in(text: str, width: int) -> list[tuple[str, ...]]:
+    plain = re.sub(r"\b(?:version|v)\W+(?=\d)", "", text.lower())
+    own = [word.removesuffix(".0") for word in re.findall(r"(?:\w|(?<=\d)\.(?=\d))+", plain)]
+    return [tuple(own[start : start + width]) for start in range(len(own) - width + 1)]
+
+
+def exhaustive(text: str, templates: tuple[Template, ...] = tuple(standard_templates())) -> list[tuple[str, float]]:
+    """Tries every template from every word, and settles overlaps from the best notice down."""
+    notices = []
+    for number, template in enumerate(templates):
+        width, stretch = (2, 1) if template.text == template.essential else (3, 1.25)
+        wanted, own = shingles_in(template.text, width), shingles_in(text, width)
+        for first in (place for place, shingle in enumerate(own) if shingle in wanted):
+            found = {shingle for at, shingle in enumerate(own[first:]) if at < stretch * len(wanted)} & set(wanted)
+            if len(found) >= 0.8 * len(set(wanted)) - 1e-9 and found >= set(shingles_in(template.essential, width)):
+                span = range(first, max(own.index(shingle, first) for shingle in found) + width)
+                rank = len(set(wanted) - found) - len(found), len(span), number, first
+                notices.append((rank, span, (template.license, len(found) / len(set(wanted)))))
+    kept = {}
+    for _, span, notice in sorted(notices):
+        if not any(set(span) & set(other) for other in kept):
+            kept[span] = notice
+    return [kept[span] for span in sorted(kept, key=min)]
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +62,11 @@ def test_every_template_is_found_with_its_span_at_any_alignment(scanner):
 def test_equals_an_exhaustive_scan_of_damaged_notices(scanner):
     # The notices are deliberately corrupted for this test, some of them beyond recognition.
     generator, texts = random.Random(2), []
-    for template in standard_templates() + [Template(*grant) for grant in GRANTS.items()] * 12:
+    for template in standard_templates() + list(PASSAGES) * 5:
         own = [word if generator.random() > 0.06 else "blot" for word in template.text.split()]
         texts.append(" ".join(words(generator, generator.randint(0, 40)) + own + words(generator, 9)))
     found = scanner.scan(pa.array(texts)).to_pylist()
-    assert found == ExhaustiveScanner().scan(pa.array(texts)).to_pylist()
+    assert [[(match["license"], match["containment"]) for match in own] for own in found] == [*map(exhaustive, texts)]
     assert sum(not own for own in found) > 20 and sum(own[0]["containment"] < 1 for own in found if own) > 20
 
 
@@ -69,6 +89,56 @@ def test_similar_licenses_are_told_apart(scanner):
     assert licenses_in(LicenseScanner([Template("one", "a b c"), Template("two", "a b c")]), "a b c") == ["one"]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 2.5", ["CC-BY-NC-SA-2.5"]),
+        ("Creative Commons Attribution-Share Alike 2.1 Japan", ["CC-BY-SA"]),
+        ("GNU Lesser General Public License version 2", ["LGPL-2.0"]),
+        ("GNU Lesser General Public Licence v2.1. 3 files differ.", ["LGPL-2.1"]),
+        ("GNU Free Documentation License\n  Version 1.2, November 2002", ["GFDL-1.2"]),
+        ("GNU General Public License, version 4", ["GPL"]),
+        ("MIT License", ["MIT"]),
+        ("Licensed under GPLv3, or the GNU GPL v. 2", ["GPL-3.0", "GPL-2.0"]),
+        (PASSAGES[2].text.replace("2.0", "1.1"), ["Apache-1.1"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\nand more", ["MIT", "Apache-2.0"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("spdx-license-identifier: (gpl-2.0-only WITH Linux-syscall-note) AND Vim.", ["GPL-2.0", "Vim"]),
+        ("SPDX-License-Identifier:\nApache 2 serves it, mit 0 Grad, cc by mail", []),
+    ],
+)
+def test_names_and_versions_are_read_exactly(scanner, text, expected):
+    assert licenses_in(scanner, text) == expected
+
+
+# The files in which Debian systems keep whole license texts, and their identifiers.
+WHOLE_TEXTS = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1": "GPL-1.0",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL-2.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+def test_a_whole_license_text_gets_its_own_version_and_no_other(spark):
+    paths = {identifier: Path("/usr/share/common-licenses", name) for name, identifier in WHOLE_TEXTS.items()}
+    rows = [(0, path.read_text(), identifier) for identifier, path in paths.items() if path.exists()]
+    if not rows:
+        pytest.skip("this system keeps no license texts")
+    for expected, found in rows_of(scan_licenses(documents(spark, rows, ", own string")), "own", "licenses"):
+        assert [name for name in found if name.split("-")[0] == expected.split("-")[0]] == [expected]
+
+
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark):
     notice = "Released under the MIT License."
     marked = [(None, f"{prose(random.Random(3), 150_000)} {notice}"), (20, notice * 2_000), (20, notice * 2_000)]
