@@ -6,7 +6,8 @@ Scores are whole numbers, so that sums are exact and ties fall the same way ever
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,16 @@ class PieceTrie:
         return edges
 
 
+class Detours(NamedTuple):
+    """A cost, for each byte, on every edge but the usual one into its node.
+
+    ``usual_widths`` takes a lattice's bytes and edges, and gives that edge's width per node, or 0 for none.
+    """
+
+    cost: int
+    usual_widths: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
 class Lattice:
     """The lattices of several texts, with their forward Viterbi scores.
 
@@ -68,11 +79,13 @@ class Lattice:
     the highest score of any path to a node, and ``second`` that of the next best path.
     """
 
-    def __init__(self, texts: Ragged, trie: PieceTrie, scores: np.ndarray) -> None:
+    def __init__(self, texts: Ragged, trie: PieceTrie, scores: np.ndarray, detours: Detours | None = None) -> None:
         self.data = np.insert(texts.values, texts.offsets, BREAK_BYTE)
         self.origins = texts.starts + np.arange(len(texts))
         self.goals = self.origins + texts.lengths
         self.edges, self.scores = trie.edges(self.data), scores
+        self.detour_cost = detours.cost if detours else 0
+        self.usual = detours.usual_widths(self.data, self.edges) if detours else np.zeros(len(self.data), np.int64)
         self.best = np.zeros(len(self.data), np.int64)
         self.second = np.full(len(self.data), IMPOSSIBLE)
         self.last_width = np.zeros(len(self.data), np.int64)
@@ -80,6 +93,7 @@ class Lattice:
         widths, nodes = np.arange(1, self.edges.shape[1] + 1), self.origins + 1
         while len(nodes := nodes[self.data[nodes] != BREAK_BYTE]):
             sources, gains = np.maximum(nodes[:, None] - widths, 0), scores.take(self.edges[nodes])
+            gains -= (self.usual[nodes, None] != widths) * (self.detour_cost * widths)
             totals = self.best.take(sources) + gains
             winner = np.arange(len(nodes)), totals.argmax(axis=1)
             self.best[nodes], self.last_width[nodes] = totals[winner], winner[1] + 1
@@ -117,9 +131,10 @@ class Lattice:
             for width, piece in enumerate(self.edges[node].tolist(), start=1):
                 if piece != NO_EDGE:
                     reached = self.best.item(node - width) + self.scores.item(piece)
-                    detour = 0 if piece == BREAK else self.best.item(node) - reached
+                    reached -= self.detour_cost * width * (width != self.usual.item(node))
+                    shortfall = 0 if piece == BREAK else self.best.item(node) - reached
                     n_pushed += 1
-                    heapq.heappush(queue, (loss + detour, node - width, n_pushed, (node, width, piece, tail)))
+                    heapq.heappush(queue, (loss + shortfall, node - width, n_pushed, (node, width, piece, tail)))
 
     def _unwound(self, tail: tuple | None) -> list[list[tuple[int, int]]]:
         texts: list[list[tuple[int, int]]] = [[]]

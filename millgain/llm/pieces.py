@@ -6,8 +6,10 @@ the second best. A document's N best paths can differ from the best one only in
 with the least margins, so the backward A* search runs over just those, however long the text is.
 
 A unigram model's scores are used as they are. A BPE model has ranks and no probabilities, so its
-pieces are scored by Zipf's law. Its best path is then a valid spelling in that vocabulary, but not
-always the one that its greedy merges give.
+pieces are scored by Zipf's law. No scores of pieces alone can reproduce its merges, though, and a network
+that was trained on its ids needs exactly those. So a piece that the merges do not put at its place pays,
+for each byte, as much as the rarest piece costs. The best path is then the model's own, and the next best
+are those that depart from it least.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from millgain.llm.lattice import IMPOSSIBLE, UNKNOWN, Lattice, PieceTrie, is_continuation
+from millgain.llm.lattice import IMPOSSIBLE, NO_EDGE, UNKNOWN, Detours, Lattice, PieceTrie, is_continuation
 from millgain.llm.support.arrays import Ragged, ranges, struct_array
 from millgain.llm.support.frames import with_fields
 from millgain.llm.support.texts import Spans, block_udf, strings
@@ -36,6 +38,10 @@ SCORE_UNITS = 2**16
 UNKNOWN_PENALTY = 10.0
 NO_SECOND_PATH = 2**31 - 1
 
+# Appended to a model's protocol buffer, this empties its character map and turns off the added space and
+# the trimming, so that it takes normalized text as it stands.
+AS_IT_STANDS = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+
 EDIT = pa.struct({"position": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})
 ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(EDIT)}))
 ENCODING_TYPE = (
@@ -47,7 +53,7 @@ ENCODING_TYPE = (
 class _Vocabulary:
     """What the searches need of a model, with plain spaces in place of its space marks."""
 
-    def __init__(self, model: SentencePieceProcessor) -> None:
+    def __init__(self, model: SentencePieceProcessor, follow_merges: bool) -> None:
         ids = list(range(len(model)))
         is_byte, is_control = np.array(model.is_byte(ids)), np.array(model.is_control(ids))
         normal = np.flatnonzero(~(is_byte | is_control | model.is_unknown(ids) | model.is_unused(ids)))
@@ -65,16 +71,31 @@ class _Vocabulary:
         self.spellings = Ragged.of_rows(spellings, np.uint8)
 
         log_probabilities = np.array(model.get_score(ids))[normal]
+        self.detours = None
         if not _is_unigram(model):
             inverse_ranks = 1 / np.arange(1, len(normal) + 1)
             log_probabilities = np.log(inverse_ranks / inverse_ranks.sum())
+            if follow_merges:
+                self._merger = SentencePieceProcessor(model_proto=model.serialized_model_proto() + AS_IT_STANDS)
+                self.detours = Detours(round(-log_probabilities.min() * SCORE_UNITS), self._merged_widths)
         unknown = round((log_probabilities.min() - UNKNOWN_PENALTY) * SCORE_UNITS)
         self.scores = np.array([unknown] * len(ids) + [unknown, 0, IMPOSSIBLE])
         self.scores[normal] = np.round(log_probabilities * SCORE_UNITS)
         self.scores[self.byte_ids[is_continuation(np.arange(len(self.byte_ids)))]] = 0
 
     def lattice(self, texts: Ragged) -> Lattice:
-        return Lattice(texts, self.trie, self.scores)
+        return Lattice(texts, self.trie, self.scores, self.detours)
+
+    def _merged_widths(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """At each node where the model's merges end a piece, its width. What no piece spells is no detour."""
+        widths, is_spelled = np.zeros(len(data), np.int64), np.ones(len(data), bool)
+        nodes, before = np.nonzero(edges < NO_EDGE)
+        widths[nodes], is_spelled[ranges(nodes - before, before + 1)] = before + 1, False
+        runs = Spans.of_runs(Ragged.of_lengths(data, [len(data)]), is_spelled)
+        if texts := strings(Ragged.of_lengths(data[is_spelled], runs.ends - runs.starts).to_binary()):
+            merged = self.spellings.lengths[Ragged.of_rows(self._merger.encode(texts, num_threads=1), np.int32).values]
+            widths[np.flatnonzero(is_spelled)[np.cumsum(merged) - 1]] = merged
+        return widths
 
     def ids_of(self, lattice: Lattice, nodes: np.ndarray, widths: np.ndarray) -> Ragged:
         """The ids of each edge. A character that no piece spells is its bytes, if the model has them."""
@@ -115,16 +136,20 @@ def _closest_calls(margins: Ragged, n: int) -> Ragged:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece model, which serves here for its pieces, scores and normalization."""
+    """A SentencePiece model, which serves here for its pieces, scores, merges and normalization.
+
+    Without ``follow_merges``, a BPE model's paths are ranked by Zipf's law alone.
+    """
 
     proto: bytes = field(repr=False)
+    follow_merges: bool = True
 
     @classmethod
     def from_file(cls, path: str | Path) -> PieceModel:
         return cls(Path(path).read_bytes())
 
     def __reduce__(self) -> tuple:
-        return type(self), (self.proto,)
+        return type(self), (self.proto, self.follow_merges)
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
@@ -132,7 +157,7 @@ class PieceModel:
 
     @cached_property
     def _vocabulary(self) -> _Vocabulary:
-        return _Vocabulary(self._library)
+        return _Vocabulary(self._library, self.follow_merges)
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -207,7 +232,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel, n_best: int = 4) -> D
 
     A null text counts as empty, and has no ids and no alternatives. Tied paths come in an order that
     depends on the text alone, so ids and repeated rows need no care. Other columns stay, unless they
-    have the name of a result. No rows give no rows.
+    have the name of a result. No rows give no rows. A task's memory grows with the longest text.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -63,22 +63,35 @@ def test_equals_the_library_on_a_unigram_model():
     assert small.encode(pa.array(["a語b"]), 1)[0]["ids"].as_py() == theirs.encode("a語b")
 
 
-def test_equals_an_enumeration_under_zipf_scores(model, library):
+@pytest.mark.parametrize("follow_merges", [False, True])
+def test_equals_an_enumeration_under_zipf_scores(model, library, follow_merges):
     pieces = library.id_to_piece(list(range(259, len(library))))
     total = sum(1 / rank for rank in range(1, len(pieces) + 1))
-    scores = {piece: -math.log(rank * total) for rank, piece in enumerate(pieces, start=1)}
+    scores = {piece.replace("▁", " "): -math.log(rank * total) for rank, piece in enumerate(pieces, start=1)}
+    detour = min(scores.values()) * follow_merges
 
     @cache
-    def every_score(text: str) -> list[float]:
+    def every_score(text: str, usual: frozenset) -> list[float]:
         heads = [text[:size] for size in range(1, len(text) + 1) if text[:size] in scores]
-        return [scores[head] + rest for head in heads for rest in every_score(text[len(head) :])] if text else [0.0]
+        gains = {head: scores[head] + detour * len(head.encode()) * ((head, text) not in usual) for head in heads}
+        rests = {head: every_score(text[len(head) :], usual) for head in heads}
+        return [gains[head] + rest for head in heads for rest in rests[head]] if text else [0.0]
 
     texts = ["7", "a", "the mill", "unbelievable", "to be, or not", "   wörld", "aaaaaaaaaa", "a a a a a a"]
-    for text, encoding in zip(texts, model.encode(pa.array(texts), 9).to_pylist(), strict=True):
-        expected = sorted(every_score(f" {text}".replace(" ", "▁")), reverse=True)[:9]
+    encodings = PieceModel(model.proto, follow_merges).encode(pa.array(texts), 9).to_pylist()
+    for text, encoding in zip(texts, encodings, strict=True):
+        merged = [piece.replace("▁", " ") for piece in library.encode(text, out_type=str)]
+        usual = frozenset((piece, "".join(merged[place:])) for place, piece in enumerate(merged))
+        expected = sorted(every_score(f" {text}", usual), reverse=True)[:9]
         assert [score for score, _ in spelled_out(encoding)] == pytest.approx(expected, abs=1e-3)
 
 
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text(" \n=thea語🜁"), min_size=1))
+def test_the_best_path_of_a_bpe_model_is_its_own_encoding(model, library, texts):
+    assert model.encode(pa.array(texts), 2).field("ids").to_pylist() == library.encode(texts)
+
+
 @settings(max_examples=150, deadline=None)
 @given(texts=st.lists(st.text() | st.text(" ▁\n\rthe語🜁"), min_size=1, max_size=5))
 def test_all_paths_differ_and_the_library_decodes_them_to_the_text(model, library, texts):
