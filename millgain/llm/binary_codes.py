@@ -8,6 +8,7 @@ by one substring of the code, so that vectors at a small Hamming distance meet i
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ import numpy as np
 
 from millgain.llm.support.arrays import Ragged, mix, ranges
 
+log = logging.getLogger(__name__)
+
 BITS_PER_ROTATION = 64
 ROTATION_STEPS = 30
 
@@ -95,7 +98,8 @@ def fit_index(sample: Ragged, n_vectors: int, threshold: float, recall: float, s
 
     Substrings are long enough that ``n_vectors`` make buckets of about ``BUCKET_ROWS``. There are as
     many tables as it takes to retrieve ``recall`` of trial pairs that lie exactly on the threshold;
-    closer pairs fare better. If the code is too short for that, the substrings are shortened.
+    closer pairs fare better. If the code is too short for that, the substrings are shortened, at worst to
+    nothing: all codes then share one bucket, which is slow and is logged, but loses no link.
     """
     generator = np.random.default_rng(seed)
     units = directions(sample, np.bincount(sample.lengths).argmax())
@@ -124,4 +128,5 @@ def fit_index(sample: Ragged, n_vectors: int, threshold: float, recall: float, s
             n_tables = int(np.argmax(reached >= recall)) + 1
             used = planes[:, : max(SCREEN_BITS, n_tables * width)]
             return HammingIndex(centre, used, width, n_tables, radius, float(reached[n_tables - 1]))
+    log.warning("no tables reach a recall of %s at a cosine of %s, so all codes are compared", recall, threshold)
     return HammingIndex(centre, planes[:, :SCREEN_BITS], 0, 1, radius, float(np.mean(distances <= radius)))

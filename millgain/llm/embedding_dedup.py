@@ -6,8 +6,10 @@
 3. Overlapping cells merge into groups, to which the original vectors are shipped. Cosines are taken
    in tiles, which return each node's count of links and a spanning star, never the pairs.
 
-A crowd of near copies would fill its buckets with the square of its size in pairs. Those within its core
-(see ``crowds``) are sure to link, so they are counted, and the core is compared only with what lies outside it.
+A crowd of near copies would fill its buckets with the square of its size in pairs, in every table. So the
+codes near the centre of an overfull bucket form a cell without being compared, the cells of all tables
+merge, and the crowd is tiled once. There, those within its core (see ``crowds``) are sure to link, so they
+are counted, and the core is compared only with what lies outside it.
 """
 
 from __future__ import annotations
@@ -22,18 +24,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millgain.llm.binary_codes import HammingIndex, fit_index
+from millgain.llm.binary_codes import SCREEN_BITS, HammingIndex, fit_index
 from millgain.llm.crowds import Crowds, find_crowds
 from millgain.llm.support.arrays import Ragged, record_batch
 from millgain.llm.support.components import connected_components, least_in_component, local_roots
 from millgain.llm.support.texts import blocks
-from millgain.llm.support.tiles import BEYOND_CORE, around_cores, compare_tiles, neighbourhoods
+from millgain.llm.support.tiles import BEYOND_CORE, around_cores, compare_tiles, join_groups, neighbourhoods
 from millgain.operators.joins import Measured, join_summary, measure
 from millgain.sources.shipping import ship_library
 from millgain.sources.workspace import materialize
 
 VECTOR_KEY = ["digest", "check"]
+
+# The rows in one part of a tile of codes, and of a tile of vectors, whose cosines are taken in strips.
 PART_ROWS = 512
+VECTOR_PART_ROWS, STRIP_ROWS = 4_096, 256
+
+# Stands for the core of the codes that lie near the centre of their bucket.
+HUDDLE = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -75,23 +83,40 @@ def _screen(radius: int, tile: pa.RecordBatch) -> pa.RecordBatch:
     return record_batch(pivot=pivots, node=tile["node"]).filter(near.any(axis=1))
 
 
+def _share_a_group(left: Ragged, right: Ragged) -> np.ndarray:
+    """Which rows of two lists of groups have one in common."""
+    common = np.intersect1d(left.values, right.values)
+    belongs = [np.zeros((len(side), len(common)), np.float32) for side in (left, right)]
+    for side, matrix in zip((left, right), belongs, strict=True):
+        shared = np.isin(side.values, common)
+        matrix[side.owners[shared], np.searchsorted(common, side.values[shared])] = 1
+    return belongs[0] @ belongs[1].T > 0
+
+
 def _rerank(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Each linked node's root in the tile, and its links to rows that no earlier group has counted."""
     tile = tile.sort_by("node")
     vectors = Ragged.of_lists(tile["embedding"]).values.astype(np.float64).reshape(len(tile), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    norms = np.linalg.norm(vectors, axis=1)
-    linked = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & _wanted_pairs(tile)
-
-    earlier = Ragged.of_lists(tile["earlier"])
-    groups, numbers = np.unique(earlier.values, return_inverse=True)
-    belongs = np.zeros((len(tile), len(groups)), np.float32)
-    belongs[earlier.owners, numbers] = 1
-    linked &= belongs @ belongs.T == 0
-
-    roots = tile["node"].take(local_roots(len(tile), *np.nonzero(np.triu(linked))))
-    found = record_batch(node=tile["node"], root=roots, n_links=linked @ tile["n_rows"].to_numpy())
-    return found.filter(linked.any(axis=1))
+    norms, copies = np.linalg.norm(vectors, axis=1), tile["n_rows"].to_numpy().astype(np.float64)
+    cores, earlier = pc.coalesce(tile["core"], tile["node"]).to_numpy(), Ragged.of_lists(tile["earlier"])
+    lows, highs = (np.flatnonzero(pc.equal(tile["part"], tile[side])) for side in ("low", "high"))
+    others, is_one_part = vectors[highs], tile["low"][0] == tile["high"][0]
+
+    roots, n_links = np.arange(len(tile)), np.zeros(len(tile))
+    for first in range(0, len(lows), STRIP_ROWS):
+        skipped = first * is_one_part
+        left, right = lows[first : first + STRIP_ROWS], highs[skipped:]
+        linked = vectors[left] @ others[skipped:].T / np.outer(norms[left], norms[right]) >= threshold
+        linked &= (cores[left, None] != cores[right]) & ~_share_a_group(earlier.take(left), earlier.take(right))
+        if is_one_part:
+            linked &= left[:, None] < right
+        n_links[left] += linked @ copies[right]
+        n_links[right] += copies[left] @ linked
+        one, other = np.nonzero(linked & (roots[left, None] != roots[right]))
+        roots = local_roots(len(tile), roots[left[one]], roots[right[other]])[roots]
+    found = record_batch(node=tile["node"], root=tile["node"].take(roots), n_links=n_links.astype(np.int64))
+    return found.filter(n_links > 0)
 
 
 def _sample(nodes: Measured, search: Search) -> Ragged:
@@ -121,15 +146,33 @@ def _encode(nodes: DataFrame, index: HammingIndex, crowds: Crowds) -> DataFrame:
     return materialize(nodes.select(*carried, "embedding").mapInArrow(enter, schema))
 
 
-def _in_parts(members: DataFrame) -> DataFrame:
-    return around_cores(members, F.col("core"), F.lit(1), PART_ROWS)
+def _in_parts(members: DataFrame, part_rows: int) -> DataFrame:
+    return around_cores(members, F.col("core"), F.lit(1), part_rows)
+
+
+def _with_huddles(entries: DataFrame, radius: int) -> DataFrame:
+    """Give the ``core`` ``HUDDLE`` to the entries of an overfull bucket that lie within ``radius`` of its centre.
+
+    Each bit of the centre is the majority of three members drawn by hash, so one stray does not move it far.
+    """
+    centres, distance = [], []
+    for word in range(SCREEN_BITS // 64):
+        one, two, three = (f"min_by(code[{word}], xxhash64(digest, {draw}))" for draw in range(3))
+        centres.append(F.expr(f"({one} & {two}) | ({one} & {three}) | ({two} & {three}) AS centre_{word}"))
+        distance.append(f"bit_count(code[{word}] ^ centre_{word})")
+    overfull = entries.groupBy("group").agg(F.count("*").alias("n_rows"), *centres).where(F.col("n_rows") > PART_ROWS)
+    core = F.expr(f"if({' + '.join(distance)} <= {radius}, {HUDDLE}, core)")
+    return join_groups(entries, overfull, "left").withColumn("core", core).select(entries.columns)
 
 
 def _candidate_groups(coded: DataFrame, radius: int) -> DataFrame:
     """Rows ``(group, node)`` such that any two nodes that the index retrieves share a group or a core."""
-    entries = _in_parts(coded.selectExpr("node", "digest", "core", "code", "explode(buckets) AS group"))
-    cells = compare_tiles(entries, F.expr(BEYOND_CORE), partial(_screen, radius), "pivot long, node long")
-    return neighbourhoods(cells)
+    entries = _with_huddles(coded.selectExpr("node", "digest", "core", "code", "explode(buckets) AS group"), radius)
+    parted = _in_parts(entries, PART_ROWS)
+    cells = compare_tiles(parted, F.expr(BEYOND_CORE), partial(_screen, radius), "pivot long, node long")
+    huddled = entries.where(F.col("core") == HUDDLE).select("group", "node", "digest")
+    pivots = huddled.groupBy("group").agg(F.min("digest").alias("pivot"), F.count("*").alias("n_rows"))
+    return neighbourhoods(cells.union(join_groups(huddled, pivots).select("pivot", "node")))
 
 
 def _reranked_links(nodes: DataFrame, groups: DataFrame, cores: DataFrame, threshold: float) -> DataFrame:
@@ -137,7 +180,7 @@ def _reranked_links(nodes: DataFrame, groups: DataFrame, cores: DataFrame, thres
     memberships = groups.groupBy("node").agg(F.sort_array(F.collect_list("group")).alias("groups"))
     placed = memberships.join(cores, "node", "left").selectExpr("*", "posexplode(groups) AS (place, group)")
     members = materialize(placed.selectExpr("node", "core", "group", "slice(groups, 1, place) AS earlier"))
-    loaded = _in_parts(members).join(nodes.select("node", "n_rows", "embedding"), "node")
+    loaded = _in_parts(members, VECTOR_PART_ROWS).join(nodes.select("node", "n_rows", "embedding"), "node")
     return compare_tiles(loaded, F.expr(BEYOND_CORE), partial(_rerank, threshold), "node long, root long, n_links long")
 
 

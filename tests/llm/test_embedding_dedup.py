@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millgain.llm import embedding_dedup
 from millgain.llm.binary_codes import fit_index, learn_rotation, unit_rows
@@ -50,8 +51,29 @@ def test_recall_of_pairs_barely_above_the_threshold(spark, dimension, offset):
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum() > 2_000
 
 
-def test_a_crowd_cut_into_many_tiles_counts_each_link_once(spark, monkeypatch, as_if_huge):
+@pytest.fixture
+def small_tiles(monkeypatch):
+    for name, size in (("PART_ROWS", 64), ("VECTOR_PART_ROWS", 64), ("STRIP_ROWS", 24)):
+        monkeypatch.setattr(embedding_dedup, name, size)
+
+
+def test_a_loose_crowd_is_tiled_once_and_not_in_every_table(spark, monkeypatch):
+    generator, n_crowd, compare_tiles, compared = np.random.default_rng(7), 4_000, embedding_dedup.compare_tiles, []
+
+    def counted(members, partners, *arguments):
+        compared.append(members.select(F.explode(partners)).count())
+        return compare_tiles(members, partners, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_tiles", counted)
     monkeypatch.setattr(embedding_dedup, "PART_ROWS", 64)
+    centre = unit_rows(generator.normal(size=(1, 64)))
+    vectors = turned(centre[[0] * n_crowd], generator.uniform(0.97, 0.98, n_crowd), generator)
+    assert result_of(spark, vectors) == brute_force(vectors)
+    n_codes, n_vectors = compared
+    assert n_codes < 2 * n_crowd and n_vectors == n_crowd
+
+
+def test_a_crowd_cut_into_many_tiles_counts_each_link_once(spark, small_tiles, as_if_huge):
     generator = np.random.default_rng(2)
     scattered = unit_rows(generator.normal(size=(600, 32)))
     crowd = turned(scattered[[0] * 400], generator.uniform(0.96, 0.99, 400), generator)
@@ -78,8 +100,7 @@ def test_all_pairs_in_a_core_link_and_other_lengths_stay_outside():
     assert crowds.cores(as_rows(np.pad(vectors, [(0, 0), (0, 1)]))).null_count == len(vectors)
 
 
-def test_cores_with_fringes_neighbours_and_copies_count_each_link_once(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "PART_ROWS", 64)
+def test_cores_with_fringes_neighbours_and_copies_count_each_link_once(spark, small_tiles):
     generator = np.random.default_rng(6)
     distinct = crowded_vectors(generator)
     vectors = generator.permutation(np.vstack([distinct, distinct[[3, 450, 760] * 20]]))
