@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ from millgain.sources.workspace import materialize
 
 LINK_SCHEMA = "node long, root long"
 
+# A task holds about so many links in memory.
+LINKS_PER_TASK = 2**20
+
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0 and links held in memory, the least node that each can reach."""
@@ -45,12 +49,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     That least node has no row of its own. Two steps alternate until only stars are left: each
     partition contracts the links that leave its nodes, and every link then skips to its root's root,
     which halves the chains. Links are dealt by their greater end, so the centre of a large star does
-    not draw its members into one task.
+    not draw its members into one task, and the partitions are counted from the links in every step.
     """
     ship_library(links.sparkSession)
-    links = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+    counted = measure(links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
+    links = counted.frame
     while True:
-        stars = materialize(links.repartition("node").mapInArrow(_contract, LINK_SCHEMA))
+        dealt = links.repartition(math.ceil(counted.n_rows / LINKS_PER_TASK) or 1, "node")
+        counted = measure(dealt.mapInArrow(_contract, LINK_SCHEMA))
+        stars = counted.frame
         ends = stars.selectExpr("stack(2, node, root, root, NULL) AS (root, above)")
         degrees = ends.groupBy("root").agg(
             F.min("above").alias("above"),

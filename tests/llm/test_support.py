@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millgain.llm.support import components
 from millgain.llm.support.arrays import span_hashes
 from millgain.llm.support.components import connected_components
 from millgain.llm.support.frames import scratch_tables
@@ -27,7 +28,8 @@ def divided(spark):
         yield spark
 
 
-def test_components_of_chains_and_of_a_star_around_its_greatest_node(divided):
+def test_components_of_chains_and_of_a_star_around_its_greatest_node(divided, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 150)
     shuffled = random.Random(1).sample(range(1_000, 1_060), 60)
     star = [(3_000, leaf) for leaf in range(2_000, 3_000)]
     links = [*pairwise(range(60)), *pairwise(shuffled), *star, (9_000, 9_000)]
