@@ -218,7 +218,7 @@ def plan_cascade(
     texts = documents.select("text")
     fraction = min(1.0, sample_rows / max(texts.count(), 1))
     # In one partition, the time of a pass is the work of the rule and not that of starting tasks.
-    sample = measure(text_measures(texts.sample(fraction, seed=0), reported).repartition(1))
+    sample = measure(text_measures(texts.sample(fraction=fraction, seed=0), reported).repartition(1))
     text, n_rows = Text(reported), max(sample.n_rows, 1)
 
     patterns = sample.frame.select(F.array(*(rule(text).eqNullSafe(True) for rule in rules)).alias("failed"))
@@ -238,7 +238,7 @@ def apply_cascade(documents: DataFrame, cascade: Sequence[Step], reported: Colle
 
     Each row is judged by its whole text alone, so null ids and repeated rows need no care. A null
     text counts as empty, and a rule that gives null does not reject. Other columns stay, unless they
-    have the name of a result. No rows give no rows.
+    have the name of a result. No rows give no rows. A task's memory grows with the longest text.
     """
     first_failure = F.when(F.lit(False), F.lit(None).cast("string"))
     for step in cascade:

@@ -55,6 +55,31 @@ def test_each_kind_of_junk_fails_its_rule_in_any_order(spark):
             assert rows_of(apply_cascade(frame, cascade, reported), "doc_id", "kept", "failed_rule") == expected
 
 
+def is_good(text: str | None) -> bool:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = brute_force(text)
+    return (
+        n_words >= 10
+        and n_repeat_words <= n_words / 5
+        and 2 <= word_chars / n_words <= 15
+        and n_symbols <= n_words / 4
+        and (n_dup_lines < 2 or n_dup_lines / sum(bool(split_words(line)) for line in text.split("\n")) <= 0.3)
+        and sum(character.isupper() for character in text) / len(text) <= 0.4
+        and sum(not any(map(str.isalpha, word)) for word in split_words(text)) / n_words <= 0.4
+    )
+
+
+def test_verdicts_equal_plain_loops_and_the_planning_sample_is_the_same_each_time(spark):
+    generator, texts = random.Random(12), list(ODD_TEXTS)
+    for flaw in ("12", "A" * 9, "a##", "\nmenu\n", "x" * 30, "la la la", "a") * 40:
+        share = generator.random()
+        texts.append(" ".join(flaw if generator.random() < share else word for word in words(generator, 20)))
+    frame = documents(spark, enumerate(texts))
+    assert 50 < sum(map(is_good, texts)) < 200
+    verdicts = apply_cascade(frame, in_turn(*STANDARD_RULES))
+    assert rows_of(verdicts, "doc_id", "kept") == in_order(enumerate(map(is_good, texts)))
+    assert len({plan_cascade(frame, [quality.repetitive], sample_rows=100)[0].selectivity for _ in range(3)}) == 1
+
+
 def test_later_rules_never_see_a_rejected_text(spark):
     def explosive(text):
         return F.raise_error(text.content).isNull()
