@@ -114,7 +114,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     A source's ``taken`` adds up to its ``target``, rounded to a whole word, and reruns agree. A null
     or blank text has size 0, and nothing is taken from it. Null is a source like any other. Repeated
-    rows and rows with a null id each count. Other columns are ignored, and no rows give no rows.
+    rows and rows with a null id each count. Other columns are ignored, and no rows give no rows. A task's
+    memory grows with the longest text.
     """
     taken = "epochs * size + least(size, greatest(room, 0)) AS taken"
     return _allot(documents, recipe).selectExpr("doc_id", "size", "source_size", "target", taken)

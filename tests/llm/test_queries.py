@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from millgain.definitions import sql_definition
@@ -62,3 +63,43 @@ def test_the_token_index_describes_the_librarys_ids(spark, corpus, tokenizers_di
     ids = [np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in rows["text"]]
     assert rows["ids_crc32"].tolist() == list(map(zlib.crc32, ids))
     assert (rows["start"] + rows["n_tokens"]).tolist() == np.cumsum(list(map(len, ids))).tolist()
+
+
+def test_the_best_segmentations_are_the_tokenizers_own(spark, corpus, tokenizers_dir):
+    rows = beside(queries.piece_segmentations(spark, corpus), corpus, "documents")
+    library = SentencePieceProcessor(model_file=str(tokenizers_dir / queries.PIECE_MODEL))
+    assert rows["ids"].map(list).tolist() == library.encode(rows["text"].tolist()) and rows["round_trip"].all()
+
+
+def test_every_run_of_three_lines_that_occurred_earlier_is_deleted_and_no_first_line(spark, corpus):
+    rows = beside(queries.deduplicated_lines(spark, corpus).withColumnRenamed("text", "edited"), corpus, "documents")
+    seen = set()
+    for text, edited, removed in zip(rows["text"], rows["edited"], rows["removed"], strict=True):
+        gone = {number for run in removed for number in range(run["first"], run["last"] + 1)}
+        assert edited == "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
+        worded = [(number, line.strip()) for number, line in enumerate(text.split("\n")) if line.strip()]
+        for place, (number, line) in enumerate(worded):
+            numbers, run = zip(*worded[place : place + 3], strict=True)
+            assert (line in seen or number not in gone) and (len(run) < 3 or run not in seen or gone >= set(numbers))
+            seen |= {line, run}
+    assert rows["n_lines_removed"].sum() > 0
+
+
+def test_the_mix_takes_as_many_words_as_there_are_and_meets_each_target(spark, corpus):
+    rows = beside(queries.source_mix(spark, corpus), corpus, "documents")
+    sources = rows.groupby("source").agg(taken=("taken", "sum"), target=("target", "max"))
+    assert np.allclose(sources["taken"], sources["target"], rtol=0, atol=0.5)
+    assert sources["target"].sum() == pytest.approx(rows["size"].sum()) and (rows["taken"] <= 3 * rows["size"]).all()
+
+
+def test_the_license_lines_are_named_and_nothing_else_is(spark, corpus):
+    lines = {
+        "All-Rights-Reserved": "all rights reserved",
+        "Apache-2.0": "apache license version 2 0",
+        "CC-BY-NC-4.0": "cc by nc 4 0",
+        "GPL-3.0": "gnu general public license version 3",
+        "MIT": "mit license",
+    }
+    rows = beside(queries.license_notices(spark, corpus), corpus, "documents")
+    plain = rows["text"].str.lower().str.replace(r"\W+", " ", regex=True)
+    assert rows["licenses"].map(list).tolist() == [[name for name in lines if lines[name] in text] for text in plain]
