@@ -25,7 +25,7 @@ from millgain.llm.support.components import LINK_SCHEMA, connected_components, l
 from millgain.llm.support.frames import ROW_KEY, join_by_row_key, row_key, scratch_tables
 from millgain.llm.support.texts import block_udf
 from millgain.llm.support.tiles import BEYOND_CORE, EVERY_PART, around_cores, compare_tiles, neighbourhoods, with_parts
-from millgain.operators.joins import join_summary, measure, salted_join
+from millgain.operators.joins import Measured, join_summary, measure, salted_join
 from millgain.sources.workspace import materialize
 
 SET_KEY = ["digest", "check"]
@@ -136,7 +136,8 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
 
     A null or blank text has no shingles and links with nothing. Rows that share an id are judged each
     by its own text. A row with a null id links like any other; its ``component_id`` is null only if
-    it reaches no id. Other columns are ignored, and no rows give no rows.
+    it reaches no id. Other columns are ignored, and no rows give no rows. A task's memory grows with
+    the longest text.
     """
     with _candidates(documents, similarity) as found:
         labelled = _label_rows(found, similarity)
@@ -165,17 +166,48 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
         return materialize(pairs.select("left_id", "right_id", "similarity")), materialize(membership)
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def _edits(documents: DataFrame, unedited: DataFrame) -> Measured:
+    """For each id with one text on either side, if those differ: its earlier ``ROW_KEY``, and its hash ``now``."""
+    sides = [
+        side.where("doc_id IS NOT NULL").select(*row_key(side), F.lit(side is documents).alias("is_now"))
+        for side in (documents, unedited)
+    ]
+    hashes = [
+        F.expr(f"if(min({own}) = max({own}), min({own}), NULL) AS {name}")
+        for name, own in (("before", "if(is_now, NULL, key_text)"), ("now", "if(is_now, key_text, NULL)"))
+    ]
+    changed = sides[0].union(sides[1]).groupBy("key_id").agg(*hashes).where("before <> now")
+    return measure(changed.withColumnRenamed("before", "key_text"))
+
+
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), unedited: DataFrame | None = None
+) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``similar_groups``.
 
     It is the row with the least id. Null ids come last, ties go by the text's hash, and of rows alike
     in id and text any one stays. Rows without words link with nothing, so they all stay.
+
+    An earlier step, such as deleting repeated lines, may have cut the very text that two copies shared.
+    ``unedited`` then gives the documents as they were. A document takes part with both its texts, and stays
+    only if it comes first in the groups of both. Ids that are null or name several texts have no earlier one.
     """
-    with _candidates(documents, similarity) as found:
+    texts = documents.select("doc_id", "text")
+    if unedited is not None:
+        edits = _edits(texts, unedited).for_join
+        texts = texts.union(join_by_row_key(unedited.select("doc_id", "text"), edits, "left_semi"))
+    with _candidates(texts, similarity) as found:
         grouped = _label_rows(found, similarity).where("first IS NOT NULL")
-        is_first = F.expr("key_id = first.key_id AND key_text = first.key_text").alias("is_first")
-        counted = grouped.groupBy(*ROW_KEY, is_first).count().where("count > 1 OR NOT is_first")
-        surplus = measure(counted.drop("count"), any_first="bool_or(is_first)")
+        if unedited is None:
+            grouped = grouped.withColumn("now", F.lit(None).cast("long"))
+        else:
+            grouped = grouped.join(edits.drop("key_text"), "key_id", "left")
+        verdicts = grouped.groupBy("key_id", F.coalesce("now", "key_text").alias("present")).agg(
+            F.expr("bool_and(key_id = first.key_id AND (key_text = first.key_text OR now IS NOT NULL)) AS is_first"),
+            F.expr("count_if(now IS NULL OR now = key_text) AS n_rows"),
+        )
+        unwanted = verdicts.where("n_rows > 1 OR NOT is_first").selectExpr("key_id", "present AS key_text", "is_first")
+        surplus = measure(unwanted, any_first="bool_or(is_first)")
     untouched = join_by_row_key(documents, surplus.for_join, "left_anti")
     if not surplus.figures["any_first"]:
         return untouched

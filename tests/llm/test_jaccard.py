@@ -109,6 +109,15 @@ def test_odd_rows_leave_one_document_of_each_group(spark):
     assert rows_of(similar_groups(frame), "doc_id", "component_id") == in_order(groups)
 
 
+def test_documents_also_link_by_the_texts_that_they_had_before_an_edit(spark):
+    generator = random.Random(8)
+    one, two, three, four = (prose(generator, 60) for _ in range(4))
+    before = [(1, one), (2, f"{one} more"), (3, two), (4, three), (5, three), (6, one), (6, four), (None, one)]
+    kept = [(1, "left over"), (3, f"{two} more"), (5, three), (6, four), (None, "other words"), (7, None)]
+    after = documents(spark, [*kept, (2, "more"), kept[0], kept[1]])
+    assert rows_of(drop_near_duplicates(after, unedited=documents(spark, before))) == in_order(kept)
+
+
 def test_no_rows(spark):
     assert similar_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, documents, prose, split_words, with_clashes
+from millgain.llm.queries import PIECE_MODEL
+from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, split_words, with_clashes
 
 COLUMNS = ", lang string, source string, n_chars long"
 TOXIC, PASSAGE_COPY, EXACT_COPY, NEAR_COPY, REPEATED = range(500, 505)
@@ -61,7 +63,7 @@ def test_repeated_passages_go_and_lengths_follow(stages):
 
 
 def test_one_of_each_group_stays(stages):
-    assert lost(stages["line_dedup"], stages["near_duplicates"]) == {NEAR_COPY: 1, REPEATED: 1}
+    assert lost(stages["line_dedup"], stages["near_duplicates"]) == {PASSAGE_COPY: 1, NEAR_COPY: 1, REPEATED: 1}
 
 
 def test_the_mix_has_as_many_words_as_its_input(stages):
@@ -83,3 +85,33 @@ def test_columns_pass_through_whatever_their_names(stages, name):
 
 def test_no_rows(spark, tmp_path, tokenizers_dir):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_near_copies_go_though_line_dedup_has_edited_them(spark, tmp_path, tokenizers_dir):
+    generator = random.Random(2)
+    lines = [prose(generator, 12) for _ in range(40)]
+    reworded = [f"{line} bake" if number % 13 == 5 else line for number, line in enumerate(lines)]
+    core, frames = prose(generator, 45), [prose(generator, 60) for _ in range(2)]
+    texts = {
+        1: "\n".join(lines),
+        2: "\n".join(reworded),
+        3: "\n".join([*lines[:4], prose(generator, 400)]),
+        4: "\n".join(frames),
+        5: f"{frames[0]}\n{core} bake",
+        6: f"{frames[1]}\n{core} mino",
+    }
+    rows = [(number, text, None, "web", len(text)) for number, text in texts.items()]
+    documents(spark, rows + rows[2:3], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    kept = {**texts, 3: texts[3].split("\n")[-1], 5: f"{core} bake"}
+    library = SentencePieceProcessor(model_file=str(tokenizers_dir / PIECE_MODEL))
+    encoded = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids")
+    assert encoded == [(number, library.encode(kept[number])) for number in (1, 3, 4, 5)]
+
+
+def test_the_last_stage_takes_odd_texts_and_replaces_only_its_own_columns(spark, tokenizers_dir):
+    frame = with_clashes(documents(spark, enumerate(ODD_TEXTS * 2)), "score", "ids")
+    encoded = corpus_pipeline.encode(spark, frame, "").collect()
+    assert [bool(row.ids) for row in encoded] == [bool(text) for text in ODD_TEXTS * 2]
+    assert all(row.round_trip and row.score <= 0 and row.result == "mine" for row in encoded)
