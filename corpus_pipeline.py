@@ -3,6 +3,7 @@
 Each stage takes the session, its predecessor's documents and the corpus's folder. Its result is
 written as Parquet in the shared folder and read again, so no failure reaches back past one stage.
 All but the last return the columns that they were given, whatever those are. No rows give no rows.
+Every stage reads whole texts, so a task's memory grows with the longest one.
 """
 
 from __future__ import annotations
@@ -32,8 +33,9 @@ def _unpacked(edited: DataFrame) -> DataFrame:
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's labels finds toxic.
 
-    Rows are judged by their text alone. Null and empty texts score as the model's bias, and so stay
-    unless toxic is the rule; without labels everything stays.
+    Rows are judged by their text alone, so repeated rows share their fate, and a score of exactly one half
+    goes. Null and empty texts score as the model's bias, and so stay unless toxic is the rule; without
+    labels everything stays.
     """
     model = toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
@@ -51,21 +53,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles link at a similarity of 0.8.
 
-    Of repeated rows one stays. Null and blank texts link with nothing, and all stay.
+    Deleting repeated lines takes from a near copy what made it one, so a document that was edited is
+    compared both as it is and as the corpus has it. The least id is the first, and of repeated rows one
+    stays. Null and blank texts link with nothing, and all stay.
     """
-    return jaccard.drop_near_duplicates(docs)
+    return jaccard.drop_near_duplicates(docs, unedited=read_table(spark, sf_dir, "documents"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the sources weights of 1, 2 and 3 in turn. A document comes once per epoch that takes it.
 
     Null is a source too, and the last. Documents without words add nothing to a mix, and are left out.
+    Each repeated row counts, and documents are taken in the order of a hash, so a rerun takes the same.
     """
     return _unpacked(mixing.mix_sources(_packed(docs, "source")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its best SentencePiece segmentations. A null text has no ids."""
+    """Replace each row's text with its best SentencePiece segmentations, the first being the tokenizer's own.
+
+    Null and empty texts have no ids. Repeated rows are encoded alike, as are tied segmentations. The results
+    ``ids``, ``score``, ``round_trip`` and ``alternatives`` replace any columns of those names.
+    """
     return pieces.encode_pieces(docs, pieces.PieceModel.from_file(tokenizer_file(PIECE_MODEL))).drop("text")
 
 
