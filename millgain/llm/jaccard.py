@@ -2,8 +2,8 @@
 
 1. Sets are put in bands of like size, which share a sketch width. Cells hold 64 bits, so that they
    agree only where their shingles do.
-2. A set whose partners can differ from it in ``d`` shingles offers its ``d + 1`` fullest cells. One that
-   shares none of them, as most do, is finished.
+2. A set whose partners can differ from it in ``d`` shingles offers its ``d + k`` fullest cells. One that
+   shares fewer than ``k`` of them, as most do, is finished. So is one that has only a passage in common.
 3. The others are joined on their ``d + 1`` rarest cells, which keeps common passages out of the join.
 4. Sets that meet are screened by the Hamming distance of finer sketches, with one bit to a cell, and
    then verified on their shingles, which are 64-bit hashes.
@@ -26,6 +26,7 @@ from millgain.llm.support.frames import ROW_KEY, join_by_row_key, row_key, scrat
 from millgain.llm.support.texts import block_udf
 from millgain.llm.support.tiles import BEYOND_CORE, EVERY_PART, around_cores, compare_tiles, neighbourhoods, with_parts
 from millgain.operators.joins import Measured, join_summary, measure, salted_join
+from millgain.session import temporary_conf
 from millgain.sources.workspace import materialize
 
 SET_KEY = ["digest", "check"]
@@ -34,6 +35,9 @@ SET_KEY = ["digest", "check"]
 PART_SHINGLES = 2**18
 SMALLEST_WEIGHT = 2**9
 
+# Every step stores its result, so its shuffle files can go as soon as it ends.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Candidates(NamedTuple):
     """What is known before any two sets are compared.
@@ -52,11 +56,11 @@ class Candidates(NamedTuple):
 
 
 def _with_shared_cells(profiles: DataFrame, classes: DataFrame) -> DataFrame:
-    """The classes of equal sets that offer a cell which a different set offers too."""
+    """The classes of equal sets that offer enough cells which different sets offer too."""
     offers = profiles.select("digest", F.explode("cells").alias("cell"))
     owners = offers.groupBy("cell").agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
-    unshared = owners.where("digest = other").groupBy("digest").agg(F.count("*").alias("n_cells"))
-    return classes.join(unshared, ["digest", "n_cells"], "left_anti")
+    unshared = owners.where("digest = other").groupBy("other").agg(F.count("*").alias("n_unshared"))
+    return classes.join(unshared, F.expr("digest = other AND n_unshared >= n_decisive"), "left_anti")
 
 
 def _candidate_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,12 +79,13 @@ def _candidates(documents: DataFrame, similarity: Similarity) -> Iterator[Candid
     """The candidates, in tables that last as long as the block."""
     profile = block_udf(similarity.profile, PROFILE_TYPE)("text").alias("profile")
     shingles = block_udf(lambda block: similarity.sets(block).to_binary(), "binary")("text").alias("shingles")
-    with scratch_tables(documents.sparkSession, "jaccard") as store:
+    spark = documents.sparkSession
+    with temporary_conf(spark, RELEASE_SHUFFLES), scratch_tables(spark, "jaccard") as store:
         profiled = documents.select("doc_id", *row_key(documents), profile)
         profiles = store(profiled.selectExpr("doc_id", *ROW_KEY, "profile.*", "monotonically_increasing_id() AS node"))
         classes = store(
             profiles.where("n_shingles > 0")
-            .groupBy(*SET_KEY, "n_shingles", "n_cells")
+            .groupBy(*SET_KEY, "n_shingles", "n_decisive")
             .agg(
                 F.min("node").alias("node"),
                 F.min(F.struct(*ROW_KEY, "doc_id")).alias("first"),
@@ -107,7 +112,8 @@ def _link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     """
 
     def links(rows: DataFrame, partners: str) -> DataFrame:
-        return compare_tiles(rows.join(sets, "node"), F.expr(partners), similarity.connect, LINK_SCHEMA)
+        loaded = sets.join(measure(rows).for_join, "node")
+        return compare_tiles(loaded, F.expr(partners), similarity.connect, LINK_SCHEMA)
 
     with_first = "IF(part = 0 AND n_parts > 1, sequence(1, n_parts - 1), array(0))"
     components = connected_components(links(members.withColumn("root", F.col("node")), with_first))

@@ -3,7 +3,7 @@
 A parity sketch XORs each shingle into one of its cells. Shingles that two sets share cancel out, so
 the Hamming distance of their sketches never exceeds the size of their symmetric difference. Two sets
 that are similar enough differ in at most ``d`` shingles, and therefore in at most ``d`` cells. By the
-pigeonhole principle they agree on one of their first ``d + 1`` cells, in any order that both use.
+pigeonhole principle they agree on ``k`` of their first ``d + k`` cells, in any order that both use.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from millgain.llm.support.arrays import Ragged, mix, offsets_of, ranges, record_batch, struct_array, window_hashes
 from millgain.llm.support.texts import blocks, words_of
 
-PROFILE_TYPE = "struct<n_shingles: long, digest: long, check: long, n_cells: long, cells: array<long>>"
+PROFILE_TYPE = "struct<n_shingles: long, digest: long, check: long, n_decisive: long, cells: array<long>>"
 CELL_SCHEMA = "node long, band long, n_spare long, cells array<long>"
 PAIR_SCHEMA = "node long, partner long, similarity double"
 
@@ -30,6 +30,9 @@ SPARE_SHARE = 0.5
 SPARE_CELLS = 32
 SCREEN_BITS_PER_DIFFERENCE = 16
 
+# For every so many cells in which its band's sets may differ, a set offers one more, and must share one more.
+DIFFERENCES_PER_EXTRA_CELL = 16
+
 SHINGLE_BLOCK_BYTES = 2**20
 
 
@@ -62,11 +65,11 @@ class Sketches:
     cells: Ragged
     loads: np.ndarray
 
-    def fullest(self) -> Ragged:
-        """The needed number of cells from each row: those with the most shingles, then the first."""
+    def fullest(self, counts: np.ndarray) -> Ragged:
+        """So many cells from each row: those with the most shingles, then the first."""
         rank = (self.cells.owners << 8) - np.minimum(self.loads, 255)
-        chosen = np.argsort(rank, kind="stable")[ranges(self.cells.starts, self.n_needed)]
-        return Ragged.of_lengths(self.cells.values[chosen], self.n_needed)
+        chosen = np.argsort(rank, kind="stable")[ranges(self.cells.starts, counts)]
+        return Ragged.of_lengths(self.cells.values[chosen], counts)
 
 
 @dataclass(frozen=True)
@@ -128,15 +131,20 @@ class Similarity:
         return Sketches(rows, bands, n_needed, Ragged(cells, first_cells), loads)
 
     def profile(self, texts: pa.Array) -> pa.Array:
-        """Each text's set, as its size, a 128-bit digest and its fullest cells."""
+        """Each text's set, as its size, a 128-bit digest and its fullest cells.
+
+        If ``n_decisive`` of those are no other set's, too few are left for it to have a partner.
+        """
         sets = self.sets(texts)
         sketches = self.sketch(sets)
-        offered = sketches.fullest().joined(np.searchsorted(sketches.sets, np.arange(len(sets) + 1)))
+        n_extra = self.max_difference(1 << sketches.bands) // DIFFERENCES_PER_EXTRA_CELL
+        lowest_bands = np.searchsorted(sketches.sets, np.arange(len(sets) + 1))
+        offered = sketches.fullest(sketches.n_needed + n_extra).joined(lowest_bands)
         return struct_array(
             n_shingles=sets.lengths,
             digest=sets.sums(),
             check=sets.holding(mix(sets.values)).sums(),
-            n_cells=offered.lengths,
+            n_decisive=offered.lengths - np.append(n_extra, 0)[lowest_bands[:-1]],
             cells=offered.to_lists(),
         )
 

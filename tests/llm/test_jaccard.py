@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,15 @@ def test_hamming_distance_never_exceeds_the_symmetric_difference():
         assert np.bitwise_count(sketches[i] ^ sketches[j]).sum() <= len(np.setxor1d(sets[i], sets[j]))
 
 
+@pytest.mark.parametrize("similarity", [Similarity(1, 0.9), Similarity(1, 0.8), Similarity(1, 0.5)])
+def test_sets_on_the_threshold_always_share_enough_offered_cells(similarity):
+    for size in range(10, 2_600, 10):
+        own = [f"{size}w{number}" for number in range(size)]
+        texts = " ".join(own), " ".join(own[: round(size * similarity.threshold)])
+        for one, other in permutations(similarity.profile(pa.array(texts)).to_pylist()):
+            assert len(set(one["cells"]) - set(other["cells"])) < one["n_decisive"]
+
+
 def test_odd_rows_leave_one_document_of_each_group(spark):
     generator = random.Random(6)
     one, two, three, long_text = (prose(generator, size) for size in (40, 40, 40, 150_000))
