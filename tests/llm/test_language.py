@@ -81,7 +81,8 @@ def test_a_language_of_fifty_texts_rejects_an_unknown_one(spark):
     own, foreign = ([prose(generator, size, one) for size in range(10, 60)] for one in (LANGUAGES["aa"], UNKNOWN))
     small = train_languages(documents(spark, [(0, text, "aa") for text in own], LANG))
     rows = [(0, prose(generator, size, LANGUAGES["aa"])) for size in range(10, 110)] + [(1, text) for text in foreign]
-    rejected = Counter(row.doc_id for row in identify_languages(documents(spark, rows), small).collect() if row.rejected)
+    result = identify_languages(documents(spark, rows), small).collect()
+    rejected = Counter(row.doc_id for row in result if row.rejected)
     assert rejected[1] == len(foreign) and rejected[0] <= 15
 
 

@@ -86,8 +86,12 @@ def test_equals_an_enumeration_under_zipf_scores(model, library, follow_merges):
         assert [score for score, _ in spelled_out(encoding)] == pytest.approx(expected, abs=1e-3)
 
 
+# The library reads a space mark in a text as a space, and so cannot decode it again.
+UNMARKED = st.characters(codec="utf-8", exclude_characters="▁")
+
+
 @settings(max_examples=150, deadline=None)
-@given(texts=st.lists(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text(" \n=thea語🜁"), min_size=1))
+@given(texts=st.lists(st.text(UNMARKED) | st.text(" \n=thea語🜁"), min_size=1))
 def test_the_best_path_of_a_bpe_model_is_its_own_encoding(model, library, texts):
     assert model.encode(pa.array(texts), 2).field("ids").to_pylist() == library.encode(texts)
 
