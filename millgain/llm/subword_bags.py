@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -66,19 +67,19 @@ class _Grams(NamedTuple):
         return values * (np.repeat(typos[self.words], self.buckets.lengths) - self.places >= self.length)
 
 
-def _count_words(texts: pa.Array) -> tuple[pa.Array, Ragged, np.ndarray]:
+def _count_words(texts: pa.ChunkedArray) -> tuple[pa.Array, Ragged, np.ndarray]:
     """The vocabulary, each text's distinct words as numbers in it, and how often the text has each."""
     numbers: dict[str, int] = {}
-    rows = []
+    words, counts, lengths = array("i"), array("i"), []
     for block in block_slices(texts):
         stream = word_stream(strings(texts[block]), "LMN", lead=0)
         letters = stream.values.tobytes().decode("utf-32-le")
         for start, end in pairwise(stream.offsets.tolist()):
             tally = Counter(letters[start:end].split())
-            own = [numbers.setdefault(word, len(numbers)) for word in tally]
-            rows.append(np.array([own, list(tally.values())], np.int32))
-    words, counts = np.hstack([np.zeros((2, 0), np.int32), *rows])
-    return pa.array(list(numbers), pa.string()), Ragged.of_lengths(words, [row.shape[1] for row in rows]), counts
+            words.extend([numbers.setdefault(word, len(numbers)) for word in tally])
+            counts.extend(tally.values())
+            lengths.append(len(tally))
+    return pa.array(list(numbers), pa.string()), Ragged.of_lengths(np.asarray(words), lengths), np.asarray(counts)
 
 
 class Bags:
@@ -87,7 +88,7 @@ class Bags:
     Each distinct word is spelled out once, so the factors are far smaller than their product.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.ChunkedArray) -> None:
         vocabulary, self.words, self.counts = _count_words(texts)
         self.n_letters, self._grams = pc.utf8_length(vocabulary).to_numpy(), []
         for block in block_slices(vocabulary):
@@ -129,14 +130,14 @@ def prior_variances(bags: Bags, labels: np.ndarray, sharpness: float) -> tuple[n
     Repeats of a word in one text count by their logarithm, so that a single rant proves little.
     """
     damped = np.log2(1 + bags.counts, dtype=np.float32)
-    counts = np.array([bags.by_bucket(np.float32(labels == label), damped) for label in (0, 1)], np.float64)
+    counts = np.array([bags.by_bucket(np.float32(labels == label), damped) for label in (0, 1)])
     buckets = np.flatnonzero(counts.any(axis=0))
     counts, totals = counts[:, buckets], np.maximum(counts.sum(axis=1, keepdims=True), 1)
     expected = counts.sum(axis=0) * totals / totals.sum()
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     clean_rate, toxic_rate = counts / totals + 1 / totals.max()
     strength = (np.abs(evidence) * np.log(toxic_rate / clean_rate) ** 2 + 1e-6) ** sharpness
-    return buckets, (strength / strength.max(initial=0)).astype(np.float32)
+    return buckets, strength / strength.max(initial=0)
 
 
 @dataclass(frozen=True)

@@ -108,7 +108,7 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, training: Training) ->
     return sample, np.array([labelled.n_rows - n_toxic, n_toxic])
 
 
-def fit(texts: pa.Array, labels: np.ndarray, priors: np.ndarray, training: Training) -> ToxicityModel:
+def fit(texts: pa.ChunkedArray, labels: np.ndarray, priors: np.ndarray, training: Training) -> ToxicityModel:
     """Train embeddings and softmax together on texts in memory. ``priors`` are the classes' true shares."""
     bags, generator = Bags(texts), np.random.default_rng(training.seed)
     buckets, variances = prior_variances(bags, labels, training.sharpness)
@@ -130,9 +130,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     """
     sample, class_sizes = _draw_sample(documents, labels, training)
     smoothed = class_sizes + [1, 0.5]
-    examples = sample.where(F.lit(bool(class_sizes.all()))).withColumn("order", F.xxhash64("text", "toxic"))
-    in_order = examples.toArrow().sort_by("order")
-    return fit(in_order["text"].combine_chunks(), in_order["toxic"].to_numpy(), smoothed / smoothed.sum(), training)
+    examples = sample.where(F.lit(bool(class_sizes.all()))).orderBy(F.xxhash64("text", "toxic")).toArrow()
+    return fit(examples["text"], examples["toxic"].to_numpy(), smoothed / smoothed.sum(), training)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
