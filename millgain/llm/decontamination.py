@@ -19,8 +19,9 @@ from millgain.sources.workspace import materialize
 
 WINDOW_WORDS = 10
 
-# Every ASCII character but letters and digits separates words.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits separates words. Java looks up a class of single
+# characters in a table, which is many times faster than trying its ranges in turn.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 # Hashes that are too many to broadcast are folded into a bitmap of so many 64-bit cells.
 BITMAP_CELLS = 2**20
