@@ -177,8 +177,9 @@ class Pattern:
         self.reach = math.ceil(len(both[0]) * (1 if template.is_name else STRETCH))
         self.indexed = both[0]
         if template.is_name:
-            # Any one run retrieves a notice that has them all. That from the longest word is seldom in prose.
-            first = min((words.ends - words.starts)[: words.offsets[1]].argmax(), max(len(both[0]) - 2, 0))
+            # Any one run retrieves a notice that has them all. That from the longest word of letters is rare.
+            lengths = (words.ends - words.starts) * (words.values[words.ends - 1] > ord("9"))
+            first = min(lengths[: words.offsets[1]].argmax(), max(len(both[0]) - 2, 0))
             self.indexed = both[0][first : first + 2]
 
     def verify(self, shingles: np.ndarray, start: int) -> Iterator[Match]:
@@ -221,7 +222,8 @@ class LicenseScanner:
 
     def _regions(self, table: BandTable, shingles: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """Each ``(text, template, start, end)`` within reach of the windows that retrieve that template."""
-        templates, firsts = np.unique(np.hstack([np.zeros((2, 0), np.int64), *table.retrieve(shingles)]), axis=1)
+        hits = np.hstack([np.zeros((2, 0), np.int64), *table.retrieve(shingles)])
+        templates, firsts = np.divmod(np.unique(hits[0] << 32 | hits[1]), 2**32)
         reach = np.array([pattern.reach for pattern in self.patterns])[templates]
         texts = np.searchsorted(shingles.offsets, firsts, side="right") - 1
         starts = np.maximum(firsts - reach, shingles.offsets[texts])
