@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgain.operators.catalog import HIGH_LIMIT, LOW_LIMIT, ROLE_COLUMNS, SIGNAL, plays, route
@@ -34,7 +34,9 @@ def _with_limit_lists(routed: DataFrame, cell: Sequence[str]) -> DataFrame:
         f"collect_list(if(role = {role}, struct(value), NULL)) OVER (PARTITION BY {', '.join(cell)}) AS all_{name}"
         for role, name in LIMITS.items()
     ]
-    return routed.selectExpr("*", *lists).where(plays(SIGNAL))
+    # Left to itself, the window would build its structs first, and shuffle and sort them with every row.
+    in_order = routed.repartition(*cell).sortWithinPartitions(*cell)
+    return in_order.selectExpr("*", *lists).where(plays(SIGNAL))
 
 
 def _on_a_grid(crowded: DataFrame) -> DataFrame:
@@ -55,11 +57,16 @@ def _on_a_grid(crowded: DataFrame) -> DataFrame:
     return signals.where(" AND ".join(f"(size(all_{name}) > 0 OR n_{name} = 0)" for name in LIMITS.values()))
 
 
-def align_limits(readings: DataFrame, catalog: DataFrame, within: Windows | None = None) -> DataFrame:
+def align_limits(
+    readings: DataFrame, catalog: DataFrame, within: Windows | None = None, only: Column | None = None
+) -> DataFrame:
     """Each timed reading with each catalogue row of its tag, and each low and high limit of its instant.
 
     The result has ``ts``, ``value``, the limits ``ll`` and ``hl``, which are null where none was logged,
     and the catalogue's columns. To keep only what lies ``within`` windows, those need ``n_molino``.
+
+    ``only`` is a condition on a logged row's ``role`` and ``value`` and on the catalogue's columns, its
+    tags apart. A row that fails it counts as never logged, and is not shuffled.
     """
     entries = measure(catalog.withColumn("entry", F.monotonically_increasing_id()))
 
@@ -67,7 +74,7 @@ def align_limits(readings: DataFrame, catalog: DataFrame, within: Windows | None
         handed = route(rows, entries.frame, *ROLE_COLUMNS)
         return within.restrict(handed) if within else handed
 
-    routed = by_entry(readings).select(*INSTANT, "role", "value")
+    routed = by_entry(readings).where(F.lit(True) if only is None else only).select(*INSTANT, "role", "value")
     crowds = measure(crowded_keys(within.clip(readings) if within else readings, ["ts", "tag"]))
     if crowds.n_rows:
         instants = measure(by_entry(crowds.frame).select(INSTANT).distinct()).for_join

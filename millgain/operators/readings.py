@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millgain.functions.numbers import is_finite, is_present
 from millgain.functions.rules import grinding_threshold
 from millgain.operators.alignment import align_limits
-from millgain.operators.catalog import grinding_catalog, lowest_thresholds, value_as
+from millgain.operators.catalog import grinding_catalog, is_usable, lowest_thresholds, value_as
 from millgain.operators.joins import join_on_tag
 from millgain.operators.windows import Windows
 from millgain.settings import ThresholdBand
@@ -73,8 +73,7 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
 def valid_readings(plant: Plant, within: Windows | None = None) -> DataFrame:
     """Every valid reading, once per combination: ``n_molino``, ``ts``, ``value`` and ``hl``.
 
-    With ``within``, the readings outside those windows are dropped before anything is shuffled.
+    Rows that cannot be part of a valid reading, or lie outside ``within``, go before anything is shuffled.
     """
-    aligned = align_limits(readings_for(plant, within), grinding_catalog(plant), within)
-    valid = drop_incomplete(mask_low_readings(aligned, plant.settings.thresholds))
-    return valid.select("n_molino", "ts", "value", "hl")
+    aligned = align_limits(readings_for(plant, within), grinding_catalog(plant), within, only=is_usable())
+    return drop_incomplete(aligned).select("n_molino", "ts", "value", "hl")

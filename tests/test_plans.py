@@ -122,6 +122,12 @@ def test_limits_are_aligned_in_one_scan_and_one_shuffle_after_a_sample(spark, ex
         assert is_sample(beforehand)
 
 
+def test_the_alignment_shuffles_four_plain_columns_of_the_usable_rows(example):
+    shuffled = executed_plan(valid_readings(example)).split("Exchange hashpartitioning")[1]
+    assert re.findall(r"(\w+)#", shuffled.splitlines()[1]) == ["ts", "entry", "role", "value"]
+    assert re.search(r"value#\d+ > threshold", shuffled)
+
+
 @pytest.mark.parametrize("operator", [valid_readings, distinct_valid_readings, distinct_valid_values])
 def test_only_the_rows_of_crowded_instants_are_stored(spark, samples, monkeypatch, operator):
     plant, stored, frame_type = Plant.from_folder(spark, str(samples / "sf0.01")), [], type(spark.range(0))
