@@ -14,6 +14,7 @@ A folder of token files holds:
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
@@ -36,10 +37,14 @@ from millgain.sources.folder import Folder
 from millgain.sources.shipping import ship_library
 
 MANIFEST = "manifest.json"
-CODED_COLUMNS = "doc_id long, n_tokens long, checkpoints array<long>, bits binary"
-SHARD_SCHEMA = f"{CODED_COLUMNS}, shard int, offset long"
+CODED_COLUMNS = "doc_id long, n_tokens long, checkpoints array<long>, bits binary, shard int"
+SHARD_SCHEMA = f"{CODED_COLUMNS}, offset long"
 DECODE_BYTES = 2**20
 
+# The order of the documents. No two have the same key, so a border can part any number of repeated rows.
+ORDER_KEY = np.dtype([("has_no_id", bool), ("doc_id", np.int64), ("tie", np.int64), ("serial", np.int64)])
+SAMPLED_PER_SHARD = 256
+
 
 def _one_of(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
@@ -164,7 +169,28 @@ def _global_counts(tokens: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarr
     return counts
 
 
-def _coded(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, block_tokens: int) -> DataFrame:
+def _order_keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    parts = (rows["doc_id"].is_null(), rows["doc_id"].fill_null(0), rows["tie"], rows["serial"])
+    return np.rec.fromarrays([np.asarray(part) for part in parts], ORDER_KEY)
+
+
+def _shard_borders(tokens: DataFrame, n_tokens: int, n_shards: int) -> np.ndarray:
+    """The ``ORDER_KEY`` at which each shard but the first begins, found without reading any token.
+
+    A document is drawn as often as its length calls for, so the shards get about equally many tokens.
+    """
+    stride = max(n_tokens // (n_shards * SAMPLED_PER_SHARD), 1)
+    key = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "tie", "serial")
+    draws = F.expr(f"int((n_tokens + pmod(xxhash64(serial), {stride})) DIV {stride})")
+    sample = tokens.select(F.explode(F.array_repeat(key, draws)).alias("key"))
+    ranged = sample.repartitionByRange(n_shards, "key").withColumn("shard", F.spark_partition_id())
+    firsts = ranged.groupBy("shard").agg(F.min("key").alias("key")).select("key.*")
+    return np.sort(_order_keys(firsts.toArrow()))[1:]
+
+
+def _coded(
+    tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, block_tokens: int, borders: np.ndarray
+) -> DataFrame:
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "ids"):
             ids = Ragged.of_bytes(block["ids"], id_type)
@@ -177,6 +203,7 @@ def _coded(tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, block_tokens
                 n_tokens=ids.lengths,
                 checkpoints=Ragged.of_lengths(checkpoints, n_blocks).to_lists(),
                 bits=bits.to_binary(),
+                shard=np.searchsorted(borders, _order_keys(block), side="right").astype(np.int32),
                 tie=block["tie"],
                 serial=block["serial"],
             )
@@ -193,13 +220,20 @@ def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, encoder: TextEncoder, max_code_bits: int = 18, block_tokens: int = 250
+    documents: DataFrame,
+    folder: str,
+    encoder: TextEncoder,
+    max_code_bits: int = 18,
+    block_tokens: int = 250,
+    shard_bytes: int = 64 * 2**20,
 ) -> Manifest:
     """Write every row's ids into a folder that holds no token files yet, under one code from their counts.
 
-    Texts are tokenized once, and only their coded bits are shuffled into order. A null or empty text
-    is the end id alone. Every repeated row is written. Null ids come last, and texts under one id are
-    ordered by their hashes. Other columns are ignored, and no rows give files without ids.
+    Texts are tokenized once and coded once, and only their bits are shuffled into order. A shard has about
+    ``shard_bytes`` of them, or fewer if that would leave cores idle. A task's memory grows with the longest text.
+
+    A null or empty text is the end id alone. Every repeated row is written. Null ids come last, and texts
+    under one id are ordered by their hashes. Other columns are ignored, and no rows give files without ids.
     """
     spark, id_type = documents.sparkSession, np.min_scalar_type(encoder.n_ids - 1)
     shared = spark.sparkContext.broadcast(encoder)
@@ -209,18 +243,19 @@ def write_token_files(
         return ids.holding(ids.values.astype(id_type)).to_binary()
 
     with scratch_tables(spark, "tokens") as store:
-        tokens = store(
-            documents.select(
-                F.col("doc_id").cast("long"),
-                F.xxhash64("text").alias("tie"),
-                F.monotonically_increasing_id().alias("serial"),
-                block_udf(tokenize, "binary")("text").alias("ids"),
-            )
+        tokenized = documents.select(
+            F.col("doc_id").cast("long"),
+            F.xxhash64("text").alias("tie"),
+            F.monotonically_increasing_id().alias("serial"),
+            block_udf(tokenize, "binary")("text").alias("ids"),
         )
-        code = HuffmanCode(limited_code_lengths(_global_counts(tokens, id_type, encoder.n_ids), max_code_bits))
-        order = [F.asc_nulls_last("doc_id"), "tie", "serial"]
-        ordered = _coded(tokens, id_type, code, block_tokens).repartitionByRange(*order).sortWithinPartitions(*order)
-        shards = ordered.drop("tie", "serial").withColumn("shard", F.spark_partition_id())
+        tokens = store(tokenized.selectExpr("*", f"octet_length(ids) DIV {id_type.itemsize} AS n_tokens"))
+        counts = _global_counts(tokens, id_type, encoder.n_ids)
+        code = HuffmanCode(limited_code_lengths(counts, max_code_bits))
+        n_shards = max(math.ceil(counts @ code.lengths / (8 * shard_bytes)), spark.sparkContext.defaultParallelism)
+        borders = _shard_borders(tokens, int(counts.sum()), n_shards)
+        dealt = _coded(tokens, id_type, code, block_tokens, borders).repartitionById(len(borders) + 1, "shard")
+        shards = dealt.sortWithinPartitions(F.asc_nulls_last("doc_id"), "tie", "serial").drop("tie", "serial")
         shards.mapInArrow(_with_offsets, SHARD_SCHEMA).write.parquet(f"{folder}/shards", compression="none")
 
     sizes = dict(_shards(spark, folder).groupBy("shard").sum("n_tokens").collect())

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from millgain.llm import token_files
 from millgain.llm.huffman import HuffmanCode, limited_code_lengths
 from millgain.llm.support import word_cache
 from millgain.llm.support.arrays import Ragged
@@ -103,6 +104,29 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path, encode
         assert [token for row in stretch for token in row.ids] == stream[start:stop]
 
 
+def test_shards_are_even_despite_long_texts_and_a_repeated_row(spark, tmp_path, encoder):
+    generator = random.Random(5)
+    rows = [(number, prose(generator, 200 if number < 200 else 8)) for number in range(3_000)]
+    frame = documents(spark, rows + [rows[-1]] * 3_000)
+    sizes = write_token_files(frame, str(tmp_path), encoder, shard_bytes=16_000).shard_tokens
+    shards = map(pq.read_table, (tmp_path / "shards").glob("*.parquet"))
+    assert max(sizes) < 1.5 * np.mean(sizes)
+    assert max(sum(map(len, shard["bits"].to_pylist())) for shard in shards) < 1.5 * 16_000
+
+
+def test_each_document_is_coded_once(spark, tmp_path, encoder, monkeypatch):
+    n_coded = spark.sparkContext.accumulator(0)
+
+    class CountingCode(HuffmanCode):
+        def encode(self, ids):
+            n_coded.add(len(ids))
+            return HuffmanCode.encode(self, ids)
+
+    monkeypatch.setattr(token_files, "HuffmanCode", CountingCode)
+    write_token_files(documents(spark, [(number, "some words") for number in range(300)]), str(tmp_path), encoder)
+    assert n_coded.value == 300
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_text_at_all_and_no_overwriting(spark, tmp_path, encoder, rows):
     write_token_files(documents(spark, rows), str(tmp_path), encoder)
