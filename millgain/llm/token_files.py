@@ -229,8 +229,9 @@ def write_token_files(
 ) -> Manifest:
     """Write every row's ids into a folder that holds no token files yet, under one code from their counts.
 
-    Texts are tokenized once and coded once, and only their bits are shuffled into order. A shard has about
-    ``shard_bytes`` of them, or fewer if that would leave cores idle. A task's memory grows with the longest text.
+    Texts are tokenized once and coded once, and only their bits are shuffled into order. There is a shard for
+    each of the session's shuffle partitions, or more if those would exceed about ``shard_bytes``. A task's
+    memory grows with its shard and with the longest text.
 
     A null or empty text is the end id alone. Every repeated row is written. Null ids come last, and texts
     under one id are ordered by their hashes. Other columns are ignored, and no rows give files without ids.
@@ -252,7 +253,8 @@ def write_token_files(
         tokens = store(tokenized.selectExpr("*", f"octet_length(ids) DIV {id_type.itemsize} AS n_tokens"))
         counts = _global_counts(tokens, id_type, encoder.n_ids)
         code = HuffmanCode(limited_code_lengths(counts, max_code_bits))
-        n_shards = max(math.ceil(counts @ code.lengths / (8 * shard_bytes)), spark.sparkContext.defaultParallelism)
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_shards = max(math.ceil(counts @ code.lengths / (8 * shard_bytes)), n_partitions)
         borders = _shard_borders(tokens, int(counts.sum()), n_shards)
         dealt = _coded(tokens, id_type, code, block_tokens, borders).repartitionById(len(borders) + 1, "shard")
         shards = dealt.sortWithinPartitions(F.asc_nulls_last("doc_id"), "tie", "serial").drop("tie", "serial")
