@@ -21,6 +21,11 @@ UNKNOWN, BREAK, NO_EDGE = -3, -2, -1
 BREAK_BYTE = 0xFF
 IMPOSSIBLE = -(2**60)
 
+# One array step advances every unfinished text by a byte. For so few texts a plain loop is faster, and it
+# takes so many bytes at a time.
+FEW_TEXTS = 16
+LOOP_BYTES = 2**14
+
 
 def is_continuation(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 do not begin a character."""
@@ -90,16 +95,42 @@ class Lattice:
         self.second = np.full(len(self.data), IMPOSSIBLE)
         self.last_width = np.zeros(len(self.data), np.int64)
 
-        widths, nodes = np.arange(1, self.edges.shape[1] + 1), self.origins + 1
-        while len(nodes := nodes[self.data[nodes] != BREAK_BYTE]):
-            sources, gains = np.maximum(nodes[:, None] - widths, 0), scores.take(self.edges[nodes])
-            gains -= (self.usual[nodes, None] != widths) * (self.detour_cost * widths)
-            totals = self.best.take(sources) + gains
-            winner = np.arange(len(nodes)), totals.argmax(axis=1)
-            self.best[nodes], self.last_width[nodes] = totals[winner], winner[1] + 1
-            totals[winner] = self.second[sources[winner]] + gains[winner]
-            self.second[nodes] = totals.max(axis=1)
+        nodes = self.origins + 1
+        while len(nodes := nodes[self.data[nodes] != BREAK_BYTE]) > FEW_TEXTS:
+            self._score_abreast(nodes)
             nodes = nodes + 1
+        for node, goal in zip(nodes, self.goals[np.searchsorted(self.goals, nodes)], strict=True):
+            for first in range(node, goal + 1, LOOP_BYTES):
+                self._score_in_turn(first, min(first + LOOP_BYTES, goal + 1))
+
+    def _gains(self, pieces: np.ndarray, nodes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        return self.scores.take(pieces) - (self.usual[nodes] != widths) * (self.detour_cost * widths)
+
+    def _score_abreast(self, nodes: np.ndarray) -> None:
+        """The Viterbi step for one node of each of many texts."""
+        widths = np.arange(1, self.edges.shape[1] + 1)
+        sources, gains = np.maximum(nodes[:, None] - widths, 0), self._gains(self.edges[nodes], nodes[:, None], widths)
+        totals = self.best.take(sources) + gains
+        winner = np.arange(len(nodes)), totals.argmax(axis=1)
+        self.best[nodes], self.last_width[nodes] = totals[winner], winner[1] + 1
+        totals[winner] = self.second[sources[winner]] + gains[winner]
+        self.second[nodes] = totals.max(axis=1)
+
+    def _score_in_turn(self, first: int, end: int) -> None:
+        """The same steps for the nodes of one text from ``first`` up to ``end``, edge by edge."""
+        nodes, widths = (np.argwhere(self.edges[first:end] != NO_EDGE) + [first, 1]).T
+        gains = self._gains(self.edges[nodes, widths - 1], nodes, widths)
+        reach = slice(max(first - self.edges.shape[1], 0), end)
+        self.best[first:end] = IMPOSSIBLE
+        best, second, last_width = (own[reach].tolist() for own in (self.best, self.second, self.last_width))
+        for node, width, gain in zip((nodes - reach.start).tolist(), widths.tolist(), gains.tolist(), strict=True):
+            total = best[node - width] + gain
+            if total > best[node]:
+                second[node] = max(best[node], second[node - width] + gain)
+                best[node], last_width[node] = total, width
+            elif total > second[node]:
+                second[node] = total
+        self.best[reach], self.second[reach], self.last_width[reach] = best, second, last_width
 
     def margins(self) -> np.ndarray:
         """By how much each text's best path beats its second best; vast if it has only one."""

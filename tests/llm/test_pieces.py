@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from millgain.llm import lattice
 from millgain.llm.pieces import PieceModel, decode_pieces, encode_pieces, segmentation
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of, with_clashes
 
@@ -106,6 +107,18 @@ def test_all_paths_differ_and_the_library_decodes_them_to_the_text(model, librar
         assert model.encode(pa.array([text]), 5).to_pylist() == [encoding]
 
 
+@pytest.mark.parametrize("follow_merges", [False, True])
+def test_long_stretches_score_alike_in_array_steps_and_in_the_loop(model, monkeypatch, follow_merges):
+    generator, encodings = random.Random(4), []
+    alphabets = ["=", "=-", "thea", "ae語🜁é", " \n"]
+    texts = pa.array(["".join(generator.choices(letters, k=size)) for letters in alphabets for size in (1, 40, 700)])
+    monkeypatch.setattr(lattice, "LOOP_BYTES", 37)
+    for few_texts in (0, 3, math.inf):
+        monkeypatch.setattr(lattice, "FEW_TEXTS", few_texts)
+        encodings.append(PieceModel(model.proto, follow_merges).encode(texts, 5).to_pylist())
+    assert encodings[0] == encodings[1] == encodings[2]
+
+
 def test_odd_rows_round_trip(spark, model):
     long_texts = [prose(random.Random(2), 150_000), "a" * 20_000]
     rows = [*enumerate(ODD_TEXTS + long_texts), (None, "no id"), (7, "again"), (7, "again")]
