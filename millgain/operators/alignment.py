@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millgain.operators.catalog import HIGH_LIMIT, LOW_LIMIT, ROLE_COLUMNS, SIGNAL, plays, route
-from millgain.operators.joins import crowded_keys, measure
+from millgain.operators.joins import Measured, crowded_keys, measure
 from millgain.operators.windows import Windows
+from millgain.session import meanwhile
 from millgain.sources.workspace import materialize
 
 # The column in which each role's value ends up.
@@ -68,14 +69,18 @@ def align_limits(
     ``only`` is a condition on a logged row's ``role`` and ``value`` and on the catalogue's columns, its
     tags apart. A row that fails it counts as never logged, and is not shuffled.
     """
-    entries = measure(catalog.withColumn("entry", F.monotonically_increasing_id()))
+
+    def find_crowds() -> Measured:
+        return measure(crowded_keys(within.clip(readings) if within else readings, ["ts", "tag"]))
 
     def by_entry(rows: DataFrame) -> DataFrame:
         handed = route(rows, entries.frame, *ROLE_COLUMNS)
         return within.restrict(handed) if within else handed
 
-    routed = by_entry(readings).where(F.lit(True) if only is None else only).select(*INSTANT, "role", "value")
-    crowds = measure(crowded_keys(within.clip(readings) if within else readings, ["ts", "tag"]))
+    with meanwhile(readings.sparkSession, find_crowds) as search:
+        entries = measure(catalog.withColumn("entry", F.monotonically_increasing_id()))
+        routed = by_entry(readings).where(F.lit(True) if only is None else only).select(*INSTANT, "role", "value")
+    crowds = search.result()
     if crowds.n_rows:
         instants = measure(by_entry(crowds.frame).select(INSTANT).distinct()).for_join
         signals = _with_limit_lists(routed.join(instants, INSTANT, "left_anti"), INSTANT)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future
 from contextlib import contextmanager
 
+from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
 # None of these changes a result: the library also runs on a session that the caller has built.
@@ -14,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings take about six bytes each, so the usual least split of 4 MB leaves cores idle on a few days of them.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,6 +32,25 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[Future]:
+    """Run a step's jobs beside those of a block, in the caller's job group. The block's end waits for them."""
+    outcome = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(step())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    thread = InheritableThread(target=run, session=spark)
+    thread.start()
+    try:
+        yield outcome
+    finally:
+        thread.join()
+
+
 @contextmanager
 def temporary_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change some of a session's settings for the length of a block."""

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Steps that run side by side must settle on one folder.
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -17,13 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     which all tasks share one disk, falls back on a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="millgain-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="millgain-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
