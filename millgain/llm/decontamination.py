@@ -116,16 +116,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     care. Other columns stay, unless they have the name of a result. No documents give no rows, and no items
     no hits. A task's memory grows with the longest text.
     """
-    found = _findings(documents, benchmark, window_words)
+    found, name = _findings(documents, benchmark, window_words), unused_name(documents, "found")
+    # All that is needed of a text is taken before the join, so it is shuffled only if the caller keeps it.
+    n_words = F.size(_words(documents["text"])).cast("long").alias("n_words")
+    counted = documents.withColumn(name, F.struct(*row_key(documents), n_words))
+    joined = counted.join(found, [counted[name][part] == found[part] for part in ROW_KEY], "left")
     result = F.struct(
-        F.size(_words(documents["text"])).cast("long").alias("n_words"),
+        counted[name]["n_words"].alias("n_words"),
         F.zeroifnull(found["n_hit"]).alias("n_hit"),
         F.coalesce(found["spans"], F.array()).alias("spans"),
         F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
     )
-    name = unused_name(documents, "found")
-    joined = join_by_row_key(documents, found, "left").select(documents["*"], result.alias(name))
-    return with_fields(joined, F.col(name)).drop(name)
+    return with_fields(joined.select(documents["*"], result.alias(name)), F.col(name)).drop(name)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millgain.llm import decontamination
 from millgain.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
+from millgain.session import temporary_conf
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, rows_of, with_clashes
 
 # A made-up test question.
@@ -101,6 +102,16 @@ def test_windows_are_looked_up_in_the_scan_without_python(spark):
     assert shape == ["BroadcastHashJoin", "Exchange hashpartitioning", "BroadcastHashJoin", "Generate", "Generate"]
 
 
+def test_texts_that_the_caller_drops_are_not_shuffled_to_findings_too_large_to_broadcast(spark, as_if_huge):
+    with temporary_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        frame = documents(spark, [(1, QUESTION), (2, "a b")])
+        counts = find_contamination(frame, items(spark, [(1, QUESTION)])).select("doc_id", "n_words", "n_hit")
+        plan = spark._jvm.PythonSQLUtils.explainString(counts._jdf.queryExecution(), "formatted")
+        assert rows_of(counts) == [(1, 13, 13), (2, 2, 0)]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert len(shuffled) == 2 and not re.search(r"\btext#", " ".join(shuffled))
+
+
 def test_no_rows_on_either_side(spark):
     assert find_contamination(documents(spark, []), items(spark, [(1, QUESTION)])).collect() == []
     clean = find_contamination(documents(spark, [(1, "a b")]), items(spark, []))
