@@ -8,9 +8,9 @@ decides only how fast the verdicts come, never what they are.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,7 @@ from millgain.operators.joins import measure
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
-TIMINGS = 2
-CLOCK_NOISE_SECONDS = 0.002
+TIMINGS = 3
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -184,16 +183,15 @@ def text_measures(documents: DataFrame, names: Collection[str] = tuple(MEASURES)
     return documents.withColumns({name: Text()[name] for name in names})
 
 
-def _seconds(sample: DataFrame, verdict: Column) -> float:
-    """The least time that a pass over the sample takes, once it has been planned and compiled."""
-    # No verdict hashes to 0, so each is computed and no row comes back.
-    nothing = sample.where(F.xxhash64(verdict) == 0)
-    times = []
-    for _ in range(1 + TIMINGS):
-        began = time.perf_counter()
-        nothing.collect()
-        times.append(time.perf_counter() - began)
-    return min(times)
+def _seconds(verdict: Column) -> Column:
+    """The least time that a row's verdict takes in a few tries, which is never 0.
+
+    The clock is read inside the task, just before and after, because the start of a job varies by
+    more than a cheap rule takes on the whole sample. The least try leaves out the JVM's pauses.
+    """
+    clock = F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
+    tries = F.transform(F.sequence(F.lit(1), F.lit(TIMINGS)), lambda _: F.array(clock, verdict.cast("long"), clock))
+    return F.greatest(F.array_min(F.transform(tries, lambda marks: marks[2] - marks[0])), F.lit(1)) / 1e9
 
 
 def order_rules(costs: dict[Rule, float], outcomes: dict[frozenset[Rule], float]) -> list[Step]:
@@ -214,22 +212,27 @@ def plan_cascade(
     reported: Collection[str] = (),
     sample_rows: int = 1_000,
 ) -> list[Step]:
-    """Estimate each rule's cost and selectivity on about ``sample_rows`` documents, and order the rules."""
+    """Estimate each rule's cost and selectivity on about ``sample_rows`` documents, and order the rules.
+
+    An empty sample leaves them in the order given.
+    """
     texts = documents.select("text")
     fraction = min(1.0, sample_rows / max(texts.count(), 1))
-    # In one partition, the time of a pass is the work of the rule and not that of starting tasks.
-    sample = measure(text_measures(texts.sample(fraction=fraction, seed=0), reported).repartition(1))
-    text, n_rows = Text(reported), max(sample.n_rows, 1)
-
-    patterns = sample.frame.select(F.array(*(rule(text).eqNullSafe(True) for rule in rules)).alias("failed"))
-    outcomes = {
-        frozenset(rule for rule, rejects in zip(rules, failed, strict=True) if rejects): count / n_rows
-        for failed, count in patterns.groupBy("failed").count().collect()
-    }
-    idle = _seconds(sample.frame, F.octet_length(text.content) == 0)
-    costs = {
-        rule: max(_seconds(sample.frame, rule(text)) - idle, CLOCK_NOISE_SECONDS) / n_rows for rule in rules
-    }
+    sample = measure(text_measures(texts.sample(fraction=fraction, seed=0), reported))
+    verdicts, n_rows = [rule(Text(reported)) for rule in rules], sample.n_rows
+    if not n_rows:
+        return [Step(rule, 0.0, 0.0) for rule in rules]
+
+    by_pattern = sample.frame.select(
+        F.array(*(verdict.eqNullSafe(True) for verdict in verdicts)).alias("failed"),
+        F.array(*map(_seconds, verdicts)).alias("seconds"),
+    ).groupBy("failed")
+    tallies = by_pattern.agg(F.count("*"), *(F.sum(F.col("seconds")[place]) for place in range(len(rules))))
+    outcomes, costs = {}, dict.fromkeys(rules, 0.0)
+    for failed, count, *seconds in tallies.collect():
+        outcomes[frozenset(compress(rules, failed))] = count / n_rows
+        for rule, total in zip(rules, seconds, strict=True):
+            costs[rule] += total / n_rows
     return order_rules(costs, outcomes)
 
 

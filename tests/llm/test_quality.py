@@ -104,6 +104,16 @@ def test_the_cheaper_of_two_equally_selective_rules_is_measured_and_goes_first(s
     assert (first.rule, first.selectivity, second.selectivity) == (starts_with_la, 1, 0)
 
 
+def test_costs_far_below_that_of_a_job_are_told_apart(spark):
+    def hashing(n_copies):
+        return lambda text: F.sha2(F.repeat(text.content, n_copies), 512) != ""
+
+    light, medium, heavy = map(hashing, (1, 40, 800))
+    frame = documents(spark, [(number, "la " * 100) for number in range(10)])
+    costs = {step.rule: step.cost for step in plan_cascade(frame, [heavy, medium, light])}
+    assert 0 < costs[light] < costs[medium] < costs[heavy]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     good = prose(random.Random(11), 100_000)
     frame = documents(spark, [*enumerate(ODD_TEXTS), (None, good), (20, good), (20, good)])
