@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgain import schemas
 from millgain.functions.numbers import is_present
-from millgain.operators.joins import measure
-from millgain.operators.merge import greatest_per_key, locate
+from millgain.operators.joins import crowded_keys, measure
+from millgain.operators.merge import TASK, gather, greatest_per_key, locate
 from millgain.sources.plant import Plant
-from millgain.sources.store import Store, by_day
+from millgain.sources.store import DAY, Store, by_day
 
 READING_KEY = ["ts", "tag"]
 PRECEDENCE = ("received_at", "value")
@@ -28,11 +30,48 @@ def winning_corrections(late_readings: DataFrame) -> DataFrame:
     return greatest_per_key(late_readings.where(is_usable_correction()), READING_KEY, PRECEDENCE)
 
 
+def _with_spread(rows: DataFrame) -> DataFrame:
+    """Readings and corrections with a ``spread``, by which the rows of one tag and instant may be parted.
+
+    Readings that no correction concerns need not meet. Of a crowd that one displaces, a single row is left.
+    """
+    is_correction, is_free = F.isnotnull("received_at"), F.isnull("ts") | F.isnull("tag")
+    originals, corrections = rows.where(~is_correction), rows.where(is_correction)
+    crowded = measure(crowded_keys(originals, READING_KEY))
+    if crowded.n_rows:
+        displaced = measure(corrections.join(crowded.for_join, READING_KEY).select(READING_KEY).distinct())
+        rows = (
+            originals.join(displaced.for_join, READING_KEY, "left_anti")
+            .join(crowded.for_join, READING_KEY, "left")
+            .unionByName(corrections, allowMissingColumns=True)
+            .unionByName(displaced.frame, allowMissingColumns=True)
+        )
+        is_free |= F.isnotnull("n_rows")
+    return rows.withColumn("spread", F.when(is_free, F.col("value")))
+
+
+def _settled(gathered: DataFrame) -> DataFrame:
+    """Of each tag and instant, the newest correction with its ``origin``, or without one all the readings."""
+    in_order = Window.partitionBy(DAY, *READING_KEY, TASK).orderBy(*map(F.desc, PRECEDENCE))
+    instant = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_correction = F.isnotnull("received_at")
+    # A stored correction knows what it found. Only an instant's first one goes by the readings beside it.
+    replaces = F.coalesce(
+        F.max(F.when(is_correction, F.col("origin") == REPLACED)).over(instant), F.max(~is_correction).over(instant)
+    )
+    judged = {
+        "stays": (F.row_number().over(in_order) == 1) | F.isnull(F.max("received_at").over(instant)),
+        "origin": F.when(~is_correction, F.col("origin")).when(replaces, REPLACED).otherwise(INSERTED),
+    }
+    return gathered.withColumns(judged).where("stays")
+
+
 class ReadingHistory:
     """Stored readings that take corrections.
 
     A corrected reading keeps its ``received_at``, so the newest correction wins in whatever order
-    deliveries are merged. Only the days that a delivery touches are rewritten.
+    deliveries are merged. Only the days that a delivery touches are rewritten, and their rows meet the
+    corrections in the one shuffle that writing them takes.
     """
 
     def __init__(self, store: Store) -> None:
@@ -42,31 +81,17 @@ class ReadingHistory:
 
     def add(self, readings: DataFrame) -> None:
         """Store original readings as they are, but for those that a correction has displaced already."""
-        if self.table.partitions:
-            days = readings.agg(F.collect_set(F.expr(self.table.partitioning.key))).first()[0]
-            corrected = measure(self.table.read(days).where("received_at IS NOT NULL").select(READING_KEY))
-            readings = readings.join(corrected.for_join, READING_KEY, "left_anti")
-        original = {"received_at": F.lit(None).cast(schemas.TIME), "origin": F.lit(KEPT)}
-        self.table.append(readings.withColumns(original))
+        self._take(self._as_originals(readings), days=())
+
+    def merge(self, late_readings: DataFrame, delivery: str, readings: DataFrame | None = None) -> None:
+        """Let each winning correction stand for all stored rows of its tag and instant.
 
-    def merge(self, late_readings: DataFrame, delivery: str) -> None:
-        """Let each winning correction stand for all stored rows of its tag and instant."""
+        Passing ``readings`` is the same as to ``add`` them first, but they are written once and not twice.
+        """
         winners, days = locate(self.table, winning_corrections(late_readings))
-        stored = self.table.read(days)
-        corrected = winners.for_join.select(F.col("ts").alias("at"), F.col("tag").alias("of"))
-        # Being null-safe, the match adds no filter to either join, so both can share one shuffle.
-        matches = F.equal_null("ts", "at") & F.equal_null("tag", "of")
-        origin = F.when(F.every(F.col("origin") == INSERTED), INSERTED).otherwise(REPLACED)
-        settled = (
-            stored.join(corrected, matches, "left_semi")
-            .unionByName(winners.frame.withColumn("origin", F.lit(INSERTED)))
-            .groupBy(READING_KEY)
-            .agg(F.max(F.struct(*PRECEDENCE)).alias("newest"), origin.alias("origin"))
-            .select(*READING_KEY, "newest.*", "origin")
-        )
-        untouched = stored.join(corrected, matches, "left_anti")
+        arrived = self.table.complete(winners.frame.withColumn("origin", F.lit(None).cast(schemas.TEXT)))
         with self.store.publishing():
-            self.table.replace(untouched.unionByName(settled), days)
+            self._take(arrived if readings is None else arrived.union(self._as_originals(readings)), days)
             if self.store.claim(f"corrections:{delivery}"):
                 self.quarantine.append(late_readings.where(~is_usable_correction()))
 
@@ -74,6 +99,22 @@ class ReadingHistory:
         """All readings, each with its ``origin``: kept, replaced or inserted."""
         return self.table.read().drop("received_at")
 
+    def _as_originals(self, readings: DataFrame) -> DataFrame:
+        original = {"received_at": F.lit(None).cast(schemas.TIME), "origin": F.lit(KEPT)}
+        return self.table.complete(readings.withColumns(original))
+
+    def _take(self, arrived: DataFrame, days: Collection[str]) -> None:
+        """Rewrite the ``days`` for which corrections have arrived, and append the readings of other days."""
+        rows = self.table.read(days).unionByName(arrived).withColumn("is_due", F.lit(True))
+        if others := set(self.table.partitions).difference(days):
+            others.intersection_update(arrived.agg(F.collect_set(F.expr(self.table.partitioning.key))).first()[0])
+            standing = self.table.read(others).where("received_at IS NOT NULL")
+            rows = rows.unionByName(standing.withColumn("is_due", F.lit(False)))
+        rows = gather(self.table, _with_spread(rows), *READING_KEY, "spread")
+        if days or others:
+            rows = _settled(rows).where("is_due")
+        self.table.replace_gathered(rows, days)
+
 
 def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plant's readings after its late ones have been merged in."""

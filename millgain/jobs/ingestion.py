@@ -78,22 +78,23 @@ class Ingestion:
         with self.store.publishing():
             new = {role: rows for role, rows in feeds.items() if self.store.claim(f"ingested:{role}:{delivery.name}")}
             changed = self.readings.table.read(partitions=()).select("ts", "tag")
-            if "readings" in new:
-                changed = changed.union(self._land(new["readings"]).select("ts", "tag"))
+            accepted = self._screen(new["readings"]) if "readings" in new else None
+            if accepted is not None:
+                changed = changed.union(accepted.select("ts", "tag"))
             if "late_readings" in new:
-                self.readings.merge(new["late_readings"], delivery.name)
+                self.readings.merge(new["late_readings"], delivery.name, accepted)
                 changed = changed.union(new["late_readings"].where(is_usable_correction()).select("ts", "tag"))
+            elif accepted is not None:
+                self.readings.add(accepted)
             if "actions" in new:
                 self.actions.merge(new["actions"], delivery.name)
             self._revise_report(changed)
 
-    def _land(self, readings: DataFrame) -> DataFrame:
-        """Store the usable readings and return them. The others go to the quarantine with their reason."""
+    def _screen(self, readings: DataFrame) -> DataFrame:
+        """The usable readings. The others go to the quarantine with their reason."""
         judged = with_status(readings, self._plant.catalog)
-        accepted = judged.where(judged["status"] == ACCEPTED).drop("status")
-        self.readings.add(accepted)
         self.rejected_readings.append(judged.where(judged["status"] != ACCEPTED))
-        return accepted
+        return judged.where(judged["status"] == ACCEPTED).drop("status")
 
     def _revise_report(self, changed_readings: DataFrame) -> None:
         plant = self.stored_plant

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millgain.operators import tasks
 from millgain.operators.joins import Measured, measure
 from millgain.sources.store import Table
 
+TASK = "_task"
+
 
 def locate(table: Table, rows: DataFrame, **figures: str) -> tuple[Measured, list[str]]:
     """``measure`` the rows, and name the partitions of ``table`` that they belong to."""
@@ -17,6 +20,30 @@ def locate(table: Table, rows: DataFrame, **figures: str) -> tuple[Measured, lis
     return measured, measured.figures["partitions"]
 
 
+def gather(table: Table, rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows once, both to bring those with equal ``keys`` together and to write them to ``table``.
+
+    The keys must fix the partition. Partitions are counted and laid end to end over tasks of bounded size,
+    and only one that is too large for a task is split, by its keys. The rows gain their partition's name and
+    their ``TASK``. A window over those two and the keys needs no shuffle, nor does ``Table.replace_gathered``.
+    """
+    spark, divided = rows.sparkSession, table.partitioning
+    filed = rows.withColumn("_partition", F.xxhash64(F.expr(divided.value)))
+    sizes = filed.groupBy("_partition").agg(F.count("*").alias("_size")).toArrow()
+    counts = sizes["_size"].to_numpy()
+    places = spark.createDataFrame(sizes.append_column("_start", [counts.cumsum() - counts]))
+    n_rows = max(int(counts.sum()), 1)
+    n_tasks, n_parts = tasks.task_count(spark, n_rows), F.ceil(F.col("_size") / tasks.ROWS_PER_TASK)
+    position = F.col("_start") + F.pmod(F.xxhash64(*keys), n_parts) / n_parts * F.col("_size")
+    return (
+        filed.join(F.broadcast(places), "_partition", "left")
+        .withColumn(TASK, F.zeroifnull(position * n_tasks / n_rows).cast("int"))
+        .drop(*places.columns)
+        .repartitionById(n_tasks, TASK)
+        .withColumn(divided.name, F.expr(divided.key))
+    )
+
+
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in the place of those with the same keys, which must fix the partition."""
     fresh, partitions = locate(table, rows)
