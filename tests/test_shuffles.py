@@ -53,3 +53,24 @@ def test_readings_that_come_with_corrections_are_shuffled_and_written_once(spark
     job.ingest(Delivery("monday", readings, frame(spark, [(ONE, "T1.FEED", 210.0, TWO)], LATE_READINGS)))
     assert bag(job.readings.read()) == bag([(ONE, "T1.FEED", 210, "replaced"), (ONE, "T1.HI", 250, "kept")])
     assert list(map(n_shuffles, writes["reading_history"])) == [1]
+
+
+def test_a_merge_shuffles_and_sorts_the_stored_readings_once(spark, store, writes):
+    history = ReadingHistory(store)
+    history.add(frame(spark, [(ONE, "a", 1.0), (ONE, "a", 2.0), (TWO, "a", 3.0)], READINGS))
+    history.merge(frame(spark, [(ONE, "a", 0.5, TWO), (ONE, "b", 6.0, TWO)], LATE_READINGS), "monday")
+    plan = writes["reading_history"][-1]
+    assert n_shuffles(plan) == plan.count("Sort [") == 1
+    history.add(frame(spark, [(ONE, "b", 7.0)], READINGS))
+    expected = [(ONE, "a", 0.5, "replaced"), (ONE, "b", 6.0, "inserted"), (TWO, "a", 3.0, "kept")]
+    assert bag(history.read()) == bag(expected)
+
+
+def test_a_merge_spreads_a_crowded_instant_or_replaces_it(spark, store, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 500)
+    history, crowds = ReadingHistory(store), [(ONE, tag, float(value)) for tag in "ab" for value in range(4_000)]
+    history.add(frame(spark, crowds, READINGS))
+    history.merge(frame(spark, [(ONE, "b", 0.5, THREE)], LATE_READINGS), "monday")
+    assert bag(history.read()) == bag([(*row, "kept") for row in crowds[:4_000]] + [(ONE, "b", 0.5, "replaced")])
+    (folder,) = store.paths("reading_history")
+    assert max(pq.read_metadata(path).num_rows for path in Path(folder).glob("part-*")) < 4_000 / 3
