@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from millgain.jobs.landing import Landing, defect
+from millgain.operators.joins import crowded_keys, measure
+from millgain.operators.merge import TASK, gather
 from millgain.schemas import READINGS
 from millgain.sources.plant import Plant
-from millgain.sources.store import Store
+from millgain.sources.store import DAY, Store, Table
 from millgain.streaming.job import LiveJob
 from millgain.streaming.lookups import stored_around
 from millgain.streaming.replay import replay
 
 
+def append_unseen(table: Table, readings: DataFrame) -> None:
+    """Add the distinct complete readings that a table lacks, in the one shuffle that writing them takes."""
+    names = READINGS.names
+    known = stored_around(table, readings).select(*names, F.lit(False).alias("is_new"))
+    # Copies meet in one task, so a reading that has very many is reduced to one beforehand.
+    crowded = measure(crowded_keys(readings, names).select(names))
+    if crowded.n_rows:
+        readings = readings.join(crowded.for_join, names, "left_anti").unionByName(crowded.frame)
+    rows = gather(table, readings.withColumn("is_new", F.lit(True)).unionByName(known), *names)
+    copies = Window.partitionBy(DAY, *names, TASK).orderBy("is_new")
+    unseen = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1 AND is_new")
+    # Adding 0 turns -0.0 into 0.0, so it does not matter which of the two came first.
+    table.replace_gathered(unseen.withColumn("value", F.col("value") + 0.0), partitions=())
+
+
 class LiveLanding(LiveJob):
     """Stores each distinct complete reading once, however much later it is sent again."""
 
@@ -24,9 +42,7 @@ class LiveLanding(LiveJob):
         return live.readings.withColumn("status", defect())
 
     def absorb(self, batch: DataFrame) -> None:
-        table = self.landing.readings
-        complete = batch.where("status IS NULL").drop("status")
-        table.append(complete.distinct().join(stored_around(table, complete), READINGS.names, "left_anti"))
+        append_unseen(self.landing.readings, batch.where("status IS NULL").drop("status"))
         self.landing.quarantine.append(batch.where("status IS NOT NULL"))
 
     def read(self) -> DataFrame:

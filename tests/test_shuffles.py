@@ -74,3 +74,11 @@ def test_a_merge_spreads_a_crowded_instant_or_replaces_it(spark, store, monkeypa
     assert bag(history.read()) == bag([(*row, "kept") for row in crowds[:4_000]] + [(ONE, "b", 0.5, "replaced")])
     (folder,) = store.paths("reading_history")
     assert max(pq.read_metadata(path).num_rows for path in Path(folder).glob("part-*")) < 4_000 / 3
+
+
+def test_live_readings_lose_their_copies_in_the_shuffle_that_writes_them(spark, example, store, writes):
+    job, rows = LiveLanding(example, store), [(ONE, "a", 0.0), (ONE, "a", 2.0), (TWO, "a", 2.0)]
+    for batch in ([(ONE, "a", -0.0), *rows[:2] * 2], rows[:1] + rows[1:] * 4_000):
+        job.absorb(job.prepare(example.using(readings=frame(spark, batch, READINGS))))
+    assert bag(job.read()) == bag(rows)
+    assert n_shuffles(writes["readings"][0]) == 1
