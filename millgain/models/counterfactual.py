@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millgain.functions.clock import minutes, period_start, seconds_between, tick
+from millgain.functions.sql import named
 from millgain.models.gain import MAX_CHANGE, RECENT_MINUTES, SITUATION, situations
 from millgain.models.linear import Regression, relative_change, trait
 from millgain.models.split import with_split
@@ -19,7 +20,7 @@ from millgain.operators.overlaps import overlapping_gain_cells
 from millgain.operators.schedule import distinct_runs, first_action, run_anchors
 from millgain.operators.scoring import BASELINE, RESPONSE, gain_spans
 from millgain.operators.series import Chunks, accumulate
-from millgain.settings import Settings
+from millgain.settings import MINUTES_PER_DAY, Settings
 from millgain.sources.plant import Plant
 from millgain.sources.workspace import fresh_folder, materialize
 
@@ -48,29 +49,38 @@ def exposures_to_other_runs(anchors: DataFrame, actions: DataFrame, settings: Se
     An action adds the share of the response window in which it is at least so old, less that share of
     the baseline. The time that all actions cover of a window is by how much their summed age grows across
     it. Running sums give that age at any moment, exactly, so no anchor is paired with any action.
+    Actions are fewer than the windows' edges, so it is they that are repeated, at each age that they reach.
     """
     spans = gain_spans(settings)
     # Over the product of both windows' lengths, a window's share has the other's length as its factor.
     factors = {RESPONSE: settings.baseline_minutes, BASELINE: -settings.response_minutes}
     edges = [
-        F.struct(F.lit(age).alias("age"), (edge - minutes(age)).alias("ts"), F.lit(sign * factor).alias("factor"))
-        for age in EFFECT_STEPS
+        F.struct(edge.alias("ts"), F.lit(sign * factor).alias("factor"))
         for phase, factor in factors.items()
         for edge, sign in zip(spans[phase], (-1, 1), strict=True)
     ]
     own_action = F.when(F.col("acted"), F.col("action_at")).alias("own_at")
     probes = anchors.select(*RUN_KEY, own_action, F.inline(F.array(*edges)))
     clock = "CAST({} - TIMESTAMP_NTZ '2000-01-01' AS DECIMAL(18, 6))".format
-    events = actions.selectExpr("n_molino", "action_at AS ts", "1L AS n_actions", f"{clock('action_at')} AS seconds")
-    rows = probes.unionByName(events, allowMissingColumns=True)
-    so_far = {name: F.sum(name) for name in ("n_actions", "seconds")}
-    probed = accumulate(Chunks(rows, ["n_molino"]).assign(rows), ["n_molino"], F.isnotnull("age"), so_far)
+    ages = actions.withColumn("age", F.explode(F.lit(list(EFFECT_STEPS))))
+    terms = {
+        f"{name}_{age}": f"if(age = {age}, {term}, NULL)"
+        for age in EFFECT_STEPS
+        for name, term in (("n_actions", "1L"), ("seconds", clock("ts")))
+    }
+    events = ages.withColumn("ts", F.col("action_at") + minutes(1) * F.col("age"))
+    rows = probes.unionByName(events.select("n_molino", "ts", *named(**terms)), allowMissingColumns=True)
+    # In chunks of a day, most anchors have all their edges in one task, which adds them up before they move.
+    chunks, so_far = Chunks(rows, ["n_molino"], MINUTES_PER_DAY), {name: F.sum(name) for name in terms}
+    probed = accumulate(chunks.assign(rows), ["n_molino"], F.isnotnull("factor"), so_far, n_rows=chunks.n_rows)
+
+    def other_ages(age: int) -> str:
+        all_ages = f"CAST(n_actions_{age} AS DECIMAL(12, 0)) * {clock('ts')} - CAST(seconds_{age} AS DECIMAL(30, 6))"
+        return f"(zeroifnull({all_ages}) - greatest({clock('ts')} - {clock('own_at')} - {60 * age}, 0))"
 
-    all_ages = f"zeroifnull(CAST(n_actions AS DECIMAL(12, 0)) * {clock('ts')} - CAST(seconds AS DECIMAL(30, 6)))"
-    other_ages = f"({all_ages} - greatest({clock('ts')} - {clock('own_at')}, 0))"
     scale = 60 * settings.baseline_minutes * settings.response_minutes
     totals = [
-        F.expr(f"double(sum(if(age = {age}, factor * {other_ages}, 0))) / {scale} AS {name}")
+        F.expr(f"double(sum(factor * {other_ages(age)})) / {scale} AS {name}")
         for age, name in zip(EFFECT_STEPS, EXPOSURES, strict=True)
     ]
     return probed.groupBy(RUN_KEY).agg(*totals)

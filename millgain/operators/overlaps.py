@@ -14,29 +14,38 @@ from pyspark.sql import functions as F
 from millgain.functions.clock import cell_minutes, minutes, period_start, tick
 from millgain.operators.scoring import gain_spans
 from millgain.operators.series import Chunks, accumulate
+from millgain.operators.tasks import deal
 from millgain.operators.totals import TOTALS, instant_totals
 from millgain.operators.windows import lookback, open_windows
 from millgain.sources.plant import Plant
 
+# A mill's cells of so many minutes share a task. An anchor's cuts then travel side by side, and compress well.
+TOGETHER_MINUTES = 480
+
 
 def totals_at_cuts(plant: Plant, cuts: DataFrame, width_minutes: int) -> DataFrame:
-    """For each distinct ``n_molino`` and ``ts`` of ``cuts``, the totals of its clock cell.
+    """The rows of ``cuts``, each with the clock ``cell`` of its ``ts`` and the totals of its ``n_molino`` there.
 
     ``<total>_until`` covers the valid readings up to that instant and ``<total>_from`` those from
-    it on. Both include it, and are null if there are none.
+    it on. Both include it, and are null if there are none. The cuts are sorted in among the readings
+    with all their columns, so that no totals are shuffled to join them.
     """
     chunks = Chunks(plant.mills.by_tag(plant.readings), ["n_molino"], width_minutes)
     sides = [[f"{total}_{side}" for total in TOTALS] for side in ("until", "from")]
     copies = [F.col(total).alias(name) for names in sides for total, name in zip(TOTALS, names)]
     instants = instant_totals(plant).select("n_molino", "ts", *copies)
-    marks = cuts.select("n_molino", "ts").distinct().withColumn("is_cut", F.lit(True))
+    marks = cuts.withColumn("is_cut", F.lit(True))
     rows = chunks.assign(instants.unionByName(marks, allowMissingColumns=True))
     rows = rows.withColumn("cell", period_start("ts", width_minutes))
     until, onwards = ({name: F.sum(name) for name in names} for names in sides)
-    running = accumulate(
-        rows, ["n_molino", "cell"], F.col("is_cut"), until, onwards, chunks.are_whole_periods
-    )
-    return running.drop("chunk", "cell", "is_cut")
+    n_rows = chunks.n_rows + cuts.count()
+    keys, is_cut = ["n_molino", "cell"], F.col("is_cut")
+    if chunks.are_whole_periods:
+        rows = deal(rows.withColumn("chunk", period_start("cell", TOGETHER_MINUTES)), n_rows, "chunk", "n_molino")
+        running = accumulate(rows, keys, is_cut, until, onwards, single_chunk=True)
+    else:
+        running = accumulate(rows, keys, is_cut, until, onwards, n_rows=n_rows)
+    return running.drop("chunk", "is_cut")
 
 
 def overlapping_gain_cells(plant: Plant, anchors: DataFrame, **lookbacks: int) -> DataFrame:
@@ -67,7 +76,7 @@ def overlapping_gain_cells(plant: Plant, anchors: DataFrame, **lookbacks: int) -
         for total in TOTALS
     ]
     return (
-        cells.join(totals_at_cuts(plant, cells, width), ["ts", "n_molino"])
+        totals_at_cuts(plant, cells, width)
         .select(*anchors.columns, "phase", "cell", *totals)
         .where(F.col("n_readings").isNotNull())
     )

@@ -82,3 +82,12 @@ def test_live_readings_lose_their_copies_in_the_shuffle_that_writes_them(spark,
         job.absorb(job.prepare(example.using(readings=frame(spark, batch, READINGS))))
     assert bag(job.read()) == bag(rows)
     assert n_shuffles(writes["readings"][0]) == 1
+
+
+def test_an_anchor_is_shuffled_once_per_edge_and_not_joined_to_its_totals(spark, example):
+    columns = "run_at timestamp_ntz, n_molino long, action_at timestamp_ntz, acted boolean"
+    anchors = frame(spark, [(TWO, 1, THREE, True)], columns)
+    exposures = exposures_to_other_runs(anchors, anchors, example.settings)
+    probes = [line for line in plan_of(exposures).splitlines() if "Generate inline" in line]
+    assert {line.count("struct(") for line in probes} == {4}
+    assert not re.search(r"Join \[ts#", plan_of(overlapping_gain_cells(example, anchors)))
