@@ -39,7 +39,7 @@ def _with_spread(rows: DataFrame) -> DataFrame:
     originals, corrections = rows.where(~is_correction), rows.where(is_correction)
     crowded = measure(crowded_keys(originals, READING_KEY))
     if crowded.n_rows:
-        displaced = measure(corrections.join(crowded.for_join, READING_KEY).select(READING_KEY).distinct())
+        displaced = measure(crowded.for_join.join(corrections, READING_KEY).select(READING_KEY).distinct())
         rows = (
             originals.join(displaced.for_join, READING_KEY, "left_anti")
             .join(crowded.for_join, READING_KEY, "left")

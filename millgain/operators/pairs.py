@@ -28,11 +28,14 @@ def distinct_throughputs(halves: DataFrame) -> DataFrame:
     return halves.where(plays(SIGNAL)).select("ts", "n_molino", "value").distinct()
 
 
-def pair_halves(throughputs: DataFrame, limits: DataFrame, sizes: DataFrame) -> DataFrame:
+def pair_halves(throughputs: DataFrame, limits: DataFrame, sizes: DataFrame | None) -> DataFrame:
     """Each throughput with each limit row of its mill and instant whose ``threshold`` it passes.
 
     ``sizes`` counts each instant's throughputs as ``n_rows``, so that a crowded one can be split.
+    It is None where no instant is crowded.
     """
+    if sizes is None:
+        return throughputs.join(limits, MILL_INSTANT).where("value > threshold")
     return salted_join(throughputs, limits, MILL_INSTANT, sizes).where("value > threshold")
 
 

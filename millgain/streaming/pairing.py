@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from millgain.functions.clock import minutes, period_start
 from millgain.functions.rules import classify_case
 from millgain.operators.catalog import HIGH_LIMIT, SIGNAL, plays
-from millgain.operators.pairs import pair_halves, reading_halves
+from millgain.operators.joins import crowded_keys, measure
+from millgain.operators.pairs import MILL_INSTANT, pair_halves, reading_halves
+from millgain.operators.tasks import deal
 from millgain.operators.totals import mean_of
 from millgain.schemas import DOUBLE, INT, LONG, TIME, declare
 from millgain.sources.plant import Plant
@@ -24,6 +26,25 @@ BUCKET_SCHEMA = declare(WINDOW_KEY, bucket=TIME, n_readings=LONG, sum_tph=DOUBLE
 BASELINE_SCHEMA = declare(WINDOW_KEY, n_buckets=LONG, baseline=DOUBLE, baseline_hl=DOUBLE, caso=INT)
 
 
+def new_pairs(halves: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """The distinct ``pair_halves`` that the halves marked ``was_known`` do not make by themselves."""
+    throughputs = (
+        halves.where(plays(SIGNAL))
+        .groupBy("ts", "n_molino", "value")
+        .agg(F.max("was_known").alias("was_known"))
+    )
+    limits = (
+        halves.where(plays(HIGH_LIMIT))
+        .groupBy("ts", "n_molino", F.col("value").alias("hl"))
+        .agg(
+            F.min("threshold").alias("threshold"),
+            F.min(F.when(F.col("was_known"), F.col("threshold"))).alias("known_threshold"),
+        )
+    )
+    existed = F.col("was_known") & (F.col("value") > F.col("known_threshold"))
+    return pair_halves(throughputs, limits, sizes).where(~existed.eqNullSafe(True)).select(PAIR_SCHEMA.names)
+
+
 class PairingJob(LiveJob):
     """Base of the jobs that work on distinct valid readings.
 
@@ -43,23 +64,13 @@ class PairingJob(LiveJob):
         known = stored_around(self._halves, batch).withColumn("was_known", F.lit(True))
         self._halves.append(batch)
         halves = known.unionByName(batch.withColumn("was_known", F.lit(False)))
-        throughputs = (
-            halves.where(plays(SIGNAL))
-            .groupBy("ts", "n_molino", "value")
-            .agg(F.max("was_known").alias("was_known"))
-        )
-        limits = (
-            halves.where(plays(HIGH_LIMIT))
-            .groupBy("ts", "n_molino", F.col("value").alias("hl"))
-            .agg(
-                F.min("threshold").alias("threshold"),
-                F.min(F.when(F.col("was_known"), F.col("threshold"))).alias("known_threshold"),
-            )
-        )
-        existed = F.col("was_known") & (F.col("value") > F.col("known_threshold"))
-        sizes = halves.where(plays(SIGNAL)).groupBy("ts", "n_molino").agg(F.count("*").alias("n_rows"))
-        pairs = pair_halves(throughputs, limits, sizes).where(~existed.eqNullSafe(True))
-        return pairs.select(PAIR_SCHEMA.names)
+        crowded = measure(crowded_keys(halves, MILL_INSTANT))
+        ordinary = halves.join(crowded.for_join, MILL_INSTANT, "left_anti") if crowded.n_rows else halves
+        # One shuffle by instant serves both the collapsing of repeats and the pairing.
+        pairs = new_pairs(deal(ordinary, halves.count(), *MILL_INSTANT))
+        if crowded.n_rows:
+            pairs = pairs.union(new_pairs(halves.join(crowded.for_join, MILL_INSTANT, "left_semi"), crowded.frame))
+        return pairs
 
 
 class LiveValidReadings(PairingJob):

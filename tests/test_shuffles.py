@@ -91,3 +91,11 @@ def test_an_anchor_is_shuffled_once_per_edge_and_not_joined_to_its_totals(spark,
     probes = [line for line in plan_of(exposures).splitlines() if "Generate inline" in line]
     assert {line.count("struct(") for line in probes} == {4}
     assert not re.search(r"Join \[ts#", plan_of(overlapping_gain_cells(example, anchors)))
+
+
+def test_live_halves_are_shuffled_once_to_be_paired(spark, example, store, writes):
+    job = LiveValidReadings(example, store)
+    pairs = job.pair_up(job.prepare(example.using(readings=frame(spark, scan(1, ONE, 200) * 2, READINGS))))
+    # One shuffle has the throughputs, and the other the limits.
+    assert n_shuffles(plan_of(pairs)) == 2
+    assert bag(pairs) == bag([(1, ONE, 200, 250)])
