@@ -51,8 +51,8 @@ def find_frozen(plant: Plant, min_minutes: int = 60, min_instants: int = 3) -> D
 
 def find_stoppages(plant: Plant, min_minutes: int = 15) -> DataFrame:
     """The stretches in which a mill stayed at or below its lowest grinding threshold."""
-    is_low = F.every(F.col("value") <= F.col("threshold")).alias("is_low")
-    points = chunked_points(with_lowest_threshold(plant), ["n_molino"], is_low)
+    is_low = F.every(F.col("value") <= F.col("threshold"))
+    points = chunked_points(with_lowest_threshold(plant), ["n_molino"], is_low=is_low)
     found = stretches(points, ["n_molino"], "is_low", keep=F.col("is_low") & lasts(min_minutes))
     return found.select(
         "n_molino",
@@ -71,9 +71,9 @@ def find_excursions(plant: Plant) -> DataFrame:
     points = chunked_points(
         route(finite_readings(plant.readings), entries.distinct(), SIGNAL, LOW_LIMIT, HIGH_LIMIT),
         ["signal"],
-        F.max(value_as(SIGNAL)).alias("value"),
-        F.min(value_as(LOW_LIMIT)).alias("low"),
-        F.max(value_as(HIGH_LIMIT)).alias("high"),
+        value=F.max(value_as(SIGNAL)),
+        low=F.min(value_as(LOW_LIMIT)),
+        high=F.max(value_as(HIGH_LIMIT)),
     ).dropna()
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     sided = points.withColumns(

@@ -155,8 +155,8 @@ def smoothed_throughput(plant: Plant, half_life_minutes: float = 15.0) -> DataFr
     points = chunked_points(
         reading_halves(plant),
         MILL,
-        F.max(value_as(SIGNAL)).alias("value"),
-        lowest_threshold.alias("threshold"),
+        value=F.max(value_as(SIGNAL)),
+        threshold=lowest_threshold,
     ).where("value > threshold")
     return smooth(points, MILL, half_life_minutes).select("n_molino", "ts", "value", "smoothed")
 
