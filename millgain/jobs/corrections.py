@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millgain import schemas
 from millgain.functions.numbers import is_present
-from millgain.operators.joins import crowded_keys, measure
+from millgain.operators.joins import Measured, crowded_keys, measure, screen
 from millgain.operators.merge import TASK, gather, greatest_per_key, locate
 from millgain.sources.plant import Plant
 from millgain.sources.store import DAY, Store, by_day
@@ -19,6 +19,9 @@ PRECEDENCE = ("received_at", "value")
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 HISTORY_SCHEMA = schemas.declare(schemas.LATE_READINGS, origin=schemas.TEXT)
 
+# A merge shuffles all rows of a file smaller than this, so that repeated merges do not pile up small files.
+SMALL_FILE_BYTES = 64 * 2**10
+
 
 def is_usable_correction() -> Column:
     """A late row needs a tag, a time, a time of arrival and a value."""
@@ -70,8 +73,8 @@ class ReadingHistory:
     """Stored readings that take corrections.
 
     A corrected reading keeps its ``received_at``, so the newest correction wins in whatever order
-    deliveries are merged. Only the days that a delivery touches are rewritten, and their rows meet the
-    corrections in the one shuffle that writing them takes.
+    deliveries are merged. Only the days that a delivery touches are rewritten. Their rows that a correction
+    may concern meet it in one shuffle, and the others are copied from file to file.
     """
 
     def __init__(self, store: Store) -> None:
@@ -81,7 +84,7 @@ class ReadingHistory:
 
     def add(self, readings: DataFrame) -> None:
         """Store original readings as they are, but for those that a correction has displaced already."""
-        self._take(self._as_originals(readings), days=())
+        self._take(self.table.read(()), self._as_originals(readings), days=())
 
     def merge(self, late_readings: DataFrame, delivery: str, readings: DataFrame | None = None) -> None:
         """Let each winning correction stand for all stored rows of its tag and instant.
@@ -90,8 +93,11 @@ class ReadingHistory:
         """
         winners, days = locate(self.table, winning_corrections(late_readings))
         arrived = self.table.complete(winners.frame.withColumn("origin", F.lit(None).cast(schemas.TEXT)))
+        if readings is not None:
+            arrived = arrived.union(self._as_originals(readings))
+        concerned, unmoved = self._sift(days, winners)
         with self.store.publishing():
-            self._take(arrived if readings is None else arrived.union(self._as_originals(readings)), days)
+            self._take(concerned, arrived, days, unmoved)
             if self.store.claim(f"corrections:{delivery}"):
                 self.quarantine.append(late_readings.where(~is_usable_correction()))
 
@@ -103,9 +109,25 @@ class ReadingHistory:
         original = {"received_at": F.lit(None).cast(schemas.TIME), "origin": F.lit(KEPT)}
         return self.table.complete(readings.withColumns(original))
 
-    def _take(self, arrived: DataFrame, days: Collection[str]) -> None:
-        """Rewrite the ``days`` for which corrections have arrived, and append the readings of other days."""
-        rows = self.table.read(days).unionByName(arrived).withColumn("is_due", F.lit(True))
+    def _sift(self, days: Collection[str], winners: Measured) -> tuple[DataFrame, DataFrame | None]:
+        """The stored rows of some days: those that must meet what has arrived, and those, if any, that need not."""
+        stored, in_large_file = self.table.read(days), F.col("_metadata.file_size") >= SMALL_FILE_BYTES
+        if set(days).isdisjoint(self.table.partitions) or stored.where(in_large_file).isEmpty():
+            return stored, None
+        screened = screen(stored.where(in_large_file), winners, READING_KEY)
+        # An earlier correction may have to displace a reading that arrives only now.
+        is_concerned = F.col("may_match") | F.isnotnull("received_at")
+        concerned, unmoved = (screened.where(side).drop("may_match") for side in (is_concerned, ~is_concerned))
+        return stored.where(~in_large_file).unionByName(concerned), unmoved
+
+    def _take(
+        self, stored: DataFrame, arrived: DataFrame, days: Collection[str], unmoved: DataFrame | None = None
+    ) -> None:
+        """Rewrite the ``days`` for which corrections have arrived, and append the readings of other days.
+
+        ``stored`` and ``unmoved`` are what those days hold, as ``_sift`` parts it.
+        """
+        rows = stored.unionByName(arrived).withColumn("is_due", F.lit(True))
         if others := set(self.table.partitions).difference(days):
             others.intersection_update(arrived.agg(F.collect_set(F.expr(self.table.partitioning.key))).first()[0])
             standing = self.table.read(others).where("received_at IS NOT NULL")
@@ -113,7 +135,7 @@ class ReadingHistory:
         rows = gather(self.table, _with_spread(rows), *READING_KEY, "spread")
         if days or others:
             rows = _settled(rows).where("is_due")
-        self.table.replace_gathered(rows, days)
+        self.table.replace_gathered(rows, days, unmoved)
 
 
 def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

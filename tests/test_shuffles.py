@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from millgain.jobs import corrections
 from millgain.jobs.corrections import ReadingHistory
 from millgain.jobs.ingestion import Delivery, Ingestion
 from millgain.models.counterfactual import exposures_to_other_runs
@@ -76,6 +78,61 @@ def test_a_merge_spreads_a_crowded_instant_or_replaces_it(spark, store, monkeypa
     assert max(pq.read_metadata(path).num_rows for path in Path(folder).glob("part-*")) < 4_000 / 3
 
 
+# Enough different readings of one day to fill a file that does not count as small.
+BUSY_DAY = [(ONE + timedelta(seconds=step), "a", step**0.5) for step in range(10_000)]
+
+
+@pytest.fixture
+def busy_history(spark, store) -> ReadingHistory:
+    history = ReadingHistory(store)
+    history.add(frame(spark, BUSY_DAY, READINGS))
+    return history
+
+
+def test_a_merge_shuffles_little_more_than_the_readings_that_it_corrects(spark, busy_history, writes, monkeypatch):
+    n_gathered, gather = [], corrections.gather
+
+    def recorded(table, rows, *keys):
+        n_gathered.append(rows.count())
+        return gather(table, rows, *keys)
+
+    monkeypatch.setattr(corrections, "gather", recorded)
+    busy_history.merge(frame(spark, [(ts, tag, -1.0, THREE) for ts, tag, _ in BUSY_DAY[:100]], LATE_READINGS), "monday")
+    expected = [(ts, tag, -1.0, "replaced") for ts, tag, _ in BUSY_DAY[:100]]
+    assert bag(busy_history.read()) == bag(expected + [(*row, "kept") for row in BUSY_DAY[100:]])
+    assert sum(n_gathered) < 500
+    assert list(map(n_shuffles, writes["reading_history"])) == [1, 0]
+
+
+@pytest.mark.parametrize("max_words", [1, 2**20])
+def test_merges_into_large_files_lose_nothing_and_pile_up_no_files(spark, store, monkeypatch, max_words):
+    monkeypatch.setattr(joins, "MAX_SCREEN_WORDS", max_words)
+    history, odd = ReadingHistory(store), [(ONE, None, 1.0), (None, "a", 1.0), (ONE, "a ", None), BUSY_DAY[-1]]
+    history.add(frame(spark, BUSY_DAY + odd + [(ONE, "a", 9.0)], READINGS))
+    history.merge(frame(spark, [(ts, tag, -1.0, THREE) for ts, tag, _ in BUSY_DAY[:50]], LATE_READINGS), "monday")
+    late = frame(spark, [(BUSY_DAY[1][0], "a", -2.0, TWO), (ONE, "b", 4.0, TWO)], LATE_READINGS)
+    history.merge(late, "tuesday", readings=frame(spark, [(ONE, "a", 8.0)], READINGS))
+    expected = [(ts, tag, -1.0, "replaced") for ts, tag, _ in BUSY_DAY[:50]] + [(ONE, "b", 4.0, "inserted")]
+    assert bag(history.read()) == bag(expected + [(*row, "kept") for row in BUSY_DAY[50:] + odd])
+    (folder,) = store.paths("reading_history", [str(ONE.date())])
+    assert len(list(Path(folder).glob("part-*"))) <= 2
+
+
+def test_a_merge_that_fails_while_copying_changes_nothing(spark, busy_history, monkeypatch):
+    parquet = DataFrameWriter.parquet
+
+    def fails_on_a_begun_folder(writer, path):
+        if Path(path).exists():
+            raise OSError("disk full")
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fails_on_a_begun_folder)
+    with pytest.raises(OSError, match="disk full"):
+        busy_history.merge(frame(spark, [(ONE, "a", -1.0, TWO)], LATE_READINGS), "monday")
+    busy_history.store.reload()
+    assert bag(busy_history.read()) == bag([(*row, "kept") for row in BUSY_DAY])
+
+
 def test_live_readings_lose_their_copies_in_the_shuffle_that_writes_them(spark, example, store, writes):
     job, rows = LiveLanding(example, store), [(ONE, "a", 0.0), (ONE, "a", 2.0), (TWO, "a", 2.0)]
     for batch in ([(ONE, "a", -0.0), *rows[:2] * 2], rows[:1] + rows[1:] * 4_000):
