@@ -51,8 +51,9 @@ def find_frozen(plant: Plant, min_minutes: int = 60, min_instants: int = 3) -> D
 
 def find_stoppages(plant: Plant, min_minutes: int = 15) -> DataFrame:
     """The stretches in which a mill stayed at or below its lowest grinding threshold."""
-    is_low = F.every(F.col("value") <= F.col("threshold"))
-    points = chunked_points(with_lowest_threshold(plant), ["n_molino"], is_low=is_low)
+    # Judged as they are read, the readings are shuffled and sorted without their values and thresholds.
+    judged = with_lowest_threshold(plant).withColumn("is_low", F.col("value") <= F.col("threshold"))
+    points = chunked_points(judged, ["n_molino"], is_low=F.every("is_low"))
     found = stretches(points, ["n_molino"], "is_low", keep=F.col("is_low") & lasts(min_minutes))
     return found.select(
         "n_molino",
